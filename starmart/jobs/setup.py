@@ -1,0 +1,57 @@
+"""Setting up an empty warehouse, and exposing a loaded one to SQL."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart import schemas
+from starmart.session import concurrently
+from starmart.sources.catalog import Catalog
+from starmart.sources.tables import ColumnMismatch, Table
+from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
+
+WAREHOUSE_TABLES = (*schemas.RAW_TABLES, *schemas.CLEAN_TABLES, *schemas.STAR_TABLES)
+
+
+def create_warehouse_tables(
+    spark: SparkSession,
+    source: str | None = None,
+    warehouse: WarehouseOrLocation = None,
+    catalog_prefix: str = "",
+) -> DataFrame:
+    """Create the three layers if absent, and drop and recreate their 15 tables, empty.
+
+    Other tables are left alone. Given a ``source`` folder of raw tables, the job first makes sure
+    that those have the declared columns and types, so that it never empties a warehouse that
+    cannot be reloaded. Returns one row per column, as the catalog then reports it.
+    """
+    if source:
+        concurrently(spark, *(partial(_check_source, spark, source, t) for t in schemas.RAW_TABLES))
+    warehouse = Warehouse.at(spark, warehouse)
+    catalog = Catalog(warehouse, catalog_prefix)
+    catalog.drop(WAREHOUSE_TABLES)
+    warehouse.create(*WAREHOUSE_TABLES)
+    catalog.register(WAREHOUSE_TABLES)
+    return catalog.describe(WAREHOUSE_TABLES)
+
+
+def _check_source(spark: SparkSession, source: str, table: Table) -> None:
+    found = dict(spark.read.parquet(f"{source}/{table.name}.parquet").dtypes)
+    declared = {field.name: field.dataType.simpleString() for field in table.schema}
+    if found != declared:
+        raise ColumnMismatch(f"{table.name} at {source} has {found}, but {declared} is declared")
+
+
+def register_warehouse_tables(
+    spark: SparkSession, source: str, catalog_prefix: str = ""
+) -> DataFrame:
+    """Point the catalog at what the warehouse at ``source`` has published, and describe it."""
+    warehouse = Warehouse(spark, source)
+    tables = [t for t in (*WAREHOUSE_TABLES, schemas.UNRESOLVED_SALES) if warehouse.has(t)]
+    if not tables:
+        raise LookupError(f"nothing is published at {warehouse.location}")
+    catalog = Catalog(warehouse, catalog_prefix)
+    catalog.register(tables)
+    return catalog.describe(tables)

@@ -1,0 +1,50 @@
+"""Spark session defaults, and running independent Spark actions side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hash the dimension side of a shuffled join where it measures small, and skip sorting facts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streaming state has no expiry here, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+MAX_CONCURRENT_STEPS = 8
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session with the recommended settings. The library also works on any other."""
+    builder = SparkSession.builder.appName("starmart")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def results_in_order(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> Iterator[Any]:
+    """Start all steps at once and yield their results in order, raising at the first failure."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        for future in futures:
+            yield future.result()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that small tables fill the cores a large one leaves."""
+    return list(results_in_order(spark, steps))

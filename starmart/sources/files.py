@@ -1,0 +1,68 @@
+"""Small-file access on whatever file system a path names, through Spark's Hadoop client."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or the local disk. ``path`` is absolute, with scheme."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._to_path(str(path))
+        self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._file_system.makeQualified(given).toString().rstrip("/")
+
+    def _at(self, name: str):
+        return self._to_path(f"{self.path}/{name}")
+
+    def has(self, name: str) -> bool:
+        return self._file_system.exists(self._at(name))
+
+    def uri_of(self, name: str) -> str:
+        """A file's URI, spelled as Spark spells it in ``_metadata.file_path``."""
+        return self._at(name).toUri().toString()
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """The names in a subfolder, sorted; none if it does not exist."""
+        if not self.has(subfolder):
+            return []
+        entries = self._file_system.listStatus(self._at(subfolder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def read_text(self, name: str) -> str:
+        stream = self._file_system.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a new file appear whole or not at all. False if the name is already taken."""
+        draft, target = self._at(f".{name}.{uuid.uuid4().hex}"), self._at(name)
+        stream = self._file_system.create(draft, False)
+        try:
+            stream.write(bytearray(text, "utf-8"))
+        finally:
+            stream.close()
+        if not self._file_system.exists(target) and self._file_system.rename(draft, target):
+            return True
+        self._file_system.delete(draft, False)
+        if not self._file_system.exists(target):
+            raise OSError(f"could not create {self.path}/{name}")
+        return False
+
+    def create_subfolder(self, name: str) -> str:
+        """Make a subfolder unless it exists, and return its path."""
+        self._file_system.mkdirs(self._at(name))
+        return f"{self.path}/{name}"
+
+    def create_temporary_subfolder(self, prefix: str) -> str:
+        """Make a subfolder with a new name, which goes away when the application ends."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        path = self.create_subfolder(name)
+        self._file_system.deleteOnExit(self._at(name))
+        return path

@@ -1,0 +1,47 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.sources.files import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    return context.getCheckpointDir()
+
+
+@cache
+def _session_folder(spark: SparkSession, shared: str) -> str:
+    return Folder(spark, shared).create_temporary_subfolder("starmart")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in this session's own part of the shared folder, which ends with it."""
+    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a Parquet table without lineage.
+
+    Each task writes one file, or one per value of ``partition_by``; a later filter on that column
+    reads only the files it needs.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.option("maxRecordsPerFile", 0).parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
