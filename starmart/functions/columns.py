@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,16 @@ def nulls_last(*names: str) -> Column:
     return F.expr(f"struct({', '.join(f'{c} IS NULL, {c}' for c in map(quoted, names))})")
 
 
+def switch(key: ColumnOrName, cases: Mapping[str, object], default: Column | None = None) -> Column:
+    """The case that ``key`` equals, or else ``default``. Only that case is evaluated."""
+    key = as_column(key)
+    (first, value), *others = cases.items()
+    chosen = F.when(key == first, value)
+    for name, value in others:
+        chosen = chosen.when(key == name, value)
+    return chosen if default is None else chosen.otherwise(default)
+
+
 def fill_default(value: ColumnOrName, default: object) -> Column:
     """The value, or ``default`` where it is null."""
     return F.coalesce(value, F.lit(default))

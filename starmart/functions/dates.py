@@ -9,31 +9,24 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName, as_column, quoted
 
+_MONTH_LENGTHS = (0, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+
 
 def is_date_code(name: str) -> Column:
     """Whether the named column holds an eight-digit yyyymmdd that names a real day; never null.
 
-    This is plain arithmetic, which is several times faster than formatting and parsing text.
+    This is plain arithmetic, which is several times faster than formatting and parsing text. The
+    second half accepts 29 February of every 4th year, but of no 100th unless it is a 400th.
     """
     code = quoted(name)
-    year = f"({code} DIV 10000)"
     return F.expr(
-        f"""coalesce(
-            {code} >= 10000101 AND {code} <= 99991231
-            AND {code} % 10000 >= 101 AND {code} % 10000 <= 1231
-            AND {code} % 100 >= 1 AND {code} % 100 <= 31
-            AND {code} % 10000 NOT IN (230, 231, 431, 631, 931, 1131)
-            AND ({code} % 10000 != 229
-                 OR {year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0)),
-            false)"""
+        f"""({code} >= 10000101 AND {code} <= 99991231 AND (
+                pmod({code} - 1, 100) < get(array{_MONTH_LENGTHS}, int({code} % 10000 DIV 100))
+                OR {code} % 40000 = 229 AND ({code} % 1000000 != 229 OR {code} % 4000000 = 229)
+            )) IS TRUE"""
     )
 
 
-def valid_date_code(name: str) -> Column:
-    """The named column's date code if it is valid, else null. Valid codes sort like dates."""
-    return F.when(is_date_code(name), F.col(name))
-
-
 def code_to_date(name: str) -> Column:
     """The day that the named column's date code stands for; null if the code is not valid."""
     code = quoted(name)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.columns import ColumnOrName, as_column, quoted
+from starmart.functions.columns import ColumnOrName, as_column
 
 TEXT_LIMIT = 50
 
@@ -15,15 +17,31 @@ QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _COMMA_AND_FIELD = rf',("{QUOTED_TEXT}"?+[^,]*+|[^,]*+)'
 _QUOTED_FIELD_PARTS = rf'(?s)\A"({QUOTED_TEXT})"?+(.*)'
 
-# What a field must look like, per type, and the name of the problem if it does not convert.
-# Spark's casts alone would also take exponents, bare years and tabs around a number.
-_INTEGER = (r"[+-]?[0-9]++", "bad_integer")
-_FORMATS = {
-    T.IntegerType: _INTEGER,
-    T.LongType: _INTEGER,
-    T.DecimalType: (r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)", "bad_decimal"),
-    T.DateType: (r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "bad_date"),
-}
+
+class FieldFormat(NamedTuple):
+    """What a field must look like, an unquoted form that surely converts, and the complaint."""
+
+    required: str
+    surely_fits: str
+    problem: str
+
+
+def field_format(data_type: T.DataType) -> FieldFormat:
+    """How values of a type are written. Spark's casts alone would also take ``1e3`` or ``2013``."""
+    match data_type:
+        case T.StringType():
+            return FieldFormat("(?s).*", rf'[^,"]{{1,{TEXT_LIMIT}}}', "too_long")
+        case T.IntegerType():
+            return FieldFormat(r"[+-]?\d++", r"-?\d{1,9}", "bad_integer")
+        case T.LongType():
+            return FieldFormat(r"[+-]?\d++", r"-?\d{1,18}", "bad_integer")
+        case T.DecimalType(precision=precision, scale=scale):
+            plain = rf"-?\d{{1,{precision - scale}}}(?:\.\d{{0,{scale}}})?"
+            return FieldFormat(r"[+-]?(?:\d++\.?\d*+|\.\d++)", plain, "bad_decimal")
+        case T.DateType():
+            plain = r"[12]\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+            return FieldFormat(r"(?!0000)\d{4}-\d\d-\d\d", plain, "bad_date")
+    raise TypeError(f"no CSV format is defined for {data_type.simpleString()}")
 
 
 def split_record(record: ColumnOrName) -> Column:
@@ -48,26 +66,27 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def convert(name: str, data_type: T.DataType, text_limit: int = TEXT_LIMIT) -> Column:
-    """The named text column as ``data_type``; null if it does not convert or does not fit.
+def is_plain_record(record: ColumnOrName, schema: T.StructType) -> Column:
+    """Whether one pattern shows, without splitting, that all of a record fits ``schema``.
 
-    Numbers and yyyy-mm-dd dates may have spaces around them. Decimals round half away from zero.
+    False only means that the fields need a closer look.
     """
-    text = quoted(name)
-    if isinstance(data_type, T.StringType):
-        return F.expr(f"if(length({text}) <= {text_limit}, {text}, NULL)")
-    pattern, _ = _FORMATS[type(data_type)]
-    return F.expr(
-        rf"if({text} RLIKE r'\A *+{pattern} *+\z', "
-        f"try_cast({text} AS {data_type.simpleString()}), NULL)"
-    )
+    fields = ",".join(f"(?:{field_format(field.dataType).surely_fits})?+" for field in schema)
+    return F.rlike(record, F.lit(rf"\A(?!\z){fields}\z"))
+
 
+def convert(text: ColumnOrName, data_type: T.DataType) -> Column:
+    """Text as ``data_type``; null if it does not convert or does not fit.
 
-def parse_date(name: str) -> Column:
-    """The named text column as a date; null unless it is a real day written yyyy-mm-dd."""
-    return convert(name, T.DateType())
+    Numbers and yyyy-mm-dd dates may have spaces around them. Decimals round half away from zero.
+    """
+    text = as_column(text)
+    if isinstance(data_type, T.StringType):
+        return F.when(F.length(text) <= TEXT_LIMIT, text)
+    is_well_formed = F.rlike(text, F.lit(rf"\A *+{field_format(data_type).required} *+\z"))
+    return F.when(is_well_formed, text.try_cast(data_type.simpleString()))
 
 
-def conversion_problem(data_type: T.DataType) -> str:
-    """What to call a value that ``convert`` refuses for this type."""
-    return "too_long" if isinstance(data_type, T.StringType) else _FORMATS[type(data_type)][1]
+def parse_date(text: ColumnOrName) -> Column:
+    """Text as a date; null unless it is a real day written yyyy-mm-dd."""
+    return convert(text, T.DateType())

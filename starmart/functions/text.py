@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import ColumnOrName, as_column
+from starmart.functions.columns import ColumnOrName, as_column, quoted, switch
 
 # Unicode white space and the separators U+001C to U+001F; the last of them is U+3000.
 WHITESPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
@@ -26,7 +26,14 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 def blank_to_null(text: ColumnOrName) -> Column:
     """The trimmed text, or null if nothing is left."""
-    return empty_to_null(trim(text))
+    trimmed = empty_to_null(trim(text))
+    if not isinstance(text, str):
+        return trimmed
+    # Nearly all values begin and end in visible ASCII. Seeing that costs a fifth of trimming.
+    name = quoted(text)
+    last_byte = f"substr(binary({name}), -1)"
+    is_plain = f"{name} >= '!' AND {name} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return F.when(F.expr(is_plain), F.col(text)).otherwise(trimmed)
 
 
 def suffix(text: ColumnOrName, length: int) -> Column:
@@ -46,11 +53,7 @@ def drop_prefix(text: ColumnOrName, length: int) -> Column:
 
 def map_codes(code: ColumnOrName, names: Mapping[str, str]) -> Column:
     """Replace whole, case-sensitive codes by their names. Other values and null pass through."""
-    code = as_column(code)
-    decoded = None
-    for known, name in names.items():
-        decoded = (F if decoded is None else decoded).when(code == known, name)
-    return code if decoded is None else decoded.otherwise(code)
+    return switch(code, names, default=as_column(code))
 
 
 def ascii_lower(text: ColumnOrName) -> Column:

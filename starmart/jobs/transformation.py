@@ -42,7 +42,7 @@ def _hand_over(
     rules: Rules = Rules.AS_WRITTEN,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    cleaned = cleaned_layer(raw_layer(warehouse.spark, source), rules, as_of)
+    cleaned = cleaned_layer(raw_layer(warehouse.spark, source, spread=True), rules, as_of)
     return warehouse.replace(handoff(table), cleaned[table.name])
 
 
@@ -113,7 +113,7 @@ def stage_csv_folder(warehouse: Warehouse, table: Table, folder: str) -> tuple[C
     checked = convert_columns(tidy_text(flagged), table.schema).observe(
         findings,
         F.count_if("ragged").alias("skipped"),
-        F.expr("min(to_json(if(ragged, NULL, get(violations, 0)))) AS violation"),
+        F.expr("min(if(ragged, NULL, violation)) AS violation"),
     )
     change = warehouse.stage(table, checked.where("NOT ragged").select(*table.columns))
     skipped, violation = findings.get["skipped"], findings.get["violation"]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import ColumnOrName, as_column, nulls_last, quoted
 from starmart.functions.text import blank_to_null
 from starmart.operators.frames import text_columns
-from starmart.operators.joins import prepare_lookup
+from starmart.operators.joins import join_on, prepare_lookup
+from starmart.sources.scratch import materialize
 
 
 def project(rows: DataFrame, columns: Mapping[str, ColumnOrName] | Sequence[str]) -> DataFrame:
@@ -74,19 +75,17 @@ def fill_from_group(
     key is a group of its own. ``is_sound`` must never be null.
 
     A window would shuffle and sort the whole table, with each group in one task, to mend a few
-    rows. Here only groups with a gap are aggregated, and sound rows never move at full width.
+    rows. Here those rows are set aside, only their groups are aggregated, and sound rows go
+    straight through.
     """
     fallback = F.lit(None) if fallback is None else as_column(fallback)
-    gaps = prepare_lookup(rows.where(~is_sound & F.isnotnull(key)).select(key).distinct())
-    fill = F.coalesce(F.min(F.when(is_sound, F.col(column))), F.min(fallback))
-    donors = rows.join(gaps.rows, key, "left_semi")
-    fills = prepare_lookup(donors.groupBy(key).agg(fill.alias("_fill")))
-
-    def mend(candidates: DataFrame) -> DataFrame:
-        value = F.when(is_sound, F.col(column)).when(F.isnull(key), fallback)
-        joined = candidates.join(fills.rows, key, "left")
-        return joined.withColumn(column, value.otherwise(F.col("_fill"))).select(*rows.columns)
-
-    if fills.is_small:
-        return mend(rows)
-    return rows.where(is_sound).unionByName(mend(rows.where(~is_sound)))
+    unsound = prepare_lookup(rows.where(~is_sound))
+    gaps = unsound.no_larger(unsound.unhinted.select(key).distinct())
+    fills = (
+        join_on(rows, gaps, key, key, "left_semi")
+        .groupBy(key)
+        .agg(F.coalesce(F.min(F.when(is_sound, F.col(column))), F.min(fallback)).alias("_fill"))
+    )
+    value = F.when(F.isnull(key), fallback).otherwise(F.col("_fill"))
+    mended = join_on(unsound.unhinted, unsound.no_larger(fills), key, key).withColumn(column, value)
+    return rows.where(is_sound).unionByName(materialize(mended.drop("_fill")))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.columns import quoted
-from starmart.functions.fields import conversion_problem, convert
+from starmart.functions.fields import convert, field_format
 from starmart.operators.cleansing import is_complete
 from starmart.operators.frames import union_all
 
@@ -76,23 +76,19 @@ def enforce(violations: Mapping[str, DataFrame]) -> None:
         raise ConstraintViolation("; ".join(f"{rule} is broken, as by {e}" for rule, e in broken))
 
 
-def failed_conversions(sources: Mapping[str, T.StructField]) -> Column:
-    """An array of (column_name, value, problem) for the text that did not convert.
+def convert_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give text columns their declared types, with null for what does not convert.
 
-    ``sources`` maps each text column to the field that it was converted into.
+    The extra column ``violation`` describes a row's first such value, and is null if it has none.
     """
-    candidates = ", ".join(
-        f"if({quoted(text)} IS NOT NULL AND {quoted(field.name)} IS NULL, named_struct("
-        f"'column_name', '{field.name}', 'value', {quoted(text)}, "
-        f"'problem', '{conversion_problem(field.dataType)}'), NULL)"
-        for text, field in sources.items()
+    texts = {field.name: f"_text_{field.name}" for field in schema}
+    typed = rows.withColumnsRenamed(texts).withColumns(
+        {field.name: convert(texts[field.name], field.dataType) for field in schema}
     )
-    return F.expr(f"array_compact(array({candidates}))")
-
-
-def convert_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Give text columns their declared types, and list in ``violations`` what did not convert."""
-    sources = {f"_text_{field.name}": field for field in schema}
-    renamed = rows.withColumnsRenamed({field.name: text for text, field in sources.items()})
-    typed = renamed.withColumns({f.name: convert(text, f.dataType) for text, f in sources.items()})
-    return typed.select(*rows.columns, failed_conversions(sources).alias("violations"))
+    complaints = [
+        f"if({quoted(field.name)} IS NULL, '{field_format(field.dataType).problem} in "
+        f"{field.name}: ' || {quoted(texts[field.name])}, NULL)"
+        for field in schema
+    ]
+    violation = f"coalesce({', '.join(complaints)}) AS violation"
+    return typed.selectExpr(*map(quoted, rows.columns), violation)

@@ -38,7 +38,11 @@ class Lookup:
     @property
     def rows(self) -> DataFrame:
         """The table as the side of a join: marked for broadcast if it measured small."""
-        return F.broadcast(self.unhinted) if self.is_small else self.unhinted
+        return self.no_larger(self.unhinted)
+
+    def no_larger(self, rows: DataFrame) -> DataFrame:
+        """Mark rows in the same way that are known to take no more room than this table."""
+        return F.broadcast(rows) if self.is_small else rows
 
 
 def prepare_lookup(rows: DataFrame) -> Lookup:

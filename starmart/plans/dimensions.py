@@ -75,7 +75,7 @@ def dim_customers(cleaned: Layer, rules: Rules = Rules.CORRECTED) -> DataFrame:
 
 def product_rows(cleaned: Layer) -> DataFrame:
     """One row per product version and matching category, with the source's ``version_id``."""
-    rows = enrich(cleaned.products, cleaned.categories, "prd_subcategory", "id", nulls_match=True)
+    rows = join_on(cleaned.products, cleaned.categories, "prd_subcategory", "id", nulls_match=True)
     return project(rows, {"version_id": "prd_id", **PRODUCT_COLUMNS})
 
 

@@ -22,13 +22,18 @@ from starmart.operators.ordering import number_rows, number_where
 from starmart.session import concurrently
 
 
+def with_order_date(sales: DataFrame) -> DataFrame:
+    """Add ``order_date``, which both the product lookup and the fact need."""
+    return sales.withColumn("order_date", code_to_date("sls_order_dt"))
+
+
 def fact_columns() -> dict[str, Column | str]:
     """The fact's columns after ``sales_key``, each with its source on a resolved line."""
     return {
         "order_number": "sls_ord_num",
         "product_key": "product_key",
         "customer_key": "customer_key",
-        "order_date": code_to_date("sls_order_dt"),
+        "order_date": "order_date",
         "shipping_date": code_to_date("sls_ship_dt"),
         "due_date": code_to_date("sls_due_dt"),
         "sales_amount": "sls_sales",
@@ -73,9 +78,8 @@ class KeyResolver:
 
     def resolve(self, sales: DataFrame) -> DataFrame:
         """Add the keys of each line's customer and product version; null where there is none."""
-        with_customer = sales.join(self.customers.rows, "sls_cust_id", "left")
-        ordered_on = code_to_date("sls_order_dt")
-        return lookup_as_of(with_customer, self.products, "sls_prd_key", ordered_on)
+        with_customer = with_order_date(sales).join(self.customers.rows, "sls_cust_id", "left")
+        return lookup_as_of(with_customer, self.products, "sls_prd_key", "order_date")
 
 
 def fact_sales(sales: DataFrame, keys: KeyResolver) -> tuple[DataFrame, DataFrame]:

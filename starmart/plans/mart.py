@@ -111,10 +111,9 @@ class Mart:
             lambda: prepare_lookup(self.customers("customer_id", *of_customer)),
             prepare_products,
         )
-        lines = sales.join(customers.rows, F.expr("sls_cust_id = customer_id"))
+        lines = facts.with_order_date(sales).join(customers.rows, F.expr("sls_cust_id = customer_id"))
         if of_version:
-            ordered_on = code_to_date("sls_order_dt")
-            lines = lookup_as_of(lines, products, "sls_prd_key", ordered_on).where("_known")
+            lines = lookup_as_of(lines, products, "sls_prd_key", "order_date").where("_known")
         else:
             lines = lines.join(products.rows, "sls_prd_key", "left_semi")
         sources = {**facts.fact_columns(), "product_number": "sls_prd_key"}

@@ -5,15 +5,15 @@ from __future__ import annotations
 import json
 import posixpath
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.frames import constant_frame
-from starmart.operators.joins import prepare_lookup
 from starmart.sources.files import Folder
 from starmart.sources.layers import read_table
 from starmart.sources.records import read_records
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import Table, schema_of
 
 EXTRACT_FILES = Table(
@@ -79,9 +79,8 @@ def open_delivery(spark: SparkSession, source: str) -> Delivery:
         return _open_manifest(spark, parent or ".", name)
     folder = Folder(spark, source)
     if folder.has(f"{EXTRACT_FILES.name}.parquet"):
-        return Delivery(
-            read_table(spark, source, EXTRACT_FILES), read_table(spark, source, EXTRACT_LINES)
-        )
+        records = read_table(spark, source, EXTRACT_LINES, spread=True)
+        return Delivery(read_table(spark, source, EXTRACT_FILES), records)
     if folder.has(MANIFEST_NAME):
         return _open_manifest(spark, source, MANIFEST_NAME)
     return read_delivery(spark, source, STANDARD_MANIFEST)
@@ -96,16 +95,11 @@ def read_delivery(spark: SparkSession, folder: str, manifest: Sequence[ManifestE
     """Read the listed CSV files. A file's id is its place in the manifest, from 1."""
     if not manifest:
         raise ValueError(f"the manifest for {folder} lists no files")
-    root = Folder(spark, folder)
     listed = constant_frame(
         spark,
-        [(i, e.table, e.file, e.columns, root.uri_of(e.file)) for i, e in enumerate(manifest, 1)],
-        "file_id bigint, target_table string, file_name string, column_count int, path string",
-    )
-    records = read_records(spark, sorted({f"{root.path}/{entry.file}" for entry in manifest}))
-    headers = records.where("line_no = 1").selectExpr("path", "line_text AS header_line")
-    files = prepare_lookup(listed.join(headers, "path", "left")).rows
-    return Delivery(
-        files.select(*EXTRACT_FILES.columns),
-        records.where("line_no > 1").join(files, "path").select(*EXTRACT_LINES.columns),
+        [(place, *astuple(entry)) for place, entry in enumerate(manifest, 1)],
+        "file_id bigint, target_table string, file_name string, column_count int",
     )
+    records = read_records(Folder(spark, folder), [entry.file for entry in manifest])
+    headers = records.where("line_no = 1").selectExpr("file_id", "line_text AS header_line")
+    return Delivery(materialize(listed.join(headers, "file_id", "left")), records.where("line_no > 1"))

@@ -11,6 +11,7 @@ class Folder:
     """A folder on HDFS, an object store or the local disk. ``path`` is absolute, with scheme."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._to_path(str(path))
         self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -33,6 +34,11 @@ class Folder:
         entries = self._file_system.listStatus(self._at(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size_of(self, name: str) -> int | None:
+        """A file's length in bytes; None for a folder."""
+        status = self._file_system.getFileStatus(self._at(name))
+        return status.getLen() if status.isFile() else None
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._at(name))
         try:

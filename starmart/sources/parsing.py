@@ -1,63 +1,66 @@
 """From a delivery's records to typed rows.
 
-Records are parsed where they lie, all target tables in one pass, so a file that holds most of a
-delivery costs no more per row than any other.
+Records are parsed where they lie, so a file that holds most of a delivery costs no more per row
+than any other. One cheap pass finds the bad records. Typed rows are then made table by table, each
+reading only its own files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.fields import convert, split_record
+from starmart.functions.columns import switch
+from starmart.functions.fields import convert, field_format, is_plain_record, split_record
 from starmart.functions.text import ascii_lower, blank_to_null, empty_to_null, trim
-from starmart.operators.constraints import failed_conversions
-from starmart.operators.frames import with_column_once
+from starmart.operators.frames import constant_rows, with_column_once
 from starmart.operators.joins import prepare_lookup
 from starmart.sources.delivery import Delivery
-from starmart.sources.scratch import materialize
 from starmart.sources.tables import Table
 
 WRONG_WIDTH = "wrong_width"
 BAD_VALUE = "bad_value"
 
 
-def _by_target(values: Sequence[tuple[Table, Column]]) -> Column:
-    chosen = F
-    for table, value in values:
-        chosen = chosen.when(F.expr(f"target_table = '{table.name}'"), value)
-    return chosen
-
-
-def _target_columns(tables: Sequence[Table]) -> Column:
-    return F.split(_by_target([(t, F.lit(",".join(t.columns))) for t in tables]), ",")
-
-
-def positional_layouts(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Add the ``width`` of each file's target, and a ``file_problem`` if the target is unknown."""
-    return files.withColumn("width", F.array_size(_target_columns(tables))).withColumn(
-        "file_problem", F.expr("if(width IS NULL, 'unknown target table', NULL)")
-    )
+@dataclass(frozen=True)
+class Parser:
+    """How to read the records of some files into ``tables``.
 
+    ``layouts`` is the list of files, each with its ``width``, the ``positions`` of its target's
+    columns, and a ``file_problem`` if its records are not to be read at all.
+    """
 
-def header_layouts(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Add each file's ``width``, the ``positions`` of its target's columns, or a ``file_problem``.
+    layouts: DataFrame
+    tables: Sequence[Table]
+    trims_fields: bool
 
-    The first ``column_count`` header names, trimmed and in any case, must name each column once.
-    """
-    first_names = F.expr("slice(header, 1, greatest(column_count, 0))")
-    return (
-        with_column_once(files, "header", split_record("header_line"))
-        .withColumns(
-            {
-                "names": F.transform(first_names, lambda name: ascii_lower(trim(name))),
-                "wanted": _target_columns(tables),
-            }
+    @staticmethod
+    def by_position(files: DataFrame, tables: Sequence[Table]) -> Parser:
+        """Fields come in the order of the target's columns and keep their padding."""
+        layouts = files.withColumn("width", F.array_size(_target_columns(tables))).selectExpr(
+            "*",
+            "sequence(0, width - 1) AS positions",
+            "if(width IS NULL, 'unknown target table', NULL) AS file_problem",
         )
-        .selectExpr(
+        return Parser(layouts, tables, trims_fields=False)
+
+    @staticmethod
+    def by_header(files: DataFrame, tables: Sequence[Table]) -> Parser:
+        """Fields are trimmed, and the first ``column_count`` header names say which is which.
+
+        Trimmed and in any case, those must name each of the target's columns once.
+        """
+        first_names = F.expr("slice(header, 1, greatest(column_count, 0))")
+        names = {
+            "names": F.transform(first_names, lambda name: ascii_lower(trim(name))),
+            "wanted": _target_columns(tables)["column_name"],
+        }
+        headed = with_column_once(files, "header", split_record("header_line")).withColumns(names)
+        layouts = headed.selectExpr(
             *files.columns,
             "column_count AS width",
             "transform(wanted, name -> int(array_position(names, name)) - 1) AS positions",
@@ -67,132 +70,159 @@ def header_layouts(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
                     WHEN sort_array(names) != sort_array(wanted)
                     THEN 'header does not name each column once' END AS file_problem""",
         )
-    )
+        return Parser(layouts, tables, trims_fields=True)
+
+    def bad_records(self, records: DataFrame) -> DataFrame:
+        """The records with a ``problem``, with their ``found_fields`` and value ``violations``."""
+        doubtful = self._readable(records).where(~self._is_plain(self.tables))
+        split = with_column_once(doubtful, "fields", split_record("line_text"))
+        violations = F.when(F.expr("size(fields) = width"), self._violations(self.tables))
+        return (
+            with_column_once(split, "violations", violations)
+            .where("violations IS NULL OR size(violations) > 0")
+            .selectExpr(
+                *records.columns,
+                "target_table",
+                "size(fields) AS found_fields",
+                f"if(violations IS NULL, '{WRONG_WIDTH}', '{BAD_VALUE}') AS problem",
+                "violations",
+            )
+        )
 
+    def rows(self, records: DataFrame, table: Table, values_checked: bool = False) -> DataFrame:
+        """A table's sound records, as ``file_id``, ``line_no`` and its typed columns.
+
+        ``values_checked`` promises that no record has a bad value, which saves looking again.
+        """
+        first, last = self._file_id_ranges.get(table.name, (1, 0))
+        own = self._readable(records.where(F.col("file_id").between(first, last)))
+        own = own.where(F.col("target_table") == table.name)
+        sound = with_column_once(own, "fields", split_record("line_text"))
+        sound = sound.where("size(fields) = width")
+        if not values_checked:
+            sound = sound.where(self._is_plain([table]) | (F.size(self._violations([table])) == 0))
+        texts = sound.selectExpr(
+            "file_id",
+            "line_no",
+            *(f"get(fields, get(positions, {i})) AS {name}" for i, name in enumerate(table.columns)),
+        )
+        return texts.withColumns(
+            {f.name: self._tidy(f.name).try_cast(f.dataType.simpleString()) for f in table.schema}
+        )
 
-def parse_records(records: DataFrame, layouts: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Split and convert the records of all files without a ``file_problem``. Works on streams.
+    @cached_property
+    def _file_id_ranges(self) -> dict[str, tuple[int, int]]:
+        """Each table's lowest and highest file id, by which a scan skips other tables' records."""
+        files = self.layouts.where("file_problem IS NULL").groupBy("target_table")
+        ranges = files.agg(F.min("file_id"), F.max("file_id")).collect()
+        return {table: (first, last) for table, first, last in ranges}
 
-    Under ``header_layouts`` fields bind by name and are trimmed; under ``positional_layouts``
-    they keep their order and padding. Each record comes back with ``target_table``,
-    ``found_fields``, its ``problem`` and ``violations`` if any, and the columns of all ``tables``,
-    of which only those of its own target are filled.
-    """
-    by_header = "positions" in layouts.columns
-    readable = layouts.where("file_problem IS NULL")
-    split = with_column_once(records.join(readable, "file_id"), "fields", split_record("line_text"))
-
-    texts = {}
-    for place in range(max(len(table.columns) for table in tables)):
-        index = f"get(positions, {place})" if by_header else place
-        field = F.expr(f"if(size(fields) = width, get(fields, {index}), NULL)")
-        texts[f"_field_{place}"] = blank_to_null(field) if by_header else empty_to_null(field)
-
-    conversions: dict[str, list[tuple[Table, Column]]] = {}
-    for table in tables:
-        for text, field in zip(texts, table.schema):
-            conversions.setdefault(field.name, []).append((table, convert(text, field.dataType)))
-    violations = _by_target([(t, failed_conversions(dict(zip(texts, t.schema)))) for t in tables])
-
-    return (
-        split.withColumns(texts)
-        .withColumns({name: _by_target(values) for name, values in conversions.items()})
-        .withColumn("violations", violations)
-        .selectExpr(
-            *records.columns,
+    def _readable(self, records: DataFrame) -> DataFrame:
+        files = self.layouts.where("file_problem IS NULL").selectExpr(
+            "file_id",
             "target_table",
-            "size(fields) AS found_fields",
-            f"""CASE WHEN size(fields) != width THEN '{WRONG_WIDTH}'
-                     WHEN size(violations) > 0 THEN '{BAD_VALUE}' END AS problem""",
-            "violations",
-            *conversions,
+            "width",
+            "positions",
+            "size(positions) = width AND positions = sort_array(positions) AS in_order",
         )
-    )
+        return records.join(files, "file_id")
 
+    def _is_plain(self, tables: Sequence[Table]) -> Column:
+        patterns = {table.name: is_plain_record("line_text", table.schema) for table in tables}
+        return F.col("in_order") & switch("target_table", patterns)
 
-def route_records(parsed: DataFrame, rejects: str) -> DataFrame:
-    """Add each record's ``destination``: its target, or ``rejects``. Only rejects keep their text."""
-    return parsed.withColumns(
-        {
-            "destination": F.expr(f"if(problem IS NULL, target_table, '{rejects}')"),
-            "line_text": F.expr("if(problem IS NULL, NULL, line_text)"),
-        }
-    )
+    def _tidy(self, field: Column | str) -> Column:
+        return blank_to_null(field) if self.trims_fields else empty_to_null(field)
+
+    def _violations(self, tables: Sequence[Table]) -> Column:
+        """The (column_name, value, problem) of each of ``fields`` that does not convert."""
+        types = {f.dataType.simpleString(): f.dataType for table in tables for f in table.schema}
+
+        def judge(value: Column, column: Column) -> Column:
+            converts = {name: F.isnotnull(convert(value, kind)) for name, kind in types.items()}
+            finding = F.struct(
+                column["column_name"].alias("column_name"),
+                value.alias("value"),
+                column["problem"].alias("problem"),
+            )
+            return F.when(F.isnotnull(value) & ~switch(column["type"], converts), finding)
+
+        values = F.transform("positions", lambda place: self._tidy(F.get("fields", place)))
+        return F.array_compact(F.zip_with(values, _target_columns(tables), judge))
+
+
+def _target_columns(tables: Sequence[Table]) -> Column:
+    """The declared columns of a row's ``target_table``; null if that is none of ``tables``."""
+
+    def declared(table: Table) -> Column:
+        return constant_rows(
+            [
+                (f.name, f.dataType.simpleString(), field_format(f.dataType).problem)
+                for f in table.schema
+            ],
+            "column_name string, type string, problem string",
+        )
+
+    return switch("target_table", {table.name: declared(table) for table in tables})
 
 
 @dataclass(frozen=True)
 class Load:
-    """A parsed delivery, with the verdict on each of its files.
+    """A delivery with the verdict on each of its files.
 
-    ``files`` has ``status``, the ``reason`` if that is not 'loaded', ``rows_loaded`` and
-    ``rows_skipped``. ``records`` holds the parsed records of the loaded files only.
+    ``files`` has the ``status``, the ``reason`` if that is not 'loaded', ``rows_loaded`` and
+    ``rows_skipped``. ``parser`` reads the loaded files only.
     """
 
     files: DataFrame
     records: DataFrame
+    parser: Parser
 
     def rows(self, table: Table) -> DataFrame:
         """The ``file_id`` and typed columns of the rows that a table gets."""
-        wanted = self.records.where(F.col("destination") == table.name)
-        return wanted.select("file_id", *table.columns)
+        return self.parser.rows(self.records, table, values_checked=True).drop("line_no")
 
     def skipped(self) -> DataFrame:
         """The records of the wrong width that loaded files left out."""
-        ragged = self.records.where("destination = 'rejected'")
-        return ragged.select("file_id", "line_no", "found_fields", "line_text")
+        ragged = replace(self.parser, layouts=self.parser.layouts.where("rows_skipped > 0"))
+        return ragged.bad_records(self.records).drop("problem", "violations")
 
 
 def load_by_position(delivery: Delivery, tables: Sequence[Table]) -> Load:
     """The strict load. Headers are skipped unread; an empty file or one bad record fails a file."""
-    layouts = positional_layouts(delivery.files, tables).withColumn(
-        "file_problem", F.expr("if(header_line IS NULL, 'empty file', file_problem)")
-    )
-    return _load(delivery, layouts, tables, fatal=(WRONG_WIDTH, BAD_VALUE), if_empty="failed")
+    parser = Parser.by_position(delivery.files, tables)
+    return _judge_files(delivery.records, parser, (WRONG_WIDTH, BAD_VALUE), if_empty="failed")
 
 
 def load_by_header(delivery: Delivery, tables: Sequence[Table]) -> Load:
     """The tolerant load. Ragged records are skipped; a bad header or value fails a file."""
-    layouts = header_layouts(delivery.files, tables)
-    return _load(delivery, layouts, tables, fatal=(BAD_VALUE,), if_empty="empty")
-
-
-def _load(
-    delivery: Delivery,
-    layouts: DataFrame,
-    tables: Sequence[Table],
-    fatal: Sequence[str],
-    if_empty: str,
-) -> Load:
-    # A file's verdict needs its last record, so the typed rows wait in scratch until it is known.
-    parsed = materialize(
-        route_records(parse_records(delivery.records, layouts, tables), "rejected"),
-        partition_by="destination",
-    )
+    parser = Parser.by_header(delivery.files, tables)
+    return _judge_files(delivery.records, parser, (BAD_VALUE,), if_empty="empty")
+
+
+def _judge_files(records: DataFrame, parser: Parser, fatal: Sequence[str], if_empty: str) -> Load:
     complaint = F.expr(
-        f"""if(problem = '{WRONG_WIDTH}', concat(found_fields, ' fields'),
-               concat(get(violations, 0).problem, ' in ', get(violations, 0).column_name))"""
-    )
-    failures = (
-        parsed.where((F.col("destination") == "rejected") & F.col("problem").isin(*fatal))
-        .groupBy("file_id")
-        .agg(F.min_by(F.format_string("line %d: %s", "line_no", complaint), "line_no").alias("why"))
-    )
-    counts = parsed.groupBy("file_id").agg(
-        F.expr("count_if(destination != 'rejected') AS sound"),
-        F.expr("count_if(destination = 'rejected') AS unsound"),
+        """concat('line ', line_no, ': ', if(violations IS NULL, concat(found_fields, ' fields'),
+                  concat(violations[0].problem, ' in ', violations[0].column_name)))"""
     )
+    first_fatal = F.min_by(complaint, F.when(F.col("problem").isin(*fatal), F.col("line_no")))
+    trouble = parser.bad_records(records).groupBy("file_id")
+    sizes = records.groupBy("file_id").agg(F.count("*").alias("records"))
     verdicts = (
-        layouts.join(counts, "file_id", "left")
-        .join(failures, "file_id", "left")
-        .withColumn("reason", F.coalesce("file_problem", "why"))
+        parser.layouts.join(sizes, "file_id", "left")
+        .join(trouble.agg(F.count("*").alias("bad"), first_fatal.alias("fatal")), "file_id", "left")
+        .withColumn(
+            "file_problem",
+            F.expr("if(header_line IS NULL, 'empty file', coalesce(file_problem, fatal))"),
+        )
         .selectExpr(
-            "*",
+            "* EXCEPT (header_line, records, bad, fatal)",
             f"""CASE WHEN header_line IS NULL THEN '{if_empty}'
-                     WHEN reason IS NOT NULL THEN 'failed' ELSE 'loaded' END AS status""",
-            "if(reason IS NULL, coalesce(sound, 0), 0) AS rows_loaded",
-            "if(reason IS NULL, coalesce(unsound, 0), 0) AS rows_skipped",
+                     WHEN file_problem IS NOT NULL THEN 'failed' ELSE 'loaded' END AS status""",
+            "if(file_problem IS NULL, coalesce(records, 0) - coalesce(bad, 0), 0) AS rows_loaded",
+            "if(file_problem IS NULL, coalesce(bad, 0), 0) AS rows_skipped",
         )
-        .drop("header_line", "width", "positions", "file_problem", "why", "sound", "unsound")
     )
-    files = prepare_lookup(verdicts).rows
-    return Load(files, parsed.join(files.where("status = 'loaded'"), "file_id", "left_semi"))
+    judged = prepare_lookup(verdicts)
+    files = judged.unhinted.drop("width", "positions").withColumnRenamed("file_problem", "reason")
+    return Load(files, records, replace(parser, layouts=judged.rows))

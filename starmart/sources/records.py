@@ -11,17 +11,19 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.fields import QUOTED_TEXT
+from starmart.operators.frames import constant_frame
 from starmart.operators.joins import prepare_lookup
+from starmart.sources.files import Folder
 from starmart.sources.scratch import materialize
 
 MAX_RECORD_BYTES = 16 * 2**20
 
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
-_BLOCK = ["path", "block"]
+_BLOCK = ["file_id", "block"]
 
 
 class RunawayRecord(ValueError):
@@ -29,14 +31,15 @@ class RunawayRecord(ValueError):
 
 
 def read_records(
-    spark: SparkSession, paths: Sequence[str], max_record_bytes: int = MAX_RECORD_BYTES
+    folder: Folder, names: Sequence[str], max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
-    """Each record of the UTF-8 files as ``path`` (a URI), ``line_no`` from 1 and ``line_text``.
+    """Each record of some UTF-8 files as ``file_id``, ``line_no`` and ``line_text``.
 
-    Lines end in LF or CRLF. Files without a quoted line break are numbered without a shuffle.
+    Both numbers count from 1. Lines end in LF or CRLF. Files without a quoted line break are
+    numbered without a shuffle.
     """
-    lines = materialize(_read_lines(spark, paths))
-    in_file = Window.partitionBy("path")
+    lines = materialize(_read_lines(folder, names))
+    in_file = Window.partitionBy("file_id")
     blocks = prepare_lookup(
         lines.groupBy(*_BLOCK)
         .agg(
@@ -51,27 +54,34 @@ def read_records(
         )
     ).rows
     records = lines.join(blocks.where("NOT file_has_break"), _BLOCK).selectExpr(
-        "path", "row + shift + 1 AS line_no", "text"
+        "file_id", "row + shift + 1 AS line_no", "text"
     )
     broken_blocks = blocks.where("file_has_break")
     if not broken_blocks.isEmpty():
         pieces = materialize(_number_pieces(lines.join(broken_blocks, _BLOCK, "left_semi")))
         records = records.unionByName(_join_pieces(pieces, max_record_bytes))
     without_return = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
-    return records.selectExpr("path", "line_no", f"{without_return} AS line_text")
-
-
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    text = F.col("value")
-    has_quote = text.contains('"')
-    return spark.read.text(literal_paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-        text.alias("text"),
-        (has_quote & text.rlike(_ENDS_INSIDE_QUOTES)).alias("open_if_outside"),
-        (~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES)).alias("open_if_inside"),
+    return records.selectExpr("file_id", "line_no", f"{without_return} AS line_text")
+
+
+def _read_lines(folder: Folder, names: Sequence[str]) -> DataFrame:
+    unglobbed = {re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{folder.path}/{name}") for name in names}
+    lines = folder.spark.read.text(sorted(unglobbed), lineSep="\n").selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS row",
+        "value AS text",
+    )
+    ids = enumerate(map(folder.uri_of, names), 1)
+    listed = constant_frame(folder.spark, ids, "file_id bigint, uri string")
+    has_quote = F.col("text").contains('"')
+    continued = F.concat(F.lit('"'), "text")
+    return lines.join(listed, "uri").select(
+        *_BLOCK,
+        "row",
+        "text",
+        (has_quote & F.col("text").rlike(_ENDS_INSIDE_QUOTES)).alias("open_if_outside"),
+        (~has_quote | continued.rlike(_ENDS_INSIDE_QUOTES)).alias("open_if_inside"),
     )
 
 
@@ -105,7 +115,7 @@ def _chain(steps: DataFrame, ordered: WindowSpec) -> DataFrame:
 def _number_pieces(lines: DataFrame) -> DataFrame:
     """Give each line the number of the record that it is a piece of."""
     in_block = Window.partitionBy(*_BLOCK).orderBy("row")
-    in_file = Window.partitionBy("path").orderBy("block")
+    in_file = Window.partitionBy("file_id").orderBy("block")
     chained = _chain(lines, in_block)
     blocks = chained.groupBy(*_BLOCK).agg(
         F.expr("max_by(open_if_outside, row) AS open_if_outside"),
@@ -122,15 +132,15 @@ def _number_pieces(lines: DataFrame) -> DataFrame:
     ends_record = F.expr("int(NOT if(starts_inside, open_if_inside, open_if_outside))")
     number = F.col("records_before") + _sum_before(ends_record, in_block) + 1
     placed = chained.join(prepare_lookup(starts).rows, _BLOCK)
-    return placed.select("path", number.alias("line_no"), "block", "row", "text")
+    return placed.select("file_id", number.alias("line_no"), "block", "row", "text")
 
 
 def _join_pieces(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
-    records = pieces.groupBy("path", "line_no")
+    records = pieces.groupBy("file_id", "line_no")
     sizes = records.agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
     if runaway := sizes.where(F.col("bytes") > max_record_bytes).first():
         raise RunawayRecord(
-            f"record {runaway.line_no} of {runaway.path} opens a quote that runs on for "
+            f"record {runaway.line_no} of {names[runaway.file_id - 1]} opens a quote that runs on for "
             f"{runaway.bytes} bytes"
         )
     in_order = F.sort_array(F.collect_list(F.struct("block", "row", "text")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart import schemas
 from starmart.operators.frames import union_all
+from starmart.session import concurrently
 from starmart.sources import parsing
 from starmart.sources.delivery import EXTRACT_LINES
 from starmart.sources.tables import Table, schema_of
-from starmart.sources.warehouse import Batch, Warehouse
+from starmart.sources.warehouse import Batch, Change, Warehouse
 from starmart.streaming.runner import Inbox, start_stream
 
 # The raw tables as the stream writes them: each row also says which record it came from.
@@ -34,17 +36,22 @@ def stream_extracts(warehouse: Warehouse, inbox: Inbox, files: DataFrame) -> Str
     A record of the wrong width or with a bad value goes to ``quarantine.bad_records`` with its
     reason, and never stops its file.
     """
-    layouts = parsing.positional_layouts(files, schemas.RAW_TABLES)
-    records = inbox.read(warehouse.spark, EXTRACT_LINES)
-    parsed = parsing.parse_records(records, layouts, schemas.RAW_TABLES)
+    parser = parsing.Parser.by_position(files, schemas.RAW_TABLES)
+
+    def store(records: DataFrame, batch: Batch) -> None:
+        def stage_rows(raw: Table, traced: Table) -> Change:
+            return warehouse.stage_append(traced, parser.rows(records, raw))
 
-    def store(routed: DataFrame, batch: Batch) -> None:
-        tables = [*TRACED_RAW_TABLES, BAD_RECORDS]
-        changes = warehouse.stage_routed(routed, F.col("destination"), append=tables)
+        refused = parser.bad_records(records).select(*BAD_RECORDS.columns)
+        changes = concurrently(
+            warehouse.spark,
+            partial(warehouse.stage_append, BAD_RECORDS, refused),
+            *(partial(stage_rows, *pair) for pair in zip(schemas.RAW_TABLES, TRACED_RAW_TABLES)),
+        )
         warehouse.publish(*changes, batch=batch)
 
-    routed = parsing.route_records(parsed, BAD_RECORDS.name)
-    return start_stream("extracts", routed, inbox, warehouse, BAD_RECORDS, store)
+    records = inbox.read(warehouse.spark, EXTRACT_LINES)
+    return start_stream("extracts", records, inbox, warehouse, BAD_RECORDS, store)
 
 
 def ingested_files(warehouse: Warehouse) -> DataFrame:
