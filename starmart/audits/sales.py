@@ -121,7 +121,7 @@ def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     rows_of_unknown_product = unnumbered.product_rows if unnumbered else 0
 
     lines = raw.sales.join(customers.rows, "sls_cust_id", "left")
-    lines = join_on(lines, products.rows, blank_to_null("sls_prd_key"), "key", nulls_match=True)
+    lines = join_on(lines, products, blank_to_null("sls_prd_key"), "key", nulls_match=True)
     kinds = lines.groupBy(
         F.expr("coalesce(customer_rows, 0) AS customer_rows"),
         F.expr(f"coalesce(versions * product_rows, {rows_of_unknown_product}) AS product_rows"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
-from starmart.operators.joins import Lookup, join_in_tiles, prepare_lookup
+from starmart.operators.joins import Lookup, join_in_tiles, join_on, prepare_lookup
 from starmart.session import concurrently
 from starmart.sources.scratch import materialize
 
@@ -50,7 +50,7 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     contents = baskets.contents.join(common, "item", "left_semi")
     small = contents
     if baskets.large.row_count:
-        small = contents.join(baskets.large.rows, "basket", "left_anti")
+        small = join_on(contents, baskets.large, "basket", "basket", "left_anti")
     sightings = (
         small.groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
@@ -58,7 +58,7 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
         .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
     )
     if baskets.large.row_count:
-        large = contents.join(baskets.large.rows, "basket")
+        large = join_on(contents, baskets.large, "basket", "basket", "inner")
         counted = _with_large_baskets(sightings, large, min_baskets)
     else:
         counted = _count_pairs(sightings)
@@ -90,7 +90,7 @@ def _with_large_baskets(sightings: DataFrame, large: DataFrame, min_baskets: int
     more = paired.where("item_a < item_b").select("item_a", "item_b")
     candidates = materialize(_count_pairs(sightings.unionByName(more)))
 
-    asked = candidates.join(set_aside.rows, "item_a")
+    asked = join_on(candidates, set_aside, "item_a", "item_a", "inner")
     confirmed = _count_pairs(asked.join(seconds, ["basket", "item_b"], "left_semi"))
     both = candidates.unionByName(confirmed)
     return both.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))

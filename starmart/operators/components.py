@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import Lookup, prepare_lookup
+from starmart.operators.joins import Lookup, join_on, prepare_lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -43,5 +43,5 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
-    found = rows.join(leaders.rows.toDF(column, "_new"), column, "left")
-    return found.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+    found = join_on(rows, leaders, column, "node")
+    return found.withColumn(column, F.coalesce(found.columns[-1], column)).select(*rows.columns)

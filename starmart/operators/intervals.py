@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import shift_days
-from starmart.operators.frames import salt, union_all
+from starmart.operators.frames import union_all
 
 SALT_BUCKETS = 256
 
@@ -22,12 +22,12 @@ def close_intervals(
     Versions follow each other by ``start``, then ``ties``, ascending with nulls last. The last
     version, and any row without a key, stays open.
 
-    A key's rows never meet in one task. They are dealt into buckets first, where a row followed
-    by another of the same day already knows its end. Only the last row of each day and bucket
+    A key's rows never meet in one task. They are first salted by input partition, and a row that
+    is followed by another of the same day and salt already knows its end. Only the last of them
     goes on to the window over the whole key, which the calendar therefore bounds.
     """
     order = [F.asc_nulls_last(name) for name in (start, *ties)]
-    dealt = rows.withColumn("_salt", salt(rows, SALT_BUCKETS))
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % SALT_BUCKETS)
     same_day = Window.partitionBy(key, start, "_salt").orderBy(*order)
     is_settled = F.lead(F.lit(True), 1, False).over(same_day) | F.isnull(key)
     marked = dealt.withColumn("_salt", F.when(is_settled, F.col("_salt")))

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight out of a shuffle. A side
-that was just aggregated on the join key does not, and the hot key then lands in one task. The
-operators here keep joins in the shape that can be split.
+Adaptive execution splits a skewed join only if the join has its shuffles to itself. Where it
+shares one with an aggregation on the same key, before or after it, the hot key lands in one task.
+The operators here keep joins in the shape that can be split.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def prepare_lookup(rows: DataFrame) -> Lookup:
 
 def join_on(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | Lookup,
     left_on: ColumnOrName,
     right_on: str,
     how: str = "left",
@@ -77,15 +77,21 @@ def join_on(
 ) -> DataFrame:
     """An equi-join that drops the right key and adds ``suffix`` to clashing right-hand names.
 
-    It always compares null-safely, and removes null keys from the right unless they should match.
-    That gives the right side a shuffle of its own, so the join can be split even if that side is
-    an aggregate.
+    Unless the right side is broadcast, keys compare null-safely, with null keys removed from the
+    right if they should not match. Spark gives such a join shuffles of its own, so it can be split
+    even next to an aggregation on the same key.
     """
+    is_broadcast = isinstance(right, Lookup) and right.is_small
+    right = right.rows if isinstance(right, Lookup) else right
     clashes = {name: name + suffix for name in right.columns if name in left.columns}
     right = right.withColumnsRenamed({**clashes, right_on: "_right_key"})
-    if not nulls_match:
-        right = right.where("_right_key IS NOT NULL")
-    return left.join(right, F.equal_null(left_on, "_right_key"), how).drop("_right_key")
+    if nulls_match:
+        matches = F.equal_null(left_on, "_right_key")
+    elif is_broadcast:
+        matches = as_column(left_on) == F.col("_right_key")
+    else:
+        right, matches = right.where("_right_key IS NOT NULL"), F.equal_null(left_on, "_right_key")
+    return left.join(right, matches, how).drop("_right_key")
 
 
 def enrich(

@@ -58,9 +58,9 @@ def customer_rows(cleaned: Layer) -> DataFrame:
 
 def customer_rows_as_written(cleaned: Layer) -> DataFrame:
     """One row per customer and combination of ERP rows that equal the whole customer number."""
-    rows = cleaned.customers
-    for erp in (cleaned.demographics, cleaned.locations):
-        rows = enrich(rows, erp, "cst_key", "cid", nulls_match=True)
+    rows = enrich(cleaned.customers, cleaned.demographics, "cst_key", "cid", nulls_match=True)
+    # What the first join has multiplied is dealt out before the second multiplies it again.
+    rows = enrich(rows.hint("rebalance"), cleaned.locations, "cst_key", "cid", nulls_match=True)
     return project(rows, CUSTOMER_COLUMNS)
 
 

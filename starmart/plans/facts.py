@@ -103,10 +103,10 @@ def fact_sales_as_written(
         lambda: prepare_lookup(products.groupBy("prd_key").agg(F.count("*").alias("versions"))),
         lambda: prepare_lookup(dim_products.select("product_number", "product_key")),
     )
-    lines = sales.join(customers.rows, "sls_cust_id")
-    lines = join_on(lines, versions.rows, "sls_prd_key", "prd_key", nulls_match=True)
+    lines = with_order_date(sales).join(customers.rows, "sls_cust_id")
+    lines = join_on(lines, versions, "sls_prd_key", "prd_key", nulls_match=True)
     matched_number = F.when(F.isnotnull("versions"), F.col("sls_prd_key"))
-    lines = join_on(lines, keys.rows, matched_number, "product_number", "inner", nulls_match=True)
+    lines = join_on(lines, keys, matched_number, "product_number", "inner", nulls_match=True)
     copies = F.expr("explode(sequence(1, coalesce(versions, 1)))")
     repeated = project(lines, {**fact_columns(), "_copy": copies}).drop("_copy")
     return number_rows(repeated, "sales_key")

@@ -11,7 +11,7 @@ from starmart import schemas
 from starmart.functions.columns import nulls_last
 from starmart.functions.dates import code_to_date, is_date_code
 from starmart.operators.cleansing import project
-from starmart.operators.joins import index_versions, lookup_as_of, prepare_lookup
+from starmart.operators.joins import index_versions, join_on, lookup_as_of, prepare_lookup
 from starmart.plans import cleaning, dimensions, facts
 from starmart.session import concurrently
 from starmart.sources.layers import raw_layer
@@ -81,7 +81,8 @@ class Mart:
         for dimension in schemas.FACT_SALES.parents:
             (key,) = dimension.primary_key
             if wanted := _among(dimension, columns, but=key):
-                lines = lines.join(prepare_lookup(star[dimension].select(key, *wanted)).rows, key)
+                attributes = prepare_lookup(star[dimension].select(key, *wanted))
+                lines = join_on(lines, attributes, key, key, "inner")
         return lines.select(*columns)
 
     def _derive_lines(self, columns: Sequence[str]) -> DataFrame:
@@ -91,8 +92,7 @@ class Mart:
 
         def prepare_products():
             if not of_version:
-                numbers = self._cleaned.products.selectExpr("prd_key AS sls_prd_key")
-                return prepare_lookup(numbers.distinct())
+                return prepare_lookup(self._cleaned.products.select("prd_key").distinct())
             if "product_key" in of_version:
                 versions, rank = dimensions.dim_products(self._cleaned), "product_key"
             else:
@@ -111,12 +111,14 @@ class Mart:
             lambda: prepare_lookup(self.customers("customer_id", *of_customer)),
             prepare_products,
         )
-        lines = facts.with_order_date(sales).join(customers.rows, F.expr("sls_cust_id = customer_id"))
+        lines = facts.with_order_date(sales)
+        lines = join_on(lines, customers, "sls_cust_id", "customer_id", "inner")
         if of_version:
             lines = lookup_as_of(lines, products, "sls_prd_key", "order_date").where("_known")
         else:
-            lines = lines.join(products.rows, "sls_prd_key", "left_semi")
-        sources = {**facts.fact_columns(), "product_number": "sls_prd_key"}
+            lines = join_on(lines, products, "sls_prd_key", "prd_key", "inner")
+        sources = {"customer_id": "sls_cust_id", "product_number": "sls_prd_key"}
+        sources |= facts.fact_columns()
         return project(lines, {name: sources.get(name, name) for name in columns})
 
 

@@ -18,7 +18,7 @@ from starmart.functions.columns import switch
 from starmart.functions.fields import convert, field_format, is_plain_record, split_record
 from starmart.functions.text import ascii_lower, blank_to_null, empty_to_null, trim
 from starmart.operators.frames import constant_rows, with_column_once
-from starmart.operators.joins import prepare_lookup
+from starmart.operators.joins import join_on, prepare_lookup
 from starmart.sources.delivery import Delivery
 from starmart.sources.tables import Table
 
@@ -125,7 +125,7 @@ class Parser:
             "positions",
             "size(positions) = width AND positions = sort_array(positions) AS in_order",
         )
-        return records.join(files, "file_id")
+        return join_on(records, files, "file_id", "file_id", "inner")
 
     def _is_plain(self, tables: Sequence[Table]) -> Column:
         patterns = {table.name: is_plain_record("line_text", table.schema) for table in tables}
