@@ -111,7 +111,7 @@ def _deletion_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
 
 def _meet(a: DataFrame, b: DataFrame) -> DataFrame:
     a, b = (
-        signed.toDF("block", f"text_{side}", f"copies_{side}", "signature")
+        signed.withColumnsRenamed({"text": f"text_{side}", "copies": f"copies_{side}"})
         for side, signed in (("a", a), ("b", b))
     )
     # Spark's size estimate ignores the explosion into signatures, so it must not broadcast by it.

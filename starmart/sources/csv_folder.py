@@ -12,8 +12,15 @@ WRONG_WIDTH_RECORD = "wrong_width_record"
 # A file whose fields may hold line breaks is read by one task, so files are kept small.
 RECORDS_PER_FILE = 1_000_000
 
-# Quotes are escaped by doubling. A fixed line end keeps carriage returns inside fields intact.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+# Quotes are escaped by doubling, and no other character is special; by default a backslash and
+# NUL would be. A fixed line end keeps carriage returns inside fields intact.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "encoding": "UTF-8",
+}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

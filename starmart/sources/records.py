@@ -59,7 +59,7 @@ def read_records(
     broken_blocks = blocks.where("file_has_break")
     if not broken_blocks.isEmpty():
         pieces = materialize(_number_pieces(lines.join(broken_blocks, _BLOCK, "left_semi")))
-        records = records.unionByName(_join_pieces(pieces, max_record_bytes))
+        records = records.unionByName(_join_pieces(pieces, names, max_record_bytes))
     without_return = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
     return records.selectExpr("file_id", "line_no", f"{without_return} AS line_text")
 
@@ -135,7 +135,7 @@ def _number_pieces(lines: DataFrame) -> DataFrame:
     return placed.select("file_id", number.alias("line_no"), "block", "row", "text")
 
 
-def _join_pieces(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
+def _join_pieces(pieces: DataFrame, names: Sequence[str], max_record_bytes: int) -> DataFrame:
     records = pieces.groupBy("file_id", "line_no")
     sizes = records.agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
     if runaway := sizes.where(F.col("bytes") > max_record_bytes).first():

@@ -219,6 +219,11 @@ class Warehouse:
                 log.info("%s.%s: %s", AUDIT_LAYER, name, row.asDict())
         return stored
 
+    def findings(self, name: str) -> DataFrame:
+        """What a job last reported under that name."""
+        entry = self._read_ledger()[1][f"{AUDIT_LAYER}.{name}"]
+        return self.spark.read.parquet(*(f"{self.location}/{folder}" for folder in entry.folders))
+
     def superseded_folders(self) -> list[str]:
         """Paths that were published once and no longer are, for a retention policy to remove."""
         version, _ = self._read_ledger()
