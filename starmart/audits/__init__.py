@@ -1 +1 @@
-"""Read-only checks on the raw tables at ``source``: what is wrong, and what the rules make of it."""
+"""Read-only checks on the raw tables: what is wrong, and what the rules make of it."""

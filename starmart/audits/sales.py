@@ -36,8 +36,9 @@ def sales_measure_audit(spark: SparkSession, source: str) -> DataFrame:
                 WHEN sls_sales != sls_quantity * sls_price THEN 'mismatch'
                 ELSE 'sound' END"""
     )
+    sales = raw_layer(spark, source).sales
     # Counting by the raw key first means that only distinct keys are trimmed.
-    counted = raw_layer(spark, source).sales.groupBy("sls_prd_key", verdict.alias("verdict")).count()
+    counted = sales.groupBy("sls_prd_key", verdict.alias("verdict")).count()
     return counted.groupBy(blank_to_null("sls_prd_key").alias("product_number")).agg(
         *(
             F.expr(f"sum(if(verdict = '{kind}', count, 0)) AS {kind}_lines")
@@ -48,17 +49,20 @@ def sales_measure_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, source: str, factor: int = 5) -> DataFrame:
     """Cleaned lines priced more than ``factor`` times above or below their product's median."""
-    lines = (
-        standardise_sales(raw_layer(spark, source).sales)
-        .selectExpr(
-            "sls_ord_num AS order_number", "sls_prd_key AS product_number", "sls_price AS price"
-        )
-        .where("price > 0")
+    lines = standardise_sales(raw_layer(spark, source).sales).selectExpr(
+        "sls_ord_num AS order_number",
+        "sls_prd_key AS product_number",
+        "nullif(sls_price, 0) AS price",
     )
     medians = exact_quantiles(lines, ["product_number"], "price", {"median_price": 50}, PRICE_BAND)
+    bounds = medians.selectExpr(
+        "*",
+        f"CAST(ceil(median_price / {factor}, 2) AS decimal(10,2)) AS lowest",
+        f"try_cast(median_price * {factor} AS decimal(10,2)) AS highest",
+    )
     return (
-        lines.join(prepare_lookup(medians).rows, "product_number")
-        .where(f"price > {factor} * median_price OR {factor} * price < median_price")
+        lines.join(prepare_lookup(bounds).rows, "product_number")
+        .where("price < lowest OR price > highest")
         .select("order_number", "product_number", "price", "median_price")
     )
 

@@ -7,7 +7,8 @@ SELECT join_name, count(matches) AS left_rows,
 FROM unnest(['demographics', 'locations', 'categories', 'customers', 'products']) j (join_name)
 LEFT JOIN (
     SELECT 'demographics' AS join_name, cst_key IS NULL AS null_key,
-           (SELECT count(*) FROM clean_demographics WHERE cid IS NOT DISTINCT FROM cst_key) AS matches
+           (SELECT count(*) FROM clean_demographics WHERE cid IS NOT DISTINCT FROM cst_key)
+               AS matches
     FROM clean_customers
     UNION ALL
     SELECT 'locations', cst_key IS NULL,

@@ -128,7 +128,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             help=_MEANINGS.get(kinds[name], None if required else "default: %(default)s"),
         )
         if kinds[name] is Inbox:
-            command.add_argument("--poll-seconds", type=int, help="keep running, looking this often")
+            command.add_argument("--poll-seconds", type=int, help="keep running at this interval")
     if kinds["return"] is DataFrame:
         command.add_argument("--output", help="new folder for the whole result")
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet")

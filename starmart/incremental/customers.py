@@ -17,7 +17,9 @@ IDS_PER_RUN = 2**20
 
 # Same-day ties are settled on the raw text, so that is stored next to the cleaned columns.
 CUSTOMER_STATE = schema_of(
-    *schemas.CLEAN_CUSTOMERS.schema, nested("raw", schemas.RAW_CUSTOMERS, CUSTOMER_TEXT), bucket="int"
+    *schemas.CLEAN_CUSTOMERS.schema,
+    nested("raw", schemas.RAW_CUSTOMERS, CUSTOMER_TEXT),
+    bucket="int",
 )
 KEYED_CUSTOMERS = Table(
     schemas.CURATED,

@@ -54,7 +54,8 @@ def restate_order_dates(warehouse: Warehouse, fixes: DataFrame) -> DataFrame:
 
     def restate(stored: DataFrame) -> DataFrame:
         fixed = override_by_key(numbered(stored), "delivered_number", "sls_order_dt", fixes)
-        return fixed.withColumn("order_month", month_of_code("sls_order_dt")).select(*stored.columns)
+        moved = fixed.withColumn("order_month", month_of_code("sls_order_dt"))
+        return moved.select(*stored.columns)
 
     before = warehouse.read(SALES_BY_MONTH)
     moves = (

@@ -33,7 +33,7 @@ def add_to_revenue_summary(warehouse: Warehouse, sales: DataFrame, batch_number:
     """Add cleaned lines to the summary without rereading earlier ones. False if repeated."""
     order_month = month_start(code_to_date("sls_order_dt"))
     incoming = (
-        sales.groupBy(F.col("sls_prd_key").alias("product_number"), order_month.alias("order_month"))
+        sales.groupBy(F.expr("sls_prd_key AS product_number"), order_month.alias("order_month"))
         .agg(
             F.count("*").alias("lines"),
             total("sls_quantity").alias("units"),
@@ -52,4 +52,5 @@ def revenue_summary(warehouse: Warehouse) -> DataFrame:
 
 def _add_up(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     cells = stored.unionByName(incoming).groupBy("product_number", "order_month", "order_year")
-    return cells.agg(*(total(name).alias(name) for name in ("lines", "units", "revenue", "batches")))
+    measures = ("lines", "units", "revenue", "batches")
+    return cells.agg(*(total(name).alias(name) for name in measures))

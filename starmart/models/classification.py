@@ -29,7 +29,7 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
 
 
 def prediction_quality(scored: DataFrame, outcome: str) -> DataFrame:
-    """One row: the cases, how many came true, the mean probability and the area under the ROC curve.
+    """One row: the cases, the share that came true, the mean probability and the ROC area.
 
     The area comes from a histogram of ``SCORE_BINS`` probabilities, so no case is sorted.
     """

@@ -66,12 +66,13 @@ def demand_forecast(
     history = weekly.where(F.col("week").between(-HISTORY_WEEKS, -1))
     overall = dict(history.groupBy("week").agg(total("units")).collect())
     recent_overall = sum(overall.get(-back, 0) for back in range(1, RECENT_WEEKS + 1))
+    expected_overall = seasonal_forecast(overall, weeks)
 
     forecasts = (
         weekly.where("week < 0")
         .groupBy("category")
         .agg(F.expr(f"sum(if(week >= -{RECENT_WEEKS}, units, 0)) AS recent"))
-        .select("*", F.posexplode(F.lit(seasonal_forecast(overall, weeks))).alias("week", "overall"))
+        .select("*", F.posexplode(F.lit(expected_overall)).alias("week", "overall"))
         .join(weekly, ["category", "week"], "left")
         .select(
             "category",

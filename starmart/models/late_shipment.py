@@ -28,7 +28,7 @@ FEATURES = {
 
 
 def order_outcomes(lines: DataFrame) -> DataFrame:
-    """Per order, over its fully dated lines: its date, its features, and if any shipped ``late``."""
+    """Per order, over its fully dated lines: its date, its features, and if any was ``late``."""
     dated = drop_incomplete(lines, ["order_number", "order_date", "shipping_date", "due_date"])
     return dated.groupBy("order_number").agg(
         F.min("order_date").alias("order_date"),

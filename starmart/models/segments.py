@@ -40,7 +40,7 @@ def customer_segments(
     The scaling and the centres replace ``models.customer_segments``.
     """
     warehouse = Warehouse.at(spark, warehouse)
-    customers = materialize(rfm_measures(Mart(spark, source).purchases(), as_of))
+    customers = materialize(rfm_measures(Mart(spark, source).purchases("sales_amount"), as_of))
     moments = customers.selectExpr(
         *(f"struct(avg(log1p({name})), stddev_pop(log1p({name})))" for name in MEASURES)
     ).first()
@@ -54,7 +54,8 @@ def customer_segments(
     }
     to_point = VectorAssembler(inputCols=list(coordinates), outputCol="features")
     points = to_point.transform(customers.withColumns(coordinates))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    model = k_means.fit(points)
 
     learned = [
         (segment, name, float(position), *scaling)

@@ -83,7 +83,8 @@ def _with_large_baskets(sightings: DataFrame, large: DataFrame, min_baskets: int
     firsts = large.selectExpr("basket", "size", "item AS item_a")
     seconds = large.selectExpr("basket", "size", "item AS item_b")
     ranked = firsts.withColumn("place", F.row_number().over(by_size))
-    set_aside = prepare_lookup(ranked.where(F.col("place") < min_baskets).select("item_a", "basket"))
+    largest = ranked.where(F.col("place") < min_baskets)
+    set_aside = prepare_lookup(largest.select("item_a", "basket"))
 
     others = firsts.join(set_aside.rows, ["item_a", "basket"], "left_anti")
     paired = join_in_tiles(others, seconds, ["basket", "size"], "size", "size")

@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges: list[Lookup] = []
     while edges.row_count or not merges:
         merges.append(prepare_lookup(_leaders(edges.unhinted, seed=len(merges))))
-        edges = _distinct_edges(_relabel(_relabel(edges.unhinted, "a", merges[-1]), "b", merges[-1]))
+        half_merged = _relabel(edges.unhinted, "a", merges[-1])
+        edges = _distinct_edges(_relabel(half_merged, "b", merges[-1]))
 
     labels = merges.pop()
     while merges:

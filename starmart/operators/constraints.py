@@ -77,18 +77,19 @@ def enforce(violations: Mapping[str, DataFrame]) -> None:
 
 
 def convert_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Give text columns their declared types, with null for what does not convert.
+    """Give columns read as text their declared types, with null for what does not convert.
 
     The extra column ``violation`` describes a row's first such value, and is null if it has none.
     """
-    texts = {field.name: f"_text_{field.name}" for field in schema}
+    fields = [field for field in schema if not isinstance(field.dataType, T.StringType)]
+    texts = {field.name: f"_text_{field.name}" for field in fields}
     typed = rows.withColumnsRenamed(texts).withColumns(
-        {field.name: convert(texts[field.name], field.dataType) for field in schema}
+        {field.name: convert(texts[field.name], field.dataType) for field in fields}
     )
     complaints = [
         f"if({quoted(field.name)} IS NULL, '{field_format(field.dataType).problem} in "
         f"{field.name}: ' || {quoted(texts[field.name])}, NULL)"
-        for field in schema
+        for field in fields
     ]
-    violation = f"coalesce({', '.join(complaints)}) AS violation"
+    violation = f"coalesce({', '.join([*complaints, 'string(NULL)'])}) AS violation"
     return typed.selectExpr(*map(quoted, rows.columns), violation)

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.scratch import materialize
+
 
 def first_reaching(value: str, reached: str, group_size: str, percent: int) -> Column:
     """Aggregate a cumulative histogram to the smallest value that covers ``percent`` of it."""
@@ -21,9 +23,8 @@ def exact_quantiles(
     Spark's ``percentile`` gathers a group's distinct values in one task. Here they are counted up
     within bands of ``band_width``, and only the bands' totals of a group ever come together.
     """
-    histogram = (
-        rows.where(F.isnotnull(value))
-        .groupBy(*keys, value)
+    histogram = materialize(
+        rows.groupBy(*keys, value)
         .agg(F.count("*").alias("_n"))
         .select(
             F.struct(*keys).alias("_group"),
@@ -31,7 +32,7 @@ def exact_quantiles(
             value,
             "_n",
         )
-    )
+    ).where(F.isnotnull(value))
     group = Window.partitionBy("_group")
     bands = (
         histogram.groupBy("_group", "_band")
@@ -47,5 +48,8 @@ def exact_quantiles(
     cumulative = histogram.join(bands, ["_group", "_band"]).withColumn(
         "_reached", F.col("_below") + in_band
     )
-    quantiles = [first_reaching(value, "_reached", "_size", p).alias(n) for n, p in percents.items()]
+    quantiles = [
+        first_reaching(value, "_reached", "_size", percent).alias(name)
+        for name, percent in percents.items()
+    ]
     return cumulative.groupBy("_group").agg(*quantiles).select("_group.*", *percents)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import constant_rows
 from starmart.operators.joins import join_in_tiles, prepare_lookup
 from starmart.sources.scratch import materialize
 
@@ -91,13 +92,12 @@ def _segment_signatures(
     texts: DataFrame, max_edits: int, placements: list[tuple[int, int, int]]
 ) -> DataFrame:
     """Sign each text with where, ``shift`` places on, a ``growth`` shorter one has its ``part``."""
-    signatures = []
-    for growth, part, shift in placements:
-        length = f"(length(text) - {growth})"
-        start, end = (f"int({length} * {edge} DIV {max_edits + 1})" for edge in (part, part + 1))
-        segment = f"substring(text, {start} + {shift + 1}, {end} - {start})"
-        signatures.append(f"xxhash64(block, {length}, {part}, {segment})")
-    return texts.selectExpr("*", f"explode(array({', '.join(signatures)})) AS signature")
+    length = "(length(text) - growth)"
+    start, end = (f"int({length} * {edge} DIV {max_edits + 1})" for edge in ("part", "(part + 1)"))
+    segment = f"substring(text, {start} + shift + 1, {end} - {start})"
+    placement = F.inline(constant_rows(placements, "growth int, part int, shift int"))
+    signature = f"xxhash64(block, {length}, part, {segment}) AS signature"
+    return texts.select("*", placement).selectExpr(*texts.columns, signature)
 
 
 def _deletion_signatures(texts: DataFrame, max_edits: int) -> DataFrame:

@@ -46,6 +46,7 @@ from starmart.sources.layers import Layer, RawLayer
 
 CUSTOMER_TEXT = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 VERSION_TIES = ("prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")
+DATE_REPAIR_COLUMNS = ("sls_ord_num", "sls_order_dt", "sls_ship_dt")
 
 
 def customer_code(customer_number: ColumnOrName) -> Column:

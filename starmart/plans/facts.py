@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,25 +22,25 @@ from starmart.operators.joins import (
 from starmart.operators.ordering import number_rows, number_where
 from starmart.session import concurrently
 
+# The star's name for each column of a cleaned sales line.
+LINE_COLUMNS = {
+    "order_number": "sls_ord_num",
+    "product_number": "sls_prd_key",
+    "customer_id": "sls_cust_id",
+    "order_date": "sls_order_dt",
+    "shipping_date": "sls_ship_dt",
+    "due_date": "sls_due_dt",
+    "sales_amount": "sls_sales",
+    "quantity": "sls_quantity",
+    "price": "sls_price",
+}
+_DATES = ("order_date", "shipping_date", "due_date")
 
-def with_order_date(sales: DataFrame) -> DataFrame:
-    """Add ``order_date``, which both the product lookup and the fact need."""
-    return sales.withColumn("order_date", code_to_date("sls_order_dt"))
 
-
-def fact_columns() -> dict[str, Column | str]:
-    """The fact's columns after ``sales_key``, each with its source on a resolved line."""
-    return {
-        "order_number": "sls_ord_num",
-        "product_key": "product_key",
-        "customer_key": "customer_key",
-        "order_date": "order_date",
-        "shipping_date": code_to_date("sls_ship_dt"),
-        "due_date": code_to_date("sls_due_dt"),
-        "sales_amount": "sls_sales",
-        "quantity": "sls_quantity",
-        "price": "sls_price",
-    }
+def line_columns(names: Iterable[str]) -> dict[str, Column]:
+    """How to get each named column from a line. Date codes become dates; other names stay."""
+    sources = {name: LINE_COLUMNS.get(name, name) for name in names}
+    return {name: (code_to_date if name in _DATES else F.col)(c) for name, c in sources.items()}
 
 
 def is_resolved() -> Column:
@@ -78,14 +79,15 @@ class KeyResolver:
 
     def resolve(self, sales: DataFrame) -> DataFrame:
         """Add the keys of each line's customer and product version; null where there is none."""
-        with_customer = with_order_date(sales).join(self.customers.rows, "sls_cust_id", "left")
-        return lookup_as_of(with_customer, self.products, "sls_prd_key", "order_date")
+        with_customer = sales.join(self.customers.rows, "sls_cust_id", "left")
+        ordered_on = code_to_date("sls_order_dt")
+        return lookup_as_of(with_customer, self.products, "sls_prd_key", ordered_on)
 
 
 def fact_sales(sales: DataFrame, keys: KeyResolver) -> tuple[DataFrame, DataFrame]:
     """The fact, one row per line that resolves, and from the same pass the lines that do not."""
     numbered, left_out = number_where(keys.resolve(sales), "sales_key", is_resolved())
-    return project(numbered, {"sales_key": "sales_key", **fact_columns()}), left_out
+    return project(numbered, line_columns(schemas.FACT_SALES.columns)), left_out
 
 
 def fact_sales_as_written(
@@ -103,13 +105,14 @@ def fact_sales_as_written(
         lambda: prepare_lookup(products.groupBy("prd_key").agg(F.count("*").alias("versions"))),
         lambda: prepare_lookup(dim_products.select("product_number", "product_key")),
     )
-    lines = with_order_date(sales).join(customers.rows, "sls_cust_id")
+    lines = sales.join(customers.rows, "sls_cust_id")
     lines = join_on(lines, versions, "sls_prd_key", "prd_key", nulls_match=True)
     matched_number = F.when(F.isnotnull("versions"), F.col("sls_prd_key"))
     lines = join_on(lines, keys, matched_number, "product_number", "inner", nulls_match=True)
     copies = F.expr("explode(sequence(1, coalesce(versions, 1)))")
-    repeated = project(lines, {**fact_columns(), "_copy": copies}).drop("_copy")
-    return number_rows(repeated, "sales_key")
+    repeated = lines.withColumn("_copy", copies)
+    repeated = repeated.drop("_copy", "versions", "sls_cust_id", "sls_prd_key")
+    return project(number_rows(repeated, "sales_key"), line_columns(schemas.FACT_SALES.columns))
 
 
 def explain_unresolved(
@@ -122,7 +125,8 @@ def explain_unresolved(
     """
     listed = raw_customers.select("cst_id").distinct().withColumn("_listed", F.lit(True))
     customer_problem = F.expr(
-        "CASE WHEN sls_cust_id IS NULL THEN 'missing' WHEN _listed THEN 'dropped' ELSE 'unknown' END"
+        """CASE WHEN sls_cust_id IS NULL THEN 'missing'
+                WHEN _listed THEN 'dropped' ELSE 'unknown' END"""
     )
     product_problem = F.expr("if(sls_prd_key IS NULL, 'missing', 'unknown')")
     return join_on(lines, listed, "sls_cust_id", "cst_id").select(

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.columns import nulls_last
-from starmart.functions.dates import code_to_date, is_date_code
-from starmart.operators.cleansing import project
-from starmart.operators.joins import index_versions, join_on, lookup_as_of, prepare_lookup
+from starmart.operators.cleansing import drop_incomplete, project
+from starmart.operators.joins import (
+    Lookup,
+    VersionIndex,
+    index_versions,
+    join_on,
+    lookup_as_of,
+    prepare_lookup,
+)
 from starmart.plans import cleaning, dimensions, facts
 from starmart.session import concurrently
 from starmart.sources.layers import raw_layer
@@ -52,28 +58,27 @@ class Mart:
         """One row per fact row, with columns of the fact (but ``sales_key``) or its dimensions."""
         return self._read_lines(columns) if self._stored else self._derive_lines(columns)
 
-    def cleaned_sales(self) -> DataFrame:
-        """All cleaned sales lines, those that the fact leaves out included."""
+    def cleaned_sales(self, *columns: str) -> DataFrame:
+        """Columns of all cleaned sales lines, those that the fact leaves out included."""
         if self._stored and self._stored.has(schemas.CLEAN_SALES):
-            return self._stored.read(schemas.CLEAN_SALES)
-        return self._cleaned.sales
+            return self._stored.read(schemas.CLEAN_SALES).select(*columns)
+        sales = cleaning.standardise_sales(self._raw.sales)
+        if "sls_order_dt" in columns:
+            needed = dict.fromkeys((*cleaning.DATE_REPAIR_COLUMNS, *columns))
+            sales = cleaning.repair_order_dates(sales.select(*needed))
+        return sales.select(*columns)
 
-    def purchases(self) -> DataFrame:
-        """The cleaned lines with a customer id and an order date, whether or not they resolve.
+    def purchases(self, *columns: str) -> DataFrame:
+        """The cleaned lines with a ``customer_id`` and an ``order_date``, resolved or not.
 
-        The columns are ``customer_id``, ``order_number``, ``product_number``, ``order_date`` and
-        ``sales_amount``.
+        ``columns`` names further columns of the line, as the star calls them.
         """
-        return project(
-            self.cleaned_sales().where(F.isnotnull("sls_cust_id") & is_date_code("sls_order_dt")),
-            {
-                "customer_id": "sls_cust_id",
-                "order_number": "sls_ord_num",
-                "product_number": "sls_prd_key",
-                "order_date": code_to_date("sls_order_dt"),
-                "sales_amount": "sls_sales",
-            },
-        )
+        lines = self._own_columns(["customer_id", "order_date", *columns])
+        return drop_incomplete(lines, ["customer_id", "order_date"])
+
+    def _own_columns(self, columns: Sequence[str]) -> DataFrame:
+        sales = self.cleaned_sales(*(facts.LINE_COLUMNS[name] for name in columns))
+        return project(sales, facts.line_columns(columns))
 
     def _read_lines(self, columns: Sequence[str]) -> DataFrame:
         star = dict(zip(schemas.STAR_TABLES, self._stored.read_together(*schemas.STAR_TABLES)))
@@ -88,38 +93,33 @@ class Mart:
     def _derive_lines(self, columns: Sequence[str]) -> DataFrame:
         of_customer = _among(schemas.DIM_CUSTOMERS, columns, but="customer_id")
         of_version = _among(schemas.DIM_PRODUCTS, columns, but="product_number")
-        needs_dates = bool(of_version) or "order_date" in columns
-
-        def prepare_products():
-            if not of_version:
-                return prepare_lookup(self._cleaned.products.select("prd_key").distinct())
-            if "product_key" in of_version:
-                versions, rank = dimensions.dim_products(self._cleaned), "product_key"
-            else:
-                versions = dimensions.product_rows(self._cleaned)
-                rank = nulls_last(*dimensions.PRODUCT_ORDER)
-            versions = versions.withColumn("_known", F.lit(True))
-            return index_versions(
-                versions, "product_number", "start_date", rank, ["_known", *of_version]
-            )
-
-        sales, customers, products = concurrently(
+        needed = {*columns, "customer_id", "product_number"}
+        if of_version:
+            needed.add("order_date")
+        lines, customers, products = concurrently(
             self._spark,
-            lambda: (
-                self._cleaned.sales if needs_dates else cleaning.standardise_sales(self._raw.sales)
-            ),
+            lambda: self._own_columns([name for name in facts.LINE_COLUMNS if name in needed]),
             lambda: prepare_lookup(self.customers("customer_id", *of_customer)),
-            prepare_products,
+            lambda: self._index_versions(of_version) if of_version else self._product_numbers(),
         )
-        lines = facts.with_order_date(sales)
-        lines = join_on(lines, customers, "sls_cust_id", "customer_id", "inner")
+        lines = join_on(lines, customers, "customer_id", "customer_id", "inner")
         if of_version:
-            lines = lookup_as_of(lines, products, "sls_prd_key", "order_date").where("_known")
+            lines = lookup_as_of(lines, products, "product_number", "order_date").where("_known")
+        else:
+            lines = join_on(lines, products, "product_number", "prd_key", "inner")
+        return lines.select(*columns)
+
+    def _product_numbers(self) -> Lookup:
+        return prepare_lookup(self._cleaned.products.select("prd_key").distinct())
+
+    def _index_versions(self, columns: Sequence[str]) -> VersionIndex:
+        if "product_key" in columns:
+            versions, rank = dimensions.dim_products(self._cleaned), "product_key"
         else:
-            lines = join_on(lines, products, "sls_prd_key", "prd_key", "inner")
-        sources = {"customer_id": "sls_cust_id", "product_number": "sls_prd_key"}
-        sources |= facts.fact_columns()
-        return project(lines, {name: sources.get(name, name) for name in columns})
+            versions = dimensions.product_rows(self._cleaned)
+            rank = nulls_last(*dimensions.PRODUCT_ORDER)
+        versions = versions.withColumn("_known", F.lit(True))
+        return index_versions(versions, "product_number", "start_date", rank, ["_known", *columns])
 
 
 def _among(table: Table, columns: Sequence[str], but: str) -> list[str]:

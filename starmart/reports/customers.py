@@ -86,7 +86,7 @@ def customer_rfm_scores(spark: SparkSession, source: str, as_of: date = AS_OF) -
     A score is 1 plus the number of whole fifths of all buyers who do strictly worse. That takes
     four exact cut points per measure, and no ranking of the buyers.
     """
-    measures = materialize(rfm_measures(Mart(spark, source).purchases(), as_of))
+    measures = materialize(rfm_measures(Mart(spark, source).purchases("sales_amount"), as_of))
     merits = {
         "r_score": F.negative("recency_days"),
         "f_score": F.col("frequency"),
@@ -104,7 +104,7 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """For each month's first-time buyers, how many bought, and for how much, in each month on."""
     monthly = (
         Mart(spark, source)
-        .purchases()
+        .purchases("sales_amount")
         .groupBy("customer_id", month_start("order_date").alias("month"))
         .agg(F.sum("sales_amount").alias("revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
@@ -136,7 +136,7 @@ def rolling_active_customers(
     over. Those spells never overlap, so they can simply be added up.
     """
     by_day = Window.partitionBy("customer_id").orderBy("order_date")
-    order_days = Mart(spark, source).purchases().select("customer_id", "order_date").distinct()
+    order_days = Mart(spark, source).purchases().distinct()
     spells = order_days.withColumn("next", F.lead("order_date").over(by_day))
 
     changes = [f"order_date, {', '.join('1' for _ in ACTIVITY_DAYS)}"]

@@ -105,7 +105,7 @@ def open_backlog_daily(
     """For every day, the cleaned lines ordered but not yet shipped, and how many are past due."""
     lines = (
         Mart(spark, source)
-        .cleaned_sales()
+        .cleaned_sales("sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales")
         .groupBy("sls_order_dt", "sls_ship_dt", "sls_due_dt")
         .agg(F.count("*").alias("n"), money_total("sls_sales").alias("amount"))
         .where(is_date_code("sls_order_dt"))

@@ -58,7 +58,8 @@ def top_products_per_country(spark: SparkSession, source: str, top: int = 10) ->
         .agg(money_total("sales_amount").alias("revenue"))
     )
     # Spark applies the limit in every task before the shuffle, so a large country stays small.
-    ranking = Window.partitionBy("country", "order_year").orderBy(F.desc("revenue"), "product_number")
+    market = Window.partitionBy("country", "order_year")
+    ranking = market.orderBy(F.desc("revenue"), "product_number")
     return revenues.select(
         "country",
         "order_year",
@@ -162,7 +163,7 @@ def product_pairs(spark: SparkSession, source: str, min_baskets: int = 3) -> Dat
 def frequent_product_sets(
     spark: SparkSession, source: str, min_baskets: int = 10, min_share: float = 0.0002
 ) -> DataFrame:
-    """All bundles of products in at least ``min_baskets`` orders and ``min_share`` of all orders."""
+    """All bundles of products that are in ``min_baskets`` orders and ``min_share`` of all."""
     baskets = _order_baskets(spark, source)
     threshold = max(min_baskets, math.ceil(Fraction(str(min_share)) * baskets.count))
     return frequent_sets(baskets, threshold).selectExpr(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import completed_years, month_number, month_start
-from starmart.functions.numbers import MONEY_TOTAL, money_total, ratio, total
+from starmart.functions.numbers import MONEY_TOTAL, money_total, ratio
+from starmart.operators.rollups import rollup_with_distinct
 from starmart.plans.mart import Mart
 
 PRODUCT_HIERARCHY = ("category", "subcategory", "product_line")
@@ -27,16 +28,15 @@ def revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
     lines = Mart(spark, source).lines(
         *PRODUCT_HIERARCHY, "order_number", "customer_id", "quantity", "sales_amount"
     )
-    depth = len(PRODUCT_HIERARCHY) - F.bit_count(F.grouping_id())
-    totals = lines.rollup(*PRODUCT_HIERARCHY).agg(
-        depth.alias("depth"),
-        F.count("*").alias("lines"),
-        F.count_distinct("order_number").alias("order_count"),
-        F.count_distinct("customer_id").alias("customers"),
-        total("quantity").alias("units"),
-        money_total("sales_amount").alias("revenue"),
+    totals = rollup_with_distinct(
+        lines,
+        PRODUCT_HIERARCHY,
+        sums={"lines": F.lit(1), "units": F.col("quantity"), "revenue": F.col("sales_amount")},
+        distinct={"order_count": "order_number", "customers": "customer_id"},
+    )
+    return totals.withColumn("revenue", F.col("revenue").cast(MONEY_TOTAL)).select(
+        "depth", *PRODUCT_HIERARCHY, "lines", "order_count", "customers", "units", "revenue"
     )
-    return totals.select("depth", *totals.drop("depth").columns)
 
 
 def monthly_revenue_trend(spark: SparkSession, source: str) -> DataFrame:

@@ -102,4 +102,5 @@ def read_delivery(spark: SparkSession, folder: str, manifest: Sequence[ManifestE
     )
     records = read_records(Folder(spark, folder), [entry.file for entry in manifest])
     headers = records.where("line_no = 1").selectExpr("file_id", "line_text AS header_line")
-    return Delivery(materialize(listed.join(headers, "file_id", "left")), records.where("line_no > 1"))
+    files = materialize(listed.join(headers, "file_id", "left"))
+    return Delivery(files, records.where("line_no > 1"))

@@ -104,7 +104,7 @@ class Parser:
         texts = sound.selectExpr(
             "file_id",
             "line_no",
-            *(f"get(fields, get(positions, {i})) AS {name}" for i, name in enumerate(table.columns)),
+            *(f"get(fields, get(positions, {i})) AS {c}" for i, c in enumerate(table.columns)),
         )
         return texts.withColumns(
             {f.name: self._tidy(f.name).try_cast(f.dataType.simpleString()) for f in table.schema}

@@ -140,7 +140,7 @@ def _join_pieces(pieces: DataFrame, names: Sequence[str], max_record_bytes: int)
     sizes = records.agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
     if runaway := sizes.where(F.col("bytes") > max_record_bytes).first():
         raise RunawayRecord(
-            f"record {runaway.line_no} of {names[runaway.file_id - 1]} opens a quote that runs on for "
+            f"record {runaway.line_no} of {names[runaway.file_id - 1]} leaves a quote open for "
             f"{runaway.bytes} bytes"
         )
     in_order = F.sort_array(F.collect_list(F.struct("block", "row", "text")))

@@ -40,6 +40,10 @@ class ConcurrentChange(RuntimeError):
     """Another writer published a table after this change to it was begun."""
 
 
+class StaleKeys(RuntimeError):
+    """A table refers to the keys of a parent that has since been replaced."""
+
+
 class Batch(NamedTuple):
     """Input that a table takes in once. A stream keeps one name and counts ``sequence`` up."""
 
@@ -49,11 +53,15 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Entry:
-    """What the ledger says of a table: its folders, the batches in it, and the run behind it."""
+    """What the ledger says of a table: its folders, the batches in it, and the run behind it.
+
+    ``edition`` is the version of the ledger in which the table was last replaced as a whole.
+    """
 
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     run: int | None = None
+    edition: int = 0
 
 
 @dataclass(frozen=True)
@@ -63,7 +71,7 @@ class Change:
     table: Table
     before: Entry
     folders: list[str]
-    keeps_batches: bool = True
+    replaces_all: bool = False
 
 
 class Warehouse:
@@ -110,9 +118,14 @@ class Warehouse:
         return self._scan(table, folders)
 
     def read_together(self, *tables: Table) -> list[DataFrame]:
-        """Several tables as of one moment, so that their keys fit even during a reload."""
-        _, entries = self._read_ledger()
-        return [self._scan(t, entries.get(t.full_name, Entry()).folders) for t in tables]
+        """Several tables as of one moment. Raises if one's keys predate its parent among them."""
+        _, published = self._read_ledger()
+        entries = {table: published.get(table.full_name, Entry()) for table in tables}
+        for table, entry in entries.items():
+            for parent in table.parents:
+                if entry.folders and entry.edition < entries.get(parent, entry).edition:
+                    raise StaleKeys(f"reload {table.full_name}: {parent.full_name} has new keys")
+        return [self._scan(table, entry.folders) for table, entry in entries.items()]
 
     def read_staged(self, change: Change) -> DataFrame:
         """The rows that a table will have once ``change`` is published."""
@@ -124,7 +137,7 @@ class Warehouse:
 
     def stage(self, table: Table, rows: DataFrame) -> Change:
         """Write rows that are to replace all of a table."""
-        return Change(table, self.entry(table), self._write(table, rows), keeps_batches=False)
+        return Change(table, self.entry(table), self._write(table, rows), replaces_all=True)
 
     def stage_append(self, table: Table, rows: DataFrame) -> Change:
         """Write rows that are to be added to a table."""
@@ -164,7 +177,10 @@ class Warehouse:
                 owners.setdefault(quoted(column), []).append(f"'{table.name}'")
         owned = rows.withColumn(_PART, table_name).selectExpr(
             _PART,
-            *(f"if({_PART} IN ({', '.join(names)}), {c}, NULL) AS {c}" for c, names in owners.items()),
+            *(
+                f"if({_PART} IN ({', '.join(names)}), {column}, NULL) AS {column}"
+                for column, names in owners.items()
+            ),
         )
         written = self._write_parts(owned, f"routed/{uuid.uuid4().hex}")
         changes = []
@@ -173,7 +189,7 @@ class Warehouse:
                 before = self.entry(table)
                 kept = before.folders if appending else []
                 added = _of_partitions(written, [table.name])
-                changes.append(Change(table, before, kept + added, keeps_batches=appending))
+                changes.append(Change(table, before, kept + added, replaces_all=not appending))
         return changes
 
     def publish(self, *changes: Change, batch: Batch | None = None, run: int | None = None) -> None:
@@ -203,7 +219,7 @@ class Warehouse:
 
     def create(self, *tables: Table) -> None:
         """Make the tables exist and be empty."""
-        self.publish(*(Change(t, self.entry(t), [], keeps_batches=False) for t in tables))
+        self.publish(*(Change(t, self.entry(t), [], replaces_all=True) for t in tables))
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many appends have left in small pieces. Its batches stay known."""
@@ -285,8 +301,9 @@ class Warehouse:
             name = change.table.full_name
             if entries.get(name, Entry()) != change.before:
                 raise ConcurrentChange(f"{name} changed while its new rows were being written")
-            earlier = change.before.batches if change.keeps_batches else {}
-            entries[name] = Entry(change.folders, earlier | dict([batch] if batch else []), run)
+            kept = Entry() if change.replaces_all else change.before
+            batches = kept.batches | dict([batch] if batch else [])
+            entries[name] = Entry(change.folders, batches, run, kept.edition or version + 1)
         text = json.dumps({name: asdict(entry) for name, entry in entries.items()}, indent=1)
         return self._ledger.create_text(_ledger_file(version + 1), text)
 

@@ -35,7 +35,8 @@ def customers_with_locations(spark: SparkSession, source: str) -> DataFrame:
 def matches_with_null_keys(spark: SparkSession, source: str) -> DataFrame:
     """The pairs of customer and location row when null keys match too, and which those are."""
     cleaned = _cleaned(spark, source)
-    pairs = join_on(cleaned.customers, cleaned.locations, "cst_key", "cid", "inner", nulls_match=True)
+    customers, locations = cleaned.customers, cleaned.locations
+    pairs = join_on(customers, locations, "cst_key", "cid", "inner", nulls_match=True)
     return pairs.selectExpr("cst_id", "cst_key", "cntry", "cst_key IS NULL AS by_null_key")
 
 

@@ -16,7 +16,9 @@ from starmart.sources.delivery import open_delivery
 from starmart.sources.layers import raw_layer
 
 
-def raw_rows(spark: SparkSession, source: str, table_name: str = schemas.RAW_SALES.name) -> DataFrame:
+def raw_rows(
+    spark: SparkSession, source: str, table_name: str = schemas.RAW_SALES.name
+) -> DataFrame:
     """A raw table as the first step finds it, with its declared schema."""
     return raw_layer(spark, source).rows_of(schemas.raw_table(table_name))
 

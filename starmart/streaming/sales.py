@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart import schemas
-from starmart.functions.columns import as_column
 from starmart.functions.dates import code_to_date, is_date_code
 from starmart.functions.numbers import magnitude, money_total, total
 from starmart.functions.text import blank_to_null
@@ -68,7 +67,7 @@ def stream_fact(warehouse: Warehouse, inbox: Inbox, fixes: DataFrame) -> Streami
     if not all(map(warehouse.has, dimensions)):
         raise LookupError(f"load both dimensions at {warehouse.location} first")
     keys = facts.KeyResolver.of(*warehouse.read_together(*dimensions))
-    fact_columns = {name: as_column(source) for name, source in facts.fact_columns().items()}
+    fact_columns = facts.line_columns(LIVE_FACT_SALES.columns)
     destination = F.when(facts.is_resolved(), LIVE_FACT_SALES.name).otherwise(
         LIVE_UNRESOLVED_SALES.name
     )
@@ -76,7 +75,8 @@ def stream_fact(warehouse: Warehouse, inbox: Inbox, fixes: DataFrame) -> Streami
     def store(lines: DataFrame, batch: Batch) -> None:
         resolved = keys.resolve(clean_sales(lines, fixes)).withColumns(fact_columns)
         tables = [LIVE_FACT_SALES, LIVE_UNRESOLVED_SALES]
-        warehouse.publish(*warehouse.stage_routed(resolved, destination, append=tables), batch=batch)
+        changes = warehouse.stage_routed(resolved, destination, append=tables)
+        warehouse.publish(*changes, batch=batch)
 
     lines = inbox.read(warehouse.spark, schemas.RAW_SALES)
     return start_stream("fact", lines, inbox, warehouse, LIVE_FACT_SALES, store)
@@ -90,7 +90,9 @@ def stream_revenue(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
     def store(lines: DataFrame, batch: Batch) -> None:
         seen = warehouse.read(SEEN_LINES, partitions_of(lines, "order_month"))
-        remembered = warehouse.stage_append(SEEN_LINES, lines.subtract(seen))
+        sightings = union_all([lines, seen.withColumn("seen", F.lit(True))]).groupBy(*lines.columns)
+        unseen = sightings.agg(F.count("seen").alias("seen")).where("seen = 0").drop("seen")
+        remembered = warehouse.stage_append(SEEN_LINES, unseen)
         additions = warehouse.read_added(remembered).select(
             code_to_date("sls_order_dt").alias("order_date"),
             F.lit(1).alias("lines"),

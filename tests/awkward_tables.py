@@ -82,7 +82,7 @@ def write(folder: Path, seed: int = 1) -> str:
             ("KT_FL", "Kitchen", "Flasks", "No"),
             (None, "Unfiled", "Unfiled", None),
         ],
-        order_date_fixes=[("SO1", 20240815), ("SO2", 20220101), ("SO3", 20249999), ("NO", 20240101)],
+        order_date_fixes=[("SO1", 20240815), ("SO2", 20220101), ("SO3", 20249999), ("X", 20240101)],
         extract_files=files,
         extract_lines=lines,
     )

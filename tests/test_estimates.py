@@ -22,7 +22,8 @@ def test_distinct_buyers(spark, source):
     exact, _ = run_sql(
         source,
         f"""SELECT period, count(*), count(DISTINCT sls_cust_id)
-            FROM (SELECT *, unnest([strftime(ordered, '%Y-%m'), year(ordered)::VARCHAR, 'all']) period
+            FROM (SELECT *, unnest([strftime(ordered, '%Y-%m'), strftime(ordered, '%Y'), 'all'])
+                            AS period
                   FROM ({sql_definition("standardised_sales")}))
             WHERE ordered IS NOT NULL AND sls_cust_id IS NOT NULL GROUP BY period""",
     )
@@ -33,7 +34,8 @@ def test_distinct_buyers(spark, source):
 
 
 def test_amount_quantiles(spark, source):
-    rows, _ = run_sql(source, f"SELECT category, sales_amount FROM ({sql_definition('star_lines')})")
+    star_lines = sql_definition("star_lines")
+    rows, _ = run_sql(source, f"SELECT category, sales_amount FROM ({star_lines})")
     amounts = defaultdict(list)
     for category, amount in rows:
         if amount is not None:

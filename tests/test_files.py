@@ -57,7 +57,7 @@ def test_a_second_export_replaces_the_first(spark, awkward_source, warehouse):
 def test_files_cut_into_many_blocks_give_the_records_that_python_reads(spark, tmp_path):
     chance = random.Random(3)
     pieces = ["a", "é", ",", ",", '"', '"', '""', "\n", "\r\n"]
-    contents = {f"noise {n} [x].csv": "".join(chance.choices(pieces, k=1500)) + "z" for n in range(3)}
+    contents = {f"noise [{n}].csv": "".join(chance.choices(pieces, k=1500)) + "z" for n in range(3)}
     contents |= {"plain.csv": 'a,"b"\r\n\n' * 300, "empty.csv": ""}
     folder = Folder(spark, write_files(tmp_path, contents))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
@@ -151,9 +151,11 @@ def test_rows_come_back_from_a_database_exactly_once(spark, embedded_database, s
     assert bag(read_jdbc(spark, embedded_database, "sales", split_by).drop("LOT")) == bag(rows)
 
 
-def test_the_raw_layer_goes_to_a_database_and_back(spark, small_source, warehouse, embedded_database):
+def test_a_layer_goes_to_a_database_and_back(spark, small_source, warehouse, embedded_database):
     ingestion.load_raw_tables(spark, small_source, warehouse)
-    database_jobs.export_layer_to_database(spark, warehouse.location, embedded_database, "ingestion")
+    database_jobs.export_layer_to_database(
+        spark, warehouse.location, embedded_database, schemas.INGESTION
+    )
     copy = Warehouse(spark)
     database_jobs.load_raw_from_database(spark, embedded_database, copy)
     for table in schemas.RAW_TABLES:

@@ -93,7 +93,11 @@ def test_a_very_long_quoted_field_splits(spark):
         (T.LongType(), {"0" * 30 + "5": 5}, ["9223372036854775808", "1e3", " ", "-", "1\n"]),
         (
             MONEY,
-            {"-1.005": Decimal("-1.01"), ".5": Decimal("0.5"), "99999999.99": Decimal("99999999.99")},
+            {
+                "-1.005": Decimal("-1.01"),
+                ".5": Decimal("0.5"),
+                "99999999.99": Decimal("99999999.99"),
+            },
             ["99999999.995", "123456789", "1e2", ".", "1.2.3", "NaN"],
         ),
         (

@@ -39,8 +39,8 @@ def test_upserts_in_any_order_give_the_cleaned_customers(spark, awkward_source,
 
 def test_upserts_say_which_batch_did_what_and_spare_distant_ids(spark, warehouse):
     distant = 5 * customers.IDS_PER_RUN
-    first = [record(7, "a", 2022), record(8, "a", 2022), record(9, "a", 2022), record(distant, "a", 2022)]
-    second = [record(1, "b", 2020), record(7, "b", 2023), record(8, "b", 2021), record(9, "a", 2022)]
+    first = [record(cst_id, "a", 2022) for cst_id in (7, 8, 9, distant)]
+    second = [record(1, "b", 2020), record(7, "b", 2023), record(8, "b", 2021), first[2]]
     customers.upsert_customers(warehouse, frame(spark, first, schemas.RAW_CUSTOMERS.schema), 1)
     before = set(warehouse.folders(customers.KEYED_CUSTOMERS))
     customers.upsert_customers(warehouse, frame(spark, second, schemas.RAW_CUSTOMERS.schema), 2)

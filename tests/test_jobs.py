@@ -1,4 +1,4 @@
-"""Whole loads, on a made-up delivery small enough for every expected row to be worked out by hand."""
+"""Whole loads, on a made-up delivery small enough to work out every expected row by hand."""
 
 import csv
 import io
@@ -107,7 +107,7 @@ def refreshed(spark, delivery, tmp_path_factory):
 
 
 def test_a_refresh_builds_the_corrected_star(refreshed):
-    matched = CUSTOMERS_AS_WRITTEN.replace("Lind,,Single,Male,", "Lind,Germany,Single,Male,1975-06-07")
+    matched = CUSTOMERS_AS_WRITTEN.replace(",,Single,Male,", ",Germany,Single,Male,1975-06-07")
     assert_rows(refreshed.read(schemas.DIM_CUSTOMERS), matched)
     assert_rows(refreshed.read(schemas.DIM_PRODUCTS), PRODUCTS)
     assert_rows(refreshed.read(schemas.FACT_SALES).drop("sales_key"), FACT_CORRECTED)
@@ -150,7 +150,8 @@ def test_a_refresh_replaces_earlier_contents_and_follows_the_definitions(
     for name, rows in raw.items():
         assert len(rows) == sum(count for _, target, _, count in loads if target == name)
     loaded = write_source(tmp_path / "loaded", **raw)
-    expected = defined_rows(loaded, "raw_table_totals") + defined_rows(loaded, "derived_table_totals")
+    expected = defined_rows(loaded, "raw_table_totals")
+    expected += defined_rows(loaded, "derived_table_totals")
     assert bag(totals) == bag(expected)
     assert_as_defined(revenue.revenue_rollup(spark, warehouse.location), loaded, "revenue_rollup")
 
@@ -171,7 +172,8 @@ def test_a_stopped_rebuild_resumes_without_rewriting(spark, awkward_source, ware
 
     totals = refresh.rebuild_warehouse(spark, awkward_source, warehouse.location)
     assert_as_defined(totals.drop("published_by"), awkward_source, "derived_table_totals")
-    assert_rows(totals.where("published_by = 2").select("table_name"), "fact_sales\nunresolved_sales")
+    by_second_run = totals.where("published_by = 2").select("table_name")
+    assert_rows(by_second_run, "fact_sales", "unresolved_sales")
     assert {table: warehouse.folders(table) for table in finished} == finished
 
 

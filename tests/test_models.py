@@ -84,7 +84,8 @@ def test_recommendations_beat_the_best_sellers(spark, medium_source, warehouse):
             bought.add((customer, product))
     buyers = Counter(product for products in owned.values() for product in products)
     ranking = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = {(c, p) for c, own in owned.items() for p in [p for p in ranking if p not in own][:10]}
+    unowned = {c: [p for p in ranking if p not in own] for c, own in owned.items()}
+    baseline = {(c, product) for c, products in unowned.items() for product in products[:10]}
 
     offers = defaultdict(list)
     result = recommendations.product_recommendations(spark, medium_source, warehouse)
@@ -114,11 +115,13 @@ def test_the_forecast_beats_the_mean_of_last_year(spark, medium_source, warehous
     rows = forecast.demand_forecast(spark, medium_source, warehouse).collect()
     baseline = {c: units(c, CUTOFF - timedelta(364), 364) / 52 for c in {c for c, _, _ in daily}}
     mondays = [CUTOFF + timedelta(weeks=week) for week in range(26)]
-    assert bag(r[:3] for r in rows) == bag((c, d, units(c, d, 7)) for c in baseline for d in mondays)
+    actuals = [(c, monday, units(c, monday, 7)) for c in baseline for monday in mondays]
+    assert bag(row[:3] for row in rows) == bag(actuals)
     error = sum(abs(row.forecast_units - row.actual_units) for row in rows)
     baseline_error = sum(abs(baseline[row.category] - row.actual_units) for row in rows)
     assert error < baseline_error
-    assert warehouse.findings("forecast_quality").first()[1:] == pytest.approx((error, baseline_error))
+    reported = warehouse.findings("forecast_quality").first()
+    assert reported[1:] == pytest.approx((error, baseline_error))
 
 
 def test_product_lines_follow_from_names(spark, medium_source, warehouse):

@@ -65,7 +65,7 @@ def test_enrich_multiplies_keeps_unmatched_rows_and_renames(spark, nulls_match,
 @pytest.mark.parametrize("history", [12, 5 * joins.VERSIONS_PER_PAGE])
 def test_lookup_as_of(spark, chance, either_join, history):
     starts = [("hot", chance.randrange(history)) for _ in range(history)]
-    starts += [("hot", None), ("undated", None), ("undated", None), ("tie", 3), ("tie", 3), (None, 0)]
+    starts += [("hot", None), (None, 0)] + [("undated", None), ("tie", 3)] * 2
     versions = [(key, day(start), rank) for rank, (key, start) in enumerate(starts)]
     keys = ["hot", "undated", "tie", "unknown", None]
     asked = [(key, day(n)) for key in keys for n in (None, *range(-1, history + 1))]
@@ -166,7 +166,8 @@ def test_foreign_keys_allow_null_and_ignore_repeats_in_the_parent(spark):
 
 
 def test_heavy_values_are_found_among_many_rare_ones(spark):
-    key = "CASE WHEN id % 100 = 0 THEN NULL WHEN id >= 19800 THEN -1 WHEN id < 150 THEN -2 ELSE id END"
+    key = """CASE WHEN id % 100 = 0 THEN NULL WHEN id >= 19800 THEN -1 WHEN id < 150 THEN -2
+                  ELSE id END"""
     rows = spark.range(0, 20_000, 1, 5).selectExpr(f"{key} AS k")
     assert bag(heavy_values(rows, ["k"], 0.009)) == bag([("k", None, 200), ("k", "-1", 198)])
 
@@ -182,7 +183,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, chance):
     chain, star, ring = chance.sample(range(200), 200), range(1000, 1300), [-1, -2, -3]
     links = [*zip(chain, chain[1:]), *((1150, n) for n in star), *zip(ring, ring[1:] + ring[:1])]
     found = connected_components(frame(spark, [*links, (5000, 5000), (1, None)], "a int, b int"))
-    assert bag(found) == bag((n, min(part), len(part)) for part in (chain, star, ring) for n in part)
+    parts = (chain, star, ring)
+    assert bag(found) == bag((node, min(part), len(part)) for part in parts for node in part)
 
 
 def edit_distance(a, b):
@@ -229,4 +231,5 @@ def test_two_giant_baskets_are_counted_without_being_paired_up(spark):
     items = 100_000
     rows = spark.range(items).selectExpr("explode(array(-1, -2, id DIV 2)) AS b", "id AS item")
     pairs = baskets.frequent_pairs(baskets.Baskets.of(rows, "b", "item"), 3)
-    assert bag(pairs.groupBy(F.expr("item_b - item_a"), "baskets").count()) == bag([(1, 3, items / 2)])
+    kinds = pairs.groupBy(F.expr("item_b - item_a"), "baskets").count()
+    assert bag(kinds) == bag([(1, 3, items // 2)])

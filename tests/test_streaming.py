@@ -1,4 +1,4 @@
-"""Streams end at their definitions, whatever the arrival order, and through crashes and restarts."""
+"""Streams end at their definitions, in any arrival order and through crashes and restarts."""
 
 import random
 from functools import partial

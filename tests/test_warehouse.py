@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.constraints import ConstraintViolation
 from starmart.sources.tables import ColumnMismatch, Table, schema_of
-from starmart.sources.warehouse import Batch, ConcurrentChange, Warehouse
+from starmart.sources.warehouse import Batch, ConcurrentChange, StaleKeys, Warehouse
 from tests.support import bag, frame, settings
 
 SHOPS = Table("test", "shops", schema_of(shop="int", name="string"), primary_key=("shop",))
@@ -61,6 +61,15 @@ def test_a_broken_foreign_key_publishes_neither_table(spark, stocked):
     stocked.publish(shops, stocked.stage(VISITS, frame(spark, [(2, 1), (None, 1)], VISITS.schema)))
 
 
+def test_a_child_cannot_be_read_with_a_parent_replaced_after_it(spark, stocked):
+    stocked.replace(VISITS, frame(spark, [(1, 1)], VISITS.schema))
+    stocked.append(SHOPS, frame(spark, [(2, "added")], SHOPS.schema))
+    assert [rows.count() for rows in stocked.read_together(SHOPS, VISITS)] == [2, 1]
+    stocked.replace(SHOPS, frame(spark, [(1, "another shop")], SHOPS.schema))
+    with pytest.raises(StaleKeys):
+        stocked.read_together(SHOPS, VISITS)
+
+
 def test_a_number_too_large_for_its_column_fails_even_without_ansi_mode(spark, stocked):
     with settings(spark, {"spark.sql.ansi.enabled": "false"}), pytest.raises(PySparkException):
         stocked.replace(SHOPS, frame(spark, [(2**31, "a")], "shop bigint, name string"))
@@ -91,7 +100,8 @@ def test_a_change_overtaken_by_another_writer_is_refused(spark, stocked):
 def test_a_rewrite_moves_rows_clears_a_partition_and_leaves_the_rest(spark, warehouse):
     warehouse.replace(MONTHLY, frame(spark, [(1, 1), (2, 2), (3, 3)], MONTHLY.schema))
     untouched = warehouse.read(MONTHLY, [3]).inputFiles()
-    change = warehouse.stage_rewrite(MONTHLY, [1, 2], lambda rows: rows.withColumn("month", F.lit(2)))
+    second = F.lit(2)
+    change = warehouse.stage_rewrite(MONTHLY, [1, 2], lambda rows: rows.withColumn("month", second))
     warehouse.publish(change)
     assert bag(warehouse.read(MONTHLY)) == bag([(1, 2), (2, 2), (3, 3)])
     assert warehouse.read(MONTHLY, [1]).inputFiles() == []
