@@ -23,7 +23,15 @@ from starmart.audits import values as value_audits
 from starmart.incremental import customers as customer_merges
 from starmart.incremental import parking, restatement, summary
 from starmart.incremental import products as product_merges
-from starmart.jobs import curation, database, extracts, ingestion, refresh, setup, transformation
+from starmart.jobs import (
+    curation,
+    database,
+    extracts,
+    ingestion,
+    provisioning,
+    refresh,
+    transformation,
+)
 from starmart.models import (
     forecast,
     late_shipment,
@@ -48,7 +56,7 @@ from starmart.streaming.runner import Inbox
 
 # A public function of these modules is a command if it starts from a session or a warehouse.
 COMMAND_MODULES = {
-    "job": (setup, ingestion, transformation, curation, refresh, extracts, database),
+    "job": (provisioning, ingestion, transformation, curation, refresh, extracts, database),
     "merge": (customer_merges, product_merges, restatement, parking, summary),
     "stream": (extract_streams, customer_streams, sales_streams),
     "audit": (key_audits, value_audits, customer_audits, product_audits, sales_audits),

@@ -7,6 +7,7 @@ readers outside Spark.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -131,21 +132,39 @@ def load_cleaned_layer(
     rules: Rules = Rules.AS_WRITTEN,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    """Run all six cleaners and load the cleaned layer from their CSV hand-offs.
+    """Run all six cleaners, and load each result from its hand-off as ``load_handoffs`` does."""
+    warehouse = Warehouse.at(spark, warehouse)
+
+    def clean_and_stage(table: Table) -> tuple[Change, int]:
+        _hand_over(warehouse, source, table, rules, as_of)
+        return _stage_handoff(warehouse, table)
+
+    return _publish_in_order(warehouse, schemas.CLEAN_TABLES, clean_and_stage)
+
+
+def load_handoffs(spark: SparkSession, warehouse: Warehouse | str) -> DataFrame:
+    """Replace each cleaned table that has a hand-off by it, creating the layer if it is absent.
 
     The tables are prepared side by side but published in order, each all or nothing. An error
     stops the job there, and that table and the later ones keep their old rows. Returns control
     totals measured on the stored tables.
     """
     warehouse = Warehouse.at(spark, warehouse)
+    tables = [table for table in schemas.CLEAN_TABLES if warehouse.has(handoff(table))]
+    if not tables:
+        raise LookupError(f"no cleaner has handed anything over at {warehouse.location}")
+    return _publish_in_order(warehouse, tables, partial(_stage_handoff, warehouse))
 
-    def prepare(table: Table) -> tuple[Change, int]:
-        _hand_over(warehouse, source, table, rules, as_of)
-        return stage_csv_folder(warehouse, table, warehouse.single_folder(handoff(table)))
 
+def _stage_handoff(warehouse: Warehouse, table: Table) -> tuple[Change, int]:
+    return stage_csv_folder(warehouse, table, warehouse.single_folder(handoff(table)))
+
+
+def _publish_in_order(
+    warehouse: Warehouse, tables: Sequence[Table], stage: Callable[[Table], tuple[Change, int]]
+) -> DataFrame:
     totals = []
-    steps = [partial(prepare, table) for table in schemas.CLEAN_TABLES]
-    for change, skipped in results_in_order(spark, steps):
+    for change, skipped in results_in_order(warehouse.spark, [partial(stage, t) for t in tables]):
         warehouse.publish(change)
         totals.append(cell_totals(warehouse, change.table, skipped))
     return union_all(totals)

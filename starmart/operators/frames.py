@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +41,12 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def select_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Select costly columns, each computed once per row as by ``with_column_once``."""
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(F.inline(F.array(values)))
+
+
 def salt(rows: DataFrame, buckets: Column | int) -> Column:
     """A number below ``buckets`` that deals out the rows of a hot group, copies included.
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.columns import nulls_last
-from starmart.operators.cleansing import drop_incomplete, project
+from starmart.operators.cleansing import drop_incomplete
+from starmart.operators.frames import select_once
 from starmart.operators.joins import (
     Lookup,
     VersionIndex,
@@ -78,7 +79,7 @@ class Mart:
 
     def _own_columns(self, columns: Sequence[str]) -> DataFrame:
         sales = self.cleaned_sales(*(facts.LINE_COLUMNS[name] for name in columns))
-        return project(sales, facts.line_columns(columns))
+        return select_once(sales, facts.line_columns(columns))
 
     def _read_lines(self, columns: Sequence[str]) -> DataFrame:
         star = dict(zip(schemas.STAR_TABLES, self._stored.read_together(*schemas.STAR_TABLES)))

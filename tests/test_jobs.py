@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starmart import cli, schemas
-from starmart.jobs import curation, refresh, setup, transformation
+from starmart.jobs import curation, provisioning, refresh, transformation
 from starmart.reports import revenue
 from starmart.sources.tables import ColumnMismatch
 from starmart.sources.warehouse import Warehouse
@@ -190,6 +190,13 @@ def test_a_failing_cleaner_keeps_finished_tables_and_its_own_old_rows(spark, war
     assert warehouse.read(schemas.CLEAN_PRODUCTS).first().prd_cost == Decimal(5)
 
 
+def test_a_cleaner_and_the_load_of_its_hand_off_run_apart(spark, awkward_source, warehouse):
+    transformation.clean_locations(spark, awkward_source, warehouse)
+    assert warehouse.findings("countries").where("value = 'Germany'").count() == 1
+    assert transformation.load_handoffs(spark, warehouse.location).count() == 1
+    assert_as_defined(warehouse.read(schemas.CLEAN_LOCATIONS), awkward_source, "clean_locations")
+
+
 def test_a_quantity_without_a_positive_counterpart_fails(spark, tmp_path):
     line = ("SO1", "P-1", 1, 20240101, None, None, Decimal(1), -(2**31), None)
     with pytest.raises(PySparkException, match="OVERFLOW"):
@@ -197,16 +204,16 @@ def test_a_quantity_without_a_positive_counterpart_fails(spark, tmp_path):
 
 
 def test_setting_up_empties_the_tables_and_leaves_others_alone(spark, awkward_source, warehouse):
-    fresh = setup.create_warehouse_tables(spark, None, warehouse, "trial_").collect()
+    fresh = provisioning.create_warehouse_tables(spark, None, warehouse, "trial_").collect()
     assert len({(row.layer, row.table_name) for row in fresh}) == 15
     assert ("curated", "dim_products", 8, "cost", "decimal(10,2)", 0) in fresh
 
     transformation.clean_categories(spark, awkward_source, warehouse)
-    setup.register_warehouse_tables(spark, warehouse.location, "trial_")
+    provisioning.register_warehouse_tables(spark, warehouse.location, "trial_")
     assert spark.table("trial_transformation.erp_px_cat_g1v2").count() == 4
     spark.range(3).write.saveAsTable("trial_curated.bystander")
 
-    again = setup.create_warehouse_tables(spark, awkward_source, warehouse, "trial_")
+    again = provisioning.create_warehouse_tables(spark, awkward_source, warehouse, "trial_")
     assert bag(again) == bag(fresh)
     assert warehouse.read(schemas.CLEAN_CATEGORIES).count() == 0
     assert spark.table("trial_curated.bystander").count() == 3
@@ -216,4 +223,4 @@ def test_setting_up_refuses_a_source_of_another_shape(spark, tmp_path, warehouse
     for table in schemas.RAW_TABLES:
         spark.range(1).write.parquet(str(tmp_path / f"{table.name}.parquet"))
     with pytest.raises(ColumnMismatch):
-        setup.create_warehouse_tables(spark, str(tmp_path), warehouse, "never_")
+        provisioning.create_warehouse_tables(spark, str(tmp_path), warehouse, "never_")
