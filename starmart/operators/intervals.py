@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import shift_days
-from starmart.operators.frames import union_all
+from starmart.operators.frames import salt, union_all
 
 SALT_BUCKETS = 256
 
@@ -22,18 +22,22 @@ def close_intervals(
     Versions follow each other by ``start``, then ``ties``, ascending with nulls last. The last
     version, and any row without a key, stays open.
 
-    A key's rows never meet in one task. They are first salted by input partition, and a row that
-    is followed by another of the same day and salt already knows its end. Only the last of them
-    goes on to the window over the whole key, which the calendar therefore bounds.
+    A key's rows never meet in one task. A row that is followed by another of the same day knows its
+    end, so only each day's last row needs to see the whole key, and the calendar bounds that
+    window. The last row is found in two heats: among a salted share of the day, then among the
+    shares' winners. Rows that are out keep their salt and stay spread.
     """
     order = [F.asc_nulls_last(name) for name in (start, *ties)]
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % SALT_BUCKETS)
-    same_day = Window.partitionBy(key, start, "_salt").orderBy(*order)
-    is_settled = F.lead(F.lit(True), 1, False).over(same_day) | F.isnull(key)
-    marked = dealt.withColumn("_salt", F.when(is_settled, F.col("_salt")))
-    next_start = F.lead(start).over(Window.partitionBy(key, "_salt").orderBy(*order))
-    follower = F.when(F.isnull("_salt"), next_start).when(F.isnotnull(key), F.col(start))
-    return marked.withColumn(end, shift_days(follower, -1)).drop("_salt")
+
+    def heat(*scope: str) -> WindowSpec:
+        return Window.partitionBy(key, *scope, F.expr("if(_last, NULL, _salt)")).orderBy(*order)
+
+    rows = rows.withColumns({"_salt": salt(rows, SALT_BUCKETS), "_last": F.isnotnull(key)})
+    for window in (heat(start, "_salt"), heat(start)):
+        rows = rows.withColumn("_last", F.col("_last") & F.isnull(F.lead("_last").over(window)))
+    next_day = F.lead(start).over(heat())
+    next_start = F.when(F.col("_last"), next_day).when(F.isnotnull(key), F.col(start))
+    return rows.withColumn(end, shift_days(next_start, -1)).drop("_salt", "_last")
 
 
 def daily_levels(changes: DataFrame, day: str, first_day: date, last_day: date) -> DataFrame:

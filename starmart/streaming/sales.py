@@ -12,7 +12,7 @@ from starmart.functions.numbers import magnitude, money_total, total
 from starmart.functions.text import blank_to_null
 from starmart.incremental.merge import bucket_of, merge_batch, partitions_of
 from starmart.incremental.restatement import month_of_code
-from starmart.operators.frames import union_all
+from starmart.operators.frames import select_once, union_all
 from starmart.plans import facts
 from starmart.plans.cleaning import clean_sales, day_before_shipping
 from starmart.sources.tables import Table, schema_of
@@ -67,13 +67,13 @@ def stream_fact(warehouse: Warehouse, inbox: Inbox, fixes: DataFrame) -> Streami
     if not all(map(warehouse.has, dimensions)):
         raise LookupError(f"load both dimensions at {warehouse.location} first")
     keys = facts.KeyResolver.of(*warehouse.read_together(*dimensions))
-    fact_columns = facts.line_columns(LIVE_FACT_SALES.columns)
+    columns = facts.line_columns([*LIVE_FACT_SALES.columns, *LIVE_UNRESOLVED_SALES.columns])
     destination = F.when(facts.is_resolved(), LIVE_FACT_SALES.name).otherwise(
         LIVE_UNRESOLVED_SALES.name
     )
 
     def store(lines: DataFrame, batch: Batch) -> None:
-        resolved = keys.resolve(clean_sales(lines, fixes)).withColumns(fact_columns)
+        resolved = select_once(keys.resolve(clean_sales(lines, fixes)), columns)
         tables = [LIVE_FACT_SALES, LIVE_UNRESOLVED_SALES]
         changes = warehouse.stage_routed(resolved, destination, append=tables)
         warehouse.publish(*changes, batch=batch)
