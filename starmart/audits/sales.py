@@ -13,7 +13,7 @@ from starmart.operators.profiling import count_keys
 from starmart.operators.quantiles import exact_quantiles
 from starmart.plans import dimensions
 from starmart.plans.cleaning import cleaned_layer, day_before_shipping, standardise_sales
-from starmart.session import concurrently
+from starmart.runtime.session import concurrently
 from starmart.sources.layers import raw_layer
 
 PRICE_BAND = 500

@@ -42,7 +42,7 @@ from starmart.models import (
 )
 from starmart.plans.rules import Rules
 from starmart.reports import customers, history, orders, products, revenue
-from starmart.session import build_session
+from starmart.runtime.session import build_session
 from starmart.sources.csv_folder import write_csv
 from starmart.sources.jdbc import Database
 from starmart.sources.warehouse import Warehouse

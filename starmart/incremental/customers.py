@@ -10,8 +10,9 @@ from starmart.incremental.merge import bucket_of, merge_batch
 from starmart.operators.cleansing import keep_latest
 from starmart.operators.ordering import number_rows
 from starmart.plans.cleaning import CUSTOMER_TEXT, latest_customer_records, standardise_customers
+from starmart.sources.ledger import Batch
 from starmart.sources.tables import Table, nested, schema_of
-from starmart.sources.warehouse import Batch, Warehouse
+from starmart.sources.warehouse import Warehouse
 
 IDS_PER_RUN = 2**20
 

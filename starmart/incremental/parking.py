@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.frames import union_all
-from starmart.operators.joins import prepare_lookup
+from starmart.operators.joins import Lookup, prepare_lookup
+from starmart.sources.ledger import Batch
 from starmart.sources.tables import Table, schema_of
-from starmart.sources.warehouse import Batch, Warehouse
+from starmart.sources.warehouse import Warehouse
 
 LOADED_SALES = Table(
     schemas.CURATED, "loaded_sales", schema_of(*schemas.CLEAN_SALES.schema, load_round="int")
@@ -24,7 +25,7 @@ def load_or_park_sales(
     batch = Batch(str(load_round))
     if warehouse.has_batch(LOADED_SALES, batch):
         return False
-    routed = _route(sales, customers, load_round)
+    routed = _route(_known_ids(customers), sales, load_round)
     changes = warehouse.stage_routed(*routed, append=[LOADED_SALES, PARKED_SALES])
     warehouse.publish(*changes, batch=batch)
     return True
@@ -35,7 +36,7 @@ def replay_parked_sales(warehouse: Warehouse, customers: DataFrame, load_round:
 
     Both tables change at one stroke, so a line is always in exactly one of them.
     """
-    routed = _route(warehouse.read(PARKED_SALES), customers, load_round)
+    routed = _route(_known_ids(customers), warehouse.read(PARKED_SALES), load_round)
     changes = warehouse.stage_routed(*routed, replace=[PARKED_SALES], append=[LOADED_SALES])
     warehouse.publish(*changes)
 
@@ -45,8 +46,11 @@ def loaded_and_parked_sales(warehouse: Warehouse) -> DataFrame:
     return union_all(warehouse.read_together(LOADED_SALES, PARKED_SALES))
 
 
-def _route(sales: DataFrame, customers: DataFrame, load_round: int) -> tuple[DataFrame, Column]:
-    known = prepare_lookup(customers.select("cst_id").distinct())
+def _known_ids(customers: DataFrame) -> Lookup:
+    return prepare_lookup(customers.select("cst_id").distinct())
+
+
+def _route(known: Lookup, sales: DataFrame, load_round: int) -> tuple[DataFrame, Column]:
     lines = sales.join(known.rows, F.expr("sls_cust_id = cst_id"), "left")
     destination = F.when(F.isnull("cst_id"), PARKED_SALES.name).otherwise(LOADED_SALES.name)
     return lines.withColumn("load_round", F.lit(load_round)), destination

@@ -10,8 +10,9 @@ from starmart.incremental.merge import bucket_of, merge_batch
 from starmart.operators.frames import union_all
 from starmart.operators.joins import join_on
 from starmart.plans.cleaning import close_product_versions, product_number, standardise_products
+from starmart.sources.ledger import Batch
 from starmart.sources.tables import Table, nested, schema_of
-from starmart.sources.warehouse import Batch, Warehouse
+from starmart.sources.warehouse import Warehouse
 
 PRODUCT_BUCKETS = 16
 

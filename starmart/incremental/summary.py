@@ -10,8 +10,9 @@ from starmart.functions.columns import fill_default
 from starmart.functions.dates import code_to_date, month_start
 from starmart.functions.numbers import money_total, total
 from starmart.incremental.merge import merge_batch
+from starmart.sources.ledger import Batch
 from starmart.sources.tables import Table, schema_of
-from starmart.sources.warehouse import Batch, Warehouse
+from starmart.sources.warehouse import Warehouse
 
 REVENUE_SUMMARY = Table(
     schemas.CURATED,

@@ -11,12 +11,6 @@ from starmart.sources.layers import stored_layer
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
 
-LAYER_TABLES = {
-    schemas.INGESTION: schemas.RAW_TABLES,
-    schemas.TRANSFORMATION: schemas.CLEAN_TABLES,
-    schemas.CURATED: schemas.STAR_TABLES,
-}
-
 # The integer column by which each raw table is shared among connections. The ERP tables have none
 # and are read over one. For sales it is a date, because one account can hold much of the table.
 SPLIT_COLUMNS = {
@@ -34,8 +28,8 @@ def export_layer_to_database(
     Earlier tables there are replaced. Returns the copied tables' rows and amounts.
     """
     warehouse = Warehouse(spark, source)
-    stored = stored_layer(warehouse, LAYER_TABLES[layer])
-    snapshot = {table: stored.rows_of(table) for table in LAYER_TABLES[layer]}
+    stored = stored_layer(warehouse, schemas.LAYERS[layer])
+    snapshot = {table: stored.rows_of(table) for table in schemas.LAYERS[layer]}
     for table, rows in snapshot.items():
         write_jdbc(rows, database, table.full_name)
     return table_totals(warehouse, snapshot).drop("published_by")

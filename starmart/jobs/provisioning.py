@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
-from starmart.session import concurrently
+from starmart.runtime.session import concurrently
 from starmart.sources.catalog import Catalog
 from starmart.sources.tables import ColumnMismatch, Table
 from starmart.sources.warehouse import Warehouse, WarehouseOrLocation

@@ -22,11 +22,12 @@ from starmart.operators.frames import union_all
 from starmart.operators.profiling import distinct_values
 from starmart.plans.cleaning import cleaned_layer
 from starmart.plans.rules import AS_OF, Rules
-from starmart.session import results_in_order
+from starmart.runtime.session import results_in_order
 from starmart.sources.csv_folder import WRONG_WIDTH_RECORD, read_csv_fields
 from starmart.sources.layers import raw_layer
+from starmart.sources.ledger import Change
 from starmart.sources.tables import Table
-from starmart.sources.warehouse import Change, Warehouse, WarehouseOrLocation
+from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
 
 log = logging.getLogger(__name__)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.plans.mart import Mart
-from starmart.sources.scratch import materialize
+from starmart.runtime.scratch import materialize
 from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
 
 WEEKS_PER_YEAR = 365.2425 / 7

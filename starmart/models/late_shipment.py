@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.models.classification import fit_probability, prediction_quality
 from starmart.operators.cleansing import drop_incomplete
 from starmart.plans.mart import Mart
-from starmart.sources.scratch import materialize
+from starmart.runtime.scratch import materialize
 from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
 
 MODEL_CATEGORIES = 2_000

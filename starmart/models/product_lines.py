@@ -12,8 +12,8 @@ from starmart.functions.text import ascii_lower
 from starmart.operators.joins import join_on
 from starmart.plans.cleaning import cleaned_layer
 from starmart.plans.rules import PRODUCT_LINES
+from starmart.runtime.scratch import materialize
 from starmart.sources.layers import raw_layer
-from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
 
 LINES = tuple(PRODUCT_LINES.values())

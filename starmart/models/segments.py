@@ -13,7 +13,7 @@ from starmart.operators.frames import constant_frame
 from starmart.plans.mart import Mart
 from starmart.plans.rules import AS_OF
 from starmart.reports.customers import rfm_measures
-from starmart.sources.scratch import materialize
+from starmart.runtime.scratch import materialize
 from starmart.sources.tables import Table, schema_of
 from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
 from starmart.operators.joins import Lookup, join_in_tiles, join_on, prepare_lookup
-from starmart.session import concurrently
-from starmart.sources.scratch import materialize
+from starmart.runtime.scratch import materialize
+from starmart.runtime.session import concurrently
 
 SMALL_BASKET = 256
 

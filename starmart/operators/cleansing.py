@@ -11,7 +11,7 @@ from starmart.functions.columns import ColumnOrName, as_column, nulls_last, quot
 from starmart.functions.text import blank_to_null
 from starmart.operators.frames import text_columns
 from starmart.operators.joins import join_on, prepare_lookup
-from starmart.sources.scratch import materialize
+from starmart.runtime.scratch import materialize
 
 
 def project(rows: DataFrame, columns: Mapping[str, ColumnOrName] | Sequence[str]) -> DataFrame:
@@ -75,17 +75,17 @@ def fill_from_group(
     key is a group of its own. ``is_sound`` must never be null.
 
     A window would shuffle and sort the whole table, with each group in one task, to mend a few
-    rows. Here those rows are set aside, only their groups are aggregated, and sound rows go
-    straight through.
+    rows. Here those rows are set aside and sound rows go straight through. Groups are aggregated
+    before any shuffle, and only the damaged ones while their keys are few enough to broadcast.
     """
     fallback = F.lit(None) if fallback is None else as_column(fallback)
     unsound = prepare_lookup(rows.where(~is_sound))
     gaps = unsound.no_larger(unsound.unhinted.select(key).distinct())
-    fills = (
-        join_on(rows, gaps, key, key, "left_semi")
-        .groupBy(key)
-        .agg(F.coalesce(F.min(F.when(is_sound, F.col(column))), F.min(fallback)).alias("_fill"))
-    )
+    fill = F.coalesce(F.min(F.when(is_sound, F.col(column))), F.min(fallback)).alias("_fill")
+    if unsound.is_small:
+        fills = rows.join(gaps, key, "left_semi").groupBy(key).agg(fill)
+    else:
+        fills = rows.groupBy(key).agg(fill).join(gaps, key, "left_semi")
     value = F.when(F.isnull(key), fallback).otherwise(F.col("_fill"))
     mended = join_on(unsound.unhinted, unsound.no_larger(fills), key, key).withColumn(column, value)
     return rows.where(is_sound).unionByName(materialize(mended.drop("_fill")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName, as_column, quoted
 from starmart.operators.frames import text_columns, union_all
-from starmart.sources.scratch import materialize
+from starmart.runtime.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.starmart.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName, nulls_last
 from starmart.functions.numbers import total
-from starmart.sources.scratch import materialize
+from starmart.runtime.scratch import materialize
 
 _BLOCK = "_block"
 

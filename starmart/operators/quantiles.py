@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.sources.scratch import materialize
+from starmart.runtime.scratch import materialize
 
 
 def first_reaching(value: str, reached: str, group_size: str, percent: int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import constant_rows
 from starmart.operators.joins import join_in_tiles, prepare_lookup
-from starmart.sources.scratch import materialize
+from starmart.runtime.scratch import materialize
 
 CROWD = 64
 

@@ -20,7 +20,7 @@ from starmart.operators.joins import (
     prepare_lookup,
 )
 from starmart.operators.ordering import number_rows, number_where
-from starmart.session import concurrently
+from starmart.runtime.session import concurrently
 
 # The star's name for each column of a cleaned sales line.
 LINE_COLUMNS = {

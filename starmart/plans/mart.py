@@ -20,7 +20,7 @@ from starmart.operators.joins import (
     prepare_lookup,
 )
 from starmart.plans import cleaning, dimensions, facts
-from starmart.session import concurrently
+from starmart.runtime.session import concurrently
 from starmart.sources.layers import raw_layer
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse

@@ -14,9 +14,9 @@ from starmart.operators.intervals import daily_levels
 from starmart.operators.quantiles import exact_quantiles
 from starmart.plans.mart import Mart
 from starmart.plans.rules import AS_OF, FIRST_REPORT_DAY, LAST_REPORT_DAY
+from starmart.runtime.scratch import materialize
 from starmart.schemas import CURATED
 from starmart.sources.layers import raw_layer
-from starmart.sources.scratch import materialize
 from starmart.sources.tables import Table, schema_of
 from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
 

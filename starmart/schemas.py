@@ -160,6 +160,7 @@ CLEAN_TABLES = (
     CLEAN_CATEGORIES,
 )
 STAR_TABLES = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)
+LAYERS = {INGESTION: RAW_TABLES, TRANSFORMATION: CLEAN_TABLES, CURATED: STAR_TABLES}
 
 
 def raw_table(name: str) -> Table:

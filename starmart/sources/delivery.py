@@ -10,10 +10,10 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.frames import constant_frame
-from starmart.sources.files import Folder
+from starmart.runtime.files import Folder
+from starmart.runtime.scratch import materialize
 from starmart.sources.layers import read_table
 from starmart.sources.records import read_records
-from starmart.sources.scratch import materialize
 from starmart.sources.tables import Table, schema_of
 
 EXTRACT_FILES = Table(

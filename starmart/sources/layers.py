@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.frames import constant_frame
-from starmart.sources.files import Folder
+from starmart.runtime.files import Folder
+from starmart.sources.ledger import LEDGER_FOLDER
 from starmart.sources.tables import Table
-from starmart.sources.warehouse import LEDGER_FOLDER, Warehouse
+from starmart.sources.warehouse import Warehouse
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _BYTES_WORTH_A_TASK = 2**18

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from starmart.functions.fields import QUOTED_TEXT
 from starmart.operators.frames import constant_frame
 from starmart.operators.joins import prepare_lookup
-from starmart.sources.files import Folder
-from starmart.sources.scratch import materialize
+from starmart.runtime.files import Folder
+from starmart.runtime.scratch import materialize
 
 MAX_RECORD_BYTES = 16 * 2**20
 

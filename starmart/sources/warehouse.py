@@ -1,79 +1,39 @@
 """A folder of tables that change all or nothing.
 
 Overwriting a Parquet folder in place leaves it empty if the write breaks off. So every write goes
-to a new folder, where it is checked, and becomes visible only when a small ledger file names it.
-One ledger file covers all tables, which lets a fact and its dimensions switch together.
+to a new folder, where it is checked, and becomes visible only when the ledger names it.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-import threading
 import uuid
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
 from starmart.operators import constraints
-from starmart.session import concurrently
+from starmart.runtime.files import Folder
+from starmart.runtime.scratch import scratch_path
+from starmart.runtime.session import concurrently
 from starmart.sources.csv_folder import read_csv, write_csv
-from starmart.sources.files import Folder
-from starmart.sources.scratch import scratch_path
+from starmart.sources.ledger import LEDGER_FOLDER, Batch, Change, Entry, Ledger
 from starmart.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-LEDGER_FOLDER = "_ledger"
 AUDIT_LAYER = "audit"
 LOGGED_ROWS = 20
 
 _PART = "part"
-_PUBLISHING = threading.Lock()
-
-
-class ConcurrentChange(RuntimeError):
-    """Another writer published a table after this change to it was begun."""
 
 
 class StaleKeys(RuntimeError):
     """A table refers to the keys of a parent that has since been replaced."""
 
 
-class Batch(NamedTuple):
-    """Input that a table takes in once. A stream keeps one name and counts ``sequence`` up."""
-
-    name: str
-    sequence: int = 0
-
-
-@dataclass(frozen=True)
-class Entry:
-    """What the ledger says of a table: its folders, the batches in it, and the run behind it.
-
-    ``edition`` is the version of the ledger in which the table was last replaced as a whole.
-    """
-
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-    run: int | None = None
-    edition: int = 0
-
-
-@dataclass(frozen=True)
-class Change:
-    """A table's next state: written, but not yet visible to readers."""
-
-    table: Table
-    before: Entry
-    folders: list[str]
-    replaces_all: bool = False
-
-
 class Warehouse:
     """Tables under one location. Without a location it is a throwaway, gone with the session."""
 
@@ -81,8 +41,7 @@ class Warehouse:
         self.spark = spark
         self._root = Folder(spark, location or scratch_path(spark, "warehouse"))
         self.location = self._root.path
-        self._ledger = Folder(spark, f"{self.location}/{LEDGER_FOLDER}")
-        self._latest: tuple[int, dict[str, Entry]] = (0, {})
+        self._ledger = Ledger(Folder(spark, f"{self.location}/{LEDGER_FOLDER}"))
 
     @staticmethod
     def at(spark: SparkSession, target: WarehouseOrLocation) -> Warehouse:
@@ -91,17 +50,17 @@ class Warehouse:
 
     def entry(self, table: Table) -> Entry:
         """The ledger's present word on a table; blank if it was never published."""
-        return self._read_ledger()[1].get(table.full_name, Entry())
+        return self._ledger.entries().get(table.full_name, Entry())
 
     def has(self, table: Table) -> bool:
-        return table.full_name in self._read_ledger()[1]
+        return table.full_name in self._ledger.entries()
 
     def has_batch(self, table: Table, batch: Batch) -> bool:
-        return self.entry(table).batches.get(batch.name, -1) >= batch.sequence
+        return self.entry(table).has(batch)
 
     def folders(self, table: Table) -> list[str]:
         """The paths that hold a table's present rows, for readers outside this library."""
-        return [f"{self.location}/{folder}" for folder in self.entry(table).folders]
+        return self._paths(self.entry(table).folders)
 
     def single_folder(self, table: Table) -> str:
         """One existing path with all of a table's rows, which is what a catalog needs."""
@@ -119,7 +78,7 @@ class Warehouse:
 
     def read_together(self, *tables: Table) -> list[DataFrame]:
         """Several tables as of one moment. Raises if one's keys predate its parent among them."""
-        _, published = self._read_ledger()
+        published = self._ledger.entries()
         entries = {table: published.get(table.full_name, Entry()) for table in tables}
         for table, entry in entries.items():
             for parent in table.parents:
@@ -171,25 +130,14 @@ class Warehouse:
         ``rows`` has the columns of all the tables. So do the files, but a row leaves those of the
         other tables null, and each table reads only its own.
         """
-        owners: dict[str, list[str]] = {}
-        for table in (*replace, *append):
-            for column in table.columns:
-                owners.setdefault(quoted(column), []).append(f"'{table.name}'")
-        owned = rows.withColumn(_PART, table_name).selectExpr(
-            _PART,
-            *(
-                f"if({_PART} IN ({', '.join(names)}), {column}, NULL) AS {column}"
-                for column, names in owners.items()
-            ),
-        )
-        written = self._write_parts(owned, f"routed/{uuid.uuid4().hex}")
+        entries = {table: self.entry(table) for table in (*replace, *append)}
+        routed = _null_where_unowned(rows.withColumn(_PART, table_name), entries)
+        written = self._write_parts(routed, f"routed/{uuid.uuid4().hex}")
         changes = []
-        for tables, appending in ((replace, False), (append, True)):
-            for table in tables:
-                before = self.entry(table)
-                kept = before.folders if appending else []
-                added = _of_partitions(written, [table.name])
-                changes.append(Change(table, before, kept + added, replaces_all=not appending))
+        for table, before in entries.items():
+            kept = before.folders if table in append else []
+            added = _of_partitions(written, [table.name])
+            changes.append(Change(table, before, kept + added, replaces_all=table in replace))
         return changes
 
     def publish(self, *changes: Change, batch: Batch | None = None, run: int | None = None) -> None:
@@ -198,9 +146,7 @@ class Warehouse:
         ``batch`` and ``run`` are recorded in that same stroke, so a restarted job can trust them.
         """
         self._check_keys(changes)
-        with _PUBLISHING:
-            while not self._try_to_record(changes, batch, run):
-                log.info("the ledger of %s moved on; recording again", self.location)
+        self._ledger.record(changes, batch, run)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored. A failure leaves the old rows readable."""
@@ -237,21 +183,18 @@ class Warehouse:
 
     def findings(self, name: str) -> DataFrame:
         """What a job last reported under that name."""
-        entry = self._read_ledger()[1][f"{AUDIT_LAYER}.{name}"]
-        return self.spark.read.parquet(*(f"{self.location}/{folder}" for folder in entry.folders))
+        entry = self._ledger.entries()[f"{AUDIT_LAYER}.{name}"]
+        return self.spark.read.parquet(*self._paths(entry.folders))
 
     def superseded_folders(self) -> list[str]:
         """Paths that were published once and no longer are, for a retention policy to remove."""
-        version, _ = self._read_ledger()
-        present = self._folders_in(version)
-        earlier = set().union(*map(self._folders_in, range(1, version)))
-        return [f"{self.location}/{folder}" for folder in sorted(earlier - present)]
+        return self._paths(self._ledger.superseded_folders())
 
-    def _folders_in(self, version: int) -> set[str]:
-        return {folder for entry in self._entries(version).values() for folder in entry.folders}
+    def _paths(self, folders: list[str]) -> list[str]:
+        return [f"{self.location}/{folder}" for folder in folders]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        paths = [f"{self.location}/{folder}" for folder in folders]
+        paths = self._paths(folders)
         if not paths:
             return table.empty(self.spark)
         if table.file_format == "csv":
@@ -292,45 +235,17 @@ class Warehouse:
                 violations[rule] = constraints.foreign_key_violations(rows, key, keys, key)
         constraints.enforce(violations)
 
-    def _try_to_record(
-        self, changes: Iterable[Change], batch: Batch | None, run: int | None
-    ) -> bool:
-        version, published = self._read_ledger()
-        entries = dict(published)
-        for change in changes:
-            name = change.table.full_name
-            if entries.get(name, Entry()) != change.before:
-                raise ConcurrentChange(f"{name} changed while its new rows were being written")
-            kept = Entry() if change.replaces_all else change.before
-            batches = kept.batches | dict([batch] if batch else [])
-            entries[name] = Entry(change.folders, batches, run, kept.edition or version + 1)
-        text = json.dumps({name: asdict(entry) for name, entry in entries.items()}, indent=1)
-        return self._ledger.create_text(_ledger_file(version + 1), text)
-
-    def _read_ledger(self) -> tuple[int, dict[str, Entry]]:
-        """The newest version and its entries, found in growing strides and not by a listing."""
-        version, entries = self._latest
-        newest, stride = version, 1
-        while stride:
-            if self._ledger.has(_ledger_file(newest + stride)):
-                newest, stride = newest + stride, stride * 2
-            else:
-                stride //= 2
-        if newest > version:
-            entries = self._entries(newest)
-            self._latest = (newest, entries)
-        return newest, entries
-
-    def _entries(self, version: int) -> dict[str, Entry]:
-        stored = json.loads(self._ledger.read_text(_ledger_file(version))) if version else {}
-        return {name: Entry(**entry) for name, entry in stored.items()}
-
 
 WarehouseOrLocation = Warehouse | str | None
 
 
-def _ledger_file(version: int) -> str:
-    return f"{version:010d}.json"
+def _null_where_unowned(routed: DataFrame, tables: Iterable[Table]) -> DataFrame:
+    owners: dict[str, list[str]] = {}
+    for table in tables:
+        for column in table.columns:
+            owners.setdefault(quoted(column), []).append(f"'{table.name}'")
+    columns = [f"if({_PART} IN ({', '.join(t)}), {c}, NULL) AS {c}" for c, t in owners.items()]
+    return routed.selectExpr(_PART, *columns)
 
 
 def _of_partitions(folders: list[str], values: Iterable[object]) -> list[str]:

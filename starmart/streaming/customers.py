@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart import schemas
 from starmart.incremental.customers import CUSTOMER_STATE, customer_states, newest_states
 from starmart.incremental.merge import merge_batch
+from starmart.sources.ledger import Batch
 from starmart.sources.tables import Table
-from starmart.sources.warehouse import Batch, Warehouse
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import Inbox, start_stream
 
 LATEST_CUSTOMERS = Table(

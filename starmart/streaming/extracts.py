@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart import schemas
 from starmart.operators.frames import union_all
-from starmart.session import concurrently
+from starmart.runtime.session import concurrently
 from starmart.sources import parsing
 from starmart.sources.delivery import EXTRACT_LINES
+from starmart.sources.ledger import Batch, Change
 from starmart.sources.tables import Table, schema_of
-from starmart.sources.warehouse import Batch, Change, Warehouse
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import Inbox, start_stream
 
 # The raw tables as the stream writes them: each row also says which record it came from.

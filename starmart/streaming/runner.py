@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.sources.ledger import Batch
 from starmart.sources.tables import Table
-from starmart.sources.warehouse import Batch, Warehouse
+from starmart.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

@@ -15,8 +15,9 @@ from starmart.incremental.restatement import month_of_code
 from starmart.operators.frames import select_once, union_all
 from starmart.plans import facts
 from starmart.plans.cleaning import clean_sales, day_before_shipping
+from starmart.sources.ledger import Batch
 from starmart.sources.tables import Table, schema_of
-from starmart.sources.warehouse import Batch, Warehouse
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import Inbox, start_stream
 
 # Orders whose numbers differ only in so many last characters are stored together.

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from starmart.session import build_session
+from starmart.runtime.session import build_session
 from starmart.sources.warehouse import Warehouse
 from tests import awkward_tables
 

@@ -16,8 +16,8 @@ from starmart.jobs import database as database_jobs
 from starmart.jobs import extracts, ingestion
 from starmart.jobs.transformation import stage_csv_folder
 from starmart.operators.constraints import ConstraintViolation
+from starmart.runtime.files import Folder
 from starmart.sources.csv_folder import read_csv, write_csv
-from starmart.sources.files import Folder
 from starmart.sources.jdbc import Database, read_jdbc, write_jdbc
 from starmart.sources.layers import raw_layer
 from starmart.sources.records import RunawayRecord, read_records
@@ -107,6 +107,17 @@ def test_a_manifest_of_files_loads_strictly_or_by_header(spark, tmp_path, wareho
     assert audit("skipped_records", "file_id", "line_no", "line_text") == bag([(2, 3, "3")])
 
 
+def test_files_cleaned_elsewhere_load_into_the_cleaned_layer(spark, tmp_path, warehouse):
+    table = schemas.CLEAN_PRODUCTS
+    contents = {
+        "products.csv": ",".join(table.columns) + "\n1,P-1,SH_TN,Tent,12.0,Road,,\n",
+        "manifest.json": json.dumps([{"table": table.name, "file": "products.csv", "columns": 8}]),
+    }
+    folder = write_files(tmp_path / "a delivery", contents)
+    ingestion.load_csv_by_header(spark, folder, warehouse, table.layer)
+    assert bag(warehouse.read(table)) == bag([(1, "P-1", "SH_TN", "Tent", 12, "Road", None, None)])
+
+
 def test_rejected_and_checked_records_add_up(spark, awkward_source, warehouse):
     listed = spark.read.parquet(f"{awkward_source}/extract_lines.parquet").where("file_id != 999")
     rejected = ingestion.csv_rejects(spark, awkward_source, warehouse).select(*listed.columns)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starmart import cli, schemas
-from starmart.jobs import curation, provisioning, refresh, transformation
+from starmart.jobs import curation, ingestion, provisioning, refresh, transformation
 from starmart.reports import revenue
 from starmart.sources.tables import ColumnMismatch
 from starmart.sources.warehouse import Warehouse
@@ -190,6 +190,12 @@ def test_a_failing_cleaner_keeps_finished_tables_and_its_own_old_rows(spark, war
     assert warehouse.read(schemas.CLEAN_PRODUCTS).first().prd_cost == Decimal(5)
 
 
+def test_loading_typed_tables_twice_adds_no_rows(spark, awkward_source, warehouse):
+    for _ in range(2):
+        totals = ingestion.load_raw_tables(spark, awkward_source, warehouse)
+    assert_as_defined(totals, awkward_source, "raw_table_totals")
+
+
 def test_a_cleaner_and_the_load_of_its_hand_off_run_apart(spark, awkward_source, warehouse):
     transformation.clean_locations(spark, awkward_source, warehouse)
     assert warehouse.findings("countries").where("value = 'Germany'").count() == 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators import joins, ordering
 from starmart.plans import cleaning
 from starmart.reports import customers, orders, products, revenue
-from starmart.sources import scratch
+from starmart.runtime import scratch
 from starmart.sources.layers import raw_layer
 from tests.support import NO_BROADCAST, final_plan, settings
 

@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import ConstraintViolation
+from starmart.sources.ledger import Batch, ConcurrentChange
 from starmart.sources.tables import ColumnMismatch, Table, schema_of
-from starmart.sources.warehouse import Batch, ConcurrentChange, StaleKeys, Warehouse
+from starmart.sources.warehouse import StaleKeys, Warehouse
 from tests.support import bag, frame, settings
 
 SHOPS = Table("test", "shops", schema_of(shop="int", name="string"), primary_key=("shop",))
