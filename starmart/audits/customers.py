@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import MONEY_TOTAL
 from starmart.functions.text import ascii_lower, blank_to_null
 from starmart.operators.cleansing import is_complete
 from starmart.operators.components import connected_components
 from starmart.operators.joins import join_on
 from starmart.operators.similarity import similar_pairs
-from starmart.plans.cleaning import cleaned_layer, customer_code
+from starmart.plans.cleaning import cleaned_layer, customer_code, standardise_sales
 from starmart.plans.mart import Mart
 from starmart.plans.rules import GENDERS
 from starmart.sources.layers import raw_layer
@@ -84,3 +85,21 @@ def customer_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
             "coalesce(size, 1) AS cluster_size",
         )
     )
+
+
+def customer_merge_plan(spark: SparkSession, source: str) -> DataFrame:
+    """What merging each identity cluster into its smallest id would move.
+
+    One row per id that would be retired, with the ``surviving_id`` and its own sales.
+    """
+    retired = customer_identity_clusters(spark, source).where("cst_id != cluster_id")
+    sales = standardise_sales(raw_layer(spark, source).sales)
+    bought = sales.groupBy(F.col("sls_cust_id").alias("cst_id")).agg(
+        F.count("*").alias("lines"), F.sum("sls_sales").alias("amount")
+    )
+    return retired.join(bought, "cst_id", "left").selectExpr(
+        "cst_id AS retired_id",
+        "cluster_id AS surviving_id",
+        "coalesce(lines, 0) AS lines",
+        f"CAST(coalesce(amount, 0) AS {MONEY_TOTAL}) AS amount",
+    )

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.functions.numbers import money_total
+from starmart.functions.text import ascii_lower
 from starmart.operators.constraints import foreign_key_violations, primary_key_violations
 from starmart.operators.frames import union_all
 from starmart.operators.profiling import count_keys, heavy_values, join_fanout
@@ -54,6 +56,27 @@ def check_foreign_key(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def product_key_suggestions(spark: SparkSession, source: str) -> DataFrame:
+    """Unknown product numbers in the sales that differ from exactly one real one only in case.
+
+    Each comes with the lines and the amount that are booked under it.
+    """
+    raw = raw_layer(spark, source)
+    spellings = cleaned_layer(raw).products.groupBy(ascii_lower("prd_key").alias("folded"))
+    unambiguous = spellings.agg(
+        F.min("prd_key").alias("suggestion"), F.max("prd_key").alias("last_spelling")
+    ).where("suggestion = last_spelling")
+    sold = (
+        standardise_sales(raw.sales)
+        .groupBy("sls_prd_key")
+        .agg(F.count("*").alias("lines"), money_total("sls_sales").alias("amount"))
+    )
+    matched = sold.join(unambiguous, ascii_lower("sls_prd_key") == F.col("folded"))
+    return matched.where("sls_prd_key != suggestion").select(
+        "sls_prd_key", "suggestion", "lines", "amount"
+    )
+
+
 def join_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
     """For each join of the star build, the rows it would miss, multiply or match on a null key."""
     raw = raw_layer(spark, source)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.frames import union_all
-from starmart.operators.profiling import distinct_values, profile_columns
+from starmart.operators.profiling import distinct_values, missing_shares, profile_columns
 from starmart.plans.cleaning import cleaned_layer
+from starmart.sources import parsing
+from starmart.sources.delivery import open_delivery
 from starmart.sources.layers import raw_layer
 
 DECODED_COLUMNS = {
@@ -30,3 +33,24 @@ def decoded_values(spark: SparkSession, source: str) -> DataFrame:
     return union_all(
         distinct_values(cleaned[table.name], columns) for table, columns in DECODED_COLUMNS.items()
     )
+
+
+def delivery_drift(
+    spark: SparkSession, source: str, delivery: str | None = None, tolerance: float = 0.05
+) -> DataFrame:
+    """Before a delivery replaces the raw tables: how often each column is null or blank in both.
+
+    A column ``has_drifted`` if the shares differ by more than ``tolerance``, or if the delivery
+    would leave its table empty. ``delivery`` defaults to the one that lies at ``source``.
+    """
+    raw = raw_layer(spark, source)
+    load = parsing.load_by_position(open_delivery(spark, delivery or source), schemas.RAW_TABLES)
+    stored = missing_shares({table.name: raw.rows_of(table) for table in schemas.RAW_TABLES})
+    delivered = missing_shares(
+        {table.name: load.rows(table).drop("file_id") for table in schemas.RAW_TABLES}
+    )
+    both = stored.withColumnRenamed("share", "stored_share").join(
+        delivered.withColumnRenamed("share", "delivered_share"), ["table_name", "column_name"]
+    )
+    differs = F.abs(F.col("delivered_share") - F.col("stored_share")) > tolerance
+    return both.withColumn("has_drifted", F.coalesce(differs, F.isnull("delivered_share")))

@@ -21,7 +21,7 @@ from starmart.audits import products as product_audits
 from starmart.audits import sales as sales_audits
 from starmart.audits import values as value_audits
 from starmart.incremental import customers as customer_merges
-from starmart.incremental import parking, restatement, summary
+from starmart.incremental import fact, parking, restatement, summary
 from starmart.incremental import products as product_merges
 from starmart.jobs import (
     curation,
@@ -57,7 +57,7 @@ from starmart.streaming.runner import Inbox
 # A public function of these modules is a command if it starts from a session or a warehouse.
 COMMAND_MODULES = {
     "job": (provisioning, ingestion, transformation, curation, refresh, extracts, database),
-    "merge": (customer_merges, product_merges, restatement, parking, summary),
+    "merge": (customer_merges, product_merges, fact, restatement, parking, summary),
     "stream": (extract_streams, customer_streams, sales_streams),
     "audit": (key_audits, value_audits, customer_audits, product_audits, sales_audits),
     "report": (revenue, products, orders, customers, history),

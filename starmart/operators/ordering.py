@@ -49,11 +49,13 @@ def number_rows(
     return stored.select(number.alias(name), *rows.columns)
 
 
-def number_where(rows: DataFrame, name: str, wanted: Column) -> tuple[DataFrame, DataFrame]:
-    """Split rows in one pass into the wanted ones, numbered from 1 in any order, and the rest."""
+def number_where(
+    rows: DataFrame, name: str, wanted: Column, first: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows in one pass into the wanted ones, numbered in any order, and the rest."""
     stored = materialize(_with_block(rows).withColumn("wanted", wanted), partition_by="wanted")
     chosen = stored.where("wanted")
-    number, _ = _numbers_and_carry(chosen, 1)
+    number, _ = _numbers_and_carry(chosen, first)
     rest = stored.where("wanted IS NOT TRUE").select(*rows.columns)
     return chosen.select(number.alias(name), *rows.columns), rest
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.columns import quoted
 from starmart.functions.text import trim
+from starmart.operators.cleansing import tidy_text
 from starmart.operators.frames import constant_frame, union_all
 
 
@@ -128,6 +129,17 @@ def _text_and_number(field: T.StructField) -> str:
     return f"string(NULL), bigint({number})"
 
 
+def missing_shares(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``share`` of each column's values that are null or blank; null for an empty table."""
+
+    def shares(table_name: str, rows: DataFrame) -> DataFrame:
+        means = [F.avg(F.isnull(name).cast("int")).alias(name) for name in rows.columns]
+        named = tidy_text(rows).agg(*means).withColumn("table_name", F.lit(table_name))
+        return named.unpivot("table_name", rows.columns, "column_name", "share")
+
+    return union_all(shares(*table) for table in tables.items())
+
+
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The keys that were 'added', 'removed' or 'changed', the last with their changed columns."""
     others = [name for name in new.columns if name != key]

@@ -84,9 +84,11 @@ class KeyResolver:
         return lookup_as_of(with_customer, self.products, "sls_prd_key", ordered_on)
 
 
-def fact_sales(sales: DataFrame, keys: KeyResolver) -> tuple[DataFrame, DataFrame]:
+def fact_sales(
+    sales: DataFrame, keys: KeyResolver, first_key: int = 1
+) -> tuple[DataFrame, DataFrame]:
     """The fact, one row per line that resolves, and from the same pass the lines that do not."""
-    numbered, left_out = number_where(keys.resolve(sales), "sales_key", is_resolved())
+    numbered, left_out = number_where(keys.resolve(sales), "sales_key", is_resolved(), first_key)
     return project(numbered, line_columns(schemas.FACT_SALES.columns)), left_out
 
 

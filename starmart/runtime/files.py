@@ -34,10 +34,12 @@ class Folder:
         entries = self._file_system.listStatus(self._at(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size_of(self, name: str) -> int | None:
-        """A file's length in bytes; None for a folder."""
-        status = self._file_system.getFileStatus(self._at(name))
-        return status.getLen() if status.isFile() else None
+    def is_file(self, name: str) -> bool:
+        return self._file_system.getFileStatus(self._at(name)).isFile()
+
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files under a subfolder."""
+        return self._file_system.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._at(name))

@@ -94,8 +94,8 @@ def read_table(spark: SparkSession, folder: str, table: Table, spread: bool = Fa
     """
     name = f"{table.name}.parquet"
     rows = spark.read.schema(table.schema).parquet(f"{folder}/{name}")
-    size = Folder(spark, folder).size_of(name) if spread else None
-    if size:
+    if spread and (files := Folder(spark, folder)).is_file(name):
+        size = files.size_of(name)
         tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
         if tasks >= 4 * max(size // _SMALLEST_SPLIT_BYTES, 1):
             return rows.repartitionById(tasks, F.expr("int(_metadata.row_index DIV 4096)"))
@@ -125,8 +125,7 @@ def stored_layer(warehouse: Warehouse, tables: Iterable[Table]) -> Layer:
     by_name = {table.name: table for table in tables}
 
     def load(name: str) -> DataFrame:
-        if not warehouse.has(by_name[name]):
-            raise LookupError(f"{by_name[name].full_name} is not loaded at {warehouse.location}")
+        warehouse.require(by_name[name])
         return warehouse.read(by_name[name])
 
     return Layer(load)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 
 AUDIT_LAYER = "audit"
 LOGGED_ROWS = 20
+SMALL_FOLDER_BYTES = 2**30
 
 _PART = "part"
 
@@ -55,6 +57,11 @@ class Warehouse:
     def has(self, table: Table) -> bool:
         return table.full_name in self._ledger.entries()
 
+    def require(self, *tables: Table) -> None:
+        """Raise unless all the tables have been published, so that none is mistaken for empty."""
+        if missing := [table.full_name for table in tables if not self.has(table)]:
+            raise LookupError(f"load {', '.join(missing)} at {self.location} first")
+
     def has_batch(self, table: Table, batch: Batch) -> bool:
         return self.entry(table).has(batch)
 
@@ -65,7 +72,7 @@ class Warehouse:
     def single_folder(self, table: Table) -> str:
         """One existing path with all of a table's rows, which is what a catalog needs."""
         if len(self.entry(table).folders) > 1:
-            raise ValueError(f"{table.full_name} spans several folders; compact it first")
+            raise ValueError(f"{table.full_name} spans several folders; reload it in one piece")
         no_rows = f"{table.layer}/{table.name}/empty"
         return next(iter(self.folders(table)), None) or self._root.create_subfolder(no_rows)
 
@@ -167,11 +174,19 @@ class Warehouse:
         """Make the tables exist and be empty."""
         self.publish(*(Change(t, self.entry(t), [], replaces_all=True) for t in tables))
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many appends have left in small pieces. Its batches stay known."""
+    def compact(self, table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
+        """Merge the small folders that appends have left in a table or in any one partition."""
         before = self.entry(table)
-        rows = self._scan(table, before.folders).hint("rebalance")
-        self.publish(Change(table, before, self._write(table, rows)), run=before.run)
+        small = {
+            folder: _last_name(folder) if table.partition_by else None
+            for folder in before.folders
+            if self._root.size_of(folder) < small_bytes
+        }
+        per_partition = Counter(small.values())
+        if pieces := [folder for folder, name in small.items() if per_partition[name] > 1]:
+            kept = sorted(set(before.folders) - set(pieces))
+            merged = self._write(table, self._scan(table, pieces).hint("rebalance"))
+            self.publish(Change(table, before, kept + merged), run=before.run)
 
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Keep a job's findings as a table of the audit layer, and log the first few."""
@@ -250,4 +265,8 @@ def _null_where_unowned(routed: DataFrame, tables: Iterable[Table]) -> DataFrame
 
 def _of_partitions(folders: list[str], values: Iterable[object]) -> list[str]:
     names = {f"{_PART}={value}" for value in values}
-    return [folder for folder in folders if folder.rpartition("/")[2] in names]
+    return [folder for folder in folders if _last_name(folder) in names]
+
+
+def _last_name(folder: str) -> str:
+    return folder.rpartition("/")[2]

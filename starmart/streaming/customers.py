@@ -25,7 +25,7 @@ def stream_customers(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
         merge_batch(warehouse, LATEST_CUSTOMERS, batch, customer_states(records), newest_states)
 
     records = inbox.read(warehouse.spark, schemas.RAW_CUSTOMERS)
-    return start_stream("customers", records, inbox, warehouse, LATEST_CUSTOMERS, store)
+    return start_stream("customers", records, inbox, warehouse, [LATEST_CUSTOMERS], store)
 
 
 def latest_customers(warehouse: Warehouse) -> DataFrame:

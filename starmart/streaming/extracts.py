@@ -52,7 +52,8 @@ def stream_extracts(warehouse: Warehouse, inbox: Inbox, files: DataFrame) -> Str
         warehouse.publish(*changes, batch=batch)
 
     records = inbox.read(warehouse.spark, EXTRACT_LINES)
-    return start_stream("extracts", records, inbox, warehouse, BAD_RECORDS, store)
+    targets = [BAD_RECORDS, *TRACED_RAW_TABLES]
+    return start_stream("extracts", records, inbox, warehouse, targets, store)
 
 
 def ingested_files(warehouse: Warehouse) -> DataFrame:

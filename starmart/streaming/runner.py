@@ -6,7 +6,7 @@ the same stroke as its rows, so a replay is recognised and skipped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,8 @@ from starmart.sources.ledger import Batch
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 
+BATCHES_PER_COMPACTION = 100
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -40,19 +42,22 @@ def start_stream(
     rows: DataFrame,
     inbox: Inbox,
     warehouse: Warehouse,
-    target: Table,
+    targets: Sequence[Table],
     store: Callable[[DataFrame, Batch], object],
 ) -> StreamingQuery:
-    """Call ``store`` for each micro-batch that ``target`` has not taken in yet.
+    """Call ``store`` for each micro-batch that the ``targets`` have not taken in yet.
 
-    ``store`` must publish ``target`` under the batch that it is given. Progress is saved inside
-    the warehouse, so that the two are backed up and moved together.
+    ``store`` must publish them together, under the batch that it is given. Now and then their small
+    appends are merged. Progress is saved inside the warehouse, so that the two move together.
     """
 
     def store_once(micro_batch: DataFrame, number: int) -> None:
         batch = Batch(name, number)
-        if not warehouse.has_batch(target, batch):
+        if not warehouse.has_batch(targets[0], batch):
             store(micro_batch, batch)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in targets:
+                warehouse.compact(table)
 
     writer = rows.writeStream.foreachBatch(store_once)
     if inbox.poll_seconds is None:

@@ -65,9 +65,9 @@ def stream_fact(warehouse: Warehouse, inbox: Inbox, fixes: DataFrame) -> Streami
     those published when the stream starts. A line that lacks a key goes to quarantine.
     """
     dimensions = (schemas.DIM_CUSTOMERS, schemas.DIM_PRODUCTS)
-    if not all(map(warehouse.has, dimensions)):
-        raise LookupError(f"load both dimensions at {warehouse.location} first")
+    warehouse.require(*dimensions)
     keys = facts.KeyResolver.of(*warehouse.read_together(*dimensions))
+    tables = [LIVE_FACT_SALES, LIVE_UNRESOLVED_SALES]
     columns = facts.line_columns([*LIVE_FACT_SALES.columns, *LIVE_UNRESOLVED_SALES.columns])
     destination = F.when(facts.is_resolved(), LIVE_FACT_SALES.name).otherwise(
         LIVE_UNRESOLVED_SALES.name
@@ -75,12 +75,11 @@ def stream_fact(warehouse: Warehouse, inbox: Inbox, fixes: DataFrame) -> Streami
 
     def store(lines: DataFrame, batch: Batch) -> None:
         resolved = select_once(keys.resolve(clean_sales(lines, fixes)), columns)
-        tables = [LIVE_FACT_SALES, LIVE_UNRESOLVED_SALES]
         changes = warehouse.stage_routed(resolved, destination, append=tables)
         warehouse.publish(*changes, batch=batch)
 
     lines = inbox.read(warehouse.spark, schemas.RAW_SALES)
-    return start_stream("fact", lines, inbox, warehouse, LIVE_FACT_SALES, store)
+    return start_stream("fact", lines, inbox, warehouse, tables, store)
 
 
 def stream_revenue(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -109,7 +108,7 @@ def stream_revenue(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
     lines = inbox.read(warehouse.spark, schemas.RAW_SALES)
     by_month = lines.withColumn("order_month", month_of_code("sls_order_dt"))
-    return start_stream("revenue", by_month, inbox, warehouse, DAILY_REVENUE, store)
+    return start_stream("revenue", by_month, inbox, warehouse, [DAILY_REVENUE, SEEN_LINES], store)
 
 
 def stream_orders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -124,7 +123,7 @@ def stream_orders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
     lines = inbox.read(warehouse.spark, schemas.RAW_SALES)
     needed = lines.select("sls_ord_num", "sls_order_dt", "sls_ship_dt", "sls_sales")
-    return start_stream("orders", needed, inbox, warehouse, DATED_ORDERS, store)
+    return start_stream("orders", needed, inbox, warehouse, [DATED_ORDERS], store)
 
 
 def dated_orders(warehouse: Warehouse) -> DataFrame:

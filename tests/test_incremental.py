@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starmart import schemas
-from starmart.incremental import customers, parking, products, restatement, summary
+from starmart.incremental import customers, fact, parking, products, restatement, summary
+from starmart.jobs import curation, ingestion
 from tests.support import assert_as_defined, bag, defined_rows, frame, run_sql
 
 
@@ -69,6 +70,24 @@ def test_versions_merged_in_any_order_give_the_cleaned_products(spark, awkward_s
     assert_as_defined(history().drop("action"), awkward_source, "clean_products")
 
 
+def test_appended_orders_give_the_fact_of_a_full_load(spark, awkward_source, warehouse):
+    ingestion.load_raw_tables(spark, awkward_source, warehouse)
+    curation.dim_customers_corrected(spark, awkward_source, warehouse)
+    curation.dim_products(spark, awkward_source, warehouse)
+    sales = warehouse.read(schemas.RAW_SALES)
+    early = sales.where("contains(sls_ord_num, '1')")
+    assert fact.append_sales_to_fact(warehouse, early, 1)
+    first_rows = bag(warehouse.read(schemas.FACT_SALES))
+    assert fact.append_sales_to_fact(warehouse, sales.exceptAll(early), 2)
+    assert not fact.append_sales_to_fact(warehouse, early, 1)
+
+    stored, unresolved = warehouse.read_together(schemas.FACT_SALES, schemas.UNRESOLVED_SALES)
+    assert first_rows and first_rows < bag(stored)
+    assert bag(stored.select("sales_key")) == bag((n + 1,) for n in range(stored.count()))
+    assert_as_defined(stored.drop("sales_key"), awkward_source, "fact_lines_corrected")
+    assert_as_defined(unresolved, awkward_source, "unresolved_sales")
+
+
 def test_a_restatement_rewrites_only_the_months_it_touches(spark, warehouse):
     lines = [line("A", 20240105), line("B", 0), line(" A", 20240305), line("C", 20240405)]
     fixes = [("A", 20240201), ("B", 20240202), ("C", 20240405)]

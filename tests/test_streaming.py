@@ -12,7 +12,7 @@ from starmart.jobs import curation
 from starmart.sources.delivery import open_delivery
 from starmart.sources.layers import raw_layer
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming import customers, extracts, sales
+from starmart.streaming import customers, extracts, runner, sales
 from starmart.streaming.runner import Inbox
 from tests.support import assert_as_defined
 
@@ -26,8 +26,9 @@ class DiesAfterPublishing(Warehouse):
 
 
 @pytest.fixture
-def run_through(spark, awkward_source, warehouse, tmp_path):
-    """Deliver a table shuffled, in two files, crashing the stream once on the first."""
+def run_through(spark, awkward_source, warehouse, tmp_path, monkeypatch):
+    """Deliver a table shuffled, in two files. The first ends in a crash, the second compacts."""
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
 
     def run(table_name, start):
         table = pq.read_table(f"{awkward_source}/{table_name}.parquet")
@@ -57,7 +58,7 @@ def test_latest_customers(awkward_source, warehouse, run_through):
 def test_fact(spark, awkward_source, warehouse, run_through):
     raw = raw_layer(spark, awkward_source)
     start = partial(sales.stream_fact, fixes=raw.order_date_fixes)
-    with pytest.raises(LookupError, match="dimensions"):
+    with pytest.raises(LookupError, match="curated.dim_customers"):
         start(warehouse, Inbox("unused"))
     curation.dim_customers_corrected(spark, awkward_source, warehouse)
     curation.dim_products(spark, awkward_source, warehouse)

@@ -109,6 +109,17 @@ def test_a_rewrite_moves_rows_clears_a_partition_and_leaves_the_rest(spark, ware
     assert warehouse.read(MONTHLY, [3]).inputFiles() == untouched
 
 
+def test_compaction_merges_only_small_pieces_of_one_partition(spark, warehouse):
+    large = spark.range(20_000).selectExpr("hash(id) AS shop", "1 AS month")
+    warehouse.append(MONTHLY, large.union(frame(spark, [(0, 2)], MONTHLY.schema)))
+    lasting = warehouse.folders(MONTHLY)
+    for shop in range(3):
+        warehouse.append(MONTHLY, frame(spark, [(shop, 1)], MONTHLY.schema))
+    warehouse.compact(MONTHLY, small_bytes=10_000)
+    assert set(lasting) < set(warehouse.folders(MONTHLY)) and len(warehouse.folders(MONTHLY)) == 3
+    assert warehouse.read(MONTHLY).count() == 20_004
+
+
 def test_the_newest_of_many_versions_is_found(spark, warehouse):
     for count in range(1, 40):
         warehouse.create(replace(SHOPS, name=f"t{count}"))
