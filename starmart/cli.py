@@ -68,6 +68,8 @@ COMMAND_MODULES = {
 _RESULTS = (DataFrame, StreamingQuery, bool, type(None))
 _PARSERS = {int: int, float: float, date: date.fromisoformat, Rules: Rules}
 _MEANINGS = {
+    "source": "folder of tables, delivery or warehouse to read",
+    "warehouse": "location of the warehouse; where optional, leaving it out makes a dry run",
     DataFrame: "path of a Parquet table",
     Database: 'JSON file with "url", and optionally "properties", "connections" and "batch_size"',
     Inbox: "folder into which Parquet files arrive",
@@ -108,6 +110,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("starmart").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
 
+    if getattr(options, "warehouse", "") is None:
+        print("No --warehouse was given, so no table of this run is kept.", file=sys.stderr)
     result = options.function(**_arguments(spark, options))
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -128,12 +132,13 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         if kinds[name] is SparkSession:
             continue
         required = parameter.default is parameter.empty
+        meaning = _MEANINGS.get(name) or _MEANINGS.get(kinds[name])
         command.add_argument(
             f"--{name.replace('_', '-')}",
             type=_PARSERS.get(kinds[name], str),
             required=required,
             default=None if required else parameter.default,
-            help=_MEANINGS.get(kinds[name], None if required else "default: %(default)s"),
+            help=meaning or (None if required else "default: %(default)s"),
         )
         if kinds[name] is Inbox:
             command.add_argument("--poll-seconds", type=int, help="keep running at this interval")

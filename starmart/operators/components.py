@@ -6,30 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import Lookup, join_on, prepare_lookup
+from starmart.runtime.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the smallest node of its ``component`` and that one's ``size``.
 
-    ``links`` has two columns of nodes; a link from a node to itself says nothing. In every pass a
-    node merges into its neighbour with the lowest hash, and the graph shrinks by a constant share.
-    So a chain of any length takes logarithmically many passes, the total work stays linear, and a
-    hub is only ever aggregated. Each pass is stored, which keeps lineage short.
+    ``links`` has two columns of integer nodes; a link from a node to itself says nothing. In every
+    pass a node follows its neighbour with the lowest hash, and that one's, and merges with all who
+    end up at the same place. The graph shrinks by a constant share, so a chain of any length takes
+    logarithmically many passes, and a hub is only ever aggregated. Each pass is stored, which keeps
+    lineage short.
     """
     edges = _distinct_edges(links.toDF("a", "b"))
     merges: list[Lookup] = []
     while edges.row_count or not merges:
-        merges.append(prepare_lookup(_leaders(edges.unhinted, seed=len(merges))))
-        half_merged = _relabel(edges.unhinted, "a", merges[-1])
-        edges = _distinct_edges(_relabel(half_merged, "b", merges[-1]))
-
-    labels = merges.pop()
-    while merges:
-        labels = prepare_lookup(_relabel(merges.pop().unhinted, "leader", labels))
-    components = labels.unhinted.groupBy("leader").agg(
+        leaders = prepare_lookup(_leaders(edges.unhinted, seed=len(merges)))
+        merges.append(leaders)
+        edges = _distinct_edges(_relabel(_relabel(edges.unhinted, "a", leaders), "b", leaders))
+
+    # Following the merges back from the last and smallest keeps the total work linear.
+    labels = merges[-1].unhinted
+    for earlier, later in reversed(list(zip(merges, merges[1:]))):
+        labels = _relabel(earlier.unhinted, "leader", later.no_larger(labels))
+    labels = materialize(labels)
+    components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return labels.unhinted.join(prepare_lookup(components).rows, "leader").drop("leader")
+    return join_on(labels, components, "leader", "leader", "inner").drop("leader")
 
 
 def _distinct_edges(edges: DataFrame) -> Lookup:
@@ -40,9 +44,10 @@ def _distinct_edges(edges: DataFrame) -> Lookup:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
     lot = f"struct(xxhash64({seed}, neighbour), neighbour)"
-    return neighbours.groupBy("node").agg(F.expr(f"min_by(neighbour, {lot}) AS leader"))
+    nearest = neighbours.groupBy("node").agg(F.expr(f"min_by(neighbour, {lot}) AS leader"))
+    return _relabel(nearest, "leader", nearest)
 
 
-def _relabel(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, leaders: DataFrame | Lookup) -> DataFrame:
     found = join_on(rows, leaders, column, "node")
     return found.withColumn(column, F.coalesce(found.columns[-1], column)).select(*rows.columns)

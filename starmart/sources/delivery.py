@@ -101,6 +101,7 @@ def read_delivery(spark: SparkSession, folder: str, manifest: Sequence[ManifestE
         "file_id bigint, target_table string, file_name string, column_count int",
     )
     records = read_records(Folder(spark, folder), [entry.file for entry in manifest])
-    headers = records.where("line_no = 1").selectExpr("file_id", "line_text AS header_line")
+    first_records = records.where("block = 0 AND line_no = 1")
+    headers = first_records.selectExpr("file_id", "line_text AS header_line")
     files = materialize(listed.join(headers, "file_id", "left"))
-    return Delivery(files, records.where("line_no > 1"))
+    return Delivery(files, records.where("line_no > 1").drop("block"))

@@ -7,7 +7,7 @@ reading only its own files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -18,7 +18,8 @@ from starmart.functions.columns import switch
 from starmart.functions.fields import convert, field_format, is_plain_record, split_record
 from starmart.functions.text import ascii_lower, blank_to_null, empty_to_null, trim
 from starmart.operators.frames import constant_rows, with_column_once
-from starmart.operators.joins import join_on, prepare_lookup
+from starmart.operators.joins import join_on
+from starmart.runtime.scratch import materialize
 from starmart.sources.delivery import Delivery
 from starmart.sources.tables import Table
 
@@ -36,6 +37,7 @@ class Parser:
 
     layouts: DataFrame
     tables: Sequence[Table]
+    file_id_ranges: Mapping[str, tuple[int, int]]
     trims_fields: bool
 
     @staticmethod
@@ -46,7 +48,7 @@ class Parser:
             "sequence(0, width - 1) AS positions",
             "if(width IS NULL, 'unknown target table', NULL) AS file_problem",
         )
-        return Parser(layouts, tables, trims_fields=False)
+        return Parser(layouts, tables, _file_id_ranges(files, tables), trims_fields=False)
 
     @staticmethod
     def by_header(files: DataFrame, tables: Sequence[Table]) -> Parser:
@@ -70,13 +72,13 @@ class Parser:
                     WHEN sort_array(names) != sort_array(wanted)
                     THEN 'header does not name each column once' END AS file_problem""",
         )
-        return Parser(layouts, tables, trims_fields=True)
+        return Parser(layouts, tables, _file_id_ranges(files, tables), trims_fields=True)
 
     def bad_records(self, records: DataFrame) -> DataFrame:
         """The records with a ``problem``, with their ``found_fields`` and value ``violations``."""
         doubtful = self._readable(records).where(~self._is_plain(self.tables))
         split = with_column_once(doubtful, "fields", split_record("line_text"))
-        violations = F.when(F.expr("size(fields) = width"), self._violations(self.tables))
+        violations = F.when(F.expr("size(fields) = width"), self._violations)
         return (
             with_column_once(split, "violations", violations)
             .where("violations IS NULL OR size(violations) > 0")
@@ -94,13 +96,13 @@ class Parser:
 
         ``values_checked`` promises that no record has a bad value, which saves looking again.
         """
-        first, last = self._file_id_ranges.get(table.name, (1, 0))
+        first, last = self.file_id_ranges.get(table.name, (1, 0))
         own = self._readable(records.where(F.col("file_id").between(first, last)))
         own = own.where(F.col("target_table") == table.name)
         sound = with_column_once(own, "fields", split_record("line_text"))
         sound = sound.where("size(fields) = width")
         if not values_checked:
-            sound = sound.where(self._is_plain([table]) | (F.size(self._violations([table])) == 0))
+            sound = sound.where(self._is_plain([table]) | (F.size(self._violations) == 0))
         texts = sound.selectExpr(
             "file_id",
             "line_no",
@@ -110,13 +112,6 @@ class Parser:
             {f.name: self._tidy(f.name).try_cast(f.dataType.simpleString()) for f in table.schema}
         )
 
-    @cached_property
-    def _file_id_ranges(self) -> dict[str, tuple[int, int]]:
-        """Each table's lowest and highest file id, by which a scan skips other tables' records."""
-        files = self.layouts.where("file_problem IS NULL").groupBy("target_table")
-        ranges = files.agg(F.min("file_id"), F.max("file_id")).collect()
-        return {table: (first, last) for table, first, last in ranges}
-
     def _readable(self, records: DataFrame) -> DataFrame:
         files = self.layouts.where("file_problem IS NULL").selectExpr(
             "file_id",
@@ -134,9 +129,10 @@ class Parser:
     def _tidy(self, field: Column | str) -> Column:
         return blank_to_null(field) if self.trims_fields else empty_to_null(field)
 
-    def _violations(self, tables: Sequence[Table]) -> Column:
+    @cached_property
+    def _violations(self) -> Column:
         """The (column_name, value, problem) of each of ``fields`` that does not convert."""
-        types = {f.dataType.simpleString(): f.dataType for table in tables for f in table.schema}
+        types = {f.dataType.simpleString(): f.dataType for t in self.tables for f in t.schema}
 
         def judge(value: Column, column: Column) -> Column:
             converts = {name: F.isnotnull(convert(value, kind)) for name, kind in types.items()}
@@ -148,7 +144,14 @@ class Parser:
             return F.when(F.isnotnull(value) & ~switch(column["type"], converts), finding)
 
         values = F.transform("positions", lambda place: self._tidy(F.get("fields", place)))
-        return F.array_compact(F.zip_with(values, _target_columns(tables), judge))
+        return F.array_compact(F.zip_with(values, _target_columns(self.tables), judge))
+
+
+def _file_id_ranges(files: DataFrame, tables: Sequence[Table]) -> dict[str, tuple[int, int]]:
+    """Each table's lowest and highest file id, by which a scan skips other tables' records."""
+    known = files.where(F.col("target_table").isin([table.name for table in tables]))
+    ranges = known.groupBy("target_table").agg(F.min("file_id"), F.max("file_id")).collect()
+    return {table: (first, last) for table, first, last in ranges}
 
 
 def _target_columns(tables: Sequence[Table]) -> Column:
@@ -223,6 +226,6 @@ def _judge_files(records: DataFrame, parser: Parser, fatal: Sequence[str], if_em
             "if(file_problem IS NULL, coalesce(bad, 0), 0) AS rows_skipped",
         )
     )
-    judged = prepare_lookup(verdicts)
-    files = judged.unhinted.drop("width", "positions").withColumnRenamed("file_problem", "reason")
-    return Load(files, records, replace(parser, layouts=judged.rows))
+    judged = materialize(verdicts)
+    files = judged.drop("width", "positions").withColumnRenamed("file_problem", "reason")
+    return Load(files, records, replace(parser, layouts=judged))

@@ -35,8 +35,8 @@ def read_records(
 ) -> DataFrame:
     """Each record of some UTF-8 files as ``file_id``, ``line_no`` and ``line_text``.
 
-    Both numbers count from 1. Lines end in LF or CRLF. Files without a quoted line break are
-    numbered without a shuffle.
+    Both numbers count from 1, and ``block`` is the offset of the split in which a record begins.
+    Lines end in LF or CRLF. Files without a quoted line break are numbered without a shuffle.
     """
     lines = materialize(_read_lines(folder, names))
     in_file = Window.partitionBy("file_id")
@@ -52,16 +52,18 @@ def read_records(
             (_sum_before("lines", in_file.orderBy("block")) - F.col("first_row")).alias("shift"),
             F.bool_or("has_break").over(in_file).alias("file_has_break"),
         )
-    ).rows
-    records = lines.join(blocks.where("NOT file_has_break"), _BLOCK).selectExpr(
-        "file_id", "row + shift + 1 AS line_no", "text"
     )
-    broken_blocks = blocks.where("file_has_break")
-    if not broken_blocks.isEmpty():
-        pieces = materialize(_number_pieces(lines.join(broken_blocks, _BLOCK, "left_semi")))
-        records = records.unionByName(_join_pieces(pieces, names, max_record_bytes))
+    records = lines.join(blocks.rows.where("NOT file_has_break"), _BLOCK).selectExpr(
+        *_BLOCK, "row + shift + 1 AS line_no", "text"
+    )
+    ids = blocks.unhinted.where("file_has_break").agg(F.min("file_id"), F.max("file_id")).first()
+    if None not in ids:
+        candidates = lines.where(F.col("file_id").between(*ids))
+        broken = candidates.join(blocks.rows.where("file_has_break"), _BLOCK, "left_semi")
+        pieces = materialize(_number_pieces(broken))
+        records = records.unionByName(materialize(_join_pieces(pieces, names, max_record_bytes)))
     without_return = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
-    return records.selectExpr("file_id", "line_no", f"{without_return} AS line_text")
+    return records.selectExpr("file_id", "line_no", f"{without_return} AS line_text", "block")
 
 
 def _read_lines(folder: Folder, names: Sequence[str]) -> DataFrame:
@@ -144,4 +146,5 @@ def _join_pieces(pieces: DataFrame, names: Sequence[str], max_record_bytes: int)
             f"{runaway.bytes} bytes"
         )
     in_order = F.sort_array(F.collect_list(F.struct("block", "row", "text")))
-    return records.agg(F.array_join(in_order["text"], "\n").alias("text"))
+    text = F.array_join(in_order["text"], "\n")
+    return records.agg(F.min("block").alias("block"), text.alias("text"))
