@@ -14,7 +14,7 @@ from starmart.operators.quantiles import exact_quantiles
 from starmart.plans import dimensions
 from starmart.plans.cleaning import cleaned_layer, day_before_shipping, standardise_sales
 from starmart.runtime.session import concurrently
-from starmart.sources.layers import raw_layer
+from starmart.sources.layers import RawLayer, raw_layer
 
 PRICE_BAND = 500
 
@@ -103,10 +103,30 @@ def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     No fact is built. Each line is weighted by the number of rows it would have at a stage, so the
     n * n copies of the rules as written cost a multiplication.
     """
-    raw = raw_layer(spark, source)
+
+    def stage(name: str, weight: str, amount: str = "amount") -> str:
+        return f"""struct('{name}' AS stage,
+            coalesce(sum({weight} * lines), 0) AS lines,
+            coalesce(sum({weight} * unpriced), 0) AS lines_without_amount,
+            CAST(coalesce(sum({weight} * {amount}), 0) AS {MONEY_TOTAL}) AS amount)"""
+
+    stages = [
+        stage("raw", "1", amount="signed"),
+        stage("cleaned", "1"),
+        stage("no_customer", "int(customer_rows = 0)"),
+        stage("no_product", "int(customer_rows > 0 AND NOT has_product)"),
+        stage("fact_corrected", "int(customer_rows > 0 AND has_product)"),
+        stage("fact_as_written", "customer_rows * product_rows"),
+    ]
+    kinds = _lines_by_matches(raw_layer(spark, source))
+    return kinds.selectExpr(f"array({', '.join(stages)}) AS stages").select(F.inline("stages"))
+
+
+def _lines_by_matches(raw: RawLayer) -> DataFrame:
+    """Totals of the raw lines by how many customer and product rows they meet as written."""
     cleaned = cleaned_layer(raw)
     customers, products = concurrently(
-        spark,
+        raw.sales.sparkSession,
         lambda: prepare_lookup(
             dimensions.customer_rows_as_written(cleaned)
             .groupBy(F.col("customer_id").alias("sls_cust_id"))
@@ -126,7 +146,7 @@ def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
     lines = raw.sales.join(customers.rows, "sls_cust_id", "left")
     lines = join_on(lines, products, blank_to_null("sls_prd_key"), "key", nulls_match=True)
-    kinds = lines.groupBy(
+    return lines.groupBy(
         F.expr("coalesce(customer_rows, 0) AS customer_rows"),
         F.expr(f"coalesce(versions * product_rows, {rows_of_unknown_product}) AS product_rows"),
         (F.isnotnull("versions") & F.isnotnull(blank_to_null("sls_prd_key"))).alias("has_product"),
@@ -136,19 +156,3 @@ def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
         F.expr("sum(sls_sales) AS signed"),
         F.expr("sum(abs(sls_sales)) AS amount"),
     )
-
-    def stage(name: str, weight: str, amount: str = "amount") -> str:
-        return f"""struct('{name}' AS stage,
-            coalesce(sum({weight} * lines), 0) AS lines,
-            coalesce(sum({weight} * unpriced), 0) AS lines_without_amount,
-            CAST(coalesce(sum({weight} * {amount}), 0) AS {MONEY_TOTAL}) AS amount)"""
-
-    stages = [
-        stage("raw", "1", amount="signed"),
-        stage("cleaned", "1"),
-        stage("no_customer", "int(customer_rows = 0)"),
-        stage("no_product", "int(customer_rows > 0 AND NOT has_product)"),
-        stage("fact_corrected", "int(customer_rows > 0 AND has_product)"),
-        stage("fact_as_written", "customer_rows * product_rows"),
-    ]
-    return kinds.selectExpr(f"array({', '.join(stages)}) AS stages").select(F.inline("stages"))

@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import ColumnOrName, as_column, quoted
 from starmart.operators.frames import text_columns, union_all
 from starmart.runtime.scratch import materialize
+from starmart.runtime.session import bytes_setting
+
+# Spark applies its broadcast threshold to compressed files. Lookups are measured as hashed rows,
+# which take about this many times the room.
+HASHED_BYTES_PER_FILE_BYTE = 10
+LARGEST_BROADCAST_BYTES = 2**30
 
-BROADCAST_LIMIT_SETTING = "spark.starmart.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 VERSIONS_PER_PAGE = 64
 TILE_ROWS = 512
 
@@ -48,8 +52,8 @@ class Lookup:
 def prepare_lookup(rows: DataFrame) -> Lookup:
     """Store the smaller side of a join and measure it on the way.
 
-    Below the limit it is broadcast, and the large side is never shuffled. Above it, the join is
-    a plain shuffle of two scans, which adaptive execution splits wherever a key is hot.
+    Within the session's broadcast threshold it is broadcast, and the large side is never shuffled.
+    Beyond it, the join is a plain shuffle, which adaptive execution splits wherever a key is hot.
     """
     fixed_bytes = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)
     text_bytes = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(rows)]
@@ -61,7 +65,8 @@ def prepare_lookup(rows: DataFrame) -> Lookup:
             F.expr(f"coalesce(sum({' + '.join([f'{fixed_bytes}L', *text_bytes])}), 0) AS bytes"),
         )
     )
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    threshold = bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    limit = min(threshold * HASHED_BYTES_PER_FILE_BYTE, LARGEST_BROADCAST_BYTES)
     measured = size.get
     return Lookup(stored, measured["rows"], is_small=measured["bytes"] <= limit)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -35,6 +36,13 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def bytes_setting(spark: SparkSession, key: str) -> int:
+    """A size that the session has set, such as ``10MB`` or ``-1``, in bytes."""
+    size = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def results_in_order(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> Iterator[Any]:
     """Start all steps at once and yield their results in order, raising at the first failure."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:

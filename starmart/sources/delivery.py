@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators.frames import constant_frame
 from starmart.runtime.files import Folder
@@ -62,8 +63,10 @@ class Delivery:
     records: DataFrame
 
     def only(self, table: Table) -> Delivery:
-        """The delivery as if it listed only one table's files."""
-        return Delivery(self.files.where(self.files.target_table == table.name), self.records)
+        """The delivery as if it listed only one table's files, skipping most other records."""
+        files = self.files.where(F.col("target_table") == table.name)
+        first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+        return Delivery(files, self.records.where(F.col("file_id").between(first, last)))
 
 
 def open_delivery(spark: SparkSession, source: str) -> Delivery:

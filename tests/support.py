@@ -14,11 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmart import schemas
 from starmart.definitions import sql_definition
-from starmart.operators.joins import BROADCAST_LIMIT_SETTING
 from starmart.sources.delivery import EXTRACT_FILES, EXTRACT_LINES
 
 SOURCE_TABLES = (*schemas.RAW_TABLES, schemas.ORDER_DATE_FIXES, EXTRACT_FILES, EXTRACT_LINES)
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "-1"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 

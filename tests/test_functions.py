@@ -96,6 +96,8 @@ def test_a_very_long_quoted_field_splits(spark):
             {
                 "-1.005": Decimal("-1.01"),
                 ".5": Decimal("0.5"),
+                "0" * 60 + "1." + "4" * 60: Decimal("1.44"),
+                "0." + "0" * 60 + "9": Decimal(0),
                 "99999999.99": Decimal("99999999.99"),
             },
             ["99999999.995", "123456789", "1e2", ".", "1.2.3", "NaN"],

@@ -39,11 +39,12 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark):
 
 
 def test_a_lookup_is_broadcast_only_below_the_limit(spark):
-    texts = spark.range(100).selectExpr("id", "repeat('x', int(id) * 10) AS text")
-    with settings(spark, NO_BROADCAST | {joins.BROADCAST_LIMIT_SETTING: "10000"}):
+    texts = spark.range(100).selectExpr("id", "sha2(string(id), 512) AS text")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
         for side, is_broadcast in ((texts.select("id"), True), (texts, False)):
-            joined = joins.join_on(spark.range(9), joins.prepare_lookup(side), "id", "id")
-            assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
+            lookup = joins.prepare_lookup(side)
+            plan = final_plan(joins.join_on(spark.range(9), lookup, "id", "id"))
+            assert lookup.is_small == ("BroadcastHashJoin" in plan) == is_broadcast
 
 
 def test_identical_rows_are_sorted_in_several_partitions(spark):
