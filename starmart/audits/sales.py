@@ -125,21 +125,23 @@ def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def _lines_by_matches(raw: RawLayer) -> DataFrame:
     """Totals of the raw lines by how many customer and product rows they meet as written."""
     cleaned = cleaned_layer(raw)
+    erp_rows = count_keys(
+        {"births": cleaned.demographics.select("cid"), "places": cleaned.locations.select("cid")}
+    )
+    per_customer = join_on(cleaned.customers, erp_rows, "cst_key", "key", nulls_match=True).select(
+        F.col("cst_id").alias("sls_cust_id"),
+        F.expr("greatest(births, 1) * greatest(places, 1) AS customer_rows"),
+    )
+    per_product = count_keys(
+        {
+            "versions": cleaned.products.select("prd_key"),
+            "product_rows": dimensions.product_rows(cleaned).select("product_number"),
+        }
+    )
     customers, products = concurrently(
         raw.sales.sparkSession,
-        lambda: prepare_lookup(
-            dimensions.customer_rows_as_written(cleaned)
-            .groupBy(F.col("customer_id").alias("sls_cust_id"))
-            .agg(F.count("*").alias("customer_rows"))
-        ),
-        lambda: prepare_lookup(
-            count_keys(
-                {
-                    "versions": cleaned.products.select("prd_key"),
-                    "product_rows": dimensions.product_rows(cleaned).select("product_number"),
-                }
-            )
-        ),
+        lambda: prepare_lookup(per_customer),
+        lambda: prepare_lookup(per_product),
     )
     unnumbered = products.unhinted.where("key IS NULL").first()
     rows_of_unknown_product = unnumbered.product_rows if unnumbered else 0

@@ -110,7 +110,8 @@ def enrich(
     """A left join whose right side may repeat a key any number of times.
 
     Spark cannot split the right side of an outer join, so this is an inner join, which it can
-    split on both sides, plus the left rows without a match.
+    split on both sides, plus the left rows without a match. ``left`` is read twice, so store it
+    first if it comes out of another such join.
     """
     matched = join_on(left, right, left_on, right_on, "inner", nulls_match, suffix)
     keys = right.select(right_on).distinct()

@@ -12,6 +12,7 @@ from starmart.operators.joins import enrich, join_on
 from starmart.operators.ordering import number_rows
 from starmart.plans.cleaning import customer_code
 from starmart.plans.rules import Rules
+from starmart.runtime.scratch import materialize
 from starmart.sources.layers import Layer
 
 # The business name of each source column, in the order of the dimensions.
@@ -59,8 +60,7 @@ def customer_rows(cleaned: Layer) -> DataFrame:
 def customer_rows_as_written(cleaned: Layer) -> DataFrame:
     """One row per customer and combination of ERP rows that equal the whole customer number."""
     rows = enrich(cleaned.customers, cleaned.demographics, "cst_key", "cid", nulls_match=True)
-    # What the first join has multiplied is dealt out before the second multiplies it again.
-    rows = enrich(rows.hint("rebalance"), cleaned.locations, "cst_key", "cid", nulls_match=True)
+    rows = enrich(materialize(rows), cleaned.locations, "cst_key", "cid", nulls_match=True)
     return project(rows, CUSTOMER_COLUMNS)
 
 

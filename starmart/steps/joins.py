@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.dates import code_to_date
 from starmart.operators.joins import enrich, join_on, lookup_as_of
 from starmart.plans import cleaning, dimensions, facts
+from starmart.runtime.scratch import materialize
 from starmart.sources.layers import Layer, raw_layer
 
 
@@ -62,7 +63,8 @@ def sales_with_all_versions(spark: SparkSession, source: str) -> DataFrame:
 def sales_with_all_product_keys(spark: SparkSession, source: str) -> DataFrame:
     """Those rows once more for each dimension row of their product: the second fan-out."""
     keys = dimensions.dim_products(_cleaned(spark, source)).select("product_number", "product_key")
-    return enrich(sales_with_all_versions(spark, source), keys, "sls_prd_key", "product_number")
+    lines = materialize(sales_with_all_versions(spark, source))
+    return enrich(lines, keys, "sls_prd_key", "product_number")
 
 
 def sales_with_product_key_in_force(spark: SparkSession, source: str) -> DataFrame:
