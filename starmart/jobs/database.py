@@ -25,7 +25,8 @@ def export_layer_to_database(
 ) -> DataFrame:
     """Copy a layer of the warehouse at ``source`` into the database schema of the same name.
 
-    Earlier tables there are replaced. Returns the copied tables' rows and amounts.
+    That schema must exist, and earlier tables in it are replaced. Returns the copied tables' rows
+    and amounts.
     """
     warehouse = Warehouse(spark, source)
     stored = stored_layer(warehouse, schemas.LAYERS[layer])

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.columns import ColumnOrName, as_column, quoted
-from starmart.operators.frames import text_columns, union_all
+from starmart.operators.frames import union_all
 from starmart.runtime.scratch import materialize
 from starmart.runtime.session import bytes_setting
 
@@ -55,22 +56,27 @@ def prepare_lookup(rows: DataFrame) -> Lookup:
     Within the session's broadcast threshold it is broadcast, and the large side is never shuffled.
     Beyond it, the join is a plain shuffle, which adaptive execution splits wherever a key is hot.
     """
-    fixed_bytes = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)
-    text_bytes = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(rows)]
     size = Observation()
-    stored = materialize(
-        rows.observe(
-            size,
-            F.expr("count(*) AS rows"),
-            F.expr(f"coalesce(sum({' + '.join([f'{fixed_bytes}L', *text_bytes])}), 0) AS bytes"),
-        )
-    )
+    totals = F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({_row_bytes(rows)}), 0) AS bytes")
+    stored = materialize(rows.observe(size, *totals))
     threshold = bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     limit = min(threshold * HASHED_BYTES_PER_FILE_BYTE, LARGEST_BROADCAST_BYTES)
     measured = size.get
     return Lookup(stored, measured["rows"], is_small=measured["bytes"] <= limit)
 
 
+def _row_bytes(rows: DataFrame) -> str:
+    """SQL for the room that a row takes in a hash table."""
+    sizes = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)}L"]
+    for field in rows.schema:
+        as_text = f"coalesce(octet_length(string({quoted(field.name)})), 0)"
+        if isinstance(field.dataType, T.StringType | T.BinaryType):
+            sizes.append(as_text)
+        elif not isinstance(field.dataType, T.AtomicType):
+            sizes.append(f"{_FIELD_BYTES}L * {as_text}")
+    return " + ".join(sizes)
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame | Lookup,
@@ -166,6 +172,8 @@ def index_versions(
         .groupBy(F.col(key).alias("_key"), F.unix_date(start).alias("_day"))
         .agg(F.min_by(values, rank).alias("_lowest"), F.max_by(values, rank).alias("_highest"))
     )
+    # A day's highest version lasts until the next day. The first day's lowest covers all before it,
+    # in a range of its own only if it is another version.
     by_day = Window.partitionBy("_key").orderBy(F.asc_nulls_last("_day"))
     placed = per_day.withColumns(
         {"_place": F.row_number().over(by_day), "_next": F.lead("_day").over(by_day)}

@@ -41,8 +41,8 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark):
 def test_a_lookup_is_broadcast_only_below_the_limit(spark):
     texts = spark.range(100).selectExpr("id", "sha2(string(id), 512) AS text")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
-        for side, is_broadcast in ((texts.select("id"), True), (texts, False)):
-            lookup = joins.prepare_lookup(side)
+        for extra, is_broadcast in (("1", True), ("text", False), ("array(text)", False)):
+            lookup = joins.prepare_lookup(texts.selectExpr("id", f"{extra} AS extra"))
             plan = final_plan(joins.join_on(spark.range(9), lookup, "id", "id"))
             assert lookup.is_small == ("BroadcastHashJoin" in plan) == is_broadcast
 
