@@ -144,19 +144,31 @@ def explain_left_out(left_out: DataFrame, raw_customers: DataFrame) -> DataFrame
     return explain_unresolved(left_out, raw_customers, *found)
 
 
-def mark_known(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``has_customer`` and ``has_product`` from the cleaned tables, building no dimension."""
-    ids, numbers = concurrently(
-        sales.sparkSession,
-        lambda: prepare_lookup(customers.select("cst_id")),
-        lambda: prepare_lookup(products.select("prd_key").distinct()),
-    )
-    return (
-        sales.join(ids.rows, F.expr("sls_cust_id = cst_id"), "left")
-        .join(numbers.rows, F.expr("sls_prd_key = prd_key"), "left")
-        .selectExpr(
-            *sales.columns,
-            "cst_id IS NOT NULL AS has_customer",
-            "prd_key IS NOT NULL AS has_product",
+@dataclass(frozen=True)
+class KnownKeys:
+    """The cleaned customers' ids and products' numbers. They tell if a line would resolve."""
+
+    customer_ids: Lookup
+    product_numbers: Lookup
+
+    @staticmethod
+    def of(customers: DataFrame, products: DataFrame) -> KnownKeys:
+        return KnownKeys(
+            *concurrently(
+                customers.sparkSession,
+                lambda: prepare_lookup(customers.select("cst_id")),
+                lambda: prepare_lookup(products.select("prd_key").distinct()),
+            )
+        )
+
+    def mark(self, sales: DataFrame) -> DataFrame:
+        """Add ``has_customer`` and ``has_product``, without building any dimension."""
+        return (
+            sales.join(self.customer_ids.rows, F.expr("sls_cust_id = cst_id"), "left")
+            .join(self.product_numbers.rows, F.expr("sls_prd_key = prd_key"), "left")
+            .selectExpr(
+                *sales.columns,
+                "cst_id IS NOT NULL AS has_customer",
+                "prd_key IS NOT NULL AS has_product",
+            )
         )
-    )

@@ -34,17 +34,19 @@ class Catalog:
     def drop(self, tables: Sequence[Table]) -> None:
         """Drop tables from the catalog, those with foreign keys before their parents."""
         for table in sorted(tables, key=lambda table: not table.parents):
-            self._spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
+            self._spark.sql(f"DROP {self._kind(table) or 'TABLE'} IF EXISTS {self.name_of(table)}")
 
     def register(self, tables: Sequence[Table]) -> None:
-        """Point the catalog at the tables' published rows, creating whatever is missing."""
+        """Point the catalog at the tables' published rows, creating whatever is missing.
+
+        A catalog table has one location, so a table that spans several folders becomes a view.
+        """
         self.create_layers(dict.fromkeys(table.layer for table in tables))
         for table in tables:
-            name, folder = self.name_of(table), self._warehouse.single_folder(table)
-            if self._spark.catalog.tableExists(name):
-                self._spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+            if len(folders := self._warehouse.folders(table)) > 1:
+                self._register_view(table, folders)
             else:
-                self._spark.catalog.createTable(name, folder, "parquet", table.schema)
+                self._register_table(table, self._warehouse.single_folder(table))
 
     def describe(self, tables: Iterable[Table]) -> DataFrame:
         """One row per column, as the catalog has it, with its table's row count."""
@@ -60,6 +62,28 @@ class Catalog:
             descriptions.append(counted.select(F.inline(columns), "row_count"))
         return union_all(descriptions)
 
+    def _kind(self, table: Table) -> str | None:
+        if not self._spark.catalog.tableExists(self.name_of(table)):
+            return None
+        is_view = self._spark.catalog.getTable(self.name_of(table)).tableType == "VIEW"
+        return "VIEW" if is_view else "TABLE"
+
+    def _register_table(self, table: Table, folder: str) -> None:
+        name, kind = self.name_of(table), self._kind(table)
+        if kind == "TABLE":
+            self._spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+            return
+        if kind:
+            self.drop([table])
+        self._spark.catalog.createTable(name, folder, "parquet", table.schema)
+
+    def _register_view(self, table: Table, folders: Sequence[str]) -> None:
+        if self._kind(table) == "TABLE":
+            self.drop([table])
+        columns = ", ".join(map(quoted, table.columns))
+        parts = " UNION ALL ".join(f"SELECT {columns} FROM parquet.{quoted(f)}" for f in folders)
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(table)} AS {parts}")
+
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

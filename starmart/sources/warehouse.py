@@ -70,9 +70,9 @@ class Warehouse:
         return self._paths(self.entry(table).folders)
 
     def single_folder(self, table: Table) -> str:
-        """One existing path with all of a table's rows, which is what a catalog needs."""
+        """One existing path with all of a table's rows; only appends and partitions make more."""
         if len(self.entry(table).folders) > 1:
-            raise ValueError(f"{table.full_name} spans several folders; reload it in one piece")
+            raise ValueError(f"{table.full_name} spans several folders")
         no_rows = f"{table.layer}/{table.name}/empty"
         return next(iter(self.folders(table)), None) or self._root.create_subfolder(no_rows)
 

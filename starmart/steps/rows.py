@@ -85,7 +85,7 @@ def resolvable_sales(spark: SparkSession, source: str) -> DataFrame:
     """The standardised sales lines that have both a cleaned customer and a cleaned product."""
     raw = raw_layer(spark, source)
     cleaned, sales = cleaning.cleaned_layer(raw), cleaning.standardise_sales(raw.sales)
-    marked = facts.mark_known(sales, cleaned.customers, cleaned.products)
+    marked = facts.KnownKeys.of(cleaned.customers, cleaned.products).mark(sales)
     return marked.where("has_customer AND has_product").select(*sales.columns)
 
 

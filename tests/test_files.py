@@ -9,6 +9,7 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart import schemas
 from starmart.functions.fields import split_record
@@ -162,6 +163,19 @@ def test_rows_come_back_from_a_database_exactly_once(spark, embedded_database, s
     assert bag(read_jdbc(spark, embedded_database, "sales", split_by).drop("LOT")) == bag(rows)
 
 
+def test_a_database_write_that_doubled_rows_is_done_again(spark, embedded_database, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_with_a_repeated_task(writer, url, table, mode, options):
+        monkeypatch.undo()
+        write(writer, url, table, mode, options)
+        write(writer, url, table, "append", options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_a_repeated_task)
+    write_jdbc(spark.range(5), embedded_database, "numbers")
+    assert bag(read_jdbc(spark, embedded_database, "numbers", '"id"')) == bag(spark.range(5))
+
+
 def test_a_layer_goes_to_a_database_and_back(spark, small_source, warehouse, embedded_database):
     ingestion.load_raw_tables(spark, small_source, warehouse)
     database_jobs.export_layer_to_database(

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from starmart import schemas
+from starmart import cli, schemas
 from starmart.incremental import customers, fact, parking, products, restatement, summary
 from starmart.jobs import curation, ingestion
 from tests.support import assert_as_defined, bag, defined_rows, frame, run_sql
@@ -123,6 +123,14 @@ def test_parked_lines_load_once_when_their_customer_arrives(spark, warehouse):
     assert warehouse.read(parking.PARKED_SALES).count() == 2
 
 
+def test_the_command_line_says_when_a_batch_is_repeated(awkward_source, warehouse, capsys):
+    sales = f"{awkward_source}/crm_sales_details.parquet"
+    options = ["--warehouse", warehouse.location, "--sales", sales, "--batch-number", "1"]
+    for is_repeat in (False, True):
+        cli.main(["merge", "add-to-revenue-summary", *options])
+        assert ("applied before" in capsys.readouterr().out) == is_repeat
+
+
 def test_the_summary_counts_each_batch_once(spark, awkward_source, warehouse):
     cleaned = defined_rows(awkward_source, "clean_sales")
     for number in (0, 1, 2, 1):

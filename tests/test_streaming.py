@@ -77,3 +77,20 @@ def test_daily_revenue(awkward_source, warehouse, run_through):
 def test_dated_orders(awkward_source, warehouse, run_through):
     run_through("crm_sales_details", sales.stream_orders)
     assert_as_defined(sales.dated_orders(warehouse), awkward_source, "dated_orders")
+
+
+def test_a_polling_stream_takes_files_as_they_come(awkward_source, warehouse, tmp_path):
+    records = pq.read_table(f"{awkward_source}/crm_cust_info.parquet")
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    query = customers.stream_customers(warehouse, Inbox(str(folder), poll_seconds=1))
+    try:
+        for name, part in (("a.parquet", records[60:]), ("b.parquet", records[:60])):
+            pq.write_table(part, tmp_path / name)
+            (tmp_path / name).rename(folder / name)
+            # The first wait may end with a look at the inbox that began before the file arrived.
+            for _ in range(2):
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_as_defined(customers.latest_customers(warehouse), awkward_source, "clean_customers")

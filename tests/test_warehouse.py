@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import ConstraintViolation
+from starmart.sources.catalog import Catalog
 from starmart.sources.ledger import Batch, ConcurrentChange
 from starmart.sources.tables import ColumnMismatch, Table, schema_of
 from starmart.sources.warehouse import StaleKeys, Warehouse
@@ -98,6 +99,25 @@ def test_a_change_overtaken_by_another_writer_is_refused(spark, stocked):
         stocked.publish(slow)
 
 
+def test_a_batch_that_another_writer_has_just_applied_is_refused(spark, stocked):
+    stocked.append(SHOPS, frame(spark, [(2, "theirs")], SHOPS.schema), Batch("same"))
+    ours = stocked.stage_append(SHOPS, frame(spark, [(3, "ours")], SHOPS.schema))
+    with pytest.raises(ConcurrentChange):
+        stocked.publish(ours, batch=Batch("same"))
+
+
+def test_the_catalog_follows_a_table_through_an_append_and_a_reload(spark, stocked):
+    def in_sql():
+        Catalog(stocked, "following_").register([SHOPS])
+        return bag(spark.table("following_test.shops"))
+
+    assert in_sql() == bag(OLD)
+    stocked.append(SHOPS, frame(spark, [(2, "added")], SHOPS.schema))
+    assert in_sql() == bag([*OLD, (2, "added")])
+    stocked.replace(SHOPS, frame(spark, [(3, "reloaded")], SHOPS.schema))
+    assert in_sql() == bag([(3, "reloaded")])
+
+
 def test_a_rewrite_moves_rows_clears_a_partition_and_leaves_the_rest(spark, warehouse):
     warehouse.replace(MONTHLY, frame(spark, [(1, 1), (2, 2), (3, 3)], MONTHLY.schema))
     untouched = warehouse.read(MONTHLY, [3]).inputFiles()
