@@ -104,7 +104,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Spark's own settings come from ``spark-submit`` or its defaults file."""
+    """Run one command. Settings beyond those of ``build_session`` come from ``spark-submit``."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
