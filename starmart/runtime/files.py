@@ -74,3 +74,7 @@ class Folder:
         path = self.create_subfolder(name)
         self._file_system.deleteOnExit(self._at(name))
         return path
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. Meant for scratch space of one's own making."""
+        self._file_system.delete(self._to_path(self.path), True)

@@ -39,9 +39,29 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table without lineage.
 
     Each task writes one file, or one per value of ``partition_by``; a later filter on that column
-    reads only the files it needs.
+    reads only the files it needs. The table lasts until the application ends; use a ``Workspace``
+    for one that only a step needs.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.option("maxRecordsPerFile", 0).parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
+
+
+class Workspace:
+    """The intermediate tables of one step, removed when its ``with`` block is left."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, scratch_path(spark, "step"))
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def materialize(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        return _stored(rows, f"{self._folder.path}/{uuid.uuid4().hex}", partition_by)
+
+
+def _stored(rows: DataFrame, path: str, partition_by: str | None) -> DataFrame:
+    writer = rows.write.option("maxRecordsPerFile", 0)
+    writer.parquet(path, partitionBy=partition_by, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
