@@ -43,6 +43,9 @@ _CLOSED_BY = {
     "tr": {"tr"},
     "p": BLOCKS - {"br"},
 }
+_UNFINISHED_TAG = re.compile(r"<[A-Za-z/!?]")
+# The parser would fail on a character reference with more digits than Python converts.
+_ENDLESS_REFERENCE = re.compile(r"&#([0-9]{10,})")
 _FEED_CHARS = 2**20
 
 
@@ -70,10 +73,12 @@ class Line:
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's lines that hold text, and its elements with parents before their children."""
+    html = _ENDLESS_REFERENCE.sub(lambda match: f"&#{match[1].lstrip('0')[:9] or 0}", html)
     reader = _LineReader()
     for start in range(0, len(html), _FEED_CHARS):
         reader.feed(html[start : start + _FEED_CHARS])
-    reader.close()
+    if not _UNFINISHED_TAG.match(reader.rawdata):
+        reader.close()
     reader.end_line()
     return reader.lines, reader.elements
 

@@ -24,6 +24,8 @@ WEIGHT_PER_LEVEL = 0.5
 HEADLINE_BONUS = 3
 # The share of linked text from which a group of lines is a list of links.
 LINK_LIST_SHARE = 0.66
+# The share of a container's weight from which its children of one class are the whole article.
+PARTS_SHARE = 0.85
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float = 1.5) -> DataFrame:
@@ -55,10 +57,14 @@ def main_text(html: str, sigma: float = 1.5) -> str:
     density = smooth(np.log1p(ratios), sigma)
     is_dense = density >= min(cluster_threshold(density), density[prose > 0].max())
 
-    region = _region(lines, elements, chrome, prose * is_dense)
-    kept = [line for line in lines if line.element in region and line.element not in chrome]
-    link_lists = _link_lists(kept, elements, region)
-    return "\n".join(line.text for line in kept if line.element not in link_lists)
+    weights = prose * is_dense
+    headline = next((e for e in elements if e.tag == "h1" and e not in chrome), None)
+    container = _best_container(lines, elements, headline, weights)
+    region = _region(lines, elements, container, headline, weights) - chrome
+    region -= _link_lists(lines, elements, region)
+    if container.tag != "article":
+        lines = lines[_dense_stretch(lines, region, headline, weights)]
+    return "\n".join(line.text for line in lines if line.element in region)
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -117,53 +123,62 @@ def _chrome(lines: list[Line], elements: list[Element]) -> set[Element]:
     return others | (_with_descendants(headers, elements) - headings)
 
 
-def _region(
-    lines: list[Line], elements: list[Element], chrome: set[Element], weights: np.ndarray
-) -> set[Element]:
-    """The container of the dense lines with all that is in it. Ties go to the first."""
-    containers = [_container(line.element) for line in lines]
+def _best_container(
+    lines: list[Line], elements: list[Element], headline: Element | None, weights: np.ndarray
+) -> Element:
+    """The element closest around the dense lines, or the article around it; of equals the first."""
+    containers = [e.parent if e.tag in PARAGRAPHS else e for e in (line.element for line in lines)]
     scores = _totals(elements, list(zip(containers, weights.tolist())), WEIGHT_PER_LEVEL)
-    headline = next((e for e in elements if e.tag == "h1" and e not in chrome), None)
     headline_weight = sum(w for line, w in zip(lines, weights) if line.element is headline)
     headed = headline
     while headed and scores[headed] <= headline_weight:
         headed = headed.parent
 
     def rating(element: Element) -> float:
-        is_favoured = element.tag == "article" or (element is headed and not _is_page(element))
+        is_page = element.tag in ("", "html", "body")
+        is_favoured = element.tag == "article" or (element is headed and not is_page)
         return scores[element] * (HEADLINE_BONUS if is_favoured else 1)
 
-    best = max(elements, key=rating)
-    outer = best
-    while outer and outer.tag != "article":
-        outer = outer.parent
-    best = outer or best
-    parts = {
-        element
-        for element in elements
-        if element.parent is best.parent
-        and (element.tag, element.classes) == (best.tag, best.classes)
-        and (element.classes or element.tag == "section")
-        and scores[element]
-    }
-    region = _with_descendants({best, *parts}, elements)
-    if headline and headline.parent in (best.parent, best.parent and best.parent.parent):
-        region |= _with_descendants({headline}, elements)
-    return region
-
+    best = article = max(elements, key=rating)
+    while article and article.tag != "article":
+        article = article.parent
+    return article or best
 
-def _is_page(element: Element) -> bool:
-    return element.tag in ("", "html", "body")
 
-
-def _container(element: Element) -> Element:
-    return element.parent if element.tag in PARAGRAPHS else element
+def _region(
+    lines: list[Line],
+    elements: list[Element],
+    container: Element,
+    headline: Element | None,
+    weights: np.ndarray,
+) -> set[Element]:
+    """All that is in the container, or in the like parts of a divided article, and its headline."""
+    held = _totals(elements, list(zip((line.element for line in lines), weights.tolist())))
+
+    def parts_like(part: Element) -> set[Element]:
+        if not part.classes and part.tag != "section":
+            return {part}
+        kind = part.parent, part.tag, part.classes
+        return {e for e in elements if (e.parent, e.tag, e.classes) == kind}
+
+    parts = parts_like(container)
+    children = (e for e in elements if e.parent is container and e.tag not in PARAGRAPHS)
+    heaviest = max(children, key=held.__getitem__, default=None)
+    if heaviest and len(parts) == 1 and len(inner := parts_like(heaviest)) > 1:
+        if sum(held[part] for part in inner) >= PARTS_SHARE * held[container]:
+            between = (e for e in elements if e.parent is container and e.tag != "div")
+            parts = {*inner, *between}
+    surroundings = container, container.parent, container.parent and container.parent.parent
+    if headline and (headline.parent in surroundings or headline.parent.parent is container):
+        parts.add(headline)
+    return _with_descendants(parts, elements)
 
 
 def _link_lists(lines: list[Line], elements: list[Element], region: set[Element]) -> set[Element]:
     """The containers inside a region whose text is mostly links."""
-    chars = _totals(elements, [(line.element, len(line.text)) for line in lines])
-    links = _totals(elements, [(line.element, line.link_chars) for line in lines])
+    inside = [line for line in lines if line.element in region]
+    chars = _totals(elements, [(line.element, len(line.text)) for line in inside])
+    links = _totals(elements, [(line.element, line.link_chars) for line in inside])
     lists = {
         element
         for element in region
@@ -172,3 +187,23 @@ def _link_lists(lines: list[Line], elements: list[Element], region: set[Element]
         and links[element] > LINK_LIST_SHARE * chars[element]
     }
     return _with_descendants(lists, elements)
+
+
+def _dense_stretch(
+    lines: list[Line], region: set[Element], headline: Element | None, weights: np.ndarray
+) -> slice:
+    """From a region's first dense line to its last, grown over the plain text next to them."""
+    is_plain = [
+        line.element in region and line.link_chars <= LINK_LIST_SHARE * len(line.text)
+        for line in lines
+    ]
+    dense = np.flatnonzero(weights * is_plain)
+    if not len(dense):
+        return slice(None)
+    first, last = dense[0], dense[-1]
+    while first and is_plain[first - 1] and lines[first].element is not headline:
+        first -= 1
+    while last + 1 < len(lines) and is_plain[last + 1]:
+        last += 1
+    titled = (place for place, line in enumerate(lines) if line.element is headline)
+    return slice(min(first, next(titled, first)) if headline in region else first, last + 1)
