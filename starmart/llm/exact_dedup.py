@@ -144,6 +144,6 @@ def _verdicts(rows: Iterator[tuple]) -> Iterator[tuple]:
     """For each salt's winner, the overall winner of its content and the size of their group."""
     for digest, run in groupby(rows, lambda row: row[0]):
         classes: list[_Class] = []
-        finalists = [(group[0], _admit(classes, *group)) for _, _, *group, _ in run]
-        for finalist, found in finalists:
+        finalists = {group[0]: _admit(classes, *group) for _, _, *group, _ in run}
+        for finalist, found in finalists.items():
             yield digest, finalist, found.winner, found.size
