@@ -9,11 +9,11 @@ hundred million finds the row of another hash.
 from __future__ import annotations
 
 import mmap
-import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from posixpath import basename
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -25,11 +25,12 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import map_rows, run_starts
+from starmart.llm.batches import map_rows, offsets_of, run_starts
 
 RUNS = "shard int, keys binary, weights binary"
 
 _KEY_BITS = 48
+_KEY_MASK = np.uint64(2**_KEY_BITS - 1)
 _TAIL_BITS = 32
 _BUCKETS = 2 ** (_KEY_BITS - _TAIL_BITS)
 _MERGE_ENTRIES = 2**19
@@ -67,15 +68,19 @@ class HashTable:
         return location.path if location.scheme == "file" else None
 
     def runs(self, hashes: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
-        """Sum ``weights``, one array per column, by hash, as a compressed sorted run per shard."""
+        """Sum rows of ``weights`` by hash, as one compressed and sorted run per shard."""
         compress = zstandard.ZstdCompressor(level=1).compress
-        for shard, places, keys in _by_shard(hashes, self.shards):
+        order, shards = _by_shard(hashes, self.shards)
+        for shard, part in shards:
+            keys = hashes[order[part]] & _KEY_MASK
+            ranks = np.argsort(keys)
+            keys = keys[ranks]
             starts = run_starts(keys)
-            sums = np.add.reduceat(weights[:, places], starts, axis=1)
+            sums = _sum_runs(weights.take(order[part][ranks], axis=0), starts)
             gaps = np.diff(keys[starts], prepend=np.uint64(0))
             # Bytes of equal significance are put together; the high ones are nearly all zero.
             planes = gaps.view(np.uint8).reshape(-1, 8).T
-            yield shard, compress(planes.tobytes()), compress(sums.T.tobytes())
+            yield shard, compress(planes.tobytes()), compress(sums)
 
     def write(self, runs: DataFrame) -> DataFrame:
         """Merge runs into shard files. Each distinct ``row`` comes back with its ``entries``.
@@ -130,25 +135,27 @@ class HashTable:
 
 
 class TableReader:
-    """Looks hashes up inside a task. All workers of a machine share the mapped pages."""
+    """Looks hashes up. A task maps a shard when it first needs it; workers share the pages."""
 
     def __init__(self, table: HashTable):
         self._table = table
-        self._folder = table.mounted_path or SparkFiles.get(os.path.basename(table.folder))
         self._open: dict[int, _Shard] = {}
 
     def rows(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash; zeros for one that the table does not hold."""
-        found = np.empty((len(hashes), self._table.columns), np.int64)
-        for shard, places, keys in _by_shard(hashes, self._table.shards):
-            found[places] = self._shard(shard).find(keys)
-        return found
+        order, shards = _by_shard(hashes, self._table.shards)
+        keys = hashes[order] & _KEY_MASK
+        found = np.concatenate([self._shard(shard).find(keys[part]) for shard, part in shards])
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return found.take(back, axis=0)
 
     def _shard(self, shard: int) -> _Shard:
         if shard not in self._open:
             if len(self._open) == _OPEN_SHARDS:
                 self._open.popitem()
-            self._open[shard] = self._map(f"{self._folder}/{shard}.bin")
+            folder = self._table.mounted_path or SparkFiles.get(basename(self._table.folder))
+            self._open[shard] = self._map(f"{folder}/{shard}.bin")
         return self._open[shard]
 
     def _map(self, path: str) -> _Shard:
@@ -168,23 +175,31 @@ class TableReader:
         return _Shard(*arrays)
 
 
-def _by_shard(hashes: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each shard that has any of the hashes, with their places and their keys, in key order."""
-    shards = ((hashes >> 32) * np.uint64(count)) >> 32
-    order = np.argsort(shards.astype(np.min_scalar_type(count)), kind="stable")
-    for places in np.split(order, run_starts(shards[order]))[1:]:
-        keys = hashes[places] & np.uint64(2**_KEY_BITS - 1)
-        ranks = np.argsort(keys)
-        yield int(shards[places[0]]), places[ranks], keys[ranks]
+def _by_shard(hashes: np.ndarray, count: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The order that sorts hashes by shard, and the part of it for each shard that has any."""
+    shards = (((hashes >> 32) * np.uint64(count)) >> 32).astype(np.min_scalar_type(count))
+    sizes = np.bincount(shards)
+    offsets = offsets_of(sizes).tolist()
+    parts = [(n, slice(offsets[n], offsets[n + 1])) for n in np.flatnonzero(sizes).tolist()]
+    return np.argsort(shards, kind="stable"), parts
 
 
 def _sum_by_key(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, sums = map(np.concatenate, zip(*runs))
     runs.clear()
     order = np.argsort(keys, kind="stable")
-    keys, sums = keys[order], sums[order]
+    keys, sums = keys[order], sums.take(order, axis=0)
     starts = run_starts(keys)
-    return keys[starts], np.add.reduceat(sums, starts)
+    return keys[starts], _sum_runs(sums, starts)
+
+
+def _sum_runs(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each run of rows. Most runs are a single row, and are only copied."""
+    lengths = np.diff(starts, append=len(rows))
+    sums, is_long = rows.take(starts, axis=0), lengths > 1
+    repeated = rows.compress(np.repeat(is_long, lengths), axis=0)
+    sums[is_long] = np.add.reduceat(repeated, offsets_of(lengths[is_long])[:-1])
+    return sums
 
 
 def _dictionary(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

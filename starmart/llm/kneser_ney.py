@@ -69,27 +69,28 @@ class _Tokens:
         self.places = places_within(self.lengths)
         self.hashes = np.where(self.places == 0, _START, _END)
         self.hashes[(self.places > 0) & (np.roll(self.places, -1) > 0)] = words
+        self._by_order = [self.hashes]
 
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions at which an n-gram ends that lies within one text, and its hash."""
-        hashes = self.hashes
-        for _ in range(order - 1):
-            hashes = extend(np.roll(hashes, 1), self.hashes)
         ends = np.flatnonzero(self.places >= order - 1)
-        return ends, hashes[ends]
+        return ends, self._ending(order)[ends]
 
     def rows(self, order: int, reader: TableReader) -> np.ndarray:
         """Per position, the row of the n-gram that ends there; zeros if there is none."""
-        ends, hashes = self.ngrams(order)
-        found = reader.rows(hashes)
-        rows = np.zeros((len(self.hashes), found.shape[1]), found.dtype)
-        rows[ends] = found
+        rows = reader.rows(self._ending(order))
+        rows[np.flatnonzero(self.places < order - 1)] = 0
         return rows
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Per text, the sum over its tokens. The start mark is not one."""
         return np.add.reduceat(np.where(self.places > 0, values, 0), offsets_of(self.lengths)[:-1])
 
+    def _ending(self, order: int) -> np.ndarray:
+        while len(self._by_order) < order:
+            self._by_order.append(extend(np.roll(self._by_order[-1], 1), self.hashes))
+        return self._by_order[order - 1]
+
 
 def fit_ngram_model(
     docs: DataFrame,
@@ -136,13 +137,14 @@ def score_texts(
     counts plus ``smoothing``. A null text counts as empty and so has one token. Every row stays,
     repeated or not, and so do all other columns.
     """
+    readers = [TableReader(table) for table in model.tables]
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
         tokens = _Tokens(texts)
         chance = np.full(len(tokens.hashes), 1 / (model.vocabulary + 1))
         context = np.array([model.empty_context])
-        for order, (table, discounts) in enumerate(zip(model.tables, model.discounts), 1):
-            rows = tokens.rows(order, TableReader(table))
+        for order, (reader, discounts) in enumerate(zip(readers, model.discounts), 1):
+            rows = tokens.rows(order, reader)
             if order == 1:
                 counts = rows[:, _PLAIN].copy()
             chance[1:] = _interpolate(rows[1:, _ADJUSTED], context, discounts, chance[1:])
@@ -175,22 +177,27 @@ def _count(texts: DataFrame, order: int, table: HashTable, longer: HashTable | N
         reader = longer and TableReader(longer)
         for batch in batches:
             for part in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
-                tokens = _Tokens(part)
-                ends, hashes = tokens.ngrams(order)
-                if reader:
-                    weights = _shares(tokens, tokens.rows(order + 1, reader), order)[:, ends]
-                else:
-                    weights = np.ones((1, len(ends)))
-                yield from table.runs(hashes, weights)
+                yield from _runs_of(part, order, table, reader)
 
     layout = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "weights": pa.binary()})
     return texts.mapInArrow(lambda batches: batches_of(runs(batches), layout), RUNS)
 
 
+def _runs_of(
+    texts: pa.Array, order: int, table: HashTable, longer: TableReader | None
+) -> Iterator[tuple]:
+    tokens = _Tokens(texts)
+    ends, hashes = tokens.ngrams(order)
+    if not longer:
+        return table.runs(hashes, np.ones((len(ends), 1)))
+    shares = _shares(tokens, tokens.rows(order + 1, longer), order)
+    return table.runs(hashes, shares.take(ends, axis=0))
+
+
 def _shares(tokens: _Tokens, longer: np.ndarray, order: int) -> np.ndarray:
     """What the occurrence that ends at each position adds to the columns of its n-gram's row."""
-    adjusted = longer[:, _ADJUSTED]
-    occurrences = longer[:, _PLAIN] if longer.shape[1] > _PLAIN else adjusted
+    adjusted = longer[:, _ADJUSTED].copy()
+    occurrences = longer[:, _PLAIN].copy() if longer.shape[1] > _PLAIN else adjusted
     share = (occurrences > 0) / np.maximum(occurrences, 1)
     is_token = tokens.places > 0
 
@@ -201,7 +208,7 @@ def _shares(tokens: _Tokens, longer: np.ndarray, order: int) -> np.ndarray:
     weights[_TOTAL, :-1] = (share * adjusted)[1:]
     for row, kind in zip(weights[_KINDS], (adjusted == 1, adjusted == 2, adjusted > 2)):
         row[:-1] = (share * kind)[1:]
-    return weights
+    return np.ascontiguousarray(weights.T)
 
 
 def _summarise(rows: DataFrame) -> tuple[int, ...]:
