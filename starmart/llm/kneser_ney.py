@@ -212,11 +212,17 @@ def _shares(tokens: _Tokens, longer: np.ndarray, order: int) -> np.ndarray:
 
 
 def _summarise(rows: DataFrame) -> tuple[int, ...]:
-    """The totals of adjusted and plain counts; how many n-grams have any count, and 1 to 4."""
+    """The totals of adjusted and plain counts; how many n-grams have any count, and 1 to 4.
+
+    This is what writes the table, so the shuffle behind it is freed before the next order's begins.
+    """
     count, entries = F.col("row")[_ADJUSTED], F.col("entries")
     kinds = (count > 0, *(count == n for n in range(1, 5)))
     terms = count * entries, F.get("row", _PLAIN) * entries, *(F.when(k, entries) for k in kinds)
-    return tuple(total or 0 for total in rows.agg(*map(F.sum, terms)).first())
+    summary = rows.agg(*map(F.sum, terms)).rdd
+    (totals,) = summary.collect()
+    summary.cleanShuffleDependencies(blocking=True)
+    return tuple(total or 0 for total in totals)
 
 
 def _discounts(*counts_of_counts: int) -> tuple[float, float, float]:
