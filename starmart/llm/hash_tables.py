@@ -45,6 +45,8 @@ class _Shard(NamedTuple):
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Binary search for all keys at once, each within its bucket of the directory."""
+        if not len(self.tails):
+            return self.rows.repeat(len(keys), axis=0)
         buckets, wanted = (keys >> _TAIL_BITS).astype(np.intp), keys.astype(np.uint32)
         at, end = self.directory[buckets].astype(np.intp), self.directory[buckets + 1]
         for bit in reversed(range(int((end - at).max()).bit_length())):
