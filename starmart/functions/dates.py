@@ -64,3 +64,8 @@ def completed_years(birth: ColumnOrName, day: ColumnOrName) -> Column:
     """Age on ``day``; null before birth. A 29 February birthday otherwise falls on 1 March."""
     difference = date_to_code(day) - date_to_code(birth)
     return F.when(difference >= 0, F.floor(difference / 10000).cast("int"))
+
+
+def month_of_code(name: str) -> Column:
+    """The yyyymm of the named column's date code, or 0 if it is not valid."""
+    return F.when(is_date_code(name), F.expr(f"int({name} DIV 100)")).otherwise(0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName, as_column
@@ -53,3 +53,8 @@ def total(value: ColumnOrName) -> Column:
 def money_total(amount: ColumnOrName) -> Column:
     """A ``total`` of money, in the type that all reports use."""
     return total(amount).cast(MONEY_TOTAL)
+
+
+def sum_before(value: ColumnOrName, ordered: WindowSpec) -> Column:
+    """The sum over the earlier rows of a window; 0 for its first."""
+    return F.zeroifnull(F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))

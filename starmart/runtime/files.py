@@ -50,7 +50,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a new file appear whole or not at all. False if the name is already taken."""
-        draft, target = self._at(f".{name}.{uuid.uuid4().hex}"), self._at(name)
+        draft, target = self._at(f".draft-{uuid.uuid4().hex}"), self._at(name)
         stream = self._file_system.create(draft, False)
         try:
             stream.write(bytearray(text, "utf-8"))

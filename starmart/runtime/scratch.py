@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,8 @@ from starmart.runtime.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASING: ContextVar[Workspace | None] = ContextVar("releasing", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -39,9 +44,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table without lineage.
 
     Each task writes one file, or one per value of ``partition_by``; a later filter on that column
-    reads only the files it needs. The table lasts until the application ends; use a ``Workspace``
-    for one that only a step needs.
+    reads only the files it needs. The table lasts until the application ends, or the enclosing
+    ``releasing_scratch`` block.
     """
+    if workspace := _RELEASING.get():
+        return workspace.materialize(rows, partition_by)
     return _stored(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
 
 
@@ -61,6 +68,17 @@ class Workspace:
         return _stored(rows, f"{self._folder.path}/{uuid.uuid4().hex}", partition_by)
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free all that is materialised in the block, for a step that stores its results elsewhere."""
+    with Workspace(spark) as workspace:
+        outer = _RELEASING.set(workspace)
+        try:
+            yield
+        finally:
+            _RELEASING.reset(outer)
+
+
 def _stored(rows: DataFrame, path: str, partition_by: str | None) -> DataFrame:
     writer = rows.write.option("maxRecordsPerFile", 0)
     writer.parquet(path, partitionBy=partition_by, compression="zstd")

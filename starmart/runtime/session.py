@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -46,7 +47,8 @@ def bytes_setting(spark: SparkSession, key: str) -> int:
 def results_in_order(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> Iterator[Any]:
     """Start all steps at once and yield their results in order, raising at the first failure."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_session = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, in_session(step)) for step in steps]
         for future in futures:
             yield future.result()
 
