@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import ColumnOrName, as_column, nulls_last, quoted
 from starmart.functions.text import blank_to_null
 from starmart.operators.frames import text_columns
-from starmart.operators.joins import join_on, prepare_lookup
+from starmart.operators.joins import join_on, prepare_lookup, split_by_keys
 from starmart.runtime.scratch import materialize
 
 
@@ -57,9 +57,21 @@ def keep_latest(
 
 
 def override_by_key(rows: DataFrame, key: str, column: str, overrides: DataFrame) -> DataFrame:
-    """Set ``column`` on every row of a listed key. ``overrides`` is unique keys, then values."""
-    listed = rows.join(overrides.toDF(key, "_override"), key, "left")
-    return listed.withColumn(column, F.coalesce("_override", column)).select(*rows.columns)
+    """Set ``column`` on every row of a listed key. ``overrides`` is unique keys, then values.
+
+    If the list is too long to broadcast, only the rows that may be on it are shuffled.
+    """
+    named = overrides.toDF(key, "_override")
+    listed = prepare_lookup(named.withColumn(key, F.col(key).cast(rows.schema[key].dataType)))
+
+    def overridden(some: DataFrame) -> DataFrame:
+        found = join_on(some, listed, key, key)
+        return found.withColumn(column, F.coalesce("_override", column)).select(*rows.columns)
+
+    if listed.is_small:
+        return overridden(rows)
+    possible, others = split_by_keys(rows, listed, [key])
+    return others.unionByName(materialize(overridden(possible)))
 
 
 def fill_from_group(

@@ -25,25 +25,6 @@ def primary_key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counted.select(*key, problem.alias("problem"), "row_count").where("problem IS NOT NULL")
 
 
-def primary_key_alarms(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A frame that is empty exactly if the key is sound; cheaper than listing the violations.
-
-    A single integer key is checked 64 neighbours at a time, as the bits of one word, so dense
-    surrogate keys shrink 64-fold before the shuffle.
-    """
-    if len(key) > 1 or not isinstance(rows.schema[key[0]].dataType, T.IntegralType):
-        return primary_key_violations(rows, key)
-    number = f"bigint({quoted(key[0])})"
-    return (
-        rows.groupBy(F.expr(f"{number} & -64L AS keys_from"))
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"bit_count(bit_or(shiftleft(1L, int({number} & 63)))) AS distinct_keys"),
-        )
-        .where("row_count IS DISTINCT FROM distinct_keys")
-    )
-
-
 def foreign_key_violations(
     child: DataFrame, child_key: str, parent: DataFrame, parent_key: str
 ) -> DataFrame:
@@ -63,33 +44,63 @@ def foreign_key_violations(
     return counted.where("child_rows > 0 AND NOT in_parent").drop("in_parent")
 
 
-def enforce(violations: Mapping[str, DataFrame]) -> None:
-    """Raise, with an example, for every named rule that has violations. One job checks them all."""
-    if not violations:
-        return
-    found = union_all(
-        rows.select(F.lit(rule).alias("rule"), F.to_json(F.struct("*")).alias("example"))
-        for rule, rows in violations.items()
+def enforce_keys(
+    name: str, rows: DataFrame, primary_key: Sequence[str], parents: Mapping[str, DataFrame]
+) -> tuple[int, int] | None:
+    """Raise unless the primary key is sound, and each parent lists the values of its key column.
+
+    Integer keys, which foreign keys must be, are all checked in one scan. They go 64 neighbours at
+    a time, as the bits of one word, so dense keys shrink 64-fold before the shuffle. Returns the
+    lowest and highest value of an integer primary key, if there is any.
+    """
+    kinds = [rows.schema[column].dataType for column in primary_key]
+    unique = primary_key if len(kinds) == 1 and isinstance(kinds[0], T.IntegralType) else []
+    if primary_key and not unique and (bad := primary_key_violations(rows, primary_key).first()):
+        raise ConstraintViolation(f"the primary key of {name} is broken, as by {bad.asDict()}")
+    if not (columns := [*parents, *unique]):
+        return None
+
+    held = F.posexplode(F.array(*(F.col(quoted(column)).cast("long") for column in columns)))
+    listed = (
+        parent.selectExpr(f"{rule} AS rule", f"bigint({quoted(key)}) AS key", "true AS is_listed")
+        for rule, (key, parent) in enumerate(parents.items())
+    )
+    bit = "shiftleft(1L, int(key & 63))"
+    words = (
+        union_all([rows.select(held.alias("rule", "key"), F.expr("false AS is_listed")), *listed])
+        .groupBy("rule", F.expr("key & -64L AS word"))
+        .agg(
+            F.expr(
+                f"""if(rule = {len(parents)}, count(*) IS DISTINCT FROM bit_count(bit_or({bit})),
+                       bit_or({bit}) != bit_or(if(is_listed, {bit}, 0L)) AND count(key) > 0)
+                    AS is_broken"""
+            ),
+            F.min("key").alias("lowest"),
+            F.max("key").alias("highest"),
+        )
     )
-    broken = found.groupBy("rule").agg(F.min("example")).collect()
-    if broken:
-        raise ConstraintViolation("; ".join(f"{rule} is broken, as by {e}" for rule, e in broken))
+    found = words.groupBy("rule", "is_broken").agg(F.min("lowest"), F.max("highest")).collect()
+    for rule, is_broken, lowest, _ in found:
+        if is_broken:
+            kind = "primary key" if rule == len(parents) else "foreign key"
+            where = f"near {columns[rule]} = {lowest}"
+            raise ConstraintViolation(f"the {kind} of {name} is broken {where}")
+    return next((row[2:] for row in found if row.rule == len(parents)), None)
 
 
 def convert_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Give columns read as text their declared types, with null for what does not convert.
+    """Give columns read as text their declared types, with null for what does not fit.
 
     The extra column ``violation`` describes a row's first such value, and is null if it has none.
     """
-    fields = [field for field in schema if not isinstance(field.dataType, T.StringType)]
-    texts = {field.name: f"_text_{field.name}" for field in fields}
+    texts = {field.name: f"_text_{field.name}" for field in schema}
     typed = rows.withColumnsRenamed(texts).withColumns(
-        {field.name: convert(texts[field.name], field.dataType) for field in fields}
+        {field.name: convert(texts[field.name], field.dataType) for field in schema}
     )
     complaints = [
         f"if({quoted(field.name)} IS NULL, '{field_format(field.dataType).problem} in "
         f"{field.name}: ' || {quoted(texts[field.name])}, NULL)"
-        for field in fields
+        for field in schema
     ]
     violation = f"coalesce({', '.join([*complaints, 'string(NULL)'])}) AS violation"
     return typed.selectExpr(*map(quoted, rows.columns), violation)

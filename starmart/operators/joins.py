@@ -26,6 +26,7 @@ LARGEST_BROADCAST_BYTES = 2**30
 
 VERSIONS_PER_PAGE = 64
 TILE_ROWS = 512
+FILTER_WORDS = 2**22
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
@@ -105,6 +106,23 @@ def join_on(
     return left.join(right, matches, how).drop("_right_key")
 
 
+def split_by_keys(
+    rows: DataFrame, other: Lookup, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal a row of ``other`` in the columns ``on``, and those that cannot.
+
+    It takes no shuffle of ``rows``, so a large table need not move to meet a few of its keys. The
+    test is a Bloom filter of at most ``FILTER_WORDS`` words, with each key's bits in one of them.
+    """
+    hashed = f"xxhash64({', '.join(map(quoted, on))})"
+    word = F.expr(f"pmod({hashed} >> 24, {min(other.row_count + 1, FILTER_WORDS)})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {6 * n} & 63))" for n in range(4)))
+    words = other.unhinted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return tuple(probed.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))
+
+
 def enrich(
     left: DataFrame,
     right: DataFrame,
@@ -210,7 +228,9 @@ def lookup_as_of(rows: DataFrame, index: VersionIndex, key: str, day: ColumnOrNa
     it, so that a row is not compared with every version of its key.
     """
     dated = rows.withColumn("_at", F.coalesce(F.unix_date(as_column(day)), F.lit(_FIRST_DAY)))
-    in_range: Column = F.expr(f"{quoted(key)} = _key AND _at >= _from AND _at < _until")
+    # The index has no null key. Comparing null-safely gives a shuffled join shuffles of its own.
+    equals = "=" if index.ranges.is_small else "<=>"
+    in_range: Column = F.expr(f"{quoted(key)} {equals} _key AND _at >= _from AND _at < _until")
     if index.pages:
         dated = dated.join(index.pages.rows, in_range, "left").drop("_key", "_from", "_until")
         in_range &= F.expr("_page = _wanted_page")

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName, nulls_last
-from starmart.functions.numbers import total
+from starmart.functions.numbers import sum_before, total
+from starmart.operators.joins import join_on, prepare_lookup
 from starmart.runtime.scratch import materialize
 
+LEAST_TASK_ROWS = 2**15
+
 _BLOCK = "_block"
 
 
@@ -44,56 +48,59 @@ def number_rows(
     The rows are stored once, one file per partition. A row's number is its place in its file
     plus the rows in all earlier files, so it is the same however often it is read.
     """
-    stored = materialize(_with_block(sort_rows(rows, order_by) if order_by else rows))
-    number, _ = _numbers_and_carry(stored, first)
-    return stored.select(number.alias(name), *rows.columns)
+    placed = _with_offsets(sort_rows(rows, order_by) if order_by else rows, F.lit(0))
+    return placed.select((F.col("_place") + first).alias(name), *rows.columns)
 
 
-def number_where(
-    rows: DataFrame, name: str, wanted: Column, first: int = 1
-) -> tuple[DataFrame, DataFrame]:
-    """Split rows in one pass into the wanted ones, numbered in any order, and the rest."""
-    stored = materialize(_with_block(rows).withColumn("wanted", wanted), partition_by="wanted")
-    chosen = stored.where("wanted")
-    number, _ = _numbers_and_carry(chosen, first)
-    rest = stored.where("wanted IS NOT TRUE").select(*rows.columns)
-    return chosen.select(number.alias(name), *rows.columns), rest
+def number_by_group(
+    rows: DataFrame, name: str, group: Column, deal_by: Sequence[str], first: int = 1
+) -> DataFrame:
+    """Number rows without gaps and without storing them, and bring each ``group`` together.
+
+    Groups are cut into slices by a hash of ``deal_by``. One narrow pass counts the slices, which
+    gives each its first number and its task. Both depend on values alone, so they hold under any
+    partitioning. Within a slice the order is free: write the result once, and read that.
+    """
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.hash(*deal_by), slices)
+    sliced = rows.withColumn("_slice", F.zeroifnull(group).cast("long") * slices + share)
+    sizes = Observation()
+    counted = sliced.groupBy("_slice").count().observe(sizes, F.sum("count"), F.max("count"))
+    before = sum_before("count", Window.orderBy("_slice"))
+    starts = prepare_lookup(counted.select("_slice", before.alias("_before")))
+    row_count, largest = (size or 0 for size in sizes.get.values())
+    task_rows = max(ceil(row_count / slices), LEAST_TASK_ROWS)
+    if largest > 2 * task_rows:
+        # No value tells a flood of identical rows apart, but their places in stored files do.
+        return number_rows(rows, name, first=first)
+
+    dealt = (
+        join_on(sliced, starts, "_slice", "_slice", "inner")
+        .withColumn("_task", F.expr(f"int(_before DIV {task_rows})"))
+        .repartitionById(row_count // task_rows + 1, "_task")
+    )
+    place = F.row_number().over(Window.partitionBy("_task", "_slice").orderBy("_before"))
+    return dealt.select((F.col("_before") + place + (first - 1)).alias(name), *rows.columns)
 
 
 def running_total(
     rows: DataFrame, value: str, order_by: Sequence[ColumnOrName], position: str, name: str
 ) -> DataFrame:
     """Add each row's ``position`` from 1 and, as ``name``, the sum of ``value`` up to there."""
-    stored = materialize(_with_block(sort_rows(rows, order_by)))
-    number, carry = _numbers_and_carry(stored, 1, value)
-    so_far = Window.partitionBy(_BLOCK).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = stored.withColumn(position, number)
-    in_block = F.coalesce(F.sum(value).over(so_far), F.lit(0))
-    return numbered.withColumn(name, carry + in_block).drop(_BLOCK)
-
-
-def _with_block(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_BLOCK, F.spark_partition_id())
-
-
-def _numbers_and_carry(
-    stored: DataFrame, first: int, value: str | None = None
-) -> tuple[Column, Column]:
-    """Each row's number, and the sum of ``value`` over all earlier blocks.
-
-    What is collected is one row per partition.
-    """
-    summary = stored.groupBy(_BLOCK).agg(F.count("*"), total(value or F.lit(0)))
-    blocks = {block: (count, subtotal) for block, count, subtotal in summary.collect()}
-    numbers, carries = [first], [0]
-    for block in range(max(blocks, default=0)):
-        count, subtotal = blocks.get(block, (0, 0))
-        numbers.append(numbers[-1] + count)
-        carries.append(carries[-1] + subtotal)
-    number = _per_block(numbers, "bigint") + F.col("_metadata.row_index")
-    return number, _per_block(carries, summary.dtypes[2][1])
-
-
-def _per_block(values: list, data_type: str) -> Column:
-    constants = F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{data_type}>")
-    return F.get(constants, _BLOCK)
+    placed = _with_offsets(sort_rows(rows, order_by), F.col(value))
+    so_far = Window.partitionBy(_BLOCK).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    return placed.select(
+        *rows.columns,
+        (F.col("_place") + 1).alias(position),
+        (F.col("_carry") + F.zeroifnull(F.sum(value).over(so_far))).alias(name),
+    )
+
+
+def _with_offsets(rows: DataFrame, value: Column) -> DataFrame:
+    """Store rows; add each one's ``_place`` from 0, and the ``_carry`` of all earlier blocks."""
+    stored = materialize(rows.withColumn(_BLOCK, F.spark_partition_id()))
+    blocks = stored.groupBy(_BLOCK).agg(F.count("*").alias("rows"), total(value).alias("total"))
+    first, carry = (sum_before(name, Window.orderBy(_BLOCK)) for name in ("rows", "total"))
+    offsets = prepare_lookup(blocks.select(_BLOCK, first.alias("_first"), carry.alias("_carry")))
+    placed = stored.select("*", "_metadata.row_index").join(offsets.rows, _BLOCK)
+    return placed.withColumn("_place", F.expr("_first + row_index"))

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from contextlib import nullcontext
 from collections import Counter
 from datetime import date, timedelta
 
@@ -122,11 +123,14 @@ def test_numbering_follows_the_order_across_partitions(spark, chance):
     assert bag(numbered) == bag((n, *row) for n, row in enumerate(in_order, 10))
 
 
-def test_number_where_splits_and_leaves_no_gaps(spark):
-    wanted = F.expr("nullif(id % 3, 2) = 0")
-    chosen, rest = ordering.number_where(spark.range(0, 100, 1, 7), "n", wanted)
-    assert sorted(row.n for row in chosen.collect()) == list(range(1, 35))
-    assert bag(chosen.select("id").union(rest)) == bag((i,) for i in range(100))
+@pytest.mark.parametrize("value", ["id", "0"])
+def test_numbers_by_group_leave_no_gaps_even_in_a_flood_of_copies(spark, monkeypatch, value):
+    monkeypatch.setattr(ordering, "LEAST_TASK_ROWS", 10)
+    for partitions in (1, 7):
+        rows = spark.range(0, 600, 1, partitions).selectExpr("nullif(id % 3, 2) g", f"{value} v")
+        numbered = ordering.number_by_group(rows, "n", F.col("g"), ["v"], first=5).collect()
+        assert sorted(row.n for row in numbered) == list(range(5, 605))
+        assert bag(row[1:] for row in numbered) == bag(rows)
 
 
 def test_running_total(spark, chance):
@@ -155,7 +159,8 @@ def test_exact_quantiles_across_bands(spark, chance):
 )
 def test_the_quick_key_check_agrees_with_the_listing(spark, keys, is_sound):
     rows = frame(spark, [(key,) for key in keys], "k bigint")
-    assert constraints.primary_key_alarms(rows, ["k"]).isEmpty() == is_sound
+    with nullcontext() if is_sound else pytest.raises(constraints.ConstraintViolation):
+        constraints.enforce_keys("rows", rows, ["k"], {})
     assert constraints.primary_key_violations(rows, ["k"]).isEmpty() == is_sound
 
 
