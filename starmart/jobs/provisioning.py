@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
 from starmart.runtime.session import concurrently
-from starmart.sources.catalog import Catalog
 from starmart.sources.tables import ColumnMismatch, Table
 from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
 
-WAREHOUSE_TABLES = (*schemas.RAW_TABLES, *schemas.CLEAN_TABLES, *schemas.STAR_TABLES)
+DECLARED_TABLES = (*schemas.RAW_TABLES, *schemas.CLEAN_TABLES, *schemas.STAR_TABLES)
 
 
 def create_warehouse_tables(
@@ -25,16 +24,16 @@ def create_warehouse_tables(
 
     Other tables are left alone. Given a ``source`` folder of raw tables, the job first makes sure
     that those have the declared columns and types, so that it never empties a warehouse that
-    cannot be reloaded. Returns one row per column, as the catalog then reports it.
+    cannot be reloaded. Later loads show in these tables at once. Returns one row per column, as
+    the catalog then reports it.
     """
     if source:
         concurrently(spark, *(partial(_check_source, spark, source, t) for t in schemas.RAW_TABLES))
     warehouse = Warehouse.at(spark, warehouse)
-    catalog = Catalog(warehouse, catalog_prefix)
-    catalog.drop(WAREHOUSE_TABLES)
-    warehouse.create(*WAREHOUSE_TABLES)
-    catalog.register(WAREHOUSE_TABLES)
-    return catalog.describe(WAREHOUSE_TABLES)
+    catalog = warehouse.expose(catalog_prefix)
+    catalog.drop(DECLARED_TABLES)
+    warehouse.create(*DECLARED_TABLES)
+    return catalog.describe(DECLARED_TABLES)
 
 
 def _check_source(spark: SparkSession, source: str, table: Table) -> None:
@@ -49,9 +48,9 @@ def register_warehouse_tables(
 ) -> DataFrame:
     """Point the catalog at what the warehouse at ``source`` has published, and describe it."""
     warehouse = Warehouse(spark, source)
-    tables = [t for t in (*WAREHOUSE_TABLES, schemas.UNRESOLVED_SALES) if warehouse.has(t)]
+    tables = [t for t in schemas.WAREHOUSE_TABLES if warehouse.has(t)]
     if not tables:
         raise LookupError(f"nothing is published at {warehouse.location}")
-    catalog = Catalog(warehouse, catalog_prefix)
+    catalog = warehouse.expose(catalog_prefix)
     catalog.register(tables)
     return catalog.describe(tables)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.functions.dates import code_to_date
+from starmart.functions.dates import code_to_date, month_of_code
 from starmart.operators.cleansing import is_complete, project
 from starmart.operators.joins import (
     Lookup,
@@ -19,7 +19,7 @@ from starmart.operators.joins import (
     lookup_as_of,
     prepare_lookup,
 )
-from starmart.operators.ordering import number_rows, number_where
+from starmart.operators.ordering import number_by_group
 from starmart.runtime.session import concurrently
 
 # The star's name for each column of a cleaned sales line.
@@ -83,13 +83,26 @@ class KeyResolver:
         ordered_on = code_to_date("sls_order_dt")
         return lookup_as_of(with_customer, self.products, "sls_prd_key", ordered_on)
 
+    def left_out(self, sales: DataFrame) -> DataFrame:
+        """The lines that lack either key, with the one that they have."""
+        return self.resolve(sales).where(~is_resolved())
 
-def fact_sales(
-    sales: DataFrame, keys: KeyResolver, first_key: int = 1
-) -> tuple[DataFrame, DataFrame]:
-    """The fact, one row per line that resolves, and from the same pass the lines that do not."""
-    numbered, left_out = number_where(keys.resolve(sales), "sales_key", is_resolved(), first_key)
-    return project(numbered, line_columns(schemas.FACT_SALES.columns)), left_out
+
+def fact_sales(sales: DataFrame, keys: KeyResolver, first_key: int = 1) -> DataFrame:
+    """The fact with one row per line that resolves."""
+    return _as_fact(keys.resolve(sales).where(is_resolved()), first_key)
+
+
+def _as_fact(lines: DataFrame, first_key: int = 1) -> DataFrame:
+    """Keyed lines as fact rows, numbered and clustered by order month, to be written once."""
+    numbered = number_by_group(
+        lines.drop("sls_cust_id", "sls_prd_key"),
+        "sales_key",
+        group=month_of_code("sls_order_dt"),
+        deal_by=["sls_order_dt", "customer_key", "product_key"],
+        first=first_key,
+    )
+    return project(numbered, line_columns(schemas.FACT_SALES.columns))
 
 
 def fact_sales_as_written(
@@ -112,9 +125,7 @@ def fact_sales_as_written(
     matched_number = F.when(F.isnotnull("versions"), F.col("sls_prd_key"))
     lines = join_on(lines, keys, matched_number, "product_number", "inner", nulls_match=True)
     copies = F.expr("explode(sequence(1, coalesce(versions, 1)))")
-    repeated = lines.withColumn("_copy", copies)
-    repeated = repeated.drop("_copy", "versions", "sls_cust_id", "sls_prd_key")
-    return project(number_rows(repeated, "sales_key"), line_columns(schemas.FACT_SALES.columns))
+    return _as_fact(lines.withColumn("_copy", copies).drop("_copy", "versions"))
 
 
 def explain_unresolved(

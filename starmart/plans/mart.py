@@ -20,6 +20,7 @@ from starmart.operators.joins import (
     prepare_lookup,
 )
 from starmart.plans import cleaning, dimensions, facts
+from starmart.plans.rules import Rules
 from starmart.runtime.session import concurrently
 from starmart.sources.layers import raw_layer
 from starmart.sources.tables import Table
@@ -29,29 +30,34 @@ from starmart.sources.warehouse import Warehouse
 class Mart:
     """The star schema at ``source``.
 
-    A warehouse that has published one is read as it stands. From raw tables the star is derived by
-    the corrected rules, leaving out every step that the requested columns do not depend on, such
-    as numbering surrogate keys or mending dates.
+    A warehouse that has published one by the corrected rules is read as it stands, and one by the
+    rules as written is refused, as its revenue is multiplied. From raw tables the star is derived,
+    leaving out every step that the requested columns do not depend on, such as numbering surrogate
+    keys or mending dates.
     """
 
     def __init__(self, spark: SparkSession, source: str):
         self._spark = spark
-        warehouse = Warehouse(spark, source)
-        self._stored = warehouse if warehouse.has(schemas.FACT_SALES) else None
+        self._warehouse = Warehouse(spark, source)
+        self._warehouse.require_rules(Rules.CORRECTED, schemas.FACT_SALES)
+        self._stored: dict[Table, DataFrame] = {}
+        if (fact := self._warehouse.entry(schemas.FACT_SALES)).rules or fact.folders:
+            star = self._warehouse.read_together(*schemas.STAR_TABLES)
+            self._stored = dict(zip(schemas.STAR_TABLES, star))
         self._raw = raw_layer(spark, source)
         self._cleaned = cleaning.cleaned_layer(self._raw)
 
     def customers(self, *columns: str) -> DataFrame:
         """Columns of the customer dimension."""
         if self._stored:
-            return self._stored.read(schemas.DIM_CUSTOMERS).select(*columns)
+            return self._stored[schemas.DIM_CUSTOMERS].select(*columns)
         build = dimensions.dim_customers if "customer_key" in columns else dimensions.customer_rows
         return build(self._cleaned).select(*columns)
 
     def products(self, *columns: str) -> DataFrame:
         """Columns of the product dimension, one row per version."""
         if self._stored:
-            return self._stored.read(schemas.DIM_PRODUCTS).select(*columns)
+            return self._stored[schemas.DIM_PRODUCTS].select(*columns)
         build = dimensions.dim_products if "product_key" in columns else dimensions.product_rows
         return build(self._cleaned).select(*columns)
 
@@ -61,8 +67,8 @@ class Mart:
 
     def cleaned_sales(self, *columns: str) -> DataFrame:
         """Columns of all cleaned sales lines, those that the fact leaves out included."""
-        if self._stored and self._stored.has(schemas.CLEAN_SALES):
-            return self._stored.read(schemas.CLEAN_SALES).select(*columns)
+        if self._warehouse.entry(schemas.CLEAN_SALES).rules == Rules.CORRECTED:
+            return self._warehouse.read(schemas.CLEAN_SALES).select(*columns)
         sales = cleaning.standardise_sales(self._raw.sales)
         if "sls_order_dt" in columns:
             needed = dict.fromkeys((*cleaning.DATE_REPAIR_COLUMNS, *columns))
@@ -82,12 +88,11 @@ class Mart:
         return select_once(sales, facts.line_columns(columns))
 
     def _read_lines(self, columns: Sequence[str]) -> DataFrame:
-        star = dict(zip(schemas.STAR_TABLES, self._stored.read_together(*schemas.STAR_TABLES)))
-        lines = star[schemas.FACT_SALES]
+        lines = self._stored[schemas.FACT_SALES]
         for dimension in schemas.FACT_SALES.parents:
             (key,) = dimension.primary_key
             if wanted := _among(dimension, columns, but=key):
-                attributes = prepare_lookup(star[dimension].select(key, *wanted))
+                attributes = prepare_lookup(self._stored[dimension].select(key, *wanted))
                 lines = join_on(lines, attributes, key, key, "inner")
         return lines.select(*columns)
 

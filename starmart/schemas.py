@@ -136,6 +136,7 @@ FACT_SALES = Table(
     ),
     primary_key=("sales_key",),
     parents=(DIM_CUSTOMERS, DIM_PRODUCTS),
+    partition_by="coalesce(year(order_date) * 100 + month(order_date), 0)",
 )
 UNRESOLVED_SALES = Table(
     CURATED,
@@ -161,6 +162,10 @@ CLEAN_TABLES = (
 )
 STAR_TABLES = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)
 LAYERS = {INGESTION: RAW_TABLES, TRANSFORMATION: CLEAN_TABLES, CURATED: STAR_TABLES}
+WAREHOUSE_TABLES = (*RAW_TABLES, *CLEAN_TABLES, *STAR_TABLES, UNRESOLVED_SALES)
+
+# The text columns that may be longer than all others.
+TEXT_LIMITS = {"product_name": 100}
 
 
 def raw_table(name: str) -> Table:

@@ -1,16 +1,38 @@
-"""Warehouse tables in Spark's catalog, one database per layer, for those who query in SQL."""
+"""Warehouse tables in Spark's catalog, one database per layer, for those who query in SQL.
+
+A table that holds rows appears as a view of its published folders, so no reader has anything to
+refresh. The three tables of the star select from one common view, and thus switch together.
+"""
 
 from __future__ import annotations
 
+import posixpath
+import threading
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import partial
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starmart import schemas
 from starmart.functions.columns import quoted
 from starmart.operators.frames import constant_rows, union_all
+from starmart.runtime.session import concurrently
 from starmart.sources.tables import Table
-from starmart.sources.warehouse import Warehouse
+
+if TYPE_CHECKING:
+    from starmart.sources.warehouse import Warehouse
+
+_REGISTERING = threading.Lock()
+
+_STAR_ROWS = Table(
+    schemas.CURATED,
+    "star_rows",
+    T.StructType(list({f.name: f for t in schemas.STAR_TABLES for f in t.schema}.values())),
+)
 
 
 class Catalog:
@@ -37,16 +59,18 @@ class Catalog:
             self._spark.sql(f"DROP {self._kind(table) or 'TABLE'} IF EXISTS {self.name_of(table)}")
 
     def register(self, tables: Sequence[Table]) -> None:
-        """Point the catalog at the tables' published rows, creating whatever is missing.
-
-        A catalog table has one location, so a table that spans several folders becomes a view.
-        """
-        self.create_layers(dict.fromkeys(table.layer for table in tables))
-        for table in tables:
-            if len(folders := self._warehouse.folders(table)) > 1:
-                self._register_view(table, folders)
-            else:
-                self._register_table(table, self._warehouse.single_folder(table))
+        """Point the catalog at the tables' published rows, creating whatever is missing."""
+        steps = [partial(self._register, t) for t in tables if t not in schemas.STAR_TABLES]
+        if len(steps) < len(tables):
+            steps.append(self._register_star)
+        with _REGISTERING:
+            self.create_layers(dict.fromkeys(table.layer for table in tables))
+            concurrently(self._spark, *steps)
+
+    def follow(self, changed: Iterable[Table]) -> None:
+        """Register those of the changed tables that belong to the three layers."""
+        names = {table.full_name for table in changed}
+        self.register([table for table in schemas.WAREHOUSE_TABLES if table.full_name in names])
 
     def describe(self, tables: Iterable[Table]) -> DataFrame:
         """One row per column, as the catalog has it, with its table's row count."""
@@ -68,21 +92,56 @@ class Catalog:
         is_view = self._spark.catalog.getTable(self.name_of(table)).tableType == "VIEW"
         return "VIEW" if is_view else "TABLE"
 
-    def _register_table(self, table: Table, folder: str) -> None:
-        name, kind = self.name_of(table), self._kind(table)
-        if kind == "TABLE":
-            self._spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
-            return
-        if kind:
+    def _register(self, table: Table) -> None:
+        if folders := self._warehouse.folders(table):
+            self._define_view(table, _select(map(quoted, table.columns), folders))
+        else:
             self.drop([table])
-        self._spark.catalog.createTable(name, folder, "parquet", table.schema)
+            no_rows = self._warehouse.single_folder(table)
+            self._spark.catalog.createTable(self.name_of(table), no_rows, "parquet", table.schema)
+
+    def _register_star(self) -> None:
+        star = self._warehouse.folders_together(*schemas.STAR_TABLES)
+        if not any(star.values()):
+            self.drop([*star, _STAR_ROWS])
+            for table in star:
+                self._register(table)
+            return
 
-    def _register_view(self, table: Table, folders: Sequence[str]) -> None:
-        if self._kind(table) == "TABLE":
+        def padded(table: Table) -> list[str]:
+            return [
+                f.name if f.name in table.columns else f"NULL::{f.dataType.simpleString()} {f.name}"
+                for f in _STAR_ROWS.schema
+            ]
+
+        parts = (_select([f"'{t.name}' table_name", *padded(t)], f) for t, f in star.items() if f)
+        self._define_view(_STAR_ROWS, " UNION ALL ".join(parts))
+        for table in star:
+            if self._kind(table) != "VIEW":
+                rows = f"{self.name_of(_STAR_ROWS)} WHERE table_name = '{table.name}'"
+                self._define_view(table, f"SELECT {', '.join(table.columns)} FROM {rows}")
+
+    def _define_view(self, table: Table, query: str) -> None:
+        kind = self._kind(table)
+        if kind == "TABLE":
             self.drop([table])
-        columns = ", ".join(map(quoted, table.columns))
-        parts = " UNION ALL ".join(f"SELECT {columns} FROM parquet.{quoted(f)}" for f in folders)
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(table)} AS {parts}")
+        verb = "ALTER" if kind == "VIEW" else "CREATE"
+        self._spark.sql(f"{verb} VIEW {self.name_of(table)} AS {query}")
+
+
+def _select(columns: Iterable[str], folders: Sequence[str]) -> str:
+    """A query of some folders. Partitions that were written together are read as one source."""
+    sources, partitions = [], defaultdict(list)
+    for folder in folders:
+        parent, name = posixpath.split(folder)
+        if "=" in name:
+            column, value = name.split("=")
+            partitions[f"parquet.{quoted(parent)} WHERE {column}"].append(_literal(value))
+        else:
+            sources.append(f"parquet.{quoted(folder)}")
+    sources += (f"{source} IN ({', '.join(values)})" for source, values in partitions.items())
+    listed = ", ".join(columns)
+    return " UNION ALL ".join(f"SELECT {listed} FROM {source}" for source in sources)
 
 
 def _literal(text: str) -> str:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators.frames import constant_frame
@@ -14,9 +13,6 @@ from starmart.sources.ledger import LEDGER_FOLDER
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_BYTES_WORTH_A_TASK = 2**18
-
 # The hand-kept order date corrections that apply where a source brings no list of its own.
 STANDING_ORDER_DATE_FIXES = {
     "SO64338": 20130816,
@@ -85,24 +81,12 @@ class RawLayer(Layer):
         return self[schemas.ORDER_DATE_FIXES.name]
 
 
-def read_table(spark: SparkSession, folder: str, table: Table, spread: bool = False) -> DataFrame:
-    """Read ``<folder>/<table name>.parquet`` with the table's declared schema.
-
-    Spark cuts no split under a few megabytes, which in Parquet is still half a million rows. With
-    ``spread``, a single file that would so leave most cores idle is dealt out among them. That
-    pays where every row is parsed or written again. Larger tables are never shuffled for it.
-    """
-    name = f"{table.name}.parquet"
-    rows = spark.read.schema(table.schema).parquet(f"{folder}/{name}")
-    if spread and (files := Folder(spark, folder)).is_file(name):
-        size = files.size_of(name)
-        tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-        if tasks >= 4 * max(size // _SMALLEST_SPLIT_BYTES, 1):
-            return rows.repartitionById(tasks, F.expr("int(_metadata.row_index DIV 4096)"))
-    return rows
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read ``<folder>/<table name>.parquet`` with the table's declared schema."""
+    return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
 
 
-def raw_layer(spark: SparkSession, source: str, spread: bool = False) -> RawLayer:
+def raw_layer(spark: SparkSession, source: str) -> RawLayer:
     """The raw tables at ``source``: a folder as for ``read_table``, or a loaded warehouse."""
     folder = Folder(spark, source)
     warehouse = Warehouse(spark, source) if folder.has(LEDGER_FOLDER) else None
@@ -115,7 +99,9 @@ def raw_layer(spark: SparkSession, source: str, spread: bool = False) -> RawLaye
         if table is schemas.ORDER_DATE_FIXES and not folder.has(f"{name}.parquet"):
             fixes = STANDING_ORDER_DATE_FIXES.items()
             return constant_frame(spark, fixes, table.schema.simpleString())
-        return read_table(spark, source, table, spread)
+        if warehouse and not folder.has(f"{name}.parquet"):
+            warehouse.require(table)
+        return read_table(spark, source, table)
 
     return RawLayer(load)
 

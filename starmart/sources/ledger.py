@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, fields, replace
 from typing import NamedTuple
 
 from starmart.runtime.files import Folder
@@ -35,13 +35,17 @@ class Batch(NamedTuple):
 class Entry:
     """What the ledger says of a table: its folders, the batches in it, and the run behind it.
 
-    ``edition`` is the version of the ledger in which the table was last replaced as a whole.
+    ``rules`` names the rule set that built it, and ``top_key`` is its highest integer key.
+    ``parents`` has the folders of the tables that its foreign keys refer to. They stay as they are
+    when such a table is replaced, until this one is replaced too.
     """
 
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     run: int | None = None
-    edition: int = 0
+    rules: str | None = None
+    top_key: int | None = None
+    parents: dict[str, list[str]] = field(default_factory=dict)
 
     def has(self, batch: Batch) -> bool:
         return self.batches.get(batch.name, -1) >= batch.sequence
@@ -55,6 +59,12 @@ class Change:
     before: Entry
     folders: list[str]
     replaces_all: bool = False
+    rules: str | None = None
+    top_key: int | None = None
+
+    @property
+    def added(self) -> list[str]:
+        return sorted(set(self.folders) - set(self.before.folders))
 
 
 class Ledger:
@@ -75,24 +85,24 @@ class Ledger:
             while not recorded:
                 version, published = self._catch_up()
                 entries = dict(published)
-                for change in changes:
-                    name = change.table.full_name
-                    kept = Entry(edition=version + 1) if change.replaces_all else change.before
-                    if entries.get(name, Entry()) != change.before or batch and kept.has(batch):
-                        raise ConcurrentChange(f"{name} changed while its rows were being written")
-                    batches = kept.batches | dict([batch] if batch else [])
-                    entries[name] = Entry(change.folders, batches, run, kept.edition or version + 1)
+                for change in sorted(changes, key=lambda change: bool(change.table.parents)):
+                    _apply(entries, change, batch, run)
                 text = json.dumps(entries, default=asdict, indent=1)
                 recorded = self._folder.create_text(_file_name(version + 1), text)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that some earlier version names and the present one does not."""
-        version, _ = self._catch_up()
-        named = [
-            {folder for entry in self._read(number).values() for folder in entry.folders}
-            for number in range(1, version + 1)
-        ]
-        return sorted(set().union(*named) - named[-1]) if named else []
+    def superseded_folders(self, names: Collection[str] | None = None) -> list[str]:
+        """The folders of some or all tables that an earlier version names and nothing needs now."""
+        version, present = self._catch_up()
+        earlier = {
+            folder
+            for number in range(1, version)
+            for name, entry in self._read(number).items()
+            if names is None or name in names
+            for folder in entry.folders
+        }
+        for entry in present.values():
+            earlier.difference_update(entry.folders, *entry.parents.values())
+        return sorted(earlier)
 
     def _catch_up(self) -> tuple[int, dict[str, Entry]]:
         """The newest version and its entries, found in growing strides and not by a listing."""
@@ -109,7 +119,31 @@ class Ledger:
 
     def _read(self, version: int) -> dict[str, Entry]:
         stored = json.loads(self._folder.read_text(_file_name(version)))
-        return {name: Entry(**entry) for name, entry in stored.items()}
+        known = {field.name for field in fields(Entry)}
+        return {
+            name: Entry(**{key: entry[key] for key in known & entry.keys()})
+            for name, entry in stored.items()
+        }
+
+
+def _apply(entries: dict[str, Entry], change: Change, batch: Batch | None, run: int | None) -> None:
+    name = change.table.full_name
+    found = entries.get(name, Entry())
+    kept = Entry() if change.replaces_all else found
+    if found.folders != change.before.folders or batch and kept.has(batch):
+        raise ConcurrentChange(f"{name} changed while its rows were being written")
+    present = {p.full_name: entries.get(p.full_name, Entry()).folders for p in change.table.parents}
+    entries[name] = Entry(
+        change.folders,
+        kept.batches | dict([batch] if batch else []),
+        run or kept.run,
+        change.rules or kept.rules,
+        change.top_key,
+        kept.parents if kept.folders else present,
+    )
+    for child, entry in entries.items():
+        if not change.replaces_all and entry.parents.get(name) == kept.folders:
+            entries[child] = replace(entry, parents=entry.parents | {name: change.folders})
 
 
 def _file_name(version: int) -> str:

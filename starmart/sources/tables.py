@@ -40,8 +40,9 @@ class Table:
     """A table of a warehouse.
 
     ``parents`` are the tables whose primary keys this one holds, under the same names, as foreign
-    keys. ``partition_by`` names an integer column, never null, whose values can be read and
-    rewritten one at a time. ``file_format`` is ``parquet`` or ``csv``.
+    keys. ``partition_by`` is an integer column or SQL expression, never null, whose values can be
+    read and rewritten one at a time; ``sort_by`` orders the files of a partition, so that scans can
+    skip within them. ``file_format`` is ``parquet`` or ``csv``.
     """
 
     layer: str
@@ -50,6 +51,7 @@ class Table:
     primary_key: tuple[str, ...] = ()
     parents: tuple[Table, ...] = ()
     partition_by: str | None = None
+    sort_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 
     @property

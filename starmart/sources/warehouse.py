@@ -10,6 +10,8 @@ import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from starmart.operators import constraints
 from starmart.runtime.files import Folder
 from starmart.runtime.scratch import scratch_path
 from starmart.runtime.session import concurrently
+from starmart.sources.catalog import Catalog
 from starmart.sources.csv_folder import read_csv, write_csv
 from starmart.sources.ledger import LEDGER_FOLDER, Batch, Change, Entry, Ledger
 from starmart.sources.tables import Table
@@ -30,10 +33,12 @@ LOGGED_ROWS = 20
 SMALL_FOLDER_BYTES = 2**30
 
 _PART = "part"
+_PREFIXES = "_catalog"
+_PREFIX_SUFFIX = "layers"
 
 
-class StaleKeys(RuntimeError):
-    """A table refers to the keys of a parent that has since been replaced."""
+class OtherRules(LookupError):
+    """A table was built by another rule set than its reader needs."""
 
 
 class Warehouse:
@@ -44,6 +49,8 @@ class Warehouse:
         self._root = Folder(spark, location or scratch_path(spark, "warehouse"))
         self.location = self._root.path
         self._ledger = Ledger(Folder(spark, f"{self.location}/{LEDGER_FOLDER}"))
+        self._dry_run_prefix = "" if location else f"dry_run_{uuid.uuid4().hex[:8]}_"
+        self._written: set[str] = set()
 
     @staticmethod
     def at(spark: SparkSession, target: WarehouseOrLocation) -> Warehouse:
@@ -62,6 +69,23 @@ class Warehouse:
         if missing := [table.full_name for table in tables if not self.has(table)]:
             raise LookupError(f"load {', '.join(missing)} at {self.location} first")
 
+    def require_rules(self, rules: str, *tables: Table) -> None:
+        """Raise if any of the tables is on record as built by another rule set."""
+        for table in tables:
+            if (built_by := self.entry(table).rules) not in (None, rules):
+                raise OtherRules(
+                    f"{table.full_name} at {self.location} follows the rules '{built_by}'; "
+                    f"reload it by the rules '{rules}'"
+                )
+
+    def expose(self, prefix: str = "") -> Catalog:
+        """Have every later publish show in Spark's catalog, in databases named with ``prefix``.
+
+        A throwaway adds a prefix of its own, so a dry run never touches the tables in use.
+        """
+        self._root.create_text(f"{_PREFIXES}/{self._dry_run_prefix}{prefix}{_PREFIX_SUFFIX}", "")
+        return Catalog(self, self._dry_run_prefix + prefix)
+
     def has_batch(self, table: Table, batch: Batch) -> bool:
         return self.entry(table).has(batch)
 
@@ -69,6 +93,10 @@ class Warehouse:
         """The paths that hold a table's present rows, for readers outside this library."""
         return self._paths(self.entry(table).folders)
 
+    def partitions(self, table: Table) -> list[int]:
+        """The partitions that hold rows."""
+        return sorted({int(folder.rpartition("=")[2]) for folder in self.entry(table).folders})
+
     def single_folder(self, table: Table) -> str:
         """One existing path with all of a table's rows; only appends and partitions make more."""
         if len(self.entry(table).folders) > 1:
@@ -83,15 +111,16 @@ class Warehouse:
             folders = _of_partitions(folders, partitions)
         return self._scan(table, folders)
 
+    def folders_together(self, *tables: Table) -> dict[Table, list[str]]:
+        """The paths of several tables as of one moment.
+
+        A parent comes as its child among them was keyed against it, even if it was replaced since.
+        """
+        return {table: self._paths(own) for table, own in self._together(tables).items()}
+
     def read_together(self, *tables: Table) -> list[DataFrame]:
-        """Several tables as of one moment. Raises if one's keys predate its parent among them."""
-        published = self._ledger.entries()
-        entries = {table: published.get(table.full_name, Entry()) for table in tables}
-        for table, entry in entries.items():
-            for parent in table.parents:
-                if entry.folders and entry.edition < entries.get(parent, entry).edition:
-                    raise StaleKeys(f"reload {table.full_name}: {parent.full_name} has new keys")
-        return [self._scan(table, entry.folders) for table, entry in entries.items()]
+        """The rows in ``folders_together``."""
+        return [self._scan(table, folders) for table, folders in self._together(tables).items()]
 
     def read_staged(self, change: Change) -> DataFrame:
         """The rows that a table will have once ``change`` is published."""
@@ -99,16 +128,25 @@ class Warehouse:
 
     def read_added(self, change: Change) -> DataFrame:
         """Only the rows that were written for ``change``."""
-        return self._scan(change.table, sorted(set(change.folders) - set(change.before.folders)))
+        return self._scan(change.table, change.added)
 
-    def stage(self, table: Table, rows: DataFrame) -> Change:
-        """Write rows that are to replace all of a table."""
-        return Change(table, self.entry(table), self._write(table, rows), replaces_all=True)
+    def stage(self, table: Table, rows: DataFrame, is_clustered: bool = False) -> Change:
+        """Write rows that are to replace all of a table.
 
-    def stage_append(self, table: Table, rows: DataFrame) -> Change:
+        ``is_clustered`` says that each of its partitions lies in few tasks and needs no shuffle.
+        """
+        before = self.entry(table)
+        return Change(table, before, self._write(table, rows, is_clustered), replaces_all=True)
+
+    def stage_append(self, table: Table, rows: DataFrame, is_clustered: bool = False) -> Change:
         """Write rows that are to be added to a table."""
         before = self.entry(table)
-        return Change(table, before, before.folders + self._write(table, rows))
+        return Change(table, before, before.folders + self._write(table, rows, is_clustered))
+
+    def stage_update(self, table: Table, update: Callable[[DataFrame], DataFrame]) -> Change:
+        """Write what ``update`` makes of all rows. Their keys must keep their meaning."""
+        before = self.entry(table)
+        return Change(table, before, self._write(table, update(self._scan(table, before.folders))))
 
     def stage_rewrite(
         self, table: Table, partitions: Collection[int], rewrite: Callable[[DataFrame], DataFrame]
@@ -147,23 +185,37 @@ class Warehouse:
             changes.append(Change(table, before, kept + added, replaces_all=table in replace))
         return changes
 
-    def publish(self, *changes: Change, batch: Batch | None = None, run: int | None = None) -> None:
+    def publish(
+        self,
+        *changes: Change,
+        batch: Batch | None = None,
+        run: int | None = None,
+        rules: str | None = None,
+    ) -> None:
         """Check the tables' declared keys, then make all the changes visible at one stroke.
 
-        ``batch`` and ``run`` are recorded in that same stroke, so a restarted job can trust them.
+        The other arguments are recorded in that same stroke, so later jobs can trust them.
         """
-        self._check_keys(changes)
-        self._ledger.record(changes, batch, run)
+        staged = {change.table: replace(change, rules=rules) for change in changes}
+        checks = (partial(self._with_keys_checked, change, staged) for change in staged.values())
+        self._ledger.record(concurrently(self.spark, *checks), batch, run)
+        for name in self._root.names(_PREFIXES):
+            Catalog(self, name.removesuffix(_PREFIX_SUFFIX)).follow(staged)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, rules: str | None = None) -> DataFrame:
         """Replace a table and return it as stored. A failure leaves the old rows readable."""
-        self.publish(self.stage(table, rows))
+        self.publish(self.stage(table, rows), rules=rules)
         return self.read(table)
 
-    def replace_all(self, tables: Iterable[Table], rows_of: Callable[[Table], DataFrame]) -> None:
+    def replace_all(
+        self,
+        tables: Iterable[Table],
+        rows_of: Callable[[Table], DataFrame],
+        rules: str | None = None,
+    ) -> None:
         """Write several tables side by side, and replace either all of them or none."""
         steps = [lambda table=table: self.stage(table, rows_of(table)) for table in tables]
-        self.publish(*concurrently(self.spark, *steps))
+        self.publish(*concurrently(self.spark, *steps), rules=rules)
 
     def append(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, bound by column name. A named batch is added once, however often it comes."""
@@ -186,7 +238,7 @@ class Warehouse:
         if pieces := [folder for folder, name in small.items() if per_partition[name] > 1]:
             kept = sorted(set(before.folders) - set(pieces))
             merged = self._write(table, self._scan(table, pieces).hint("rebalance"))
-            self.publish(Change(table, before, kept + merged), run=before.run)
+            self.publish(Change(table, before, kept + merged))
 
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Keep a job's findings as a table of the audit layer, and log the first few."""
@@ -196,6 +248,9 @@ class Warehouse:
                 log.info("%s.%s: %s", AUDIT_LAYER, name, row.asDict())
         return stored
 
+    def has_findings(self, name: str) -> bool:
+        return f"{AUDIT_LAYER}.{name}" in self._ledger.entries()
+
     def findings(self, name: str) -> DataFrame:
         """What a job last reported under that name."""
         entry = self._ledger.entries()[f"{AUDIT_LAYER}.{name}"]
@@ -205,6 +260,16 @@ class Warehouse:
         """Paths that were published once and no longer are, for a retention policy to remove."""
         return self._paths(self._ledger.superseded_folders())
 
+    def erase_superseded(self, tables: Iterable[Table]) -> list[str]:
+        """Delete the tables' superseded folders that this object wrote, and return the others.
+
+        What earlier runs wrote is never deleted here, as only its owner knows who still reads it.
+        """
+        superseded = set(self._ledger.superseded_folders([table.full_name for table in tables]))
+        for folder in superseded & self._written:
+            Folder(self.spark, f"{self.location}/{folder}").remove()
+        return self._paths(sorted(filter(self._root.has, superseded)))
+
     def _paths(self, folders: list[str]) -> list[str]:
         return [f"{self.location}/{folder}" for folder in folders]
 
@@ -216,39 +281,53 @@ class Warehouse:
             return read_csv(self.spark, paths, table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _together(self, tables: Collection[Table]) -> dict[Table, list[str]]:
+        published = self._ledger.entries()
+        entries = {table: published.get(table.full_name, Entry()) for table in tables}
+        pinned = {n: f for e in entries.values() if e.folders for n, f in e.parents.items()}
+        return {table: pinned.get(table.full_name, e.folders) for table, e in entries.items()}
+
+    def _write(self, table: Table, rows: DataFrame, is_clustered: bool = False) -> list[str]:
         rows = table.conform(rows)
         folder = f"{table.layer}/{table.name}/{uuid.uuid4().hex}"
         if table.partition_by:
+            parts = rows.withColumn(_PART, F.expr(table.partition_by))
             # Rebalancing gives few files per partition, yet splits a large one among tasks.
-            parts = rows.withColumn(_PART, F.col(table.partition_by)).hint("rebalance", _PART)
-            return self._write_parts(parts, folder)
+            parts = parts if is_clustered else parts.hint("rebalance", _PART)
+            return self._write_parts(parts.sortWithinPartitions(_PART, *table.sort_by), folder)
         if table.file_format == "csv":
             write_csv(rows, f"{self.location}/{folder}")
         else:
             rows.write.parquet(f"{self.location}/{folder}")
+        self._written.add(folder)
         return [folder]
 
     def _write_parts(self, rows: DataFrame, folder: str) -> list[str]:
         rows.write.partitionBy(_PART).parquet(f"{self.location}/{folder}")
-        return [f"{folder}/{n}" for n in self._root.names(folder) if n.startswith(f"{_PART}=")]
-
-    def _check_keys(self, changes: Iterable[Change]) -> None:
-        staged = {change.table: change for change in changes}
-        violations = {}
-        for table, change in staged.items():
-            if not change.folders or not (table.primary_key or table.parents):
-                continue
-            rows = self.read_staged(change)
-            if table.primary_key:
-                rule = f"primary key of {table.full_name}"
-                violations[rule] = constraints.primary_key_alarms(rows, table.primary_key)
-            for parent in table.parents:
-                keys = self.read_staged(staged[parent]) if parent in staged else self.read(parent)
-                (key,) = parent.primary_key
-                rule = f"foreign key from {table.full_name} to {parent.full_name}"
-                violations[rule] = constraints.foreign_key_violations(rows, key, keys, key)
-        constraints.enforce(violations)
+        parts = [f"{folder}/{n}" for n in self._root.names(folder) if n.startswith(f"{_PART}=")]
+        self._written.update(parts)
+        return parts
+
+    def _with_keys_checked(self, change: Change, staged: dict[Table, Change]) -> Change:
+        """The change with its ``top_key``. Rows appended above the stored keys are checked alone."""
+        table, kept = change.table, Entry() if change.replaces_all else change.before
+        if not change.folders or not (table.primary_key or table.parents):
+            return change
+        stored = self._together([*table.parents, *([table] if kept.folders else [])])
+        parents = {
+            p.primary_key[0]: self._scan(p, staged[p].folders if p in staged else stored[p])
+            for p in table.parents
+        }
+
+        def key_range(rows: DataFrame) -> tuple[int, int] | None:
+            return constraints.enforce_keys(table.full_name, rows, table.primary_key, parents)
+
+        if kept.top_key is not None and set(kept.folders) <= set(change.folders):
+            added = key_range(self.read_added(change))
+            if not added or added[0] > kept.top_key:
+                return replace(change, top_key=added[1] if added else kept.top_key)
+        keys = key_range(self.read_staged(change))
+        return replace(change, top_key=keys and keys[1])
 
 
 WarehouseOrLocation = Warehouse | str | None

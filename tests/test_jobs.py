@@ -2,16 +2,22 @@
 
 import csv
 import io
+import shutil
+from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 
 from starmart import cli, schemas
+from starmart.incremental.fact import append_sales_to_fact
 from starmart.jobs import curation, ingestion, provisioning, refresh, transformation
+from starmart.plans.rules import Rules
 from starmart.reports import revenue
 from starmart.sources.tables import ColumnMismatch
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import OtherRules, Warehouse
+from starmart.streaming.runner import Inbox
+from starmart.streaming.sales import stream_fact
 from tests.support import assert_as_defined, bag, defined_rows, write_source
 
 DELIVERY = {
@@ -102,7 +108,8 @@ def delivery(tmp_path_factory):
 @pytest.fixture(scope="module")
 def refreshed(spark, delivery, tmp_path_factory):
     location = str(tmp_path_factory.mktemp("refreshed"))
-    cli.main(["job", "warehouse-refresh", "--source", delivery, "--warehouse", location])
+    options = ["--source", delivery, "--warehouse", location, "--catalog-prefix", "refreshed_"]
+    cli.main(["job", "reload-warehouse", *options, "--as-of", "2025-01-01"])
     return Warehouse(spark, location)
 
 
@@ -121,6 +128,28 @@ def test_the_rules_as_written_miss_long_keys_and_multiply_lines(spark, refreshed
     assert_rows(warehouse.read(schemas.DIM_CUSTOMERS), CUSTOMERS_AS_WRITTEN)
     assert_rows(warehouse.read(schemas.FACT_SALES).drop("sales_key"), FACT_CORRECTED, FAN_OUT)
 
+    sales = refreshed.read(schemas.RAW_SALES)
+    for misreading in (
+        lambda: revenue.revenue_by_country_category_year(spark, warehouse.location),
+        lambda: append_sales_to_fact(warehouse, sales, 1),
+        lambda: stream_fact(warehouse, Inbox("unused"), schemas.ORDER_DATE_FIXES.empty(spark)),
+        lambda: curation.reload_star(spark, warehouse, Rules.CORRECTED),
+    ):
+        with pytest.raises(OtherRules, match="follows the rules 'as_written'"):
+            misreading()
+
+
+def test_a_refresh_shows_in_sql_by_month_and_a_dry_run_leaves_it_there(spark, refreshed):
+    provisioning.create_warehouse_tables(spark, catalog_prefix="refreshed_")
+    assert spark.table("refreshed_curated.fact_sales").count() == 7
+    assert spark.table("refreshed_ingestion.erp_loc_a101").count() == 5
+    assert refreshed.partitions(schemas.FACT_SALES) == [201308]
+
+
+def test_the_command_line_takes_today_for_the_day_of_a_load():
+    options = cli.build_parser().parse_args(["job", "clean-demographics", "--source", "any"])
+    assert options.as_of == date.today()
+
 
 def test_a_report_runs_from_the_command_line_on_the_stored_star(spark, refreshed, tmp_path):
     output = str(tmp_path / "top")
@@ -156,17 +185,19 @@ def test_a_refresh_replaces_earlier_contents_and_follows_the_definitions(
     assert_as_defined(revenue.revenue_rollup(spark, warehouse.location), loaded, "revenue_rollup")
 
 
-def test_a_stopped_rebuild_resumes_without_rewriting(spark, awkward_source, warehouse, monkeypatch):
-    publish = warehouse.publish
-
-    def die_at_the_fact(change, **record):
-        if change.table == schemas.FACT_SALES:
-            raise InterruptedError
-        publish(change, **record)
+def rebuild_until_the_fact(spark, source, location):
+    class Dying(Warehouse):
+        def publish(self, *changes, **record):
+            if changes[0].table == schemas.FACT_SALES:
+                raise InterruptedError
+            super().publish(*changes, **record)
 
-    monkeypatch.setattr(warehouse, "publish", die_at_the_fact)
     with pytest.raises(InterruptedError):
-        refresh.rebuild_warehouse(spark, awkward_source, warehouse)
+        refresh.rebuild_warehouse(spark, source, Dying(spark, location))
+
+
+def test_a_stopped_rebuild_resumes_without_rewriting(spark, awkward_source, warehouse):
+    rebuild_until_the_fact(spark, awkward_source, warehouse.location)
     finished = {t: warehouse.folders(t) for t in refresh.DERIVED_TABLES if warehouse.has(t)}
     assert len(finished) == 8
 
@@ -177,6 +208,31 @@ def test_a_stopped_rebuild_resumes_without_rewriting(spark, awkward_source, ware
     assert {table: warehouse.folders(table) for table in finished} == finished
 
 
+def test_a_warehouse_in_use_shows_one_whole_star_through_a_stopped_and_a_finished_rebuild(
+    spark, awkward_source, small_source, warehouse, tmp_path
+):
+    source, reader = shutil.copytree(awkward_source, tmp_path / "tables"), spark.newSession()
+
+    def assert_star_of(tables):
+        in_sql = reader.sql(
+            """SELECT country, category, year(order_date), count(*), coalesce(sum(sales_amount), 0)
+               FROM live_curated.fact_sales JOIN live_curated.dim_customers USING (customer_key)
+               JOIN live_curated.dim_products USING (product_key) GROUP BY ALL"""
+        )
+        report = revenue.revenue_by_country_category_year(spark, warehouse.location)
+        expected = defined_rows(tables, "revenue_by_country_category_year")
+        assert bag(in_sql) == bag(report) == bag(expected)
+
+    warehouse.expose("live_")
+    refresh.rebuild_warehouse(spark, str(source), warehouse)
+    for table in schemas.RAW_TABLES:
+        shutil.copyfile(f"{small_source}/{table.name}.parquet", source / f"{table.name}.parquet")
+    rebuild_until_the_fact(spark, str(source), warehouse.location)
+    assert_star_of(awkward_source)
+    refresh.rebuild_warehouse(spark, str(source), warehouse.location)
+    assert_star_of(small_source)
+
+
 def test_a_failing_cleaner_keeps_finished_tables_and_its_own_old_rows(spark, warehouse, tmp_path):
     def source(name, cost):
         product = (1, "SH-TN-P-1", "Tent", cost, "R", None, None)
@@ -215,8 +271,9 @@ def test_setting_up_empties_the_tables_and_leaves_others_alone(spark, awkward_so
     assert ("curated", "dim_products", 8, "cost", "decimal(10,2)", 0) in fresh
 
     transformation.clean_categories(spark, awkward_source, warehouse)
-    provisioning.register_warehouse_tables(spark, warehouse.location, "trial_")
-    assert spark.table("trial_transformation.erp_px_cat_g1v2").count() == 4
+    provisioning.register_warehouse_tables(spark, warehouse.location, "second_")
+    for prefix in ("trial_", "second_"):
+        assert spark.table(f"{prefix}transformation.erp_px_cat_g1v2").count() == 4
     spark.range(3).write.saveAsTable("trial_curated.bystander")
 
     again = provisioning.create_warehouse_tables(spark, awkward_source, warehouse, "trial_")

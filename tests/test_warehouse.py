@@ -10,7 +10,7 @@ from starmart.operators.constraints import ConstraintViolation
 from starmart.sources.catalog import Catalog
 from starmart.sources.ledger import Batch, ConcurrentChange
 from starmart.sources.tables import ColumnMismatch, Table, schema_of
-from starmart.sources.warehouse import StaleKeys, Warehouse
+from starmart.sources.warehouse import Warehouse
 from tests.support import bag, frame, settings
 
 SHOPS = Table("test", "shops", schema_of(shop="int", name="string"), primary_key=("shop",))
@@ -63,13 +63,26 @@ def test_a_broken_foreign_key_publishes_neither_table(spark, stocked):
     stocked.publish(shops, stocked.stage(VISITS, frame(spark, [(2, 1), (None, 1)], VISITS.schema)))
 
 
-def test_a_child_cannot_be_read_with_a_parent_replaced_after_it(spark, stocked):
+def test_a_child_is_read_with_the_parent_that_it_was_keyed_against(spark, stocked):
     stocked.replace(VISITS, frame(spark, [(1, 1)], VISITS.schema))
     stocked.append(SHOPS, frame(spark, [(2, "added")], SHOPS.schema))
-    assert [rows.count() for rows in stocked.read_together(SHOPS, VISITS)] == [2, 1]
+    keyed_against = stocked.folders(SHOPS)
     stocked.replace(SHOPS, frame(spark, [(1, "another shop")], SHOPS.schema))
-    with pytest.raises(StaleKeys):
-        stocked.read_together(SHOPS, VISITS)
+    stocked.append(VISITS, frame(spark, [(2, 1)], VISITS.schema))
+    assert bag(stocked.read_together(SHOPS, VISITS)[0]) == bag([*OLD, (2, "added")])
+    assert stocked.superseded_folders() == []
+
+    stocked.replace(VISITS, frame(spark, [(1, 2)], VISITS.schema))
+    assert bag(stocked.read_together(SHOPS, VISITS)[0]) == bag([(1, "another shop")])
+    assert set(keyed_against) < set(stocked.superseded_folders())
+
+
+def test_an_append_may_not_repeat_a_stored_key(spark, stocked):
+    for shop in (70, 5):
+        stocked.append(SHOPS, frame(spark, [(shop, "new")], SHOPS.schema))
+    with pytest.raises(ConstraintViolation, match="primary key"):
+        stocked.append(SHOPS, frame(spark, [(70, "again"), (71, "new")], SHOPS.schema))
+    assert stocked.entry(SHOPS).top_key == 70
 
 
 def test_a_number_too_large_for_its_column_fails_even_without_ansi_mode(spark, stocked):
