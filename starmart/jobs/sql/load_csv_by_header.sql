@@ -9,6 +9,9 @@ FROM (SELECT *,
                   WHEN file_id NOT IN (SELECT file_id FROM header_bindings) THEN 'failed'
                   WHEN file_id IN (SELECT file_id FROM judged_fields
                                    WHERE binding = 'header' AND problem IS NOT NULL) THEN 'failed'
+                  WHEN (SELECT bool_or(line_no = 1 AND len(fields) < column_count)
+                               AND bool_or(line_no > 1 AND len(fields) = column_count)
+                        FROM split_records s WHERE s.file_id = extract_files.file_id) THEN 'failed'
                   ELSE 'loaded' END AS status
       FROM extract_files)
 LEFT JOIN split_records USING (file_id)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.functions.fields import split_record
 from starmart.jobs.totals import cell_totals
 from starmart.operators.cleansing import tidy_text
 from starmart.operators.constraints import ConstraintViolation, convert_columns
@@ -22,8 +23,10 @@ from starmart.operators.frames import union_all
 from starmart.operators.profiling import distinct_values
 from starmart.plans.cleaning import cleaned_layer
 from starmart.plans.rules import AS_OF, Rules
-from starmart.runtime.session import results_in_order
+from starmart.runtime.files import Folder
+from starmart.runtime.session import concurrently, results_in_order
 from starmart.sources.csv_folder import WRONG_WIDTH_RECORD, read_csv_fields
+from starmart.sources.delivery import ManifestEntry, read_delivery
 from starmart.sources.layers import raw_layer
 from starmart.sources.ledger import Change
 from starmart.sources.tables import Table
@@ -44,8 +47,8 @@ def _hand_over(
     rules: Rules = Rules.AS_WRITTEN,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    cleaned = cleaned_layer(raw_layer(warehouse.spark, source, spread=True), rules, as_of)
-    return warehouse.replace(handoff(table), cleaned[table.name])
+    cleaned = cleaned_layer(raw_layer(warehouse.spark, source), rules, as_of)
+    return warehouse.replace(handoff(table), cleaned[table.name], rules)
 
 
 def clean_customers(
@@ -107,7 +110,8 @@ def clean_categories(
 def stage_csv_folder(warehouse: Warehouse, table: Table, folder: str) -> tuple[Change, int]:
     """Stage a table from CSV by header name, and count the ragged records that were skipped.
 
-    Every field is trimmed. A value that does not convert raises, so nothing gets published.
+    Every field is trimmed. A value that does not convert or is too long raises, so nothing gets
+    published. Skipped records, blank lines included, are listed in ``audit.skipped_<table>``.
     """
     fields = read_csv_fields(warehouse.spark, folder, table)
     flagged = fields.select(*table.columns, F.isnotnull(WRONG_WIDTH_RECORD).alias("ragged"))
@@ -117,15 +121,36 @@ def stage_csv_folder(warehouse: Warehouse, table: Table, folder: str) -> tuple[C
         F.count_if("ragged").alias("skipped"),
         F.expr("min(if(ragged, NULL, violation)) AS violation"),
     )
-    change = warehouse.stage(table, checked.where("NOT ragged").select(*table.columns))
-    skipped, violation = findings.get["skipped"], findings.get["violation"]
-    if violation:
-        raise ConstraintViolation(f"a value for {table.full_name} does not convert: {violation}")
+    odd_lines = warehouse.spark.read.text(folder).where("value = '' OR NOT is_valid_utf8(value)")
+    change, has_odd_lines = concurrently(
+        warehouse.spark,
+        lambda: warehouse.stage(table, checked.where("NOT ragged").select(*table.columns)),
+        odd_lines.count,
+    )
+    if violation := findings.get["violation"]:
+        raise ConstraintViolation(f"a value for {table.full_name} does not fit: {violation}")
+
+    # Spark's reader knows no line numbers and hides blank lines, so trouble takes a closer look.
+    name = f"skipped_{table.name}"
+    if not (findings.get["skipped"] or has_odd_lines or warehouse.has_findings(name)):
+        return change, 0
+    skipped = warehouse.report(name, _ragged_records(warehouse.spark, table, folder)).count()
     if skipped:
-        log.warning("%s: %d records of the wrong width skipped", table.full_name, skipped)
+        log.warning("%s: %d records skipped (see audit.%s)", table.full_name, skipped, name)
     return change, skipped
 
 
+def _ragged_records(spark: SparkSession, table: Table, folder: str) -> DataFrame:
+    names = [name for name in Folder(spark, folder).names() if name[0] not in "._"]
+    width = len(table.columns)
+    delivery = read_delivery(spark, folder, [ManifestEntry(table.name, n, width) for n in names])
+    if file := delivery.files.where("read_problem IS NOT NULL").first():
+        raise ConstraintViolation(f"{file.file_name} for {table.full_name}: {file.read_problem}")
+    counted = delivery.records.withColumn("found_fields", F.array_size(split_record("line_text")))
+    ragged = counted.where(F.col("found_fields") != width).join(delivery.files, "file_id")
+    return ragged.select("file_name", "line_no", "found_fields", "line_text")
+
+
 def load_cleaned_layer(
     spark: SparkSession,
     source: str,
@@ -166,6 +191,6 @@ def _publish_in_order(
 ) -> DataFrame:
     totals = []
     for change, skipped in results_in_order(warehouse.spark, [partial(stage, t) for t in tables]):
-        warehouse.publish(change)
+        warehouse.publish(change, rules=warehouse.entry(handoff(change.table)).rules)
         totals.append(cell_totals(warehouse, change.table, skipped))
     return union_all(totals)

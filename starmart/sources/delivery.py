@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
@@ -10,12 +11,18 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart import schemas
+from starmart.functions.columns import switch
 from starmart.operators.frames import constant_frame
 from starmart.runtime.files import Folder
 from starmart.runtime.scratch import materialize
 from starmart.sources.layers import read_table
-from starmart.sources.records import read_records
+from starmart.sources.lines import lines_of_blocks, lines_of_files
+from starmart.sources.records import MAX_RECORD_BYTES, Records, assemble_records
 from starmart.sources.tables import Table, schema_of
+from starmart.sources.warehouse import LOGGED_ROWS
+
+log = logging.getLogger(__name__)
 
 EXTRACT_FILES = Table(
     "delivery",
@@ -31,6 +38,10 @@ EXTRACT_FILES = Table(
 EXTRACT_LINES = Table(
     "delivery", "extract_lines", schema_of(file_id="bigint", line_no="bigint", line_text="string")
 )
+DELIVERY_FILES = Table("delivery", "delivery_files", schema_of(*EXTRACT_FILES.schema.fields[:3]))
+DELIVERY_BLOCKS = Table(
+    "delivery", "delivery_blocks", schema_of(file_id="bigint", block_no="bigint", content="binary")
+)
 
 MANIFEST_NAME = "manifest.json"
 
@@ -57,7 +68,10 @@ STANDARD_MANIFEST = (
 
 @dataclass(frozen=True)
 class Delivery:
-    """``files`` in the shape of ``EXTRACT_FILES``, and ``records`` in that of ``EXTRACT_LINES``."""
+    """``files`` in the shape of ``EXTRACT_FILES``, and ``records`` in that of ``EXTRACT_LINES``.
+
+    A file that could not be cut into records has none, and says why in ``read_problem``.
+    """
 
     files: DataFrame
     records: DataFrame
@@ -82,7 +96,7 @@ def open_delivery(spark: SparkSession, source: str) -> Delivery:
         return _open_manifest(spark, parent or ".", name)
     folder = Folder(spark, source)
     if folder.has(f"{EXTRACT_FILES.name}.parquet"):
-        records = read_table(spark, source, EXTRACT_LINES, spread=True)
+        records = read_table(spark, source, EXTRACT_LINES)
         return Delivery(read_table(spark, source, EXTRACT_FILES), records)
     if folder.has(MANIFEST_NAME):
         return _open_manifest(spark, source, MANIFEST_NAME)
@@ -103,8 +117,27 @@ def read_delivery(spark: SparkSession, folder: str, manifest: Sequence[ManifestE
         [(place, *astuple(entry)) for place, entry in enumerate(manifest, 1)],
         "file_id bigint, target_table string, file_name string, column_count int",
     )
-    records = read_records(Folder(spark, folder), [entry.file for entry in manifest])
-    first_records = records.where("block = 0 AND line_no = 1")
+    lines = lines_of_files(Folder(spark, folder), [entry.file for entry in manifest])
+    return _with_headers(listed, assemble_records(lines))
+
+
+def open_block_delivery(spark: SparkSession, source: str) -> Delivery:
+    """The CSV files that the tables ``delivery_files`` and ``delivery_blocks`` hold as bytes."""
+    widths = {table.name: len(table.columns) for table in schemas.RAW_TABLES}
+    listed = read_table(spark, source, DELIVERY_FILES)
+    lines, uncut = lines_of_blocks(read_table(spark, source, DELIVERY_BLOCKS), MAX_RECORD_BYTES)
+    rows, problems = assemble_records(lines)
+    return _with_headers(
+        listed.withColumn("column_count", switch("target_table", widths)),
+        Records(rows, problems.union(uncut)),
+    )
+
+
+def _with_headers(listed: DataFrame, records: Records) -> Delivery:
+    first_records = records.rows.where("block = 0 AND line_no = 1")
     headers = first_records.selectExpr("file_id", "line_text AS header_line")
-    files = materialize(listed.join(headers, "file_id", "left"))
-    return Delivery(files, records.where("line_no > 1").drop("block"))
+    headed = listed.join(headers, "file_id", "left")
+    files = materialize(headed.join(records.problems, "file_id", "left"))
+    for file in files.where("read_problem IS NOT NULL").take(LOGGED_ROWS):
+        log.warning("%s cannot be read: %s", file.file_name, file.read_problem)
+    return Delivery(files, records.rows.where("line_no > 1").drop("block"))

@@ -1,18 +1,19 @@
 """From a delivery's records to typed rows.
 
 Records are parsed where they lie, so a file that holds most of a delivery costs no more per row
-than any other. One cheap pass finds the bad records. Typed rows are then made table by table, each
-reading only its own files.
+than any other. One cheap pass judges the files, and a second makes the typed rows of all tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.columns import switch
 from starmart.functions.fields import convert, field_format, is_plain_record, split_record
@@ -25,6 +26,7 @@ from starmart.sources.tables import Table
 
 WRONG_WIDTH = "wrong_width"
 BAD_VALUE = "bad_value"
+EMPTY_FILE = "empty file"
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,7 @@ class Parser:
         layouts = files.withColumn("width", F.array_size(_target_columns(tables))).selectExpr(
             "*",
             "sequence(0, width - 1) AS positions",
+            "false AS header_is_short",
             "if(width IS NULL, 'unknown target table', NULL) AS file_problem",
         )
         return Parser(layouts, tables, _file_id_ranges(files, tables), trims_fields=False)
@@ -67,7 +70,8 @@ class Parser:
             "column_count AS width",
             "transform(wanted, name -> int(array_position(names, name)) - 1) AS positions",
             "coalesce(array_size(header) != column_count, false) AS header_warning",
-            """CASE WHEN header_line IS NULL THEN 'empty file'
+            "array_size(header) < column_count AS header_is_short",
+            f"""CASE WHEN header_line IS NULL THEN '{EMPTY_FILE}'
                     WHEN wanted IS NULL THEN 'unknown target table'
                     WHEN sort_array(names) != sort_array(wanted)
                     THEN 'header does not name each column once' END AS file_problem""",
@@ -76,19 +80,23 @@ class Parser:
 
     def bad_records(self, records: DataFrame) -> DataFrame:
         """The records with a ``problem``, with their ``found_fields`` and value ``violations``."""
-        doubtful = self._readable(records).where(~self._is_plain(self.tables))
-        split = with_column_once(doubtful, "fields", split_record("line_text"))
-        violations = F.when(F.expr("size(fields) = width"), self._violations)
-        return (
-            with_column_once(split, "violations", violations)
-            .where("violations IS NULL OR size(violations) > 0")
-            .selectExpr(
-                *records.columns,
-                "target_table",
-                "size(fields) AS found_fields",
-                f"if(violations IS NULL, '{WRONG_WIDTH}', '{BAD_VALUE}') AS problem",
-                "violations",
-            )
+        judged = self._judge(self._readable(records).where(~self._is_plain(self.tables)))
+        findings = "target_table", "found_fields", "problem", "violations"
+        return judged.where("problem IS NOT NULL").select(*records.columns, *findings)
+
+    def tally(self, records: DataFrame) -> DataFrame:
+        """Per file, ``problem`` and ``complaint``, the number of ``records`` and the first of them.
+
+        Sound records count under nulls. Those that are plainly sound are not even split.
+        """
+        doubtful = F.when(~self._is_plain(self.tables), F.col("line_text"))
+        judged = self._judge(with_column_once(self._readable(records), "line_text", doubtful))
+        complaint = F.expr(
+            """if(violations IS NULL, concat(found_fields, ' fields'),
+                  concat(get(violations, 0).problem, ' in ', get(violations, 0).column_name))"""
+        )
+        return judged.groupBy("file_id", "problem", complaint.alias("complaint")).agg(
+            F.count("*").alias("records"), F.min("line_no").alias("line_no")
         )
 
     def rows(self, records: DataFrame, table: Table, values_checked: bool = False) -> DataFrame:
@@ -108,8 +116,22 @@ class Parser:
             "line_no",
             *(f"get(fields, get(positions, {i})) AS {c}" for i, c in enumerate(table.columns)),
         )
+        return self._typed(texts, table.schema)
+
+    def checked_rows(self, records: DataFrame) -> DataFrame:
+        """The records of the right width, if none has a bad value, typed for whichever table."""
+        places: dict[T.StructField, dict[str, Column]] = defaultdict(dict)
+        for table in self.tables:
+            for place, field in enumerate(table.schema):
+                places[field][table.name] = F.expr(f"get(fields, get(positions, {place}))")
+        split = with_column_once(self._readable(records), "fields", split_record("line_text"))
+        texts = (switch("target_table", own).alias(field.name) for field, own in places.items())
+        whole = split.where("size(fields) = width")
+        return self._typed(whole.select("target_table", *texts), places)
+
+    def _typed(self, texts: DataFrame, fields: Iterable[T.StructField]) -> DataFrame:
         return texts.withColumns(
-            {f.name: self._tidy(f.name).try_cast(f.dataType.simpleString()) for f in table.schema}
+            {f.name: self._tidy(f.name).try_cast(f.dataType.simpleString()) for f in fields}
         )
 
     def _readable(self, records: DataFrame) -> DataFrame:
@@ -122,6 +144,16 @@ class Parser:
         )
         return join_on(records, files, "file_id", "file_id", "inner")
 
+    def _judge(self, records: DataFrame) -> DataFrame:
+        split = with_column_once(records, "fields", split_record("line_text"))
+        violations = F.when(F.expr("array_size(fields) = width"), self._violations)
+        return with_column_once(split, "violations", violations).selectExpr(
+            "*",
+            "array_size(fields) AS found_fields",
+            f"""CASE WHEN array_size(fields) != width THEN '{WRONG_WIDTH}'
+                     WHEN size(violations) > 0 THEN '{BAD_VALUE}' END AS problem""",
+        )
+
     def _is_plain(self, tables: Sequence[Table]) -> Column:
         patterns = {table.name: is_plain_record("line_text", table.schema) for table in tables}
         return F.col("in_order") & switch("target_table", patterns)
@@ -185,6 +217,10 @@ class Load:
         """The ``file_id`` and typed columns of the rows that a table gets."""
         return self.parser.rows(self.records, table, values_checked=True).drop("line_no")
 
+    def all_rows(self) -> DataFrame:
+        """The rows of all tables from one pass: a ``target_table``, and the columns of them all."""
+        return self.parser.checked_rows(self.records)
+
     def skipped(self) -> DataFrame:
         """The records of the wrong width that loaded files left out."""
         ragged = replace(self.parser, layouts=self.parser.layouts.where("rows_skipped > 0"))
@@ -204,28 +240,31 @@ def load_by_header(delivery: Delivery, tables: Sequence[Table]) -> Load:
 
 
 def _judge_files(records: DataFrame, parser: Parser, fatal: Sequence[str], if_empty: str) -> Load:
-    complaint = F.expr(
-        """concat('line ', line_no, ': ', if(violations IS NULL, concat(found_fields, ' fields'),
-                  concat(violations[0].problem, ' in ', violations[0].column_name)))"""
+    is_fatal = F.col("problem").isin(*fatal)
+    complaint = F.expr("concat('line ', line_no, ': ', complaint)")
+    counts = (
+        parser.tally(records)
+        .groupBy("file_id")
+        .agg(
+            F.expr("sum(if(problem IS NULL, records, 0)) AS sound"),
+            F.expr("sum(if(problem IS NULL, 0, records)) AS bad"),
+            F.min_by(complaint, F.when(is_fatal, F.col("line_no"))).alias("fatal"),
+        )
     )
-    first_fatal = F.min_by(complaint, F.when(F.col("problem").isin(*fatal), F.col("line_no")))
-    trouble = parser.bad_records(records).groupBy("file_id")
-    sizes = records.groupBy("file_id").agg(F.count("*").alias("records"))
+    unreadable = "read_problem" if "read_problem" in parser.layouts.columns else "NULL"
+    reason = f"""coalesce({unreadable}, if(header_line IS NULL, '{EMPTY_FILE}', file_problem),
+        fatal, if(header_is_short AND sound > 0, 'records are wider than the header', NULL))"""
     verdicts = (
-        parser.layouts.join(sizes, "file_id", "left")
-        .join(trouble.agg(F.count("*").alias("bad"), first_fatal.alias("fatal")), "file_id", "left")
-        .withColumn(
-            "file_problem",
-            F.expr("if(header_line IS NULL, 'empty file', coalesce(file_problem, fatal))"),
-        )
+        parser.layouts.join(counts, "file_id", "left")
+        .withColumn("file_problem", F.expr(reason))
         .selectExpr(
-            "* EXCEPT (header_line, records, bad, fatal)",
-            f"""CASE WHEN header_line IS NULL THEN '{if_empty}'
+            "* EXCEPT (header_line, header_is_short, sound, bad, fatal)",
+            f"""CASE WHEN file_problem = '{EMPTY_FILE}' THEN '{if_empty}'
                      WHEN file_problem IS NOT NULL THEN 'failed' ELSE 'loaded' END AS status""",
-            "if(file_problem IS NULL, coalesce(records, 0) - coalesce(bad, 0), 0) AS rows_loaded",
+            "if(file_problem IS NULL, coalesce(sound, 0), 0) AS rows_loaded",
             "if(file_problem IS NULL, coalesce(bad, 0), 0) AS rows_skipped",
         )
     )
-    judged = materialize(verdicts)
+    judged = materialize(verdicts.drop("read_problem"))
     files = judged.drop("width", "positions").withColumnRenamed("file_problem", "reason")
     return Load(files, records, replace(parser, layouts=judged))

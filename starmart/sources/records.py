@@ -3,93 +3,90 @@
 A quoted field may hold line breaks, so a reader that starts mid-file cannot tell whether it is
 inside quotes; Spark's multi-line reader therefore gives each whole file to one task. Here every
 line states how it would end in either case, and those statements are chained, first within each
-block of a file and then across the blocks.
+block of a file and then across the blocks. Only the text of records with several lines is shuffled.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.fields import QUOTED_TEXT
-from starmart.operators.frames import constant_frame
-from starmart.operators.joins import prepare_lookup
-from starmart.runtime.files import Folder
+from starmart.functions.numbers import sum_before
+from starmart.operators.joins import Lookup, prepare_lookup, split_by_keys
 from starmart.runtime.scratch import materialize
 
 MAX_RECORD_BYTES = 16 * 2**20
 
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 _BLOCK = ["file_id", "block"]
+_LINE = ["file_id", "line_no"]
 
 
-class RunawayRecord(ValueError):
-    """A quote is never closed, and swallows more of its file than any record can be."""
+class Records(NamedTuple):
+    """The records of the files that can be read, and a ``read_problem`` for each other one."""
 
+    rows: DataFrame
+    problems: DataFrame
 
-def read_records(
-    folder: Folder, names: Sequence[str], max_record_bytes: int = MAX_RECORD_BYTES
-) -> DataFrame:
-    """Each record of some UTF-8 files as ``file_id``, ``line_no`` and ``line_text``.
 
-    Both numbers count from 1, and ``block`` is the offset of the split in which a record begins.
-    Lines end in LF or CRLF. Files without a quoted line break are numbered without a shuffle.
+def assemble_records(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> Records:
+    """Join lines, as ``sources.lines`` gives them, into ``file_id``, ``line_no`` and ``line_text``.
+
+    A record has the number, from 1, and the ``block`` of its first line. A file cannot be read if
+    it is not UTF-8, leaves a quote open, or has a record over ``max_record_bytes``. That is found
+    out before any record is gathered, and does not affect other files.
     """
-    lines = materialize(_read_lines(folder, names))
-    in_file = Window.partitionBy("file_id")
-    blocks = prepare_lookup(
-        lines.groupBy(*_BLOCK)
-        .agg(
-            F.count("*").alias("lines"),
-            F.min("row").alias("first_row"),
-            F.bool_or("open_if_outside").alias("has_break"),
-        )
-        .select(
-            *_BLOCK,
-            (_sum_before("lines", in_file.orderBy("block")) - F.col("first_row")).alias("shift"),
-            F.bool_or("has_break").over(in_file).alias("file_has_break"),
-        )
+    stored = materialize(_with_outcomes(lines))
+    blocks, has_breaks = _summarise_blocks(stored)
+    numbered = stored.join(blocks.rows, _BLOCK).withColumn("line_no", F.expr("row + shift"))
+    faults = blocks.unhinted.where("garbled_row IS NOT NULL").selectExpr(
+        "file_id", "garbled_row + shift AS line_no", "'not UTF-8' AS fault"
     )
-    records = lines.join(blocks.rows.where("NOT file_has_break"), _BLOCK).selectExpr(
-        *_BLOCK, "row + shift + 1 AS line_no", "text"
-    )
-    ids = blocks.unhinted.where("file_has_break").agg(F.min("file_id"), F.max("file_id")).first()
-    if None not in ids:
-        candidates = lines.where(F.col("file_id").between(*ids))
-        broken = candidates.join(blocks.rows.where("file_has_break"), _BLOCK, "left_semi")
-        pieces = materialize(_number_pieces(broken))
-        records = records.unionByName(materialize(_join_pieces(pieces, names, max_record_bytes)))
-    without_return = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
-    return records.selectExpr("file_id", "line_no", f"{without_return} AS line_text", "block")
-
-
-def _read_lines(folder: Folder, names: Sequence[str]) -> DataFrame:
-    unglobbed = {re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{folder.path}/{name}") for name in names}
-    lines = folder.spark.read.text(sorted(unglobbed), lineSep="\n").selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS row",
-        "value AS text",
-    )
-    ids = enumerate(map(folder.uri_of, names), 1)
-    listed = constant_frame(folder.spark, ids, "file_id bigint, uri string")
+    if has_breaks:
+        pieces = materialize(_pieces_of_long_records(numbered.where("file_has_break")))
+        faults = faults.union(_faulty_records(pieces, max_record_bytes))
+    first_fault = F.expr("concat('line ', min(line_no), ': ', min(struct(line_no, fault)).fault)")
+    problems = prepare_lookup(faults.groupBy("file_id").agg(first_fault.alias("read_problem")))
+
+    records = numbered.join(problems.rows, "file_id", "left_anti")
+    if has_breaks:
+        wanted = pieces.join(problems.rows, "file_id", "left_anti").select(*_LINE, "record")
+        records = _join_pieces(records, prepare_lookup(wanted))
+    return Records(records.selectExpr(*_LINE, "text AS line_text", "block"), problems.unhinted)
+
+
+def _with_outcomes(lines: DataFrame) -> DataFrame:
+    """Whether each line ends inside quotes, if it begins outside of them and if inside."""
     has_quote = F.col("text").contains('"')
     continued = F.concat(F.lit('"'), "text")
-    return lines.join(listed, "uri").select(
-        *_BLOCK,
-        "row",
-        "text",
-        (has_quote & F.col("text").rlike(_ENDS_INSIDE_QUOTES)).alias("open_if_outside"),
-        (~has_quote | continued.rlike(_ENDS_INSIDE_QUOTES)).alias("open_if_inside"),
+    return lines.withColumns(
+        {
+            "open_if_outside": has_quote & F.col("text").rlike(_ENDS_INSIDE_QUOTES),
+            "open_if_inside": ~has_quote | continued.rlike(_ENDS_INSIDE_QUOTES),
+        }
     )
 
 
-def _sum_before(value: Column | str, ordered: WindowSpec) -> Column:
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+def _summarise_blocks(lines: DataFrame) -> tuple[Lookup, bool]:
+    """Per block, the ``shift`` from rows to line numbers; and whether any record has two lines."""
+    in_file, breaks = Window.partitionBy("file_id"), Observation()
+    counted = lines.groupBy(*_BLOCK).agg(
+        F.count("*").alias("lines"),
+        F.min("row").alias("first_row"),
+        F.expr("min(if(is_utf8, NULL, row)) AS garbled_row"),
+        F.bool_or("open_if_outside").alias("has_break"),
+    )
+    blocks = counted.select(
+        *_BLOCK,
+        "garbled_row",
+        (sum_before("lines", in_file.orderBy("block")) - F.col("first_row") + 1).alias("shift"),
+        F.bool_or("has_break").over(in_file).alias("file_has_break"),
+    )
+    stored = prepare_lookup(blocks.observe(breaks, F.bool_or("file_has_break").alias("any")))
+    return stored, bool(breaks.get["any"])
 
 
 def _chain(steps: DataFrame, ordered: WindowSpec) -> DataFrame:
@@ -114,14 +111,15 @@ def _chain(steps: DataFrame, ordered: WindowSpec) -> DataFrame:
     )
 
 
-def _number_pieces(lines: DataFrame) -> DataFrame:
-    """Give each line the number of the record that it is a piece of."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("row")
+def _pieces_of_long_records(lines: DataFrame) -> DataFrame:
+    """The lines that begin or end inside quotes, without their text, each with its ``record``."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
     in_file = Window.partitionBy("file_id").orderBy("block")
-    chained = _chain(lines, in_block)
+    outcomes = "open_if_outside", "open_if_inside"
+    sized = lines.selectExpr(*_BLOCK, "line_no", *outcomes, "octet_length(text) + 1 AS bytes")
+    chained = materialize(_chain(sized, in_block))
     blocks = chained.groupBy(*_BLOCK).agg(
-        F.expr("max_by(open_if_outside, row) AS open_if_outside"),
-        F.expr("max_by(open_if_inside, row) AS open_if_inside"),
+        *(F.max_by(outcome, "line_no").alias(outcome) for outcome in outcomes),
         F.expr("count_if(NOT open_if_outside) AS ends_if_outside"),
         F.expr("count_if(NOT open_if_inside) AS ends_if_inside"),
     )
@@ -129,22 +127,45 @@ def _number_pieces(lines: DataFrame) -> DataFrame:
     starts = (
         _chain(blocks, in_file)
         .withColumn("starts_inside", F.lag("open_if_outside", 1, False).over(in_file))
-        .select(*_BLOCK, "starts_inside", _sum_before(ends, in_file).alias("records_before"))
+        .select(*_BLOCK, "starts_inside", sum_before(ends, in_file).alias("records_before"))
     )
-    ends_record = F.expr("int(NOT if(starts_inside, open_if_inside, open_if_outside))")
-    number = F.col("records_before") + _sum_before(ends_record, in_block) + 1
-    placed = chained.join(prepare_lookup(starts).rows, _BLOCK)
-    return placed.select("file_id", number.alias("line_no"), "block", "row", "text")
-
-
-def _join_pieces(pieces: DataFrame, names: Sequence[str], max_record_bytes: int) -> DataFrame:
-    records = pieces.groupBy("file_id", "line_no")
-    sizes = records.agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
-    if runaway := sizes.where(F.col("bytes") > max_record_bytes).first():
-        raise RunawayRecord(
-            f"record {runaway.line_no} of {names[runaway.file_id - 1]} leaves a quote open for "
-            f"{runaway.bytes} bytes"
+    return (
+        chained.join(prepare_lookup(starts).rows, _BLOCK)
+        .withColumn("is_open", F.expr("if(starts_inside, open_if_inside, open_if_outside)"))
+        .withColumns(
+            {
+                "record": F.col("records_before") + sum_before(F.expr("int(!is_open)"), in_block),
+                "was_open": F.coalesce(F.lag("is_open").over(in_block), "starts_inside"),
+            }
         )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "row", "text")))
-    text = F.array_join(in_order["text"], "\n")
-    return records.agg(F.min("block").alias("block"), text.alias("text"))
+        .where("was_open OR is_open")
+        .select(*_LINE, "record", "bytes", "is_open")
+    )
+
+
+def _faulty_records(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
+    judged = pieces.groupBy("file_id", "record").agg(
+        F.min("line_no").alias("line_no"),
+        F.expr(
+            f"""CASE WHEN every(is_open) THEN 'a quote is never closed'
+                     WHEN sum(bytes) > {max_record_bytes} THEN 'record too long' END AS fault"""
+        ),
+    )
+    return judged.where("fault IS NOT NULL").drop("record")
+
+
+def _join_pieces(lines: DataFrame, pieces: Lookup) -> DataFrame:
+    possible, whole = split_by_keys(lines, pieces, _LINE)
+    in_order = "sort_array(collect_list(struct(line_no, text, ending)))"
+    joined = (
+        possible.join(pieces.rows, _LINE, "left")
+        .groupBy("file_id", F.coalesce("record", -F.col("line_no")))
+        .agg(F.min("block").alias("block"), F.expr(f"{in_order} AS parts"))
+        .selectExpr(
+            *_BLOCK,
+            "parts[0].line_no AS line_no",
+            """concat_ws('', transform(parts, (part, i) ->
+                part.text || if(i + 1 < size(parts), part.ending, ''))) AS text""",
+        )
+    )
+    return whole.select(*joined.columns).union(materialize(joined))
