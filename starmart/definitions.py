@@ -1,7 +1,8 @@
 """The plain SQL definitions of results, for checking them on a second engine (DuckDB).
 
 Each lies in the ``sql`` folder beside the code that it describes, is written for clarity and not
-for scale, and may read other definitions by name. ``$whitespace`` stands for what is trimmed.
+for scale, and may read other definitions by name. ``$whitespace`` stands for what is trimmed, and
+``$null_cells`` for the number of nulls in a row.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from starmart.functions.text import WHITESPACE
 
 _LIBRARY = Path(__file__).parent
 _WHITESPACE_SQL = f"concat({', '.join(f'chr({ord(char)})' for char in WHITESPACE)})"
+_CELLS_SQL = "[UNPACK(COLUMNS(*)::VARCHAR)]"
+_NULL_CELLS_SQL = f"(len({_CELLS_SQL}) - list_count({_CELLS_SQL}))"
 
 
 def definition_files(*more_roots: Path) -> dict[str, Path]:
@@ -30,7 +33,8 @@ def sql_definition(name: str, *more_roots: Path) -> str:
         for used in re.findall(r"(?:FROM|JOIN)\s+(\w+)", text):
             if used in files and used not in parts:
                 include(used)
-        parts[part] = text.replace("$whitespace", _WHITESPACE_SQL)
+        text = text.replace("$whitespace", _WHITESPACE_SQL)
+        parts[part] = text.replace("$null_cells", _NULL_CELLS_SQL)
 
     include(name)
     tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())

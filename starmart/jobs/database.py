@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.jobs.totals import table_totals
-from starmart.sources.jdbc import Database, read_jdbc, write_jdbc
-from starmart.sources.layers import stored_layer
+from starmart.jobs.curation import fact_sales_corrected
+from starmart.jobs.totals import null_cells, star_totals, table_totals, text_chars
+from starmart.operators.frames import union_all
+from starmart.plans.rules import AS_OF, Rules
+from starmart.runtime.scratch import materialize
+from starmart.sources.jdbc import Database, Target, read_jdbc, replace_tables
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
 
-# The integer column by which each raw table is shared among connections. The ERP tables have none
-# and are read over one. For sales it is a date, because one account can hold much of the table.
+log = logging.getLogger(__name__)
+
+# The column by whose ranges each source table is shared among connections. For sales it is the
+# order, because one account or product can hold much of the table.
 SPLIT_COLUMNS = {
-    schemas.RAW_CUSTOMERS: '"cst_id"',
-    schemas.RAW_PRODUCTS: '"prd_id"',
-    schemas.RAW_SALES: '"sls_ship_dt"',
+    schemas.RAW_CUSTOMERS.name: "cst_id",
+    schemas.RAW_PRODUCTS.name: "prd_id",
+    schemas.RAW_SALES.name: "sls_ord_num",
+    schemas.RAW_DEMOGRAPHICS.name: "cid",
+    schemas.RAW_LOCATIONS.name: "cid",
 }
 
 
@@ -25,15 +37,42 @@ def export_layer_to_database(
 ) -> DataFrame:
     """Copy a layer of the warehouse at ``source`` into the database schema of the same name.
 
-    That schema must exist, and earlier tables in it are replaced. Returns the copied tables' rows
-    and amounts.
+    That schema must exist. Its tables are replaced all together or not at all. Returns the copied
+    tables' rows and amounts.
+    """
+    warehouse = Warehouse(spark, source)
+    _export(warehouse, schemas.LAYERS[layer], database, f"{layer}.")
+    return table_totals(warehouse, schemas.LAYERS[layer]).drop("published_by")
+
+
+def publish_star_to_database(
+    spark: SparkSession, source: str, database: Database, as_of: date = AS_OF
+) -> DataFrame:
+    """Replace the star in a database's default schema by the corrected star of ``source``.
+
+    The database declares the text lengths and enforces the keys. A load that is refused or breaks
+    off raises with the reason, and leaves all old rows. Returns ``database_star_totals``.
     """
     warehouse = Warehouse(spark, source)
-    stored = stored_layer(warehouse, schemas.LAYERS[layer])
-    snapshot = {table: stored.rows_of(table) for table in schemas.LAYERS[layer]}
-    for table, rows in snapshot.items():
-        write_jdbc(rows, database, table.full_name)
-    return table_totals(warehouse, snapshot).drop("published_by")
+    warehouse.require_rules(Rules.CORRECTED, schemas.FACT_SALES)
+    if not warehouse.has(schemas.FACT_SALES):
+        warehouse = Warehouse(spark)
+        fact_sales_corrected(spark, source, warehouse, as_of)
+    _export(warehouse, schemas.STAR_TABLES, database)
+    return database_star_totals(spark, database)
+
+
+def database_star_totals(spark: SparkSession, database: Database) -> DataFrame:
+    """The control totals, null cells and text characters of the star that a database holds."""
+    star = {
+        table.name: materialize(read_jdbc(spark, database, table.name, *table.primary_key))
+        for table in schemas.STAR_TABLES
+    }
+    cells = union_all(
+        rows.agg(F.lit(name).alias("table_name"), null_cells(rows), text_chars(rows))
+        for name, rows in star.items()
+    )
+    return star_totals(star.values()).join(cells, "table_name")
 
 
 def load_raw_from_database(
@@ -43,7 +82,34 @@ def load_raw_from_database(
     warehouse = Warehouse.at(spark, warehouse)
 
     def rows_of(table: Table) -> DataFrame:
-        return read_jdbc(spark, database, table.full_name, SPLIT_COLUMNS.get(table))
+        return read_jdbc(spark, database, table.full_name, SPLIT_COLUMNS.get(table.name))
 
     warehouse.replace_all(schemas.RAW_TABLES, rows_of)
     return table_totals(warehouse, schemas.RAW_TABLES).drop("published_by")
+
+
+def load_tables(database: Database, rows: dict[Table, DataFrame], prefix: str = "") -> None:
+    """Replace the database's tables of these names, declared with their keys and text lengths."""
+    targets = [
+        Target(
+            prefix + table.name,
+            table.conform(rows[table]),
+            table.primary_key,
+            {parent.primary_key[0]: prefix + parent.name for parent in table.parents},
+            schemas.TEXT_LIMITS,
+            SPLIT_COLUMNS.get(table.name),
+        )
+        for table in rows
+    ]
+    try:
+        replace_tables(database, targets)
+    except Exception as error:
+        log.warning("the load into the database failed: %s", str(error).partition("\n")[0])
+        raise
+
+
+def _export(
+    warehouse: Warehouse, tables: Sequence[Table], database: Database, prefix: str = ""
+) -> None:
+    warehouse.require(*tables)
+    load_tables(database, dict(zip(tables, warehouse.read_together(*tables))), prefix)

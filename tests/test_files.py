@@ -6,10 +6,14 @@ import itertools
 import json
 import random
 import uuid
+from collections import defaultdict
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions.fields import split_record
@@ -17,14 +21,17 @@ from starmart.jobs import database as database_jobs
 from starmart.jobs import extracts, ingestion
 from starmart.jobs.transformation import stage_csv_folder
 from starmart.operators.constraints import ConstraintViolation
+from starmart.operators.frames import text_columns
 from starmart.runtime.files import Folder
 from starmart.sources.csv_folder import read_csv, write_csv
-from starmart.sources.jdbc import Database, read_jdbc, write_jdbc
-from starmart.sources.layers import raw_layer
-from starmart.sources.records import RunawayRecord, read_records
+from starmart.sources.delivery import DELIVERY_BLOCKS
+from starmart.sources.jdbc import Database, Target, read_jdbc, replace_tables, write_jdbc
+from starmart.sources.layers import raw_layer, read_table
+from starmart.sources.lines import lines_of_blocks, lines_of_files
+from starmart.sources.records import assemble_records
 from starmart.sources.tables import ColumnMismatch
 from starmart.sources.warehouse import Warehouse
-from tests.support import bag, frame, settings
+from tests.support import assert_as_defined, bag, frame, settings, write_source
 
 DEMOGRAPHICS = schemas.CLEAN_DEMOGRAPHICS
 
@@ -55,26 +62,103 @@ def test_a_second_export_replaces_the_first(spark, awkward_source, warehouse):
     assert counts == [raw_layer(spark, awkward_source).customers.count()] * 2
 
 
-def test_files_cut_into_many_blocks_give_the_records_that_python_reads(spark, tmp_path):
+@pytest.fixture(scope="module")
+def noise():
     chance = random.Random(3)
-    pieces = ["a", "é", ",", ",", '"', '"', '""', "\n", "\r\n"]
-    contents = {f"noise [{n}].csv": "".join(chance.choices(pieces, k=1500)) + "z" for n in range(3)}
-    contents |= {"plain.csv": 'a,"b"\r\n\n' * 300, "empty.csv": ""}
-    folder = Folder(spark, write_files(tmp_path, contents))
+    pieces = ["a", "é", ",", ",", '"', '"', '""', "\n", "\r\n", "\r", "\u2028"]
+    closes_any_quote = 'z",z'
+    texts = ("".join(chance.choices(pieces, k=1500)) + closes_any_quote for _ in range(3))
+    tidy = {"plain.csv": 'a,"b"\r\n\n' * 300, "empty.csv": "", "marked.csv": "\ufeffa\rb\r"}
+    return {f"noise [{n}].csv": text for n, text in enumerate(texts)} | tidy
+
+
+def records_by_python(texts):
+    """Each record's file, first line and fields."""
+    for file_id, text in enumerate(texts, 1):
+        reader, line_no = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")), 1
+        for fields in reader:
+            yield file_id, line_no, fields
+            line_no = reader.line_num + 1
+
+
+def assert_records(lines, texts):
+    rows, problems = assemble_records(lines)
+    found = rows.select("file_id", "line_no", split_record("line_text")).collect()
+    assert sorted(map(tuple, found)) == list(records_by_python(texts)) and problems.isEmpty()
+
+
+def test_files_cut_into_many_splits_give_the_records_that_python_reads(spark, tmp_path, noise):
+    folder = Folder(spark, write_files(tmp_path, noise))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        records = read_records(folder, list(contents))
-    found = records.select("file_id", "line_no", split_record("line_text")).collect()
-    assert sorted(map(tuple, found)) == [
-        (file_id, line_no, fields)
-        for file_id, text in enumerate(contents.values(), 1)
-        for line_no, fields in enumerate(csv.reader(io.StringIO(text, newline="")), 1)
+        assert_records(lines_of_files(folder, list(noise)), noise.values())
+
+
+def test_blocks_that_end_anywhere_give_the_records_that_python_reads(spark, noise):
+    contents = [*(text.encode() for text in noise.values()), b"endless" * 100]
+    blocks = [
+        (file_id, 2 * start, content[start : start + 7])
+        for file_id, content in enumerate(contents, 1)
+        for start in range(0, len(content), 7)
     ]
+    lines, uncut = lines_of_blocks(frame(spark, blocks[::-1], DELIVERY_BLOCKS.schema), 500)
+    assert_records(lines, noise.values())
+    assert bag(uncut) == bag([(len(contents), "line too long")])
+
+
+def test_a_delivery_of_blocks_loads_the_files_that_python_can_read(spark, small_source, warehouse):
+    contents = defaultdict(bytes)
+    for file_id, _, content in sorted(read_table(spark, small_source, DELIVERY_BLOCKS).collect()):
+        contents[file_id] += content
+    files = ingestion.load_delivery_blocks(spark, small_source, warehouse).collect()
+    assert {file.status for file in files} == {"loaded", "failed"}
+
+    expected = defaultdict(list)
+    for file in files:
+        text = contents[file.file_id].decode(errors="surrogateescape")
+        assert ("not UTF-8" in (file.reason or "")) == any("\udc80" <= c <= "\udcff" for c in text)
+        if file.status == "loaded":
+            _, *records = records_by_python([text])
+            assert file.rows_loaded == len(records)
+            expected[file.target_table] += (fields for *_, fields in records)
+    for table in schemas.RAW_TABLES:
+        stored = warehouse.read(table)
+        places = [table.columns.index(name) for name in text_columns(stored)]
+        texts = ([fields[place] or None for place in places] for fields in expected[table.name])
+        assert bag(stored.select(text_columns(stored))) == bag(texts)
+
+
+def test_an_unreadable_file_of_any_size_fails_alone(spark, tmp_path, warehouse):
+    contents = {
+        "sound.csv": 'cid,cntry\n1,"two\r\nlines \ufffd"\n',
+        "small.csv": 'cid,cntry\n2,DE\n3,"open\n',
+        "large.csv": 'cid,cntry\n4,"open\n' + f"5,{'x' * 997}\n" * 18_000,
+        "closed late.csv": 'cid,cntry\n4,"open\n' + f"5,{'x' * 997}\n" * 18_000 + '"\n',
+        "latin.csv": "",
+    }
+    manifest = [{"table": "erp_loc_a101", "file": name, "columns": 2} for name in contents]
+    folder = write_files(tmp_path / "in", contents | {"manifest.json": json.dumps(manifest)})
+    (tmp_path / "in" / "latin.csv").write_bytes("cid,cntry\n6,Dänemark\n".encode("latin-1"))
+
+    ingestion.load_raw_layer(spark, folder, warehouse)
+    assert bag(warehouse.read(schemas.RAW_LOCATIONS)) == bag([("1", "two\r\nlines \ufffd")])
+    assert dict(warehouse.findings("file_loads").select("file_name", "reason").collect()) == {
+        "sound.csv": None,
+        "small.csv": "line 3: a quote is never closed",
+        "large.csv": "line 2: a quote is never closed",
+        "closed late.csv": "line 2: record too long",
+        "latin.csv": "line 2: not UTF-8",
+    }
 
 
-def test_a_quote_that_swallows_the_file_is_an_error(spark, tmp_path):
-    folder = Folder(spark, write_files(tmp_path, {"a.csv": 'h\n"open\n' + "line\n" * 50}))
-    with pytest.raises(RunawayRecord, match="record 2 of a.csv"):
-        read_records(folder, ["a.csv"], max_record_bytes=100)
+def test_records_wider_than_their_header_fail_a_load_by_header(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        extract_files=[(n, "erp_loc_a101", f"{n}.csv", 3, "cid,cntry") for n in (1, 2)],
+        extract_lines=[(1, 2, "1,DE,extra"), (2, 2, "1,DE")],
+    )
+    files = ingestion.load_csv_by_header(spark, source)
+    assert bag(files) == bag([(1, "failed", 0, 0, True), (2, "loaded", 0, 1, True)])
+    assert_as_defined(files, source, "load_csv_by_header")
 
 
 def test_a_manifest_of_files_loads_strictly_or_by_header(spark, tmp_path, warehouse):
@@ -138,12 +222,22 @@ def test_a_hand_off_binds_by_name_and_skips_ragged_records(tmp_path, warehouse):
     change, skipped = stage_csv_folder(warehouse, DEMOGRAPHICS, folder)
     rows = warehouse.read_staged(change).selectExpr("cid", "string(bdate)", "gen")
     assert (bag(rows), skipped) == (bag([("1", "2000-01-02", "F"), (None, None, None)]), 2)
+    listed = [("a.csv", 3, 2, "M,2"), ("a.csv", 4, 4, "M,3,not a date,extra")]
+    assert bag(warehouse.findings("skipped_erp_cust_az12")) == bag(listed)
+
+
+def test_a_blank_line_of_a_hand_off_is_reported_unless_it_is_quoted(tmp_path, warehouse):
+    folder = write_files(tmp_path / "in", {"a.csv": 'cid,bdate,gen\n"1\n\n1",,F\n\n2,,M\n'})
+    change, skipped = stage_csv_folder(warehouse, DEMOGRAPHICS, folder)
+    assert (warehouse.read_staged(change).count(), skipped) == (2, 1)
+    assert bag(warehouse.findings("skipped_erp_cust_az12")) == bag([("a.csv", 5, 0, "")])
 
 
 @pytest.mark.parametrize(
     "text, error",
     [
         ("cid,bdate,gen\n1,2013,F\n", ConstraintViolation),
+        (f"cid,bdate,gen\n1,,{'F' * 51}\n", ConstraintViolation),
         ("cid,bdate,sex\n1,,F\n", ColumnMismatch),
         ("cid,bdate,cid\n1,,F\n", ColumnMismatch),
     ],
@@ -153,10 +247,10 @@ def test_a_hand_off_with_a_bad_value_or_header_is_refused(tmp_path, warehouse, t
         stage_csv_folder(warehouse, DEMOGRAPHICS, write_files(tmp_path / "in", {"a.csv": text}))
 
 
-@pytest.mark.parametrize("split_by", ['"sls_cust_id"', "LOT", None])
+@pytest.mark.parametrize("split_by", ["sls_cust_id", "sls_ord_num", "sls_prd_key", "LOT", None])
 def test_rows_come_back_from_a_database_exactly_once(spark, embedded_database, split_by):
     ids = [None, -(2**63), -1, 0, 2**63 - 1, 7, 7]
-    rows = [(" a ", None, i, 0, None, 1, Decimal("-99999999.99"), None, None) for i in ids]
+    rows = [(f" a'{i} ", None, i, 0, None, 1, Decimal("-99999999.99"), None, None) for i in ids]
     sales = frame(spark, rows, schemas.RAW_SALES.schema)
     for _ in range(2):
         write_jdbc(sales, embedded_database, "sales", slice_column="LOT")
@@ -173,7 +267,44 @@ def test_a_database_write_that_doubled_rows_is_done_again(spark, embedded_databa
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_a_repeated_task)
     write_jdbc(spark.range(5), embedded_database, "numbers")
-    assert bag(read_jdbc(spark, embedded_database, "numbers", '"id"')) == bag(spark.range(5))
+    assert bag(read_jdbc(spark, embedded_database, "numbers", "id")) == bag(spark.range(5))
+
+
+@pytest.mark.parametrize(
+    "visit, error",
+    [
+        (["9L AS shop", "'' AS note"], ConstraintViolation),
+        (["id AS shop", "repeat('x', 51) AS note"], ConstraintViolation),
+        (["if(assert_true(id < 2) IS NULL, id, 0) AS shop", "'' AS note"], PySparkException),
+    ],
+)
+def test_a_refused_or_broken_load_keeps_all_old_rows(spark, embedded_database, visit, error):
+    def load(shops, *visit):
+        visits = Target("visits", shops.selectExpr(*visit), foreign_keys={"shop": "shops"})
+        replace_tables(embedded_database, [Target("shops", shops, primary_key=["id"]), visits])
+
+    def stored(table):
+        return bag(read_jdbc(spark, embedded_database, table, split_by=None))
+
+    load(spark.range(1), "id AS shop", "'old' AS note")
+    with pytest.raises(error):
+        load(spark.range(3), *visit)
+    with pytest.raises(ConstraintViolation, match="duplicate key"):
+        load(spark.range(2).union(spark.range(2)), "id AS shop", "'' AS note")
+    assert (stored("shops"), stored("visits")) == (bag([(0,)]), bag([(0, "old")]))
+    assert len(stored("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")) == 2
+
+
+def test_connections_share_a_table_evenly_despite_extreme_values(spark, embedded_database):
+    write_jdbc(spark.range(89).union(spark.range(2**62, 2**62 + 1)), embedded_database, "numbers")
+    rows = read_jdbc(spark, embedded_database, "numbers", "id")
+    assert bag(rows.groupBy(F.spark_partition_id()).count().select("count")) == bag([(30,)] * 3)
+
+
+def test_the_star_is_published_and_measured_in_a_database(spark, awkward_source, embedded_database):
+    roomy = replace(embedded_database, units_per_character=2)
+    totals = database_jobs.publish_star_to_database(spark, awkward_source, roomy)
+    assert_as_defined(totals, awkward_source, "corrected_star_totals")
 
 
 def test_a_layer_goes_to_a_database_and_back(spark, small_source, warehouse, embedded_database):
