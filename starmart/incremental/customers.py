@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.incremental.merge import bucket_of, merge_batch
+from starmart.incremental.merge import merge_into_buckets
 from starmart.operators.cleansing import keep_latest
 from starmart.operators.ordering import number_rows
 from starmart.plans.cleaning import CUSTOMER_TEXT, latest_customer_records, standardise_customers
@@ -14,7 +14,7 @@ from starmart.sources.ledger import Batch
 from starmart.sources.tables import Table, nested, schema_of
 from starmart.sources.warehouse import Warehouse
 
-IDS_PER_RUN = 2**20
+IDS_PER_RUN = 2**10
 
 # Same-day ties are settled on the raw text, so that is stored next to the cleaned columns.
 CUSTOMER_STATE = schema_of(
@@ -30,11 +30,14 @@ KEYED_CUSTOMERS = Table(
 )
 
 
+def id_run() -> Column:
+    """What customers with neighbouring ids have in common."""
+    return F.expr(f"cst_id DIV {IDS_PER_RUN}")
+
+
 def customer_states(records: DataFrame) -> DataFrame:
-    """The cleaned customers among some raw records, in the shape of ``CUSTOMER_STATE``."""
-    latest = latest_customer_records(records).withColumns(
-        {"raw": F.struct(*CUSTOMER_TEXT), "bucket": bucket_of(F.expr(f"cst_id DIV {IDS_PER_RUN}"))}
-    )
+    """The cleaned customers among some raw records, each with its ``raw`` text."""
+    latest = latest_customer_records(records).withColumn("raw", F.struct(*CUSTOMER_TEXT))
     return standardise_customers(latest)
 
 
@@ -62,8 +65,8 @@ def upsert_customers(warehouse: Warehouse, records: DataFrame, batch_number: int
         offered = incoming.join(keys, "cst_id").withColumn("updated_batch", F.lit(batch_number))
         return newest_states(stored, offered)
 
-    batch = Batch(str(batch_number))
-    return merge_batch(warehouse, KEYED_CUSTOMERS, batch, customer_states(records), combine)
+    batch, states = Batch(str(batch_number)), customer_states(records)
+    return merge_into_buckets(warehouse, KEYED_CUSTOMERS, batch, states, id_run(), combine)
 
 
 def keyed_customers(warehouse: Warehouse) -> DataFrame:

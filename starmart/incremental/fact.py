@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from starmart import schemas
 from starmart.plans import facts
 from starmart.plans.cleaning import clean_sales_corrected
+from starmart.plans.rules import Rules
+from starmart.runtime.scratch import materialize, releasing_scratch
 from starmart.runtime.session import concurrently
 from starmart.sources.ledger import Batch
 from starmart.sources.warehouse import Warehouse
@@ -15,25 +17,30 @@ from starmart.sources.warehouse import Warehouse
 def append_sales_to_fact(warehouse: Warehouse, sales: DataFrame, batch_number: int) -> bool:
     """Clean a batch of whole raw orders and append it to the fact and to its quarantine.
 
-    Lines resolve against the stored dimensions by the corrected rules, and sales keys go on from
-    the last one. The stored raw customers tell dropped ones from unknown ones. False if repeated.
+    Lines resolve against the stored dimensions by the corrected rules, and a star by other rules
+    is refused. Sales keys go on from the last one, so no stored fact row is read. The stored raw
+    customers tell dropped ones from unknown ones. False if repeated.
     """
     batch = Batch(str(batch_number))
     if warehouse.has_batch(schemas.FACT_SALES, batch):
         return False
+    warehouse.require_rules(Rules.CORRECTED, schemas.DIM_CUSTOMERS, schemas.FACT_SALES)
     warehouse.require(schemas.RAW_CUSTOMERS, *schemas.FACT_SALES.parents)
-    customers, products, stored = warehouse.read_together(*schemas.STAR_TABLES)
-    cleaned, keys, stored_rows = concurrently(
-        warehouse.spark,
-        lambda: clean_sales_corrected(schemas.RAW_SALES.conform(sales)),
-        lambda: facts.KeyResolver.of(customers, products),
-        stored.count,
-    )
-    added, left_out = facts.fact_sales(cleaned, keys, first_key=stored_rows + 1)
-    unresolved = facts.explain_left_out(left_out, warehouse.read(schemas.RAW_CUSTOMERS))
-    warehouse.publish(
-        warehouse.stage_append(schemas.FACT_SALES, added),
-        warehouse.stage_append(schemas.UNRESOLVED_SALES, unresolved),
-        batch=batch,
-    )
+    customers, products, _ = warehouse.read_together(*schemas.STAR_TABLES)
+    with releasing_scratch(warehouse.spark):
+        cleaned, keys = concurrently(
+            warehouse.spark,
+            lambda: clean_sales_corrected(materialize(schemas.RAW_SALES.conform(sales))),
+            lambda: facts.KeyResolver.of(customers, products),
+        )
+        last_key = warehouse.entry(schemas.FACT_SALES).top_key or 0
+        added = facts.fact_sales(cleaned, keys, first_key=last_key + 1)
+        listed = warehouse.read(schemas.RAW_CUSTOMERS)
+        unresolved = facts.explain_left_out(keys.left_out(cleaned), listed)
+        warehouse.publish(
+            warehouse.stage_append(schemas.FACT_SALES, added, is_clustered=True),
+            warehouse.stage_append(schemas.UNRESOLVED_SALES, unresolved),
+            batch=batch,
+            rules=Rules.CORRECTED,
+        )
     return True

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.incremental.merge import bucket_of, merge_batch
+from starmart.incremental.merge import merge_into_buckets
 from starmart.operators.frames import union_all
 from starmart.operators.joins import join_on
 from starmart.plans.cleaning import close_product_versions, product_number, standardise_products
@@ -14,8 +14,6 @@ from starmart.sources.ledger import Batch
 from starmart.sources.tables import Table, nested, schema_of
 from starmart.sources.warehouse import Warehouse
 
-PRODUCT_BUCKETS = 16
-
 # Versions are grouped and ordered by their raw values, so those are stored next to the cleaned
 # ones. ``action`` is what the batch ``changed_by`` did to the row.
 PRODUCT_HISTORY = Table(
@@ -39,14 +37,13 @@ def merge_product_versions(warehouse: Warehouse, versions: DataFrame, batch_numb
     """
     number = product_number("raw.prd_key")
     incoming = schemas.RAW_PRODUCTS.conform(versions).select(F.struct("*").alias("raw"))
-    incoming = incoming.withColumn("bucket", bucket_of(number, PRODUCT_BUCKETS))
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         arrivals = incoming.select(number.alias("number")).distinct()
         untouched = join_on(stored, arrivals, number, "number", "left_anti")
         affected = join_on(stored, arrivals, number, "number", "left_semi")
         reopened = union_all([affected, incoming]).selectExpr(
-            "raw.*", "raw", "bucket", "action", "changed_by", "prd_end_dt AS old_end"
+            "raw.*", "raw", "action", "changed_by", "prd_end_dt AS old_end"
         )
         # Identical rows keep their places: new ones last, and stored ones in order of their ends.
         closed = close_product_versions(
@@ -62,7 +59,8 @@ def merge_product_versions(warehouse: Warehouse, versions: DataFrame, batch_numb
         )
         return untouched.unionByName(standardise_products(marked.drop("is_new", "old_end")))
 
-    return merge_batch(warehouse, PRODUCT_HISTORY, Batch(str(batch_number)), incoming, combine)
+    batch = Batch(str(batch_number))
+    return merge_into_buckets(warehouse, PRODUCT_HISTORY, batch, incoming, number, combine)
 
 
 def product_history(warehouse: Warehouse, batch_number: int) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.functions.dates import is_date_code
+from starmart.functions.dates import month_of_code
 from starmart.functions.numbers import money_total
 from starmart.incremental.merge import partitions_of
 from starmart.operators.cleansing import override_by_key
@@ -15,8 +15,6 @@ from starmart.plans.cleaning import clean_sales
 from starmart.sources.tables import Table, nested, schema_of
 from starmart.sources.warehouse import Warehouse
 
-UNDATED_MONTH = 0
-
 # Fixes name the order number as it was delivered, so that is stored next to the trimmed one.
 SALES_BY_MONTH = Table(
     schemas.TRANSFORMATION,
@@ -30,11 +28,6 @@ SALES_BY_MONTH = Table(
 )
 
 
-def month_of_code(name: str) -> Column:
-    """The yyyymm of the named column's date code, or ``UNDATED_MONTH`` if it is not valid."""
-    return F.when(is_date_code(name), F.expr(f"int({name} DIV 100)")).otherwise(UNDATED_MONTH)
-
-
 def store_sales_by_month(warehouse: Warehouse, sales: DataFrame, fixes: DataFrame) -> DataFrame:
     """Replace ``transformation.sales_by_month`` by raw sales, cleaned with the fixes so far."""
     cleaned = clean_sales(sales.withColumn("raw", F.struct("sls_ord_num")), fixes)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart import schemas
-from starmart.incremental.customers import CUSTOMER_STATE, customer_states, newest_states
-from starmart.incremental.merge import merge_batch
+from starmart.incremental.customers import CUSTOMER_STATE, customer_states, id_run, newest_states
+from starmart.incremental.merge import merge_into_buckets
 from starmart.sources.ledger import Batch
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
@@ -22,7 +22,8 @@ def stream_customers(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Upsert arriving raw customer records. A late, older record never replaces a newer one."""
 
     def store(records: DataFrame, batch: Batch) -> None:
-        merge_batch(warehouse, LATEST_CUSTOMERS, batch, customer_states(records), newest_states)
+        states = customer_states(records)
+        merge_into_buckets(warehouse, LATEST_CUSTOMERS, batch, states, id_run(), newest_states)
 
     records = inbox.read(warehouse.spark, schemas.RAW_CUSTOMERS)
     return start_stream("customers", records, inbox, warehouse, [LATEST_CUSTOMERS], store)

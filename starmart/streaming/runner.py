@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.runtime.scratch import releasing_scratch
 from starmart.sources.ledger import Batch
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
@@ -54,7 +55,8 @@ def start_stream(
     def store_once(micro_batch: DataFrame, number: int) -> None:
         batch = Batch(name, number)
         if not warehouse.has_batch(targets[0], batch):
-            store(micro_batch, batch)
+            with releasing_scratch(warehouse.spark):
+                store(micro_batch, batch)
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
             for table in targets:
                 warehouse.compact(table)

@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart import schemas
-from starmart.functions.dates import code_to_date, is_date_code
+from starmart.functions.dates import code_to_date, is_date_code, month_of_code
 from starmart.functions.numbers import magnitude, money_total, total
 from starmart.functions.text import blank_to_null
-from starmart.incremental.merge import bucket_of, merge_batch, partitions_of
-from starmart.incremental.restatement import month_of_code
+from starmart.incremental.merge import merge_into_buckets, partitions_of
 from starmart.operators.frames import select_once, union_all
+from starmart.operators.joins import prepare_lookup, split_by_keys
 from starmart.plans import facts
 from starmart.plans.cleaning import clean_sales, day_before_shipping
+from starmart.plans.rules import Rules
 from starmart.sources.ledger import Batch
 from starmart.sources.tables import Table, schema_of
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.runner import Inbox, start_stream
 
 # Orders whose numbers differ only in so many last characters are stored together.
-ORDER_RUN_DIGITS = 5
+ORDER_RUN_DIGITS = 3
 
 LIVE_FACT_SALES = Table(
     schemas.CURATED, "live_fact_sales", schema_of(*schemas.FACT_SALES.schema.fields[1:])
@@ -36,6 +37,7 @@ SEEN_LINES = Table(
     "seen_sales_lines",
     schema_of(*schemas.RAW_SALES.schema, order_month="int"),
     partition_by="order_month",
+    sort_by=("sls_order_dt",),
 )
 DAILY_REVENUE = Table(
     schemas.CURATED,
@@ -62,10 +64,12 @@ def stream_fact(warehouse: Warehouse, inbox: Inbox, fixes: DataFrame) -> Streami
     """Append arriving lines to ``curated.live_fact_sales``, keyed by the stored dimensions.
 
     An order may still be incomplete, so only the listed ``fixes`` mend dates. The dimensions are
-    those published when the stream starts. A line that lacks a key goes to quarantine.
+    those published when the stream starts, and must follow the corrected rules. A line that lacks a
+    key goes to quarantine.
     """
     dimensions = (schemas.DIM_CUSTOMERS, schemas.DIM_PRODUCTS)
     warehouse.require(*dimensions)
+    warehouse.require_rules(Rules.CORRECTED, schemas.DIM_CUSTOMERS)
     keys = facts.KeyResolver.of(*warehouse.read_together(*dimensions))
     tables = [LIVE_FACT_SALES, LIVE_UNRESOLVED_SALES]
     columns = facts.line_columns([*LIVE_FACT_SALES.columns, *LIVE_UNRESOLVED_SALES.columns])
@@ -83,16 +87,10 @@ def stream_fact(warehouse: Warehouse, inbox: Inbox, fixes: DataFrame) -> Streami
 
 
 def stream_revenue(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Keep ``curated.daily_revenue`` current, counting a line once however often it is sent.
-
-    Copies share their order date, so a line is looked for only among its own month's seen lines.
-    """
+    """Keep ``curated.daily_revenue`` current, counting a line once however often it is sent."""
 
     def store(lines: DataFrame, batch: Batch) -> None:
-        seen = warehouse.read(SEEN_LINES, partitions_of(lines, "order_month"))
-        sightings = union_all([lines, seen.withColumn("seen", F.lit(True))]).groupBy(*lines.columns)
-        unseen = sightings.agg(F.count("seen").alias("seen")).where("seen = 0").drop("seen")
-        remembered = warehouse.stage_append(SEEN_LINES, unseen)
+        remembered = warehouse.stage_append(SEEN_LINES, _unseen_lines(warehouse, lines))
         additions = warehouse.read_added(remembered).select(
             code_to_date("sls_order_dt").alias("order_date"),
             F.lit(1).alias("lines"),
@@ -119,7 +117,8 @@ def stream_orders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """
 
     def store(lines: DataFrame, batch: Batch) -> None:
-        merge_batch(warehouse, DATED_ORDERS, batch, _as_orders(lines), _revise_orders)
+        run = F.expr(f"left(order_number, length(order_number) - {ORDER_RUN_DIGITS})")
+        merge_into_buckets(warehouse, DATED_ORDERS, batch, _as_orders(lines), run, _revise_orders)
 
     lines = inbox.read(warehouse.spark, schemas.RAW_SALES)
     needed = lines.select("sls_ord_num", "sls_order_dt", "sls_ship_dt", "sls_sales")
@@ -131,11 +130,27 @@ def dated_orders(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DATED_ORDERS).drop("bucket")
 
 
+def _unseen_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The distinct lines that no earlier batch held.
+
+    Copies share their order date, so only the seen lines of the batch's days are read. Of those,
+    only the few whose hash the batch may hold are shuffled to be compared in full.
+    """
+    arrivals = prepare_lookup(lines)
+    days = partitions_of(arrivals.unhinted, F.expr("if(order_month = 0, 0, sls_order_dt)"))
+    nearby = warehouse.read(SEEN_LINES, {day // 100 for day in days}).where(
+        f"order_month = 0 OR sls_order_dt IN ({', '.join(map(str, [0, *days]))})"
+    )
+    seen, _ = split_by_keys(nearby, arrivals, lines.columns)
+    sightings = union_all([arrivals.unhinted, seen.withColumn("seen", F.lit(True))])
+    counted = sightings.groupBy(*lines.columns).agg(F.count("seen").alias("seen"))
+    return counted.where("seen = 0").drop("seen")
+
+
 def _as_orders(lines: DataFrame) -> DataFrame:
     """Each line as an order of one line."""
     is_dated = is_date_code("sls_order_dt")
     source = F.when(is_dated, "order").when(is_date_code("sls_ship_dt"), "shipping")
-    run = F.expr(f"left(order_number, length(order_number) - {ORDER_RUN_DIGITS})")
     orders = lines.select(
         blank_to_null("sls_ord_num").alias("order_number"),
         F.coalesce(code_to_date("sls_order_dt"), day_before_shipping()).alias("order_date"),
@@ -144,14 +159,14 @@ def _as_orders(lines: DataFrame) -> DataFrame:
         (~is_dated).cast("int").alias("undated_lines"),
         F.abs("sls_sales").alias("amount"),
     )
-    return orders.where("order_number IS NOT NULL").withColumn("bucket", bucket_of(run))
+    return orders.where("order_number IS NOT NULL")
 
 
 def _revise_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     stated = "min(if(date_source = 'order', order_date, NULL))"
     return (
         stored.unionByName(incoming)
-        .groupBy("order_number", "bucket")
+        .groupBy("order_number")
         .agg(
             F.expr(f"coalesce({stated}, min(order_date)) AS order_date"),
             F.expr(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starmart import cli, schemas
-from starmart.incremental import customers, fact, parking, products, restatement, summary
+from starmart.incremental import customers, fact, merge, parking, products, restatement, summary
 from starmart.jobs import curation, ingestion
 from tests.support import assert_as_defined, bag, defined_rows, frame, run_sql
 
@@ -38,7 +38,9 @@ def test_upserts_in_any_order_give_the_cleaned_customers(spark, awkward_source,
     assert_as_defined(cleaned, awkward_source, "clean_customers")
 
 
-def test_upserts_say_which_batch_did_what_and_spare_distant_ids(spark, warehouse):
+def test_upserts_say_which_batch_did_what_and_spare_distant_ids(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_BUCKET", 1)
+    monkeypatch.setattr(merge, "MAX_BUCKETS", 4)
     distant = 5 * customers.IDS_PER_RUN
     first = [record(cst_id, "a", 2022) for cst_id in (7, 8, 9, distant)]
     second = [record(1, "b", 2020), record(7, "b", 2023), record(8, "b", 2021), first[2]]

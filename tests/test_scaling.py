@@ -1,16 +1,28 @@
 """The plans keep the properties that matter on a cluster."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from starmart.operators import joins, ordering
+from starmart import schemas
+from starmart.functions.dates import month_of_code
+from starmart.incremental import merge
+from starmart.incremental.fact import append_sales_to_fact
+from starmart.incremental.products import PRODUCT_HISTORY, merge_product_versions
+from starmart.jobs import curation, ingestion
+from starmart.operators import cleansing, joins, ordering
 from starmart.plans import cleaning
 from starmart.reports import customers, orders, products, revenue
 from starmart.runtime import scratch
+from starmart.runtime.session import concurrently
+from starmart.sources.delivery import open_delivery
 from starmart.sources.layers import raw_layer
-from tests.support import NO_BROADCAST, final_plan, settings
+from starmart.streaming import sales as sales_streams
+from tests.support import NO_BROADCAST, final_plan, frame, measured, settings
 
 # The JVM does not compile a longer method, and interpreting one is several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -81,6 +93,106 @@ def test_sound_sales_lines_are_cleaned_without_a_shuffle_and_pruned(spark, small
     assert "ReadSchema: struct<sls_cust_id:bigint,sls_order_dt:int>" in plan
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        revenue.revenue_by_country_category_year,
+        revenue.revenue_rollup,
+        revenue.monthly_revenue_trend,
+        revenue.revenue_bridge,
+        revenue.revenue_by_age_gender,
+        revenue.approx_amount_quantiles,
+        products.product_margin,
+        products.top_products_per_country,
+        products.product_abc_classes,
+        orders.order_summary,
+        orders.shipping_performance,
+        customers.customer_lifetime_summary,
+    ],
+)
+def test_reports_split_the_join_on_the_best_seller(spark, small_source, monkeypatch, report):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, *arguments, **options):
+        if "sales_amount" in writer._df._jdf.queryExecution().analyzed().toString():
+            plans.append(final_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "23",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    with settings(spark, SKEW_AT_TEST_SCALE | many_tasks):
+        plans.append(final_plan(report(spark, small_source)))
+    on_product = r"Join(\(skew=true\))? \[(?:coalesce\()?product_number.*_key"
+    product_joins = re.findall(on_product, "\n".join(plans))
+    assert product_joins and all(product_joins)
+
+
+def test_a_long_list_of_overrides_shuffles_only_the_rows_on_it(spark):
+    overrides = spark.range(1, 600, 3).selectExpr("int(id)", "-1")
+    with settings(spark, NO_BROADCAST), measured(spark) as records:
+        mended = cleansing.override_by_key(hot_rows(spark), "k", "v", overrides)
+        assert mended.selectExpr("count(*)", "count_if(v = -1)").first() == (60_000, 200)
+    assert records["shuffled"] < 1_000
+
+
+def test_the_fact_is_written_once_and_an_append_does_not_read_it(spark, medium_source, warehouse):
+    sales = raw_layer(spark, medium_source).sales
+    with measured(spark) as load:
+        curation.fact_sales_corrected(spark, medium_source, warehouse)
+    assert load["written"] < 1.5 * sales.count() and load["read"] < 7.5 * sales.count()
+    assert len(warehouse.read(schemas.FACT_SALES, [202401]).inputFiles()) <= 2
+
+    warehouse.replace(schemas.RAW_CUSTOMERS, raw_layer(spark, medium_source).customers)
+    batch = frame(spark, sales.take(20), sales.schema)
+    with measured(spark) as append:
+        assert append_sales_to_fact(warehouse, batch, 1)
+    assert append["read"] < warehouse.read(schemas.FACT_SALES).count()
+
+
+def test_a_delivery_is_read_once_to_judge_it_and_once_to_load_it(spark, small_source):
+    with measured(spark) as records:
+        ingestion.load_raw_layer(spark, small_source)
+    assert records["read"] < 2.2 * open_delivery(spark, small_source).records.count()
+
+
+def test_a_few_late_versions_rewrite_little_of_a_grown_history(spark, warehouse, monkeypatch):
+    def versions(first, last):
+        key, start = "concat('SH-TN-', id) AS prd_key", "DATE '2020-01-01' AS prd_start_dt"
+        return spark.range(first, last).selectExpr(key, start).to(schemas.RAW_PRODUCTS.schema)
+
+    monkeypatch.setattr(merge, "ROWS_PER_BUCKET", 100)
+    for number, batch in enumerate([versions(0, 300), versions(300, 4_000), versions(0, 3)]):
+        before = set(warehouse.folders(PRODUCT_HISTORY))
+        merge_product_versions(warehouse, batch, number)
+    assert len(before) == 32 and len(before - set(warehouse.folders(PRODUCT_HISTORY))) <= 3
+    history = warehouse.read(PRODUCT_HISTORY)
+    assert history.selectExpr("count(*)", "count(prd_end_dt)").first() == (4_003, 3)
+
+
+def test_a_small_batch_of_sales_shuffles_few_of_the_seen_lines(spark, medium_source, warehouse):
+    sales = raw_layer(spark, medium_source).sales
+    seen = warehouse.replace(
+        sales_streams.SEEN_LINES, sales.withColumn("order_month", month_of_code("sls_order_dt"))
+    )
+    resent = seen.sample(0.004, seed=1).collect()
+    batch = frame(spark, [*resent, *[("NEW", *resent[0][1:])] * 2], seen.schema)
+    with measured(spark) as records:
+        unseen = sales_streams._unseen_lines(warehouse, batch).collect()
+    assert [line.sls_ord_num for line in unseen] == ["NEW"] and records["shuffled"] < 1_000
+
+
+def test_a_step_frees_its_intermediate_tables(spark):
+    with scratch.releasing_scratch(spark):
+        (stored,) = concurrently(spark, lambda: scratch.materialize(spark.range(3)))
+        file = Path(urlparse(stored.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file, *_) = scratch.materialize(spark.range(3)).inputFiles()
     assert spark.conf.get(scratch.SHARED_FOLDER_SETTING) in file
