@@ -16,7 +16,7 @@ from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
 
 WEEKS_PER_YEAR = 365.2425 / 7
 RECENT_WEEKS = 52
-HISTORY_WEEKS = 5 * RECENT_WEEKS
+HALF_LIFE_YEARS = 5
 HARMONICS = 8
 RIDGE = 1.0
 
@@ -24,13 +24,17 @@ RIDGE = 1.0
 def seasonal_forecast(units: Mapping[int, int], weeks: int) -> list[float]:
     """Continue a series over weeks 0 and on, from its values in negative weeks; absent ones are 0.
 
-    The model is a line plus yearly harmonics, fitted by ridge regression. With under a year of
-    history there is no telling season from trend, and the mean is used.
+    The model is a line plus yearly harmonics, fitted to all weeks by weighted ridge regression. A
+    week's weight halves every ``HALF_LIFE_YEARS``. It is also next to nothing until sales add up to
+    an ordinary week's, so the silence after a stray early line is not mistaken for years without
+    demand. The less history there is, the harder the penalty pulls towards the mean.
     """
     past = np.arange(min(units, default=-1), 0)
     observed = np.array([units.get(week, 0) for week in past], dtype=float)
-    if len(past) < RECENT_WEEKS:
-        return [float(observed.mean())] * weeks
+    if not observed.any():
+        return [0.0] * weeks
+    started = np.minimum(np.cumsum(observed) / _ordinary_week(observed), 1) ** 2
+    weights = started * 0.5 ** (-past / WEEKS_PER_YEAR / HALF_LIFE_YEARS)
 
     def terms(week: np.ndarray) -> np.ndarray:
         years = week / WEEKS_PER_YEAR
@@ -38,9 +42,15 @@ def seasonal_forecast(units: Mapping[int, int], weeks: int) -> list[float]:
         return np.column_stack([np.ones_like(years), years, np.sin(angles), np.cos(angles)])
 
     known = terms(past)
-    penalty = np.diag([0.0] + [RIDGE] * (known.shape[1] - 1))
-    weights = np.linalg.solve(known.T @ known + penalty, known.T @ observed)
-    return np.maximum(terms(np.arange(weeks)) @ weights, 0).tolist()
+    ridge = RIDGE * (1 + (RECENT_WEEKS / weights.sum()) ** 4)
+    penalty = np.diag([0.0] + [ridge] * (known.shape[1] - 1))
+    fitted = np.linalg.solve(known.T * weights @ known + penalty, known.T @ (weights * observed))
+    return np.maximum(terms(np.arange(weeks)) @ fitted, 0).tolist()
+
+
+def _ordinary_week(observed: np.ndarray) -> float:
+    """The median of the year's worth of busiest weeks, which neither strays nor spikes move."""
+    return float(np.median(np.sort(observed[observed > 0])[-RECENT_WEEKS:]))
 
 
 def demand_forecast(
@@ -63,14 +73,13 @@ def demand_forecast(
         .groupBy("category", week.alias("week"))
         .agg(total("quantity").alias("units"))
     )
-    history = weekly.where(F.col("week").between(-HISTORY_WEEKS, -1))
+    history = weekly.where("week < 0")
     overall = dict(history.groupBy("week").agg(total("units")).collect())
     recent_overall = sum(overall.get(-back, 0) for back in range(1, RECENT_WEEKS + 1))
     expected_overall = seasonal_forecast(overall, weeks)
 
     forecasts = (
-        weekly.where("week < 0")
-        .groupBy("category")
+        history.groupBy("category")
         .agg(F.expr(f"sum(if(week >= -{RECENT_WEEKS}, units, 0)) AS recent"))
         .select("*", F.posexplode(F.lit(expected_overall)).alias("week", "overall"))
         .join(weekly, ["category", "week"], "left")

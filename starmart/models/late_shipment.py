@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import json
-import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.models.classification import fit_probability, prediction_quality
 from starmart.operators.cleansing import drop_incomplete
+from starmart.operators.joins import Lookup, join_on, prepare_lookup
 from starmart.plans.mart import Mart
 from starmart.runtime.scratch import materialize
 from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
 
-MODEL_CATEGORIES = 2_000
 SHRINKAGE_ORDERS = 20
 
 # What is known of an order when it is placed. All are categories.
@@ -37,27 +35,30 @@ def order_outcomes(lines: DataFrame) -> DataFrame:
     )
 
 
-def category_risks(examples: DataFrame) -> dict[str, Column]:
-    """Each feature as a number: the log of how much more often its category is late than usual.
+def category_risks(examples: DataFrame) -> Lookup:
+    """Per ``feature`` and ``category``, the log of how much more often it is late than usual.
 
-    The fewer orders a category has, the closer to usual it is taken to be. The model keeps the
-    commonest ``MODEL_CATEGORIES``; any other, like one never seen, counts as usual.
+    The fewer orders a category has, the closer to usual it is taken to be.
     """
     counts = [F.expr("sum(weight) AS orders"), F.expr("sum(if(late, weight, 0)) AS late")]
     orders, late = examples.agg(*counts).first()
     usual = ((late or 0) + 1) / ((orders or 0) + 2)
-    categories = (
+    share = (F.col("late") + SHRINKAGE_ORDERS * usual) / (F.col("orders") + SHRINKAGE_ORDERS)
+    return prepare_lookup(
         examples.unpivot(["late", "weight"], list(FEATURES), "feature", "category")
         .groupBy("feature", "category")
         .agg(*counts)
-        .orderBy(F.desc("orders"), "feature", "category")
+        .select("feature", "category", F.log(share / usual).alias("risk"))
     )
-    risks: dict[str, dict[str, float]] = {name: {} for name in FEATURES}
-    for feature, category, orders, late in categories.take(MODEL_CATEGORIES):
-        share = (late + SHRINKAGE_ORDERS * usual) / (orders + SHRINKAGE_ORDERS)
-        risks[feature][category] = math.log(share / usual)
-    tables = {n: F.from_json(F.lit(json.dumps(r)), "map<string,double>") for n, r in risks.items()}
-    return {n: F.coalesce(F.try_element_at(table, n), F.lit(0.0)) for n, table in tables.items()}
+
+
+def with_risks(orders: DataFrame, risks: Lookup) -> DataFrame:
+    """Replace each feature by its category's risk. One that was never seen counts as usual."""
+    for name in FEATURES:
+        own = risks.unhinted.where(F.col("feature") == name).drop("feature")
+        found = join_on(orders, risks.no_larger(own), name, "category")
+        orders = found.withColumn(name, F.zeroifnull("risk")).drop("risk")
+    return orders
 
 
 def late_shipment_model(
@@ -78,9 +79,9 @@ def late_shipment_model(
     earlier = orders.where(F.col("order_date") < cutoff)
     examples = materialize(earlier.groupBy("late", *FEATURES).agg(F.count("*").alias("weight")))
     risks = category_risks(examples)
-    probability = fit_probability(examples.withColumns(risks), list(risks), "late")
+    probability = fit_probability(with_risks(examples, risks), list(FEATURES), "late")
     later = orders.where(F.col("order_date") >= cutoff)
-    scored = later.withColumns(risks).withColumn("probability", probability)
+    scored = with_risks(later, risks).withColumn("probability", probability)
     quality = prediction_quality(scored, "late")
     Warehouse.at(spark, warehouse).report("late_shipment_quality", quality)
     return scored.select("order_number", "late", "probability")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import nulls_last
+from starmart.functions.numbers import total
 from starmart.functions.text import ascii_lower
 from starmart.operators.joins import join_on
 from starmart.plans.cleaning import cleaned_layer
@@ -18,12 +20,15 @@ from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
 
 LINES = tuple(PRODUCT_LINES.values())
 
-# What tells of a product's line, from the weakest hint to the strongest.
-HINTS = ("prd_subcategory", "first_word")
+# A hint that few examples share says little: it is pulled to the overall shares by so many more.
+PRIOR_EXAMPLES = 4
 
 
 def first_versions(products: DataFrame) -> DataFrame:
-    """Each cleaned product as it was first listed, with its hints and its ``known_line`` if any."""
+    """Each cleaned product as it was first listed, with its ``known_line`` if any.
+
+    Its ``hints`` are all the words of its name, and its subcategory.
+    """
     order = nulls_last("prd_start_dt", "prd_id", "prd_line", "prd_nm", "prd_subcategory")
     version = F.struct("prd_start_dt", "prd_line", "prd_nm", "prd_subcategory")
     first = (
@@ -31,35 +36,49 @@ def first_versions(products: DataFrame) -> DataFrame:
         .groupBy(F.col("prd_key").alias("product_number"))
         .agg(F.min_by(version, order).alias("first"))
     )
+    name = ascii_lower(F.coalesce("first.prd_nm", F.lit("")))
+    words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), 0)
+    subcategory = F.concat(F.lit("in "), "first.prd_subcategory")
     return first.select(
         "product_number",
         "first.prd_start_dt",
-        "first.prd_subcategory",
-        ascii_lower(F.substring_index("first.prd_nm", " ", 1)).alias("first_word"),
+        F.array_compact(F.array_union(words, F.array(subcategory))).alias("hints"),
         F.when(F.col("first.prd_line").isin(*LINES), F.col("first.prd_line")).alias("known_line"),
     )
 
 
 def predict_lines(examples: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each product's likeliest line as ``predicted_line``.
+    """Each product's number and known line, and its likeliest line as ``predicted_line``.
 
-    The lines' shares among all examples are refined hint by hint: the examples that share the hint
-    each cast a vote, and the estimate so far counts as one more.
+    Every hint votes for the lines that it goes with more often than usual. Its vote is discounted
+    by how well chance explains its examples, so the many idle words of a name cannot drown out the
+    telling one, wherever that stands.
     """
-    votes = [F.expr(f"count_if(known_line = '{line}') AS votes_{line}") for line in LINES]
-    overall = examples.agg(*votes).first()
-    shares = {line: F.lit((n + 1) / (sum(overall) + len(LINES))) for line, n in zip(LINES, overall)}
-    estimated = products.withColumns(shares)
-    for hint in HINTS:
-        tally = examples.groupBy(hint).agg(F.count("*").alias("voters"), *votes)
-        refined = {
-            line: F.expr(f"coalesce((votes_{line} + {line}) / (voters + 1), {line})")
-            for line in LINES
-        }
-        estimated = join_on(estimated, tally, hint, hint).withColumns(refined)
-        estimated = estimated.select(*products.columns, *LINES)
-    best = F.greatest(*(F.expr(f"struct({line} AS share, '{line}' AS line)") for line in LINES))
-    return estimated.select(*products.columns, best["line"].alias("predicted_line"))
+    counts = [F.expr(f"count_if(known_line = '{line}') AS {line}") for line in LINES]
+    overall = examples.agg(*counts).first()
+    usual = {line: (n + 1) / (sum(overall) + len(LINES)) for line, n in zip(LINES, overall)}
+
+    voters = sum(map(F.col, LINES))
+    chi_square = sum((F.col(line) - voters * p) ** 2 / (voters * p) for line, p in usual.items())
+    trust = F.greatest(1 - F.try_divide(F.lit(len(LINES) - 1), chi_square), F.lit(0.0))
+
+    def vote(line: str) -> Column:
+        lift = (F.col(line) / usual[line] + PRIOR_EXAMPLES) / (voters + PRIOR_EXAMPLES)
+        return (trust * F.log(lift)).alias(line)
+
+    tally = examples.withColumn("hint", F.explode("hints")).groupBy("hint").agg(*counts)
+    cast = join_on(
+        products.withColumn("hint", F.explode_outer("hints")),
+        tally.select("hint", *map(vote, LINES)),
+        "hint",
+        "hint",
+    )
+    scores = (
+        F.struct((total(line) + math.log(p)).alias("score"), F.lit(line).alias("line"))
+        for line, p in usual.items()
+    )
+    best = F.greatest(*scores)["line"].alias("predicted_line")
+    return cast.groupBy("product_number", "known_line").agg(best)
 
 
 def product_line_imputation(
@@ -79,4 +98,4 @@ def product_line_imputation(
         "count(known_line) AS cases", "avg(int(known_line = predicted_line)) AS accuracy"
     )
     Warehouse.at(spark, warehouse).report("product_line_quality", accuracy)
-    return predicted.select("product_number", "known_line", "predicted_line")
+    return predicted

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -17,6 +18,9 @@ from starmart.runtime.scratch import materialize
 from starmart.sources.tables import Table, schema_of
 from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
 
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 100
 MEASURES = ("recency_days", "frequency", "monetary")
 
 # A customer's coordinate for a measure is (ln(1 + value) - mean) / deviation, or 0 if that is 0.
@@ -54,8 +58,10 @@ def customer_segments(
     }
     to_point = VectorAssembler(inputCols=list(coordinates), outputCol="features")
     points = to_point.transform(customers.withColumns(coordinates))
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
-    model = k_means.fit(points)
+    k_means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=0.01)
+    model = k_means.setPredictionCol("segment").fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        log.warning("the segments' centres still moved after %d iterations", MAX_ITERATIONS)
 
     learned = [
         (segment, name, float(position), *scaling)

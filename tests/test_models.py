@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from starmart import schemas
 from starmart.definitions import sql_definition
 from starmart.models import (
     forecast,
@@ -15,7 +16,8 @@ from starmart.models import (
     repeat_purchase,
     segments,
 )
-from tests.support import bag, defined_rows, run_sql, write_source
+from starmart.operators.joins import prepare_lookup
+from tests.support import bag, defined_rows, frame, run_sql, write_source
 
 CUTOFF = date(2024, 7, 1)
 STAR_LINES = f"({sql_definition('star_lines')})"
@@ -124,6 +126,59 @@ def test_the_forecast_beats_the_mean_of_last_year(spark, medium_source, warehous
     assert reported[1:] == pytest.approx((error, baseline_error))
 
 
+def test_with_plenty_of_sales_the_forecast_is_clearly_better(spark, large_source, warehouse):
+    forecast.demand_forecast(spark, large_source, warehouse)
+    units, error, baseline_error = warehouse.findings("forecast_quality").first()
+    assert units >= 50_000 and error <= 0.85 * baseline_error
+
+
+@pytest.mark.parametrize("strays", [[], [-260], [-520], [-50_000, -700, -300]])
+def test_stray_early_lines_do_not_throw_the_forecast(strays):
+    def demand(week):
+        return 3000 + 4 * week + 600 * np.sin(2 * np.pi * week / forecast.WEEKS_PER_YEAR)
+
+    units = {week: round(demand(week)) for week in range(-180, 0)} | dict.fromkeys(strays, 1)
+    assert forecast.seasonal_forecast(units, 26) == pytest.approx(demand(np.arange(26)), rel=0.01)
+
+
+def test_the_forecast_grows_from_a_mean_into_a_season_without_a_jump():
+    def from_weeks(count):
+        units = {w: 100 + 50 * np.sin(2 * np.pi * w / 52) for w in range(-count, 0)}
+        return np.array(forecast.seasonal_forecast(units, 26))
+
+    assert np.ptp(from_weeks(5)) < 1 and np.ptp(from_weeks(104)) > 40
+    assert all(np.abs(from_weeks(n + 1) - from_weeks(n)).mean() < 4 for n in range(1, 104))
+
+
+def test_every_one_of_thousands_of_categories_keeps_its_risk(spark):
+    others = (f"'' AS {name}" for name in list(late_shipment.FEATURES)[1:])
+    examples = spark.range(3000).selectExpr("id % 2 = 0 late", "string(id) country", *others)
+    risks = late_shipment.category_risks(examples.selectExpr("*", "30 AS weight"))
+    scored = late_shipment.with_risks(examples, risks)
+    assert scored.where("country != 0 AND late = (country > 0)").count() == 3000
+
+
+def test_recommendations_reach_as_far_down_the_links_as_they_need(spark):
+    products = spark.range(1, 101).selectExpr("id AS rank", "string(id) product_number", "0 buyers")
+    links = spark.range(1, 41).selectExpr(
+        "id AS link", "1L AS rank", "101 - id AS neighbour", "1 / id AS affinity"
+    )
+    owned = frame(spark, [(7, 1), (7, 99)], "customer_id long, rank long")
+    offers = recommendations.recommend(owned, prepare_lookup(links), prepare_lookup(products), 25)
+    assert [row.rank for row in sorted(offers.collect())] == [100, *range(98, 74, -1)]
+
+
+def test_a_telling_word_counts_wherever_it_stands_but_a_later_line_never(spark, tmp_path):
+    def product(number, word, code, year):
+        return number, f"SH-TN-{number}", f"Acme {word} {number}", 5, code, date(year, 1, 1), None
+
+    learned = [product(n, *[("Summit", "M"), ("Tarmac", "R")][n % 2], 2020) for n in range(10)]
+    mislabelled = [product(n, "SUMMIT", "R", 2022) for n in range(10, 40)]
+    source = write_source(tmp_path, crm_prd_info=learned + mislabelled)
+    predicted = product_lines.product_line_imputation(spark, source)
+    assert bag(predicted.drop("product_number")) == bag([("Road", "Mountain")] * 30)
+
+
 def test_product_lines_follow_from_names(spark, medium_source, warehouse):
     rows = product_lines.product_line_imputation(spark, medium_source, warehouse).collect()
     assert {row.predicted_line for row in rows} <= set(product_lines.LINES)
@@ -144,6 +199,26 @@ def test_lines_from_the_cutoff_on_change_no_prediction(spark, small_source, tmp_
     assert predictions[0] and predictions[0] == predictions[1]
 
 
+@pytest.mark.parametrize(
+    "model, outcome",
+    [(forecast.demand_forecast, "actual_units"), (late_shipment.late_shipment_model, "late")],
+)
+def test_outcomes_after_the_cutoff_change_no_prediction(
+    spark, small_source, tmp_path, model, outcome
+):
+    tables = {t.name: run_sql(small_source, f"FROM {t.name}")[0] for t in schemas.RAW_TABLES}
+    lines = [line for line in defined_rows(small_source, "clean_sales_corrected") if line[3]]
+    results = []
+    for shipped, units in ((20240701, 1), (20300101, 99)):
+        tables["crm_sales_details"] = [
+            (f"{r[0]}+", *r[1:4], shipped, *r[5:7], units, None) if r[3] >= 20240701 else r
+            for r in lines
+        ]
+        results.append(model(spark, write_source(tmp_path / str(units), **tables)))
+    assert bag(results[0]) != bag(results[1])
+    assert bag(results[0].drop(outcome)) == bag(results[1].drop(outcome))
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_models_cope_with_awkward_and_with_empty_tables(spark, awkward_source, tmp_path, model):
     predictions = [row[-1] for row in model(spark, awkward_source).collect()]
