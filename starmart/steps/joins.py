@@ -1,4 +1,7 @@
-"""Each join of the star build on its own, with the keys of the left side and what they find."""
+"""Each join of the star build on its own, with the keys of the left side and what they find.
+
+Under the rules as written, null keys match each other.
+"""
 
 from __future__ import annotations
 
@@ -23,14 +26,14 @@ def customers_with_demographics(spark: SparkSession, source: str) -> DataFrame:
     """Customers with every demographic row that equals their whole customer number."""
     cleaned = _cleaned(spark, source)
     customers = cleaned.customers.select("cst_id", "cst_key")
-    return enrich(customers, cleaned.demographics, "cst_key", "cid")
+    return enrich(customers, cleaned.demographics, "cst_key", "cid", nulls_match=True)
 
 
 def customers_with_locations(spark: SparkSession, source: str) -> DataFrame:
     """Customers with every location row that equals their whole customer number."""
     cleaned = _cleaned(spark, source)
     customers = cleaned.customers.select("cst_id", "cst_key")
-    return enrich(customers, cleaned.locations, "cst_key", "cid")
+    return enrich(customers, cleaned.locations, "cst_key", "cid", nulls_match=True)
 
 
 def matches_with_null_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -45,7 +48,7 @@ def products_with_categories(spark: SparkSession, source: str) -> DataFrame:
     """Product versions with every category row of their category id."""
     cleaned = _cleaned(spark, source)
     products = cleaned.products.select("prd_id", "prd_key", "prd_subcategory")
-    return enrich(products, cleaned.categories, "prd_subcategory", "id")
+    return enrich(products, cleaned.categories, "prd_subcategory", "id", nulls_match=True)
 
 
 def sales_with_customer_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -56,15 +59,19 @@ def sales_with_customer_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def sales_with_all_versions(spark: SparkSession, source: str) -> DataFrame:
     """Sales lines once for each version of their product: the first fan-out of the old rules."""
-    versions = _cleaned(spark, source).products.select("prd_key", "prd_id")
-    return enrich(_line_keys(spark, source, "sls_prd_key"), versions, "sls_prd_key", "prd_key")
+    versions = _cleaned(spark, source).products.selectExpr("prd_key AS number", "prd_id", "prd_key")
+    lines = _line_keys(spark, source, "sls_prd_key")
+    return enrich(lines, versions, "sls_prd_key", "number", nulls_match=True)
 
 
 def sales_with_all_product_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Those rows once more for each dimension row of their product: the second fan-out."""
+    """Those rows once more for each dimension row of the product they met: the second fan-out.
+
+    A line of an unknown product met none, and so gets the rows without a product number.
+    """
     keys = dimensions.dim_products(_cleaned(spark, source)).select("product_number", "product_key")
     lines = materialize(sales_with_all_versions(spark, source))
-    return enrich(lines, keys, "sls_prd_key", "product_number")
+    return enrich(lines, keys, "prd_key", "product_number", nulls_match=True)
 
 
 def sales_with_product_key_in_force(spark: SparkSession, source: str) -> DataFrame:

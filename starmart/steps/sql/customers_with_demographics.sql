@@ -1,3 +1,3 @@
 SELECT cst_id, cst_key, bdate, gen
 FROM clean_customers
-LEFT JOIN clean_demographics ON cid = cst_key
+LEFT JOIN clean_demographics ON cid IS NOT DISTINCT FROM cst_key

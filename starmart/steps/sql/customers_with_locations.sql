@@ -1,3 +1,3 @@
 SELECT cst_id, cst_key, cntry
 FROM clean_customers
-LEFT JOIN clean_locations ON cid = cst_key
+LEFT JOIN clean_locations ON cid IS NOT DISTINCT FROM cst_key

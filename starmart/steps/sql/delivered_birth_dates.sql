@@ -4,5 +4,5 @@ SELECT bdate,
        count(*) AS row_count
 FROM (SELECT fields[2] AS bdate
       FROM split_records JOIN extract_files USING (file_id)
-      WHERE line_no > 1 AND target_table = 'erp_cust_az12')
+      WHERE line_no > 1 AND len(fields) = 3 AND target_table = 'erp_cust_az12')
 GROUP BY bdate

@@ -1,3 +1,3 @@
-SELECT sls_ord_num, sls_prd_key, prd_id, product_key
+SELECT sls_ord_num, sls_prd_key, prd_id, prd_key, product_key
 FROM sales_with_all_versions
-LEFT JOIN dim_products ON product_number = sls_prd_key
+LEFT JOIN dim_products ON product_number IS NOT DISTINCT FROM prd_key

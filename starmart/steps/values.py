@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from starmart import schemas
 from starmart.functions import dates, fields, numbers, text
 from starmart.functions.columns import fill_default
+from starmart.operators.frames import with_column_once
 from starmart.plans import cleaning, rules
 from starmart.sources.delivery import open_delivery
 from starmart.sources.layers import raw_layer
@@ -21,11 +22,12 @@ def _effect(rows: DataFrame, inputs: list[str], **results: Column) -> DataFrame:
 
 
 def _delivered_text(spark: SparkSession, source: str, table: Table, column: str) -> DataFrame:
-    """One column's unconverted fields, by position, from all delivered records of a table."""
+    """One column's unconverted fields, by position, from a table's records of the right width."""
     delivery = open_delivery(spark, source).only(table)
     records = delivery.records.join(delivery.files, "file_id", "left_semi")
-    field = F.get(fields.split_record("line_text"), table.columns.index(column))
-    return records.select(field.alias(column))
+    split = with_column_once(records, "fields", fields.split_record("line_text"))
+    whole = split.where(F.size("fields") == len(table.columns))
+    return whole.select(F.get("fields", table.columns.index(column)).alias(column))
 
 
 def empty_countries(spark: SparkSession, source: str) -> DataFrame:
