@@ -30,6 +30,7 @@ from starmart.jobs import (
     ingestion,
     provisioning,
     refresh,
+    retention,
     transformation,
 )
 from starmart.models import (
@@ -56,7 +57,16 @@ from starmart.streaming.runner import Inbox
 
 # A public function of these modules is a command if it starts from a session or a warehouse.
 COMMAND_MODULES = {
-    "job": (provisioning, ingestion, transformation, curation, refresh, extracts, database),
+    "job": (
+        provisioning,
+        ingestion,
+        transformation,
+        curation,
+        refresh,
+        retention,
+        extracts,
+        database,
+    ),
     "merge": (customer_merges, product_merges, fact, restatement, parking, summary),
     "stream": (extract_streams, customer_streams, sales_streams),
     "audit": (key_audits, value_audits, customer_audits, product_audits, sales_audits),
@@ -66,10 +76,12 @@ COMMAND_MODULES = {
 }
 
 _RESULTS = (DataFrame, StreamingQuery, bool, type(None))
-_PARSERS = {int: int, float: float, date: date.fromisoformat, Rules: Rules}
+_PARSERS = {int: int, float: float, Rules: Rules}
+_PARSERS |= dict.fromkeys([date, date | None], date.fromisoformat)
 _MEANINGS = {
     "source": "folder of tables, delivery or warehouse to read",
     "warehouse": "location of the warehouse; where optional, leaving it out makes a dry run",
+    "as_of": "the day that counts as today; default: today",
     DataFrame: "path of a Parquet table",
     Database: 'JSON file with "url", and optionally "properties", "connections" and "batch_size"',
     Inbox: "folder into which Parquet files arrive",
@@ -83,8 +95,8 @@ def commands(group: str) -> dict[str, Callable]:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            first, *_, result = typing.get_type_hints(function).values()
-            if first in (SparkSession, Warehouse) and result in _RESULTS:
+            kinds = list(typing.get_type_hints(function).values())
+            if kinds[0] in (SparkSession, Warehouse) and kinds[-1] in _RESULTS:
                 found[name.replace("_", "-")] = function
     return found
 
@@ -132,12 +144,13 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         if kinds[name] is SparkSession:
             continue
         required = parameter.default is parameter.empty
+        default = date.today() if name == "as_of" else parameter.default
         meaning = _MEANINGS.get(name) or _MEANINGS.get(kinds[name])
         command.add_argument(
             f"--{name.replace('_', '-')}",
             type=_PARSERS.get(kinds[name], str),
             required=required,
-            default=None if required else parameter.default,
+            default=None if required else default,
             help=meaning or (None if required else "default: %(default)s"),
         )
         if kinds[name] is Inbox:
