@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import completed_years, month_number, month_start
-from starmart.functions.numbers import MONEY_TOTAL, money_total, ratio
+from starmart.functions.numbers import MONEY_TOTAL, money_total, ratio, total
 from starmart.operators.rollups import rollup_with_distinct
 from starmart.plans.mart import Mart
+from starmart.plans.rules import FIRST_REPORT_DAY, LAST_REPORT_DAY
 
 PRODUCT_HIERARCHY = ("category", "subcategory", "product_line")
 AMOUNT_PERCENTS = (25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 5_000
+EFFECT_TOTAL = "decimal(30,2)"
 
 
 def revenue_by_country_category_year(spark: SparkSession, source: str) -> DataFrame:
@@ -57,6 +59,56 @@ def monthly_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
     ).withColumn("growth", ratio("revenue", "revenue_prior_year"))
 
 
+def revenue_bridge(
+    spark: SparkSession,
+    source: str,
+    first_year: int = FIRST_REPORT_DAY.year + 1,
+    last_year: int = LAST_REPORT_DAY.year,
+) -> DataFrame:
+    """Split each category's change in revenue on the year before into its four causes.
+
+    Products are gained or lost. Of those sold in both years, this year's units at last year's mean
+    price, to the cent, part the volume effect from the price effect. Only dated lines with an
+    amount and some units count.
+    """
+    lines = Mart(spark, source).lines(
+        "category", "product_number", "order_date", "quantity", "sales_amount"
+    )
+    paired = (
+        lines.where("quantity > 0 AND sales_amount IS NOT NULL")
+        .selectExpr(
+            "*", "stack(2, year(order_date), false, year(order_date) + 1, true) AS (year, is_prior)"
+        )
+        .where(F.col("year").between(first_year, last_year))
+        .groupBy("category", F.col("year").alias("order_year"), "product_number")
+        .agg(
+            F.expr("sum(sales_amount) FILTER (WHERE is_prior) AS prior"),
+            F.expr("sum(quantity) FILTER (WHERE is_prior) AS prior_units"),
+            F.expr("sum(sales_amount) FILTER (WHERE NOT is_prior) AS present"),
+            F.expr("sum(quantity) FILTER (WHERE NOT is_prior) AS units"),
+        )
+    )
+    # Rounding half up is done on whole cents, as a decimal division would round twice.
+    doubled = "((prior * 200)::decimal(38,0) * units + prior_units)"
+    cents = f"({doubled} - {doubled} % (2 * prior_units)) / (2 * prior_units)"
+
+    def effect(difference: str) -> Column:
+        return total(F.expr(difference)).cast(EFFECT_TOTAL)
+
+    return (
+        paired.withColumn("at_prior_price", F.expr(f"({cents} / 100)::{EFFECT_TOTAL}"))
+        .groupBy("category", "order_year")
+        .agg(
+            money_total("prior").alias("prior_revenue"),
+            effect("at_prior_price - prior").alias("volume_effect"),
+            effect("present - at_prior_price").alias("price_effect"),
+            money_total(F.expr("if(prior IS NULL, present, 0)")).alias("gained_revenue"),
+            money_total(F.expr("if(present IS NULL, prior, 0)")).alias("lost_revenue"),
+            money_total("present").alias("revenue"),
+        )
+    )
+
+
 def revenue_by_age_gender(spark: SparkSession, source: str) -> DataFrame:
     """Buyers, lines and revenue by decade of age at purchase, gender and marital status."""
     lines = Mart(spark, source).lines(
