@@ -12,21 +12,24 @@ transfer matrix holds the best weight from each state at its start to each state
 from __future__ import annotations
 
 import re
-from array import array
 from collections import defaultdict
+from collections.abc import Iterable
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
+from starmart.llm.batches import offsets_of
+
 SPACE = "▁"
 IMPOSSIBLE = -np.inf
 
-_WORDS = re.compile(f"{SPACE}*+[^{SPACE}]*+")
 _WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
-_CACHED_ITEMS = 2**19
+_CACHED_STEPS = 2**19
 _UNKNOWN_PENALTY = 10
 
 
@@ -62,22 +65,27 @@ class Vocabulary:
         proto.normalizer_spec.remove_extra_whitespaces = False
         self._cutter = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
         self._unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
-        self._words: dict[str, bytes] = {}
+        self._never_joined = _never_joined(self.surfaces)
         self._steps: dict[tuple[str, str], float] = {}
 
-    def ids_of_words(self, text: str) -> bytes:
-        """The best path through whole words, as 32-bit ids.
+    def ids_of_words(self, texts: Iterable[str]) -> pa.ListArray:
+        """The best path through each of some normalised texts that consist of whole words.
 
-        Every path passes through the start of every word, so a word is cut the same way wherever
-        it stands, and is solved only once.
+        Between two bytes that no piece joins, every path has a border. The fragments between such
+        borders are cut the same way wherever they stand, so each distinct one is solved once.
         """
-        words = _WORDS.findall(text)
-        if len(self._words) > _CACHED_ITEMS:
-            self._words.clear()
-        if new := list(set(words).difference(self._words)):
-            for word, ids in zip(new, self._cutter.encode(new, num_threads=1)):
-                self._words[word] = _packed(ids)
-        return b"".join(map(self._words.__getitem__, words))
+        encoded = [text.replace(SPACE, " ").encode() for text in texts]
+        joined, ends = b"".join([*encoded, b" "]), offsets_of([len(text) for text in encoded])
+        byte_pairs = np.ndarray(len(joined) - 1, "<u2", joined, strides=(1,))
+        is_border = np.concatenate([[True], self._never_joined[byte_pairs]])
+        is_border[ends] = True
+        borders = np.flatnonzero(is_border)
+
+        buffers = pa.py_buffer(borders), pa.py_buffer(joined)
+        fragments = pa.LargeStringArray.from_buffers(len(borders) - 1, *buffers).dictionary_encode()
+        solved = self._cutter.encode(fragments.dictionary.to_pylist(), num_threads=1)
+        ids = pa.array(solved, pa.list_(pa.int32())).take(fragments.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(borders.searchsorted(ends)), ids.values)
 
     def ids_of_piece(self, piece: str) -> list[int]:
         names = [piece] if piece in self.scores else [f"<0x{byte:02X}>" for byte in piece.encode()]
@@ -88,7 +96,7 @@ class Vocabulary:
         if not self.is_bpe:
             return self.scores.get(piece, self._unknown_score)
         if (weight := self._steps.get((before, piece))) is None:
-            if len(self._steps) > _CACHED_ITEMS:
+            if len(self._steps) > _CACHED_STEPS:
                 self._steps.clear()
             apart = self.ids_of_piece(before) + self.ids_of_piece(piece)
             weight = 0.0 if self._cutter.encode(before + piece) == apart else IMPOSSIBLE
@@ -119,9 +127,9 @@ class Lattice:
         self._seam = resume = first.start() if first else end
         if first:
             resume = len(text[: text.rindex(SPACE, 0, end)].rstrip(SPACE))
-        self._middle = text[self._seam : resume]
+        self.middle = text[self._seam : resume]
         self._text = text[: self._seam] + text[resume:]
-        self._start, self._end = start, end - len(self._middle)
+        self._start, self._end = start, end - len(self.middle)
         self._entries = self._states(self._start)
         self._exits = self._states(self._end)
         self._is_last = self._end == len(self._text)
@@ -132,8 +140,8 @@ class Lattice:
         matrix = np.column_stack([best[end][start] for start, end in self._exits])
         return matrix.max(axis=1, keepdims=True) if self._is_last else matrix
 
-    def backtrace(self, entry: int, exit: int) -> bytes:
-        """The ids on the best path between two states."""
+    def backtrace(self, entry: int, exit: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids on the best path between two states, before and after the ``middle``."""
         best = self._forward(np.where(np.eye(len(self._entries))[:, [entry]], 0, IMPOSSIBLE))
         start, end = self._exits[exit]
         if self._is_last:
@@ -145,8 +153,7 @@ class Lattice:
             ids += reversed(self._vocabulary.ids_of_piece(piece))
             weights = self._arrivals(best, start, piece)
             start, end = max(weights, key=lambda at: weights[at][0]), start
-        middle = self._vocabulary.ids_of_words(self._middle)
-        return _packed(head[::-1]) + middle + _packed(tail[::-1])
+        return np.array(head[::-1], np.int32), np.array(tail[::-1], np.int32)
 
     def _pieces_from(self, start: int) -> list[int]:
         """The ends of the pieces that start here. A lone character always is one."""
@@ -177,6 +184,16 @@ class Lattice:
         return {at: best[start][at] + step for at, step in steps if step > IMPOSSIBLE}
 
 
+def backtrace_all(
+    vocabulary: Vocabulary, chunks: Iterable[Chunk], states: Iterable[tuple[int, int]]
+) -> list[np.ndarray]:
+    """The ids of each chunk, given its entry and exit state."""
+    lattices = [Lattice(vocabulary, chunk) for chunk in chunks]
+    middles = vocabulary.ids_of_words(lattice.middle for lattice in lattices)
+    ends = (lattice.backtrace(*both) for lattice, both in zip(lattices, states))
+    return [np.concatenate([head, ids.values, tail]) for (head, tail), ids in zip(ends, middles)]
+
+
 def product(matrices: list[np.ndarray]) -> np.ndarray:
     """The max-plus product: the transfer matrix of consecutive stretches taken together."""
     return reduce(lambda left, right: (left[:, :, None] + right).max(axis=1), matrices)
@@ -193,8 +210,13 @@ def border_states(matrices: list[np.ndarray], entry: int, exit: int) -> list[int
     return [entry, *reversed(states)]
 
 
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
+def _never_joined(surfaces: list[bytes]) -> np.ndarray:
+    """For each little-endian pair of bytes, whether it lies in no piece and in no character."""
+    apart = np.ones((256, 256), bool)
+    apart[0x80:0xC0] = False
+    for first, second in {pair for surface in surfaces for pair in pairwise(surface)}:
+        apart[second, first] = False
+    return apart.ravel()
 
 
 def _surface(piece: model_format.ModelProto.SentencePiece) -> bytes:

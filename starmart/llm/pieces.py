@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import map_rows, offsets_of
+from starmart.llm.batches import Batches, map_rows, offsets_of, rows_of, text_slices
 from starmart.llm.documents import identified_texts
-from starmart.llm.lattice import Chunk, Lattice, Vocabulary, border_states, product
+from starmart.llm.lattice import Chunk, Lattice, Vocabulary, backtrace_all, border_states, product
 from starmart.runtime.scratch import materialize
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -31,6 +31,7 @@ _DOCUMENT = ["id", "text_sha256"]
 _PART = "id long, text_sha256 string, part int"
 _ENCODED = "id long, text_sha256 string, n_chunks int, token_ids array<int>"
 _MATRIX = "matrix array<array<double>>"
+_ENCODED_BYTES = 6 * 2**20
 _DECODED_ROWS = 256
 
 
@@ -93,13 +94,20 @@ def decode_tokens(token_ids: Column | str, model: bytes) -> Column:
 def _encode_single_chunks(texts: DataFrame, model: bytes) -> DataFrame:
     """A text of one chunk has one state at either end, so there is nothing to scan or shuffle."""
 
-    def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def encode(batches: Batches) -> Batches:
         vocabulary = Vocabulary(model)
-        for *document, text in rows:
-            ids = vocabulary.ids_of_words(vocabulary.normalise(text))
-            yield *document, 1, np.frombuffer(ids, np.int32)
+        for rows in _slices(batches):
+            ids = vocabulary.ids_of_words(map(vocabulary.normalise, rows["text"].to_pylist()))
+            counted = rows.select(_DOCUMENT).append_column("n_chunks", np.ones(len(rows), np.int32))
+            yield counted.append_column("token_ids", ids)
+
+    return texts.mapInArrow(encode, _ENCODED)
+
 
-    return map_rows(texts, encode, _ENCODED)
+def _slices(batches: Batches) -> Batches:
+    for batch in batches:
+        for texts in text_slices(batch["text"], _ENCODED_BYTES):
+            yield batch.slice(texts.offset - batch["text"].offset, len(texts))
 
 
 def _encode_by_scan(texts: DataFrame, model: bytes, chunk_chars: int, fan_in: int) -> DataFrame:
@@ -115,10 +123,13 @@ def _encode_by_scan(texts: DataFrame, model: bytes, chunk_chars: int, fan_in: in
             matrix = Lattice(vocabulary, Chunk(text, start, end)).transfer_matrix()
             yield *part, text, start, end, copies, matrix.tolist()
 
-    def backtrace(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def backtrace(batches: Batches) -> Batches:
         vocabulary = Vocabulary(model)
-        for *part, text, start, end, copies, entry, exit in rows:
-            yield *part, copies, Lattice(vocabulary, Chunk(text, start, end)).backtrace(entry, exit)
+        for rows in _slices(batches):
+            chunks = map(Chunk._make, rows_of([rows.select(Chunk._fields)]))
+            paths = backtrace_all(vocabulary, chunks, rows_of([rows.select(["entry", "exit"])]))
+            parts = rows.select([*_DOCUMENT, "part", "copies"])
+            yield parts.append_column("ids", [ids.tobytes() for ids in paths])
 
     def assemble(rows: Iterator[tuple]) -> Iterator[tuple]:
         for document, parts in groupby(rows, lambda row: row[:2]):
@@ -133,7 +144,7 @@ def _encode_by_scan(texts: DataFrame, model: bytes, chunk_chars: int, fan_in: in
     states = _scan(chunks.select(*_DOCUMENT, "part", "matrix"), (last or 0) + 1, fan_in)
 
     placed = chunks.drop("matrix").join(states, [*_DOCUMENT, "part"])
-    encoded = map_rows(placed, backtrace, f"{_PART}, copies long, ids binary")
+    encoded = placed.mapInArrow(backtrace, f"{_PART}, copies long, ids binary")
     documents = map_rows(
         encoded.repartition(*_DOCUMENT).sortWithinPartitions(*_DOCUMENT, "part"),
         assemble,
