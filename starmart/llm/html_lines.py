@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -31,8 +32,11 @@ CHROME_NAMES = re.compile(
     r"|related|replies|shar(e|ing)|side(bar)?|signup|social|sponsor[a-z]*|subscribe|toolbar|topbar"
     r"|widget)(?![a-z])"
 )
+ARTICLE_NAMES = re.compile(r"(?<![a-z])(article|entry|post|story)(?![a-z])")
 HEADER_NAMES = re.compile(r"(?<![a-z])header(?![a-z])")
 
+# Classes such as "has-sidebar" or "tag-cookies" describe the page, not their element.
+_MODIFIERS = re.compile(r"(?<![a-z])(has|with|without|no|is|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _CLOSED_BY = {
     "li": {"li"},
@@ -59,20 +63,67 @@ class Element:
     is_unseen: bool = False
     looks_like_chrome: bool = False
     is_header: bool = False
+    is_article: bool = False
+
+    @property
+    def kind(self) -> tuple[Element | None, str, str]:
+        """What it has in common with its like siblings."""
+        return self.parent, self.tag, self.classes
 
 
 @dataclass(slots=True)
 class Line:
-    """The text between two block boundaries, and the tags met since the line before it."""
+    """The text between two block boundaries, the tags since the line before, and those in it."""
 
     text: str
     link_chars: int
     tags: int
+    inline_tags: int
     element: Element
 
-
-def read_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """A page's lines that hold text, and its elements with parents before their children."""
+    @property
+    def prose_chars(self) -> int:
+        return len(self.text) - self.link_chars
+
+
+class Page:
+    """The lines that hold text, and the elements with parents before their children."""
+
+    def __init__(self, lines: list[Line], elements: list[Element]):
+        self.lines = lines
+        self.elements = elements
+        self.line_counts = self.line_totals(1 for _ in lines)
+
+    def totals(
+        self, amounts: Iterable[tuple[Element, float]], per_level: float = 1
+    ) -> dict[Element, float]:
+        """Per element, the amounts in it and below it, which shrink ``per_level`` on the way up."""
+        totals = dict.fromkeys(self.elements, 0)
+        for element, amount in amounts:
+            totals[element] += amount
+        for element in self.elements[:0:-1]:
+            totals[element.parent] += totals[element] * per_level
+        return totals
+
+    def line_totals(self, amounts: Iterable[float]) -> dict[Element, float]:
+        return self.totals(zip((line.element for line in self.lines), amounts))
+
+    def with_descendants(self, roots: Iterable[Element]) -> set[Element]:
+        found = set(roots)
+        for element in self.elements if found else ():
+            if element.parent in found:
+                found.add(element)
+        return found
+
+    def container_of(self, element: Element) -> Element:
+        """The nearest element from here up that is an article or holds several lines."""
+        while element.parent and element.tag != "article" and self.line_counts[element] < 2:
+            element = element.parent
+        return element.parent if element.tag in PARAGRAPHS else element
+
+
+def read_page(html: str) -> Page:
+    """Stream a page through the parser. A tag that the end of the page cuts off is dropped."""
     html = _ENDLESS_REFERENCE.sub(lambda match: f"&#{match[1].lstrip('0')[:9] or 0}", html)
     reader = _LineReader()
     for start in range(0, len(html), _FEED_CHARS):
@@ -80,7 +131,7 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     if not _UNFINISHED_TAG.match(reader.rawdata):
         reader.close()
     reader.end_line()
-    return reader.lines, reader.elements
+    return Page(reader.lines, reader.elements)
 
 
 class _LineReader(HTMLParser):
@@ -91,7 +142,7 @@ class _LineReader(HTMLParser):
         self._current = self.elements[0]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._link_chars = self._tags = 0
+        self._link_chars = self._tags = self._inline_tags = 0
         self._link_in: Element | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -101,6 +152,7 @@ class _LineReader(HTMLParser):
             if not self._current.is_unseen:
                 self.end_line()
         self._tags += 1
+        self._inline_tags += tag not in BLOCKS
         if tag in VOID:
             return
         element = self._describe(tag, dict(attrs))
@@ -133,9 +185,9 @@ class _LineReader(HTMLParser):
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             link_chars = min(self._link_chars, len(text))
-            self.lines.append(Line(text, link_chars, self._tags, self._current))
+            self.lines.append(Line(text, link_chars, self._tags, self._inline_tags, self._current))
             self._tags = 0
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._inline_tags = [], 0, 0
 
     def _close(self) -> str:
         closed = self._current
@@ -151,11 +203,14 @@ class _LineReader(HTMLParser):
         classes = attributes.get("class") or ""
         element = Element(tag, classes, self._current, self._current.is_unseen or tag in UNSEEN)
         element.is_header = tag == "header"
+        element.is_article = tag in ("article", "main")
         element.looks_like_chrome = tag in CHROME
         if attributes and tag not in ("body", "html"):
             # The id of a heading or a link's target spells out its words, which may be any.
             anchor = "" if tag in HEADINGS or tag not in BLOCKS else attributes.get("id") or ""
-            names = re.sub("(?<=[a-z])(?=[A-Z])", " ", f"{classes} {anchor}").lower()
+            names = re.sub("(?<=[a-z])(?=[A-Z])", "-", f"{classes} {anchor}").lower()
+            names = _MODIFIERS.sub("", names)
+            element.is_article |= bool(ARTICLE_NAMES.search(names))
             element.is_header |= bool(HEADER_NAMES.search(names))
             element.looks_like_chrome |= bool(
                 element.is_header

@@ -8,24 +8,23 @@ headings, short paragraphs and lists, which no ratio tells from a menu.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starmart.llm.batches import map_texts
 from starmart.llm.documents import text_of
-from starmart.llm.html_lines import HEADINGS, PARAGRAPHS, Element, Line, read_lines
+from starmart.llm.html_chrome import chrome_of, is_mostly_links, link_lists
+from starmart.llm.html_lines import PARAGRAPHS, Element, Page, read_page
 
 # What is left of a dense line's weight with every step up from its own container.
 WEIGHT_PER_LEVEL = 0.5
 # How much more an element weighs if it holds the headline, or calls itself an article.
 HEADLINE_BONUS = 3
-# The share of linked text from which a group of lines is a list of links.
-LINK_LIST_SHARE = 0.66
-# The share of a container's weight from which its children of one class are the whole article.
-PARTS_SHARE = 0.85
+# Within so many lines of a headline, its article begins.
+HEADLINE_REACH = 5
+# From this share of the dense text on, elements of one kind are what the article is made of.
+PREVAILING_SHARE = 0.85
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float = 1.5) -> DataFrame:
@@ -33,8 +32,9 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by a line feed. A null or empty page, or one without an article, gives the empty text.
-    Broken markup is read as far as it goes, and long pages are read whole. Every row stays,
-    repeated or not, and so do all other columns. ``sigma`` is the smoothing width in lines.
+    Broken markup is read as far as it goes, and long pages are read whole. Of two equally good
+    regions the first is taken. Every row stays, repeated or not, and so do all other columns.
+    ``sigma`` is the smoothing width in lines.
     """
 
     def extract(batch: pa.Array) -> dict[str, list[str]]:
@@ -45,25 +45,23 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float
 
 def main_text(html: str, sigma: float = 1.5) -> str:
     """One page's article."""
-    lines, elements = read_lines(html)
-    chrome = _chrome(lines, elements)
-    prose = np.array(
-        [0 if line.element in chrome else len(line.text) - line.link_chars for line in lines]
-    )
+    page = read_page(html)
+    chrome = chrome_of(page)
+    prose = np.array([line.prose_chars * (line.element not in chrome) for line in page.lines])
     if not prose.any():
         return ""
-    ratios = prose / np.maximum([line.tags for line in lines], 1)
+    ratios = prose / np.maximum([line.tags for line in page.lines], 1)
     # On a logarithmic scale, one huge paragraph does not make all others look sparse.
     density = smooth(np.log1p(ratios), sigma)
-    is_dense = density >= min(cluster_threshold(density), density[prose > 0].max())
+    weights = prose * (density >= min(cluster_threshold(density), density[prose > 0].max()))
 
-    weights = prose * is_dense
-    headline = next((e for e in elements if e.tag == "h1" and e not in chrome), None)
-    container = _best_container(lines, elements, headline, weights)
-    region = _region(lines, elements, container, headline, weights) - chrome
-    region -= _link_lists(lines, elements, region)
+    headline = _headline(page, chrome, weights)
+    container = _best_container(page, headline, weights)
+    region = _region(page, container, headline, weights) - chrome
+    region -= link_lists(page, region)
+    lines = page.lines
     if container.tag != "article":
-        lines = lines[_dense_stretch(lines, region, headline, weights)]
+        lines = lines[_dense_stretch(page, region, headline, weights)]
     return "\n".join(line.text for line in lines if line.element in region)
 
 
@@ -83,55 +81,24 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _totals(
-    elements: list[Element], amounts: list[tuple[Element, float]], per_level: float = 1
-) -> Counter[Element]:
-    """Per element, the amounts in it and below it."""
-    totals: Counter[Element] = Counter()
-    for element, amount in amounts:
-        totals[element] += amount
-    for element in elements[:0:-1]:
-        totals[element.parent] += totals[element] * per_level
-    return totals
-
-
-def _with_descendants(roots: set[Element], elements: list[Element]) -> set[Element]:
-    for element in elements:
-        if element.parent in roots:
-            roots.add(element)
-    return roots
-
+def _headline(page: Page, chrome: set[Element], weights: np.ndarray) -> Element | None:
+    """The top heading that the most dense text follows closely. A site's name has a menu there."""
+    tops = [n for n, line in enumerate(page.lines) if line.element.tag == "h1"]
+    following = {
+        page.lines[place].element: weights[place : min(place + HEADLINE_REACH + 1, end)].sum()
+        for place, end in zip(tops, [*tops[1:], len(weights)])
+    }
+    plausible = (top for top, weight in following.items() if weight and top not in chrome)
+    return max(plausible, key=following.get, default=None)
 
-def _chrome(lines: list[Line], elements: list[Element]) -> set[Element]:
-    """The elements that their markup sets apart from the article.
 
-    That mark is not believed on a wrapper of the page, nor on the headings of an article's header.
-    """
-    chars = _totals(elements, [(line.element, len(line.text)) for line in lines])
-    mains = _totals(elements, [(element, 1) for element in elements if element.tag == "main"])
-    headlines = _totals(elements, [(element, 1) for element in elements if element.tag == "h1"])
-    in_article = _with_descendants({e for e in elements if e.tag in ("article", "main")}, elements)
-
-    def is_wrapper(element: Element) -> bool:
-        is_most = 2 * chars[element] > chars[elements[0]]
-        return bool(mains[element] or (is_most and headlines[element] and not element.is_header))
-
-    marked = {e for e in elements if e.looks_like_chrome and not is_wrapper(e)}
-    headers = {element for element in marked if element.is_header and element in in_article}
-    headings = _with_descendants({e for e in elements if e.tag in HEADINGS}, elements)
-    others = _with_descendants(marked - headers, elements)
-    return others | (_with_descendants(headers, elements) - headings)
-
-
-def _best_container(
-    lines: list[Line], elements: list[Element], headline: Element | None, weights: np.ndarray
-) -> Element:
-    """The element closest around the dense lines, or the article around it; of equals the first."""
-    containers = [e.parent if e.tag in PARAGRAPHS else e for e in (line.element for line in lines)]
-    scores = _totals(elements, list(zip(containers, weights.tolist())), WEIGHT_PER_LEVEL)
-    headline_weight = sum(w for line, w in zip(lines, weights) if line.element is headline)
+def _best_container(page: Page, headline: Element | None, weights: np.ndarray) -> Element:
+    """The element closest around the dense lines, or else the article around that one."""
+    placed = zip((page.container_of(line.element) for line in page.lines), weights.tolist())
+    scores = page.totals(placed, WEIGHT_PER_LEVEL)
+    own_weight = sum(w for line, w in zip(page.lines, weights) if line.element is headline)
     headed = headline
-    while headed and scores[headed] <= headline_weight:
+    while headed and scores[headed] <= own_weight:
         headed = headed.parent
 
     def rating(element: Element) -> float:
@@ -139,71 +106,55 @@ def _best_container(
         is_favoured = element.tag == "article" or (element is headed and not is_page)
         return scores[element] * (HEADLINE_BONUS if is_favoured else 1)
 
-    best = article = max(elements, key=rating)
+    best = article = max(page.elements, key=rating)
     while article and article.tag != "article":
         article = article.parent
     return article or best
 
 
 def _region(
-    lines: list[Line],
-    elements: list[Element],
-    container: Element,
-    headline: Element | None,
-    weights: np.ndarray,
+    page: Page, container: Element, headline: Element | None, weights: np.ndarray
 ) -> set[Element]:
     """All that is in the container, or in the like parts of a divided article, and its headline."""
-    held = _totals(elements, list(zip((line.element for line in lines), weights.tolist())))
+    held = page.line_totals(weights.tolist())
 
     def parts_like(part: Element) -> set[Element]:
         if not part.classes and part.tag != "section":
             return {part}
-        kind = part.parent, part.tag, part.classes
-        return {e for e in elements if (e.parent, e.tag, e.classes) == kind}
+        return {element for element in page.elements if element.kind == part.kind}
 
     parts = parts_like(container)
-    children = (e for e in elements if e.parent is container and e.tag not in PARAGRAPHS)
+    children = [element for element in page.elements if element.parent is container]
     heaviest = max(children, key=held.__getitem__, default=None)
-    if heaviest and len(parts) == 1 and len(inner := parts_like(heaviest)) > 1:
-        if sum(held[part] for part in inner) >= PARTS_SHARE * held[container]:
-            between = (e for e in elements if e.parent is container and e.tag != "div")
-            parts = {*inner, *between}
+    if len(parts) == 1 and heaviest and heaviest.tag not in PARAGRAPHS:
+        inner = parts_like(heaviest)
+        if len(inner) > 1 and sum(map(held.get, inner)) >= PREVAILING_SHARE * held[container]:
+            parts = inner | {child for child in children if child.tag != "div"}
     surroundings = container, container.parent, container.parent and container.parent.parent
-    if headline and (headline.parent in surroundings or headline.parent.parent is container):
+    if headline and page.container_of(headline) in surroundings:
         parts.add(headline)
-    return _with_descendants(parts, elements)
-
-
-def _link_lists(lines: list[Line], elements: list[Element], region: set[Element]) -> set[Element]:
-    """The containers inside a region whose text is mostly links."""
-    inside = [line for line in lines if line.element in region]
-    chars = _totals(elements, [(line.element, len(line.text)) for line in inside])
-    links = _totals(elements, [(line.element, line.link_chars) for line in inside])
-    lists = {
-        element
-        for element in region
-        if element.parent in region
-        and element.tag not in PARAGRAPHS
-        and links[element] > LINK_LIST_SHARE * chars[element]
-    }
-    return _with_descendants(lists, elements)
+    return page.with_descendants(parts)
 
 
 def _dense_stretch(
-    lines: list[Line], region: set[Element], headline: Element | None, weights: np.ndarray
+    page: Page, region: set[Element], headline: Element | None, weights: np.ndarray
 ) -> slice:
-    """From a region's first dense line to its last, grown over the plain text next to them."""
-    is_plain = [
-        line.element in region and line.link_chars <= LINK_LIST_SHARE * len(line.text)
-        for line in lines
-    ]
+    """From a region's first dense line to its last, grown over the plain text next to them.
+
+    An article of paragraphs neither begins nor ends with the bare text of a division.
+    """
+    lines = page.lines
+    is_plain = np.array([line.element in region and not is_mostly_links(line) for line in lines])
+    is_marked_up = is_plain & [line.element.tag != "div" for line in lines]
+    if weights @ is_marked_up >= PREVAILING_SHARE * (weights @ is_plain):
+        is_plain = is_marked_up
     dense = np.flatnonzero(weights * is_plain)
     if not len(dense):
         return slice(None)
     first, last = dense[0], dense[-1]
     while first and is_plain[first - 1] and lines[first].element is not headline:
         first -= 1
-    while last + 1 < len(lines) and is_plain[last + 1]:
+    while last + 1 < len(is_plain) and is_plain[last + 1]:
         last += 1
-    titled = (place for place, line in enumerate(lines) if line.element is headline)
-    return slice(min(first, next(titled, first)) if headline in region else first, last + 1)
+    titled = (n for n, line in enumerate(lines) if line.element is headline)
+    return slice(min(first, next(titled, first)), last + 1)
