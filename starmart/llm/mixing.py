@@ -97,7 +97,8 @@ def plan_mix(
     dealt = _draw_blocks(_split_quotas(sources, shards, layout.seed), sources, layout.seed)
     placements = (
         _streams(documents, layout)
-        .join(dealt, ["rank", "block"])
+        # Spark takes the blocks for as few as the tree's root, and would broadcast them.
+        .join(dealt.hint("merge"), ["rank", "block"])
         .select(
             "id",
             "epoch",
@@ -192,6 +193,7 @@ def _split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     nodes = sources.agg(F.sort_array(F.collect_list(ranges)).alias("ranges")).selectExpr(
         "0L AS shard", f"{shards}L AS width", "ranges"
     )
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for level in range(1, (shards - 1).bit_length() + 1):
         nodes = nodes.withColumn("left", F.explode(F.array(_left_counts(seed)))).selectExpr(
             """stack(2,
@@ -207,7 +209,8 @@ def _split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
             "ranges", F.expr("filter(ranges, r -> r.count > 0)")
         )
         if level % _LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition("shard")
+            # Nodes are small but much work, so the number of tasks must not follow their size.
+            nodes = nodes.repartition(min(2**level, tasks), "shard")
     return nodes.select("shard", F.inline("ranges"))
 
 
