@@ -27,7 +27,7 @@ CUES = {
     "email": re.compile(r"\b(e?mail(to)?|contact|write to|reach|courriel|correo|kontakt)\b"),
     "ip": re.compile(r"\b(ip(v[46])?|host|server|client|login|logged|gateway|servidor|serveur)\b"),
     "card": re.compile(r"\b(card|visa|mastercard|amex|credit|debit|\w*karte|carte|tarjeta)\b"),
-    "phone": re.compile(r"\b((tele)?phone|tel|call|mobile|cell|fax|telefon|téléphone|teléfono)\b"),
+    "phone": re.compile(r"\b(\w*phone|tel|call|mobile|cell|fax|telefon|teléfono)\b"),
 }
 COUNTER_CUES = re.compile(
     r"\b(version|release|build|section|isbn|issn|sku|serial|order|invoice|tracking|ticket|token"
@@ -138,6 +138,8 @@ def _passes_luhn(digits: str) -> bool:
 
 
 def standard_form(span: Candidate, text: str) -> int:
+    if span.is_standard and not span.is_valid:
+        return AGAINST
     return FOR if span.certain else ABSTAIN
 
 

@@ -27,6 +27,7 @@ REDACTIONS = {
     "my amex card 378282246310005 expired": "my amex card [CARD] expired",
     "call (555) 010-9999 after six": "call [PHONE] after six",
     "the server 2001:db8::8a2e:370:7334 is down": "the server [IP] is down",
+    "up +1 234 567 in all": "up +1 234 567 in all",
     "order 555-010-9999 has shipped": "order 555-010-9999 has shipped",
     "on 01.02.2024 at 10:30:15": "on 01.02.2024 at 10:30:15",
     "look at this dot here": "look at this dot here",
