@@ -6,9 +6,16 @@ itself is in the latest earlier full response for the same URL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import io
+import re
+from collections.abc import Iterator
+from itertools import takewhile
+
+import pyarrow.fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.batches import map_rows
 from starmart.operators.frames import with_column_once
 from starmart.operators.joins import join_on
 from starmart.operators.ordering import running_total
@@ -36,6 +43,34 @@ _BLANK_LINE = b"\r\n\r\n"
 _FIELDS = ("record_id", "target_uri", "warc_date", "http_status", "http_headers", "payload_digest")
 
 
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The raw ``record``s of the plain or gzipped WARC files at a path, each with its ``file``.
+
+    A task streams its files record by record. Anything but a whole record fails the job.
+    """
+
+    def read(files: Iterator[tuple]) -> Iterator[tuple]:
+        for (uri,) in files:
+            file_system, name = pyarrow.fs.FileSystem.from_uri(uri)
+            with io.BufferedReader(file_system.open_input_stream(name)) as stream:
+                yield from ((uri, record) for record in _cut_records(stream, uri))
+
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    return map_rows(files, read, "file string, record binary")
+
+
+def _cut_records(stream: io.BufferedReader, name: str) -> Iterator[bytes]:
+    for line in filter(bytes.strip, stream):
+        head = b"".join([line, *takewhile(bytes.strip, stream), b"\r\n"])
+        length = re.search(rb"(?im)^content-length: *(\d+)", head)
+        if not line.startswith(b"WARC/") or not length:
+            raise ValueError(f"{name} holds no WARC record at {line[:40]!r}")
+        block = stream.read(int(length[1]))
+        if len(block) < int(length[1]):
+            raise ValueError(f"{name} ends within a record")
+        yield head + block
+
+
 def parse_records(records: DataFrame, column: str = "record") -> DataFrame:
     """Split raw records, one per row, into the columns that ``resolve_revisits`` reads.
 

@@ -1,11 +1,14 @@
 """All records here are made up for the tests."""
 
+import gzip
 import random
 from datetime import datetime, timedelta
 
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from starmart.llm.warc import canonical_url, parse_records, resolve_revisits
+from starmart.llm.warc import canonical_url, parse_records, read_archives, resolve_revisits
 from tests.llm.corpora import with_clashes
 from tests.support import bag, frame, settings
 
@@ -105,6 +108,19 @@ def test_a_hot_url_is_resolved_across_partitions(spark):
         assert bag(resolve(spark, records).select("record_id", "original_id")) == bag(expected)
 
 
+def test_plain_and_gzipped_files_are_read_record_by_record(spark, tmp_path):
+    payload = b"\r\n\r\nWARC/1.1\r\n\x00"
+    (full,), (again,) = record("full", "u", 1, "", payload), record("again", "u", 2)
+    (tmp_path / "day 1.warc.gz").write_bytes(gzip.compress(again) + gzip.compress(full))
+    (tmp_path / "day 2.warc").write_bytes(again * 2)
+    found = resolve_revisits(parse_records(read_archives(spark, str(tmp_path))))
+    assert bag(found.select("record_id", "payload")) == bag([("again", payload)] * 3)
+
+    (tmp_path / "day 3.warc").write_bytes(full[:-9])
+    with pytest.raises(PythonException, match="ends within a record"):
+        read_archives(spark, str(tmp_path)).count()
+
+
 def test_no_records_give_no_rows(spark):
     assert resolve(spark, []).count() == 0
 
