@@ -94,7 +94,7 @@ def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
         "source_size",
         "target",
         F.zeroifnull("taken").alias("taken"),
-        F.coalesce("shards", F.array()).alias("shards"),
+        F.concat_ws(",", F.col("shards").cast("array<string>")).alias("shards"),
     )
 
 
