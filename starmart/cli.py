@@ -15,6 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.audits import arrivals
 from starmart.audits import customers as customer_audits
 from starmart.audits import keys as key_audits
 from starmart.audits import products as product_audits
@@ -69,7 +70,7 @@ COMMAND_MODULES = {
     ),
     "merge": (customer_merges, product_merges, fact, restatement, parking, summary),
     "stream": (extract_streams, customer_streams, sales_streams),
-    "audit": (key_audits, value_audits, customer_audits, product_audits, sales_audits),
+    "audit": (key_audits, value_audits, customer_audits, product_audits, sales_audits, arrivals),
     "report": (revenue, products, orders, customers, history),
     "model": (segments, repeat_purchase, recommendations, forecast, late_shipment, product_lines),
     "step": (value_steps, row_steps, join_steps),

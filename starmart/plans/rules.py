@@ -31,8 +31,8 @@ UNSTATED_PRODUCT_LINE = "Other"
 CUSTOMER_CODE_LENGTH = 5
 CATEGORY_CODE_LENGTH = 5
 
-# Fixed defaults for the functions' date parameters, so that a rerun gives the same rows. The command
-# line takes today instead of AS_OF.
+# Fixed defaults for the functions' date parameters, so that a rerun gives the same rows. The
+# command line takes today instead of AS_OF.
 AS_OF = date(2025, 1, 1)
 FIRST_REPORT_DAY = date(2021, 1, 1)
 LAST_REPORT_DAY = date(2024, 12, 31)

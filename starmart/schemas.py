@@ -64,6 +64,16 @@ ORDER_DATE_FIXES = Table(
     primary_key=("sls_ord_num",),
 )
 
+# What arrives for three of the raw tables, day by day.
+DAILY_TABLES = {
+    table: Table(INGESTION, name, schema_of(*table.schema, arrival_date="date"))
+    for table, name in (
+        (RAW_CUSTOMERS, "daily_customers"),
+        (RAW_PRODUCTS, "daily_products"),
+        (RAW_SALES, "daily_sales"),
+    )
+}
+
 CLEAN_CUSTOMERS = RAW_CUSTOMERS.in_layer(TRANSFORMATION)
 CLEAN_PRODUCTS = Table(
     TRANSFORMATION,

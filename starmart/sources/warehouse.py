@@ -309,7 +309,7 @@ class Warehouse:
         return parts
 
     def _with_keys_checked(self, change: Change, staged: dict[Table, Change]) -> Change:
-        """The change with its ``top_key``. Rows appended above the stored keys are checked alone."""
+        """The change with its ``top_key``. Rows added above the stored keys are checked alone."""
         table, kept = change.table, Entry() if change.replaces_all else change.before
         if not change.folders or not (table.primary_key or table.parents):
             return change

@@ -17,7 +17,13 @@ from starmart import schemas
 from starmart.definitions import sql_definition
 from starmart.sources.delivery import EXTRACT_FILES, EXTRACT_LINES
 
-SOURCE_TABLES = (*schemas.RAW_TABLES, schemas.ORDER_DATE_FIXES, EXTRACT_FILES, EXTRACT_LINES)
+SOURCE_TABLES = (
+    *schemas.RAW_TABLES,
+    *schemas.DAILY_TABLES.values(),
+    schemas.ORDER_DATE_FIXES,
+    EXTRACT_FILES,
+    EXTRACT_LINES,
+)
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}

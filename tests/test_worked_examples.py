@@ -40,6 +40,15 @@ BUSINESS = {
         E,STOVE,4,20240301,20240302,20240305,2000,1,
         F,STOVE,3,20240601,20240602,20240605,,1,20""",
     "order_date_fixes": "A,20230111",
+    "daily_customers": """
+        5,00005,El,,S,F,2025-01-01,2025-01-01
+        5,00005,El,Sun,S,F,2025-01-02,2025-01-02""",
+    "daily_products": "5,SH-TN-TARP,Tarp,9,M,2025-01-01,,2025-01-02",
+    "daily_sales": """
+        G,TARP,5,20250101,,,10,1,10,2025-01-01
+        H,TENT,5,20241101,,,10,1,10,2025-01-01
+        I,TARP,5,20250102,,,10,1,10,2025-01-02
+        J,TENT,4,0,,,10,1,10,2025-01-02""",
     "extract_files": '1,erp_loc_a101,places.csv,2,"cid,cntry"',
     "extract_lines": '1,2,"7,"\n1,3,"8,DE"',
 }
@@ -81,6 +90,7 @@ EXPECTED = {
     "order-date-repair-audit": "A,2,1,sibling,2023-01-10,2023-01-11,False",
     "sales-measure-audit": "TENT,0,0,0,1,1\nSTOVE,2,2,0,0,1\ntent,0,0,0,0,1",
     "duplicate-sales-lines": "C,STOVE,2,20240205,,20240210,-20.00,1,20.00,2,20.00",
+    "arrival-delays": "2025-01-01,2,1,61,2,1,0\n2025-01-02,2,0,0,0,0,1",
     "price-outliers": "E,STOVE,2000.00,20.00",
     "revenue-by-country-category-year": """
         Germany,Shelter,2023,1,200.00
@@ -161,7 +171,10 @@ NULL_KEYS = {
     "erp_cust_az12": ",1990-01-01,F",
     "erp_loc_a101": ",DE\n,US",
     "erp_px_cat_g1v2": ",Nameless,,",
-    "crm_prd_info": "1,,Keyless,,,,\n2,SH-TN-TENT,Tent,,,2022-01-01,\n3,SH-TN-TENT,Tent,,,2023-01-01,",
+    "crm_prd_info": """
+        1,,Keyless,,,,
+        2,SH-TN-TENT,Tent,,,2022-01-01,
+        3,SH-TN-TENT,Tent,,,2023-01-01,""",
     "crm_sales_details": "A,TENT,,,,,,,\nB,,,,,,,,\nC,UNKNOWN,,,,,,,",
 }
 JOINED = {
