@@ -8,7 +8,6 @@ hundred million finds the row of another hash.
 
 from __future__ import annotations
 
-import mmap
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,7 +33,8 @@ _KEY_MASK = np.uint64(2**_KEY_BITS - 1)
 _TAIL_BITS = 32
 _BUCKETS = 2 ** (_KEY_BITS - _TAIL_BITS)
 _MERGE_ENTRIES = 2**19
-_OPEN_SHARDS = 256
+# A mapping needs no open file, but a process may have only some tens of thousands of them.
+_MAPPED_SHARDS = 2**13
 
 
 class _Shard(NamedTuple):
@@ -141,7 +141,7 @@ class TableReader:
 
     def __init__(self, table: HashTable):
         self._table = table
-        self._open: dict[int, _Shard] = {}
+        self._mapped: dict[int, _Shard] = {}
 
     def rows(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash; zeros for one that the table does not hold."""
@@ -153,16 +153,16 @@ class TableReader:
         return found.take(back, axis=0)
 
     def _shard(self, shard: int) -> _Shard:
-        if shard not in self._open:
-            if len(self._open) == _OPEN_SHARDS:
-                self._open.popitem()
+        if shard not in self._mapped:
+            if len(self._mapped) == _MAPPED_SHARDS:
+                self._mapped.popitem()
             folder = self._table.mounted_path or SparkFiles.get(basename(self._table.folder))
-            self._open[shard] = self._map(f"{folder}/{shard}.bin")
-        return self._open[shard]
+            self._mapped[shard] = self._map(f"{folder}/{shard}.bin")
+        return self._mapped[shard]
 
     def _map(self, path: str) -> _Shard:
-        with open(path, "rb") as file:
-            pages = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+        with pa.memory_map(path) as file:
+            pages = file.read_buffer()
         row_count, entries = np.frombuffer(pages, np.int64, 2).tolist()
         layout = (
             (np.int64, (row_count, self._table.columns)),

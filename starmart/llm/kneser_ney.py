@@ -103,7 +103,11 @@ def fit_ngram_model(
 
     Tokens are words between ASCII white space with A to Z in lower case, and one end per text. A
     null text counts as empty, and a repeated row as often as it comes. An empty table gives the
-    model that knows no token. Each table gets one shard per ``shard_text_bytes`` of text.
+    model that knows no token.
+
+    Each table gets one shard per ``shard_text_bytes`` of text. Merging a shard takes about twenty
+    times that in memory, and every batch of texts visits all shards, so for a large corpus make
+    them as large as the workers allow.
     """
     if order < 2:
         raise ValueError("the order must be 2 or more")
