@@ -25,7 +25,7 @@ from starmart.runtime.scratch import materialize
 
 MAX_SOURCES = 10_000
 
-_PERMUTATION_ROUNDS = 24
+_PERMUTATION_TURNS = 24
 _LEVELS_PER_SHUFFLE = 6
 
 
@@ -275,7 +275,7 @@ def permuted(index: Column, size: Column, dice: Column) -> Column:
         swaps = F.xxhash64(dice, turn, F.greatest(place, partner)) < 0
         return F.when(swaps, partner).otherwise(place)
 
-    turns = F.sequence(F.lit(1), F.lit(_PERMUTATION_ROUNDS))
+    turns = F.sequence(F.lit(1), F.lit(_PERMUTATION_TURNS))
     return F.aggregate(turns, index.cast("long"), shuffle)
 
 

@@ -23,7 +23,7 @@ from starmart.llm.batches import map_rows, map_texts
 from starmart.llm.documents import text_of
 from starmart.llm.pii_labelers import FOR, KINDS, LABELERS, Candidate, candidates, standard_form
 
-EM_ROUNDS = 50
+EM_STEPS = 50
 PRIOR_VOTES = 20
 RELIABILITY_RANGE = 0.55, 0.99
 SHAPE_PENALTY = 0.1
@@ -111,7 +111,7 @@ def _fit(patterns: list[tuple]) -> SpanClassifier:
     is_certain = votes[:, list(LABELERS).index(standard_form)] == FOR
     penalty = PRIOR_VOTES + SHAPE_PENALTY * (counts @ shapes)
 
-    for _ in range(EM_ROUNDS):
+    for _ in range(EM_STEPS):
         truth = np.where(is_certain, 1, model.probability(votes, shapes))
 
         right = counts @ ((votes > 0) * truth[:, None] + (votes < 0) * (1 - truth[:, None]))
