@@ -83,8 +83,10 @@ class Warehouse:
 
         A throwaway adds a prefix of its own, so a dry run never touches the tables in use.
         """
-        self._root.create_text(f"{_PREFIXES}/{self._dry_run_prefix}{prefix}{_PREFIX_SUFFIX}", "")
-        return Catalog(self, self._dry_run_prefix + prefix)
+        prefix = self._dry_run_prefix + prefix
+        marks = Folder(self.spark, self._root.create_subfolder(_PREFIXES))
+        marks.create_text(prefix + _PREFIX_SUFFIX, "")
+        return Catalog(self, prefix)
 
     def has_batch(self, table: Table, batch: Batch) -> bool:
         return self.entry(table).has(batch)
@@ -200,7 +202,8 @@ class Warehouse:
         checks = (partial(self._with_keys_checked, change, staged) for change in staged.values())
         self._ledger.record(concurrently(self.spark, *checks), batch, run)
         for name in self._root.names(_PREFIXES):
-            Catalog(self, name.removesuffix(_PREFIX_SUFFIX)).follow(staged)
+            if name.endswith(_PREFIX_SUFFIX):
+                Catalog(self, name.removesuffix(_PREFIX_SUFFIX)).follow(staged)
 
     def replace(self, table: Table, rows: DataFrame, rules: str | None = None) -> DataFrame:
         """Replace a table and return it as stored. A failure leaves the old rows readable."""
