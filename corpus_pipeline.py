@@ -14,8 +14,8 @@ from starmart.llm.exact_dedup import exact_duplicates
 from starmart.llm.language import UNDETERMINED, fit_language_model, language_of
 from starmart.llm.mixing import mixed_documents
 from starmart.llm.near_dedup import near_duplicates
-from starmart.llm.pieces import read_model
-from starmart.llm.queries import standard_mix, verified_tokens
+from starmart.llm.pieces import encode_documents, read_model
+from starmart.llm.queries import standard_mix
 from starmart.runtime.scratch import materialize
 
 MIN_LANGUAGE_SCORE = 0.4
@@ -57,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of SentencePiece ids per row of the mix, checked by decoding. Null has no ids."""
-    return verified_tokens(docs, read_model())
+    return encode_documents(docs, read_model())
 
 
 STAGES = [

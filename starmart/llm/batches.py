@@ -7,16 +7,34 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 Batches = Iterable[pa.RecordBatch]
 
+BATCH_BYTES = 5 * 2**20
 SLICE_BYTES = 2**18
 SLICE_ROWS = 2**13
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send ``BATCH_BYTES`` at a time, unless the session has a setting of its own.
+
+    Larger batches of text are no faster, and the JVM and the worker each hold on to several.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
+def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` on small batches."""
+    prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
+
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of at most ``max_bytes``. A longer text is a slice of its own."""
@@ -41,6 +59,7 @@ def map_texts(
         parts = [pa.record_batch(compute(part)) for part in text_slices(batch, max_bytes)]
         return pa.concat_batches(parts).to_struct_array()
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(apply, fields)(texts)
 
 
@@ -62,7 +81,7 @@ def map_groups(
             unfinished = [pending.slice(last)]
         yield from map(compute, unfinished)
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(apply, schema)
+    return map_batches(rows.repartition(key).sortWithinPartitions(key), apply, schema)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -108,4 +127,4 @@ def map_rows(
 ) -> DataFrame:
     """Stream each partition's rows through ``compute``, with Arrow as the transport."""
     layout = to_arrow_schema(T.StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: batches_of(compute(rows_of(batches)), layout), schema)
+    return map_batches(rows, lambda batches: batches_of(compute(rows_of(batches)), layout), schema)

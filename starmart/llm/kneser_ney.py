@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import (
     Batches,
     batches_of,
+    map_batches,
     map_texts,
     offsets_of,
     places_within,
@@ -184,7 +185,7 @@ def _count(texts: DataFrame, order: int, table: HashTable, longer: HashTable | N
                 yield from _runs_of(part, order, table, reader)
 
     layout = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "weights": pa.binary()})
-    return texts.mapInArrow(lambda batches: batches_of(runs(batches), layout), RUNS)
+    return map_batches(texts, lambda batches: batches_of(runs(batches), layout), RUNS)
 
 
 def _runs_of(

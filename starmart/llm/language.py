@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
-from starmart.llm.batches import Batches, map_texts, offsets_of, run_starts, text_slices
+from starmart.llm.batches import (
+    Batches,
+    map_batches,
+    map_texts,
+    offsets_of,
+    run_starts,
+    text_slices,
+)
 from starmart.llm.documents import text_of
 from starmart.runtime.scratch import Workspace
 
@@ -188,7 +195,7 @@ def _untrained_model(labelled: DataFrame, languages: tuple[str, ...]) -> Languag
                 np.add.at(texts, _ngram_counts(part).features, 1)
         yield pa.record_batch({"bucket": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
-    counted = labelled.select("text").mapInArrow(count, "bucket long, texts long")
+    counted = map_batches(labelled.select("text"), count, "bucket long, texts long")
     totals = sorted(counted.groupBy("bucket").sum("texts").collect())
     buckets, frequencies = np.array(totals, np.int64).reshape(-1, 2).T
     feature_of_bucket = np.zeros(2**BUCKET_BITS, np.int32)

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
@@ -30,6 +31,8 @@ IMPOSSIBLE = -np.inf
 
 _WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 _CACHED_STEPS = 2**19
+_DECODED_ROWS = 256
+_UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 _UNKNOWN_PENALTY = 10
 
 
@@ -49,14 +52,15 @@ class Vocabulary:
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == p.NORMAL}
         self.longest = max(map(len, self.scores))
         self.is_bpe = proto.trainer_spec.model_type == model_format.TrainerSpec.BPE
-        self.adds_space = proto.normalizer_spec.add_dummy_prefix
+        self._prefix = b" " * proto.normalizer_spec.add_dummy_prefix
         if (
             not proto.trainer_spec.byte_fallback
             or any(piece.type == piece.USER_DEFINED for piece in proto.pieces)
             or any(map(_WORD_START.search, self.scores))
         ):
             raise ValueError("a model needs byte fallback and no user-defined or multi-word piece")
-        self.surfaces = [_surface(piece) for piece in proto.pieces]
+        surfaces = [_surface(piece) for piece in proto.pieces]
+        self._surfaces = pa.array([*surfaces, _UNKNOWN], pa.large_binary())
         self.normalise = sentencepiece.SentencePieceProcessor(model_proto=model).normalize
 
         # Words are normalised already when they are cut.
@@ -65,7 +69,7 @@ class Vocabulary:
         proto.normalizer_spec.remove_extra_whitespaces = False
         self._cutter = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
         self._unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
-        self._never_joined = _never_joined(self.surfaces)
+        self._never_joined = _never_joined(surfaces)
         self._steps: dict[tuple[str, str], float] = {}
 
     def ids_of_words(self, texts: Iterable[str]) -> pa.ListArray:
@@ -87,6 +91,19 @@ class Vocabulary:
         ids = pa.array(solved, pa.list_(pa.int32())).take(fragments.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(borders.searchsorted(ends)), ids.values)
 
+    def decode(self, lists: pa.ListArray) -> Iterator[str | None]:
+        """The text of each list of ids. Unknown ids and broken byte sequences become U+FFFD."""
+        unknown, nothing = len(self._surfaces) - 1, pa.scalar(b"", pa.large_binary())
+        for first in range(0, len(lists), _DECODED_ROWS):
+            part = lists.slice(first, _DECODED_ROWS)
+            ids = part.flatten().fill_null(unknown).to_numpy()
+            pieces = self._surfaces.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+            offsets = offsets_of(part.value_lengths().fill_null(0).to_numpy())
+            grouped = pa.LargeListArray.from_arrays(offsets, pieces, mask=part.is_null())
+            for text in pc.binary_join(grouped, nothing).to_pylist():
+                is_null = text is None
+                yield None if is_null else text.removeprefix(self._prefix).decode(errors="replace")
+
     def ids_of_piece(self, piece: str) -> list[int]:
         names = [piece] if piece in self.scores else [f"<0x{byte:02X}>" for byte in piece.encode()]
         return [self._cutter.piece_to_id(name) for name in names]
@@ -224,5 +241,5 @@ def _surface(piece: model_format.ModelProto.SentencePiece) -> bytes:
     if piece.type == piece.BYTE:
         return bytes([int(piece.piece[1:-1], 16)])
     if piece.type == piece.UNKNOWN:
-        return "�".encode()
+        return _UNKNOWN
     return b"" if piece.type == piece.CONTROL else piece.piece.replace(SPACE, " ").encode()

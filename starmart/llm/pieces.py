@@ -8,6 +8,7 @@ own. The ids are those of encoding the whole text in one go.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 from itertools import groupby, pairwise
@@ -16,23 +17,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Batches, map_rows, offsets_of, rows_of, text_slices
+from starmart.llm.batches import BATCH_BYTES, Batches, map_batches, map_rows, rows_of, text_slices
 from starmart.llm.documents import identified_texts
 from starmart.llm.lattice import Chunk, Lattice, Vocabulary, backtrace_all, border_states, product
+from starmart.operators.joins import prepare_lookup
 from starmart.runtime.scratch import materialize
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _DOCUMENT = ["id", "text_sha256"]
 _PART = "id long, text_sha256 string, part int"
-_ENCODED = "id long, text_sha256 string, n_chunks int, token_ids array<int>"
+_ENCODED = "id long, n_chunks int, round_trip boolean, token_ids array<int>"
 _MATRIX = "matrix array<array<double>>"
-_ENCODED_BYTES = 6 * 2**20
-_DECODED_ROWS = 256
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -48,7 +47,9 @@ def encode_documents(
     chunk_chars: int = 2**14,
     fan_in: int = 64,
 ) -> DataFrame:
-    """Each row's id with the ``text_sha256`` of its whole text, ``n_chunks`` and ``token_ids``.
+    """Each row's id with its whole text's ``n_chunks``, ``round_trip`` and ``token_ids``.
+
+    The ids are decoded again on the spot, and ``round_trip`` says whether that gave the text back.
 
     A null or empty text has no tokens. No control marks are added, and their spellings in a text
     are ordinary text. A repeated row is encoded once and returned as often as it comes; rows
@@ -71,22 +72,11 @@ def decode_tokens(token_ids: Column | str, model: bytes) -> Column:
     Null and unknown ids and broken byte sequences become U+FFFD. As SentencePiece writes a space
     as U+2581, that character comes back as a space.
     """
-    vocabulary = Vocabulary(model)
-    surfaces, prefix = [*vocabulary.surfaces, "�".encode()], b" " * vocabulary.adds_space
-
-    def decode(lists: pa.Array) -> pa.Array:
-        table, unknown = pa.array(surfaces, pa.large_binary()), len(surfaces) - 1
-        texts = []
-        for first in range(0, len(lists), _DECODED_ROWS):
-            part = lists.slice(first, _DECODED_ROWS)
-            ids = part.flatten().fill_null(unknown).to_numpy()
-            pieces = table.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-            offsets = offsets_of(part.value_lengths().fill_null(0).to_numpy())
-            grouped = pa.LargeListArray.from_arrays(offsets, pieces, mask=part.is_null())
-            joined = pc.binary_join(grouped, pa.scalar(b"", pa.large_binary())).to_pylist()
-            decoded = [t and t.removeprefix(prefix).decode(errors="replace") for t in joined]
-            texts.append(pa.array(decoded, pa.string()))
-        return pa.concat_arrays(texts)
+
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = Vocabulary(model)
+        for lists in batches:
+            yield pa.array(vocabulary.decode(lists), pa.string())
 
     return F.arrow_udf(decode, "string")(token_ids)
 
@@ -98,15 +88,21 @@ def _encode_single_chunks(texts: DataFrame, model: bytes) -> DataFrame:
         vocabulary = Vocabulary(model)
         for rows in _slices(batches):
             ids = vocabulary.ids_of_words(map(vocabulary.normalise, rows["text"].to_pylist()))
-            counted = rows.select(_DOCUMENT).append_column("n_chunks", np.ones(len(rows), np.int32))
-            yield counted.append_column("token_ids", ids)
+            is_exact = _round_trips(vocabulary, ids, rows["text_sha256"].to_pylist())
+            columns = [rows["id"], np.ones(len(rows), np.int32), is_exact, ids]
+            yield pa.record_batch(columns, ["id", "n_chunks", "round_trip", "token_ids"])
 
-    return texts.mapInArrow(encode, _ENCODED)
+    return map_batches(texts, encode, _ENCODED)
+
+
+def _round_trips(vocabulary: Vocabulary, ids: pa.ListArray, digests: list[str]) -> list[bool]:
+    found = (hashlib.sha256(text.encode()).hexdigest() for text in vocabulary.decode(ids))
+    return [digest == expected for digest, expected in zip(found, digests)]
 
 
 def _slices(batches: Batches) -> Batches:
     for batch in batches:
-        for texts in text_slices(batch["text"], _ENCODED_BYTES):
+        for texts in text_slices(batch["text"], 2 * BATCH_BYTES):
             yield batch.slice(texts.offset - batch["text"].offset, len(texts))
 
 
@@ -132,9 +128,12 @@ def _encode_by_scan(texts: DataFrame, model: bytes, chunk_chars: int, fan_in: in
             yield parts.append_column("ids", [ids.tobytes() for ids in paths])
 
     def assemble(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for document, parts in groupby(rows, lambda row: row[:2]):
-            *_, copies, ids = zip(*parts)
-            yield *document, len(ids), np.frombuffer(b"".join(ids), np.int32), copies[0]
+        vocabulary = Vocabulary(model)
+        for (row_id, digest), parts in groupby(rows, lambda row: row[:2]):
+            *_, copies, paths = zip(*parts)
+            ids = np.frombuffer(b"".join(paths), np.int32)
+            (is_exact,) = _round_trips(vocabulary, pa.array([ids]), [digest])
+            yield row_id, len(paths), is_exact, ids, copies[0]
 
     chunk = f"{_PART}, text string, start int, end int"
     pieces = map_rows(texts, split, chunk)
@@ -143,8 +142,8 @@ def _encode_by_scan(texts: DataFrame, model: bytes, chunk_chars: int, fan_in: in
     (last,) = chunks.agg(F.max("part")).first()
     states = _scan(chunks.select(*_DOCUMENT, "part", "matrix"), (last or 0) + 1, fan_in)
 
-    placed = chunks.drop("matrix").join(states, [*_DOCUMENT, "part"])
-    encoded = placed.mapInArrow(backtrace, f"{_PART}, copies long, ids binary")
+    placed = chunks.drop("matrix").join(prepare_lookup(states).rows, [*_DOCUMENT, "part"])
+    encoded = map_batches(placed, backtrace, f"{_PART}, copies long, ids binary")
     documents = map_rows(
         encoded.repartition(*_DOCUMENT).sortWithinPartitions(*_DOCUMENT, "part"),
         assemble,

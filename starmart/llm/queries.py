@@ -12,7 +12,7 @@ from starmart.llm.language import fit_language_model, identify_language
 from starmart.llm.mixing import Mix, document_sizes, plan_mix
 from starmart.llm.near_dedup import near_duplicates
 from starmart.llm.neighbours import nearest_neighbours
-from starmart.llm.pieces import decode_tokens, encode_documents, read_model
+from starmart.llm.pieces import encode_documents, read_model
 from starmart.llm.pii import fit_span_classifiers, tag_personal_data
 from starmart.llm.pii_labelers import KINDS
 from starmart.llm.shingles import Similarity
@@ -107,7 +107,8 @@ def page_articles(spark: SparkSession, corpus: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, corpus: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return verified_tokens(_documents(spark, corpus), read_model(model_path))
+    encoded = encode_documents(_documents(spark, corpus), read_model(model_path))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def standard_mix(docs: DataFrame) -> Mix:
@@ -118,18 +119,6 @@ def standard_mix(docs: DataFrame) -> Mix:
     return plan_mix(sizes, sizes.select("source").distinct().withColumn("weight", weight))
 
 
-def verified_tokens(docs: DataFrame, model: bytes) -> DataFrame:
-    """Encode documents, decode the ids again, and say whether the ``round_trip`` was exact."""
-    decoded = F.sha2(decode_tokens("token_ids", model), 256)
-    return encode_documents(docs, model).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "n_chunks",
-        (decoded == F.col("text_sha256")).alias("round_trip"),
-        "token_ids",
-    )
-
-
 def _documents(spark: SparkSession, corpus: str, *more: str) -> DataFrame:
     return spark.read.parquet(f"{corpus}/documents.parquet").select("doc_id", "text", *more)
 

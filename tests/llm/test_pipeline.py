@@ -70,5 +70,5 @@ def test_no_rows_give_no_rows(outputs, name):
 def test_every_decision_reaches_the_tokens(spark, tmp_path):
     documents(spark, ROWS).write.parquet(str(tmp_path / "documents.parquet"))
     tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert all(row.round_trip and row.n_tokens for row in tokens)
+    assert all(row.round_trip and row.token_ids for row in tokens)
     assert set(range(0, 30, 2)) <= set(ids_of(tokens)) <= set(IDS) - {1, 51, 53, 54, 55}
