@@ -39,4 +39,4 @@ def keep_documents(
     chosen = docs.join(kept.select(quoted(id_column)), id_column, "left_semi")
     version = unused_name(docs, "version")
     tagged = chosen.withColumn(version, F.xxhash64(text_of(text_column)))
-    return tagged.dropDuplicates([id_column, version]).drop(version)
+    return tagged.dropDuplicates([id_column, version]).select(*map(quoted, docs.columns))
