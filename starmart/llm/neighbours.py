@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.columns import quoted
 from starmart.llm.batches import map_rows
+from starmart.operators.joins import prepare_lookup
 from starmart.runtime.scratch import materialize
 
 CODE_LIMIT = 127
@@ -98,7 +99,8 @@ def _in_blocks(
         .groupBy("id", F.size("vector").alias("width"))
         .agg(F.min("vector").alias("vector"))
     )
-    counts = usable.groupBy("width").agg(F.ceil(F.sum("width") / block_values).alias("blocks"))
+    needed = F.ceil(F.sum("width") / block_values).alias("blocks")
+    counts = prepare_lookup(usable.groupBy("width").agg(needed)).rows
     blocks = (
         usable.join(counts, "width")
         .groupBy("width", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
