@@ -32,7 +32,8 @@ def purge_inactive_customers(
     """Erase from all three layers the customers with no record and no order since the cut-off.
 
     Their CRM rows go, and so do the ERP rows under any code that no active customer shares. In the
-    dimension only their key and id remain, so sales and products stay as they are.
+    dimension only their key and id remain, so sales and products stay as they are. Tables outside
+    the three layers' own, such as hand-offs and those of streams, are not looked at.
 
     Earlier versions of the tables still hold what was erased. Those written through the given
     ``Warehouse`` are deleted. Any from other runs are listed in ``audit.copies_to_erase``, and the
@@ -55,7 +56,7 @@ def purge_inactive_customers(
             updates = (partial(warehouse.stage_update, *pair) for pair in erasers.items())
             warehouse.publish(*concurrently(spark, *updates))
 
-    remaining = warehouse.erase_superseded(erasers)
+    remaining = warehouse.erase_unused(erasers)
     warehouse.report("copies_to_erase", constant_frame(spark, zip(remaining), "folder string"))
     if remaining:
         log.warning("remove the %d folders in audit.copies_to_erase to finish", len(remaining))
@@ -74,9 +75,14 @@ def purge_inactive_customers(
 def _inactive_ids_and_codes(warehouse: Warehouse, cutoff: date) -> tuple[Lookup, Lookup]:
     """The inactive ids, and the customer codes that only they have ever used."""
     records = warehouse.read(schemas.RAW_CUSTOMERS).where("cst_id IS NOT NULL")
-    recent = warehouse.read(schemas.CLEAN_SALES).where(code_to_date("sls_order_dt") >= cutoff)
-    signs = records.select("cst_id", (F.col("cst_create_date") >= cutoff).alias("is_active")).union(
-        recent.select("sls_cust_id", F.lit(True))
+    cleaned = warehouse.read(schemas.CLEAN_SALES).where(code_to_date("sls_order_dt") >= cutoff)
+    # Orders that were appended since the last full load are in the fact alone.
+    customers, _, fact = warehouse.read_together(*schemas.STAR_TABLES)
+    buyers = fact.where(F.col("order_date") >= cutoff).select("customer_key").distinct()
+    signs = (
+        records.select("cst_id", (F.col("cst_create_date") >= cutoff).alias("is_active"))
+        .union(cleaned.select("sls_cust_id", F.lit(True)))
+        .union(customers.join(buyers, "customer_key").select("customer_id", F.lit(True)))
     )
     ids = prepare_lookup(_never_active(signs, "cst_id").withColumn("is_inactive", F.lit(True)))
     uses = join_on(records, ids, "cst_id", "cst_id").select(

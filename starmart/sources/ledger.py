@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, fields, replace
 from typing import NamedTuple
 
@@ -90,19 +90,16 @@ class Ledger:
                 text = json.dumps(entries, default=asdict, indent=1)
                 recorded = self._folder.create_text(_file_name(version + 1), text)
 
-    def superseded_folders(self, names: Collection[str] | None = None) -> list[str]:
-        """The folders of some or all tables that an earlier version names and nothing needs now."""
-        version, present = self._catch_up()
-        earlier = {
-            folder
-            for number in range(1, version)
-            for name, entry in self._read(number).items()
-            if names is None or name in names
-            for folder in entry.folders
-        }
-        for entry in present.values():
-            earlier.difference_update(entry.folders, *entry.parents.values())
-        return sorted(earlier)
+    def folders_in_use(self) -> set[str]:
+        """The present folders of all tables, and those of the parents that they were keyed by."""
+        entries = self.entries().values()
+        return set().union(*(own for e in entries for own in (e.folders, *e.parents.values())))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that some earlier version names and that are no longer in use."""
+        earlier = (self._read(number).values() for number in range(1, self._catch_up()[0]))
+        named = {folder for entries in earlier for entry in entries for folder in entry.folders}
+        return sorted(named - self.folders_in_use())
 
     def _catch_up(self) -> tuple[int, dict[str, Entry]]:
         """The newest version and its entries, found in growing strides and not by a listing."""

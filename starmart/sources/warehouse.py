@@ -33,6 +33,8 @@ LOGGED_ROWS = 20
 SMALL_FOLDER_BYTES = 2**30
 
 _PART = "part"
+_ROUTED = "routed"
+_EMPTY = "empty"
 _PREFIXES = "_catalog"
 _PREFIX_SUFFIX = "layers"
 
@@ -103,7 +105,7 @@ class Warehouse:
         """One existing path with all of a table's rows; only appends and partitions make more."""
         if len(self.entry(table).folders) > 1:
             raise ValueError(f"{table.full_name} spans several folders")
-        no_rows = f"{table.layer}/{table.name}/empty"
+        no_rows = f"{table.layer}/{table.name}/{_EMPTY}"
         return next(iter(self.folders(table)), None) or self._root.create_subfolder(no_rows)
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
@@ -179,7 +181,7 @@ class Warehouse:
         """
         entries = {table: self.entry(table) for table in (*replace, *append)}
         routed = _null_where_unowned(rows.withColumn(_PART, table_name), entries)
-        written = self._write_parts(routed, f"routed/{uuid.uuid4().hex}")
+        written = self._write_parts(routed, f"{_ROUTED}/{uuid.uuid4().hex}")
         changes = []
         for table, before in entries.items():
             kept = before.folders if table in append else []
@@ -263,15 +265,22 @@ class Warehouse:
         """Paths that were published once and no longer are, for a retention policy to remove."""
         return self._paths(self._ledger.superseded_folders())
 
-    def erase_superseded(self, tables: Iterable[Table]) -> list[str]:
-        """Delete the tables' superseded folders that this object wrote, and return the others.
+    def erase_unused(self, tables: Iterable[Table]) -> list[str]:
+        """Delete the tables' unused folders that this object wrote, and return the other ones.
 
-        What earlier runs wrote is never deleted here, as only its owner knows who still reads it.
+        They are superseded, or were never published. What earlier runs wrote is never deleted here,
+        as only its owner knows who still reads it.
         """
-        superseded = set(self._ledger.superseded_folders([table.full_name for table in tables]))
-        for folder in superseded & self._written:
+        routes = [f"{_ROUTED}/{name}" for name in self._root.names(_ROUTED)]
+        folders = set()
+        for table in tables:
+            home = f"{table.layer}/{table.name}"
+            folders.update(f"{home}/{name}" for name in self._root.names(home) if name != _EMPTY)
+            folders.update(filter(self._root.has, (f"{r}/{_PART}={table.name}" for r in routes)))
+        unused = folders - self._ledger.folders_in_use()
+        for folder in self._written & unused:
             Folder(self.spark, f"{self.location}/{folder}").remove()
-        return self._paths(sorted(filter(self._root.has, superseded)))
+        return self._paths(sorted(unused - self._written))
 
     def _paths(self, folders: list[str]) -> list[str]:
         return [f"{self.location}/{folder}" for folder in folders]
