@@ -64,10 +64,9 @@ def number_by_group(
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = F.pmod(F.hash(*deal_by), slices)
     sliced = rows.withColumn("_slice", F.zeroifnull(group).cast("long") * slices + share)
-    sizes = Observation()
-    counted = sliced.groupBy("_slice").count().observe(sizes, F.sum("count"), F.max("count"))
-    before = sum_before("count", Window.orderBy("_slice"))
-    starts = prepare_lookup(counted.select("_slice", before.alias("_before")))
+    before, sizes = sum_before("count", Window.orderBy("_slice")), Observation()
+    counted = sliced.groupBy("_slice").count().withColumn("_before", before)
+    starts = prepare_lookup(counted.observe(sizes, F.sum("count"), F.max("count")).drop("count"))
     row_count, largest = (size or 0 for size in sizes.get.values())
     task_rows = max(ceil(row_count / slices), LEAST_TASK_ROWS)
     if largest > 2 * task_rows:
