@@ -20,8 +20,11 @@ from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
 
 LINES = tuple(PRODUCT_LINES.values())
 
-# A hint that few examples share says little: it is pulled to the overall shares by so many more.
-PRIOR_EXAMPLES = 4
+# How often a telling hint decides a product's line; otherwise the lines are as common as usual.
+TELLING_STRENGTH = 0.9
+
+# Log odds from which a hint is certain; higher ones would only overflow.
+_CERTAIN = 500.0
 
 
 def first_versions(products: DataFrame) -> DataFrame:
@@ -50,26 +53,30 @@ def first_versions(products: DataFrame) -> DataFrame:
 def predict_lines(examples: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's number and known line, and its likeliest line as ``predicted_line``.
 
-    Every hint votes for the lines that it goes with more often than usual. Its vote is discounted
-    by how well chance explains its examples, so the many idle words of a name cannot drown out the
-    telling one, wherever that stands.
+    Every hint votes. It is either idle or tells of one line, and its examples say how likely each
+    of these is. The many idle words of a name are found out that way and abstain, so they cannot
+    drown out the telling one, wherever that stands.
     """
     counts = [F.expr(f"count_if(known_line = '{line}') AS {line}") for line in LINES]
     overall = examples.agg(*counts).first()
     usual = {line: (n + 1) / (sum(overall) + len(LINES)) for line, n in zip(LINES, overall)}
 
-    voters = sum(map(F.col, LINES))
-    chi_square = sum((F.col(line) - voters * p) ** 2 / (voters * p) for line, p in usual.items())
-    trust = F.greatest(1 - F.try_divide(F.lit(len(LINES) - 1), chi_square), F.lit(0.0))
+    def lift(line: str, told: str) -> float:
+        """How much more often than usual a line goes with a hint that tells of ``told``."""
+        return 1 - TELLING_STRENGTH + TELLING_STRENGTH * (line == told) / usual[line]
+
+    def odds_of_telling(told: str) -> Column:
+        evidence = sum(F.col(line) * math.log(lift(line, told)) for line in LINES)
+        return (usual[told] * F.exp(F.least(evidence, F.lit(_CERTAIN)))).alias(told)
 
     def vote(line: str) -> Column:
-        lift = (F.col(line) / usual[line] + PRIOR_EXAMPLES) / (voters + PRIOR_EXAMPLES)
-        return (trust * F.log(lift)).alias(line)
+        expected = 1 + sum(F.col(told) * lift(line, told) for told in LINES)
+        return F.log(expected / (1 + sum(map(F.col, LINES)))).alias(line)
 
     tally = examples.withColumn("hint", F.explode("hints")).groupBy("hint").agg(*counts)
     cast = join_on(
         products.withColumn("hint", F.explode_outer("hints")),
-        tally.select("hint", *map(vote, LINES)),
+        tally.select("hint", *map(odds_of_telling, LINES)).select("hint", *map(vote, LINES)),
         "hint",
         "hint",
     )
