@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Hash the dimension side of a shuffled join where it measures small, and skip sorting facts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # This is also the smallest split. The default is half a million sales lines in Parquet.
+    "spark.sql.files.openCostInBytes": "1m",
     # Listing a few years of monthly partitions is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A load plans dozens of queries. These spare it compiling and annotating them over and over.
