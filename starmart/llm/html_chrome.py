@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
+from collections.abc import Iterable
+from itertools import pairwise
 
 from starmart.llm.html_lines import HEADINGS, PARAGRAPHS, Element, Line, Page
 
@@ -10,6 +13,12 @@ from starmart.llm.html_lines import HEADINGS, PARAGRAPHS, Element, Line, Page
 LINK_SHARE = 0.66
 # The longest line that passes for a commenter's name and date.
 SIGNATURE_CHARS = 48
+# How sites head their readers' comments, in four languages.
+COMMENT_CAPTIONS = re.compile(
+    r"[\d ]*((readers?'? |user )?comments?|(leser)?kommentare?|commentaires?|comentarios?)[\d\W]*"
+    r"|\d+ (repl(y|ies)|responses?|thoughts?)\b.*|leave a (comment|reply)\W*",
+    re.IGNORECASE,
+)
 
 
 def chrome_of(page: Page) -> set[Element]:
@@ -32,7 +41,7 @@ def chrome_of(page: Page) -> set[Element]:
     in_article = page.with_descendants(element for element in elements if element.is_article)
     headers = {element for element in marked & in_article if element.is_header}
     headings = page.with_descendants(element for element in elements if element.tag in HEADINGS)
-    threads = {element for element in _threads(page, chars) if not headlines[element]}
+    threads = {e for e in _threads(page, chars) | _captioned_comments(page) if not headlines[e]}
     whole = page.with_descendants(marked - headers | threads)
     return whole | (page.with_descendants(headers) - headings)
 
@@ -56,28 +65,61 @@ def _link_surplus(line: Line) -> float:
     return line.link_chars - LINK_SHARE * len(line.text)
 
 
+def _captioned_comments(page: Page) -> set[Element]:
+    """Headings that announce comments, with what follows them up to the next heading.
+
+    If a plain paragraph comes next, the heading is that of a section about comments.
+    """
+    found = {
+        line.element
+        for line, following in pairwise(page.lines)
+        if line.element.tag in HEADINGS - {"h1"}
+        and COMMENT_CAPTIONS.fullmatch(line.text)
+        and not (following.element.tag == "p" and following.element.parent is line.element.parent)
+    }
+    captioned = set()
+    for element in page.elements if found else ():
+        if element.tag in HEADINGS:
+            (captioned.add if element in found else captioned.discard)(element.parent)
+        elif element.parent in captioned:
+            found.add(element)
+    return found
+
+
+def _first_lines(lines: Iterable[Line]) -> dict[Element, Line]:
+    """For each element with text, the first of the lines that lies in it."""
+    firsts: dict[Element, Line] = {}
+    for line in lines:
+        element = line.element
+        while element and element not in firsts:
+            firsts[element], element = line, element.parent
+    return firsts
+
+
 def _threads(page: Page, chars: dict[Element, float]) -> set[Element]:
-    """Runs of like elements that each open with a signature and go on with text.
+    """Runs of like elements that each hold text, after a signature or before a short link.
 
     Where they make up nearly all of their parent, the rest of it is their caption.
     """
-    openings: dict[Element, Line] = {}
-    for line in page.lines:
-        element = line.element
-        while element and element not in openings:
-            openings[element], element = line, element.parent
+    openings, closings = _first_lines(page.lines), _first_lines(reversed(page.lines))
     siblings = defaultdict(list)
     for element in openings:
         if element.tag in ("div", "li", "article"):
             siblings[element.kind].append(element)
 
+    def is_short(line: Line) -> bool:
+        return len(line.text) <= SIGNATURE_CHARS and line.element.tag not in HEADINGS
+
     def is_signed(entry: Element) -> bool:
-        opening = openings[entry]
+        opening, closing = openings[entry], closings[entry]
         # Name and date come in markup of their own, which a short first paragraph does not have.
         is_marked_up = opening.element.tag != "p" or opening.element.classes or opening.inline_tags
-        is_signature = len(opening.text) <= SIGNATURE_CHARS and opening.element.tag not in HEADINGS
-        has_text = opening.element is not entry and page.line_counts[entry] > 1
-        return bool(is_marked_up and is_signature and has_text)
+        has_block = opening.element is not entry and is_marked_up and is_short(opening)
+        # The items of an article's list may well open with a bold term, or close with a link.
+        has_inline = opening.inline_tags and is_short(opening)
+        has_link = closing.link_chars and is_short(closing)
+        has_signature = has_block or (entry.tag != "li" and (has_inline or has_link))
+        return bool(has_signature and page.line_counts[entry] > 1)
 
     found = set()
     for (parent, *_), entries in siblings.items():

@@ -8,6 +8,8 @@ headings, short paragraphs and lists, which no ratio tells from a menu.
 
 from __future__ import annotations
 
+from itertools import compress, pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ from starmart.llm.documents import text_of
 from starmart.llm.html_chrome import chrome_of, is_mostly_links, link_lists
 from starmart.llm.html_lines import PARAGRAPHS, Element, Page, read_page
 
+WHOLE_PAGE = "", "html", "body"
+
 # What is left of a dense line's weight with every step up from its own container.
 WEIGHT_PER_LEVEL = 0.5
 # How much more an element weighs if it holds the headline, or calls itself an article.
@@ -25,6 +29,8 @@ HEADLINE_BONUS = 3
 HEADLINE_REACH = 5
 # From this share of the dense text on, elements of one kind are what the article is made of.
 PREVAILING_SHARE = 0.85
+# With so many characters per tag, a line reads as running text whatever surrounds it.
+FULL_RATIO = 20
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float = 1.5) -> DataFrame:
@@ -53,9 +59,13 @@ def main_text(html: str, sigma: float = 1.5) -> str:
     ratios = prose / np.maximum([line.tags for line in page.lines], 1)
     # On a logarithmic scale, one huge paragraph does not make all others look sparse.
     density = smooth(np.log1p(ratios), sigma)
-    weights = prose * (density >= min(cluster_threshold(density), density[prose > 0].max()))
+    threshold = min(cluster_threshold(density), density[prose > 0].max())
+    weights = prose * (density >= threshold)
+    # Smoothing drowns a lone paragraph beside a table or a box of links, however full it is.
+    full = np.maximum(weights, prose * (ratios >= FULL_RATIO))
 
-    headline = _headline(page, chrome, weights)
+    headline = _headline(page, chrome, full)
+    weights = np.where(_article_paragraphs(page, headline, weights), full, weights)
     container = _best_container(page, headline, weights)
     region = _region(page, container, headline, weights) - chrome
     region -= link_lists(page, region)
@@ -92,6 +102,14 @@ def _headline(page: Page, chrome: set[Element], weights: np.ndarray) -> Element
     return max(plausible, key=following.get, default=None)
 
 
+def _article_paragraphs(page: Page, headline: Element | None, weights: np.ndarray) -> list[bool]:
+    """Which lines are paragraphs beside a dense one, or beside the one after the headline."""
+    elements = [line.element for line in page.lines]
+    leads = (element for before, element in pairwise(elements) if before is headline)
+    kinds = {element.kind for element in (*leads, *compress(elements, weights))}
+    return [e.tag == "p" and e.parent.tag not in WHOLE_PAGE and e.kind in kinds for e in elements]
+
+
 def _best_container(page: Page, headline: Element | None, weights: np.ndarray) -> Element:
     """The element closest around the dense lines, or else the article around that one."""
     placed = zip((page.container_of(line.element) for line in page.lines), weights.tolist())
@@ -102,7 +120,7 @@ def _best_container(page: Page, headline: Element | None, weights: np.ndarray) -
         headed = headed.parent
 
     def rating(element: Element) -> float:
-        is_page = element.tag in ("", "html", "body")
+        is_page = element.tag in WHOLE_PAGE
         is_favoured = element.tag == "article" or (element is headed and not is_page)
         return scores[element] * (HEADLINE_BONUS if is_favoured else 1)
 

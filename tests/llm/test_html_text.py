@@ -64,6 +64,37 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("box", ['<div class="related">{}</div>', "<div><h3>More</h3>{}</div>"])
+def test_a_box_of_links_cuts_off_neither_the_first_paragraph_nor_the_last(box):
+    middle, links = [prose(n, 100) for n in range(12)], box.format(MENU)
+    body = f"<p>{SECOND}</p>{links}<p>{'<p>'.join(middle)}</p>{links}<p>{FIRST}</p>"
+    page = f"{MENU}<div><h1>Title</h1><div>{body}</div></div>{MENU}"
+    assert main_text(page) == "\n".join(["Title", SECOND, *middle, FIRST])
+
+
+@pytest.mark.parametrize(
+    "caption, comment, count",
+    [
+        ("Thoughts", "<b>user</b> wrote:<p>{}</p>", 3),
+        ("Thoughts", '<h4>user</h4><p>{}</p><a href="#">Reply</a>', 3),
+        ("Thoughts", '<p>{}</p><small><a href="/u">user</a> May 3</small>', 30),
+        ("1 Comment", "<p>{}</p>", 1),
+        ("Kommentare (30)", "<p>{}</p>", 30),
+    ],
+)
+def test_comments_are_known_by_their_signatures_or_their_caption(caption, comment, count):
+    thread = "".join(f"<div>{comment.format(prose(n, 60))}</div>" for n in range(count))
+    page = f"{MENU}<div><h1>Title</h1>{BODY}<div><h3>{caption}</h3>{thread}</div></div>"
+    assert main_text(page) == "\n".join(BLOCKS)
+
+
+def test_a_section_about_comments_and_a_list_of_terms_belong_to_the_article():
+    terms = f"<ul><li><b>one</b><p>{SECOND}</p></li><li><b>two</b><p>{THIRD}</p></li></ul>"
+    page = f"{MENU}<div><h1>Title</h1>{OPENING}<h2>Comments</h2>{OPENING}{terms}</div>"
+    expected = ["Title", FIRST, "Comments", FIRST, "one", SECOND, "two", THIRD]
+    assert main_text(page) == "\n".join(expected)
+
+
 def test_inline_markup_references_and_white_space():
     page = '<p> caf&eacute;\n <b>&amp;amp;</b>&#x1F600; x<!-- no -->y <a href="/">a &lt; b</a><br>z'
     assert main_text(page) == "café &amp;😀 xy a < b\nz"
