@@ -22,7 +22,7 @@ from starmart.audits import products as product_audits
 from starmart.audits import sales as sales_audits
 from starmart.audits import values as value_audits
 from starmart.incremental import customers as customer_merges
-from starmart.incremental import fact, parking, restatement, summary
+from starmart.incremental import fact, parking, restatement, star, summary
 from starmart.incremental import products as product_merges
 from starmart.jobs import (
     curation,
@@ -68,7 +68,7 @@ COMMAND_MODULES = {
         extracts,
         database,
     ),
-    "merge": (customer_merges, product_merges, fact, restatement, parking, summary),
+    "merge": (star, customer_merges, product_merges, fact, restatement, parking, summary),
     "stream": (extract_streams, customer_streams, sales_streams),
     "audit": (key_audits, value_audits, customer_audits, product_audits, sales_audits, arrivals),
     "report": (revenue, products, orders, customers, history),
