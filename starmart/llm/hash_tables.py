@@ -1,9 +1,13 @@
 """Read-only tables from 64-bit hashes to rows of counts: summed by Spark, mapped by workers.
 
-A table is cut into shards by the high bits of the hashes. A shard is one file of sorted keys, the
-low 48 bits. Their first 16 bits are implied by a directory and rows are dictionary-coded, so an
-entry takes five or six bytes. With the few million entries of a shard, about one lookup in a
-hundred million finds the row of another hash.
+A table is cut into shards by the high bits of the hashes, each small enough to merge in memory. A
+shard is an array of sorted keys, the low 48 bits. Their first 16 bits are implied by a directory
+and rows are dictionary-coded, so an entry takes five or six bytes. With the few million entries of
+a shard, about one lookup in a hundred million finds the row of another hash.
+
+The number of shards grows with the data, but a batch of hashes is never cut into more than
+``fan_out`` pieces: sums reach their shard by a radix shuffle, and neighbouring shards share a file,
+in which they are searched at one go.
 """
 
 from __future__ import annotations
@@ -11,9 +15,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
+from itertools import groupby, pairwise
+from math import ceil
 from posixpath import basename
-from typing import NamedTuple
 from urllib.parse import urlparse
 
 import numpy as np
@@ -33,27 +38,9 @@ _KEY_MASK = np.uint64(2**_KEY_BITS - 1)
 _TAIL_BITS = 32
 _BUCKETS = 2 ** (_KEY_BITS - _TAIL_BITS)
 _MERGE_ENTRIES = 2**19
-# A mapping needs no open file, but a process may have only some tens of thousands of them.
-_MAPPED_SHARDS = 2**13
-
-
-class _Shard(NamedTuple):
-    rows: np.ndarray
-    directory: np.ndarray
-    tails: np.ndarray
-    codes: np.ndarray
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Binary search for all keys at once, each within its bucket of the directory."""
-        if not len(self.tails):
-            return self.rows.repeat(len(keys), axis=0)
-        buckets, wanted = (keys >> _TAIL_BITS).astype(np.intp), keys.astype(np.uint32)
-        at, end = self.directory[buckets].astype(np.intp), self.directory[buckets + 1]
-        for bit in reversed(range(int((end - at).max()).bit_length())):
-            ahead = at + (1 << bit)
-            at += ((ahead < end) & (self.tails.take(ahead, mode="clip") <= wanted)) * (1 << bit)
-        found = (at < end) & (self.tails.take(at, mode="clip") == wanted)
-        return self.rows.take(self.codes.take(at, mode="clip") * found, axis=0)
+# A file ends with these for each shard: where its directory, codes and rows begin, counted in
+# words, bits and rows, and the bits of a code.
+_INDEX_FIELDS = 4
 
 
 @dataclass(frozen=True)
@@ -63,55 +50,94 @@ class HashTable:
     folder: str
     shards: int
     columns: int
+    fan_out: int = 256
+
+    def __post_init__(self) -> None:
+        if self.fan_out < 2:
+            raise ValueError("the fan-out must be 2 or more")
 
     @property
     def mounted_path(self) -> str | None:
         location = urlparse(self.folder)
         return location.path if location.scheme == "file" else None
 
+    @property
+    def shards_per_file(self) -> int:
+        return ceil(self.shards / self.fan_out)
+
+    @property
+    def spans(self) -> list[int]:
+        """For each shuffle in turn, how many neighbouring shards a run is for."""
+        spans = [1]
+        while spans[0] < self.shards_per_file:
+            spans.insert(0, spans[0] * min(self.fan_out, ceil(self.shards_per_file / spans[0])))
+        return spans
+
+    def shards_of(self, hashes: np.ndarray) -> np.ndarray:
+        return (((hashes >> 32) * np.uint64(self.shards)) >> 32).astype(np.uint32)
+
     def runs(self, hashes: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
-        """Sum rows of ``weights`` by hash, as one compressed and sorted run per shard."""
-        compress = zstandard.ZstdCompressor(level=1).compress
-        order, shards = _by_shard(hashes, self.shards)
-        for shard, part in shards:
-            keys = hashes[order[part]] & _KEY_MASK
-            ranks = np.argsort(keys)
-            keys = keys[ranks]
-            starts = run_starts(keys)
-            sums = _sum_runs(weights.take(order[part][ranks], axis=0), starts)
-            gaps = np.diff(keys[starts], prepend=np.uint64(0))
-            # Bytes of equal significance are put together; the high ones are nearly all zero.
-            planes = gaps.view(np.uint8).reshape(-1, 8).T
-            yield shard, compress(planes.tobytes()), compress(sums)
+        """Sum rows of ``weights`` by hash, as at most ``fan_out`` compressed and sorted runs."""
+        return self._runs(hashes, weights, self.spans[0])
 
     def write(self, runs: DataFrame) -> DataFrame:
-        """Merge runs into shard files. Each distinct ``row`` comes back with its ``entries``.
+        """Merge runs into the files. Each distinct ``row`` comes back with its ``entries``.
 
         Weights must add up to whole numbers. The files are written while the result is evaluated,
         and a task that is run again replaces its own.
         """
-        # One blank run per shard sees to it that a shard without entries gets its file too.
+        for wide, narrow in pairwise(self.spans):
+            # The runs of a span are dealt to as many tasks as it has shards.
+            task = F.expr(f"int(shard + pmod(xxhash64(keys), {wide}))")
+            dealt = runs.repartitionById(ceil(self.shards / wide) * wide, task)
+            runs = map_rows(dealt, partial(self._narrow, span=narrow), RUNS)
+
+        # One blank run per shard sees to it that a shard without entries is written too.
         blanks = runs.sparkSession.range(self.shards).select(F.col("id").cast("int").alias("shard"))
+        file = F.expr(f"int(shard DIV {self.shards_per_file})")
         together = (
             runs.unionByName(blanks, allowMissingColumns=True)
-            .repartitionById(self.shards, "shard")
+            .repartitionById(ceil(self.shards / self.shards_per_file), file)
             .sortWithinPartitions("shard")
         )
-        return map_rows(together, self._write_shards, "row array<long>, entries long")
+        return map_rows(together, self._write_files, "row array<long>, entries long")
 
     def distribute(self, spark: SparkSession) -> None:
         """Have Spark copy the table to the executors, unless it lies on a mounted file system."""
         if not self.mounted_path:
             spark.sparkContext.addFile(self.folder, recursive=True)
 
-    def _write_shards(self, runs: Iterator[tuple]) -> Iterator[tuple]:
-        for shard, own in groupby(runs, lambda run: run[0]):
-            keys, sums = self._merge(own)
-            rows, codes = _dictionary(np.rint(sums).astype(np.int64))
-            firsts = np.arange(_BUCKETS + 1, dtype=np.uint64) << _TAIL_BITS
-            directory = np.searchsorted(keys, firsts).astype(np.uint32)
-            self._save(shard, _Shard(rows, directory, keys.astype(np.uint32), codes))
-            yield from zip(rows[1:].tolist(), np.bincount(codes)[1:].tolist())
+    def _runs(self, hashes: np.ndarray, weights: np.ndarray, span: int) -> Iterator[tuple]:
+        """A run per ``span`` shards, named by the first. Only a single shard cuts its keys."""
+        compress = zstandard.ZstdCompressor(level=1).compress
+        order, groups = _grouped(self.shards_of(hashes) // span)
+        for group, part in groups:
+            keys = hashes[order[part]]
+            keys = keys & _KEY_MASK if span == 1 else keys
+            ranks = np.argsort(keys)
+            keys = keys[ranks]
+            starts = run_starts(keys)
+            sums = _sum_runs(weights.take(order[part][ranks], axis=0), starts)
+            gaps = np.diff(keys[starts], prepend=np.uint64(0))
+            # Bytes of equal significance are put together; the high ones are nearly all zero.
+            planes = gaps.view(np.uint8).reshape(-1, 8).T
+            yield group * span, compress(planes.tobytes()), compress(sums)
+
+    def _narrow(self, runs: Iterator[tuple], span: int) -> Iterator[tuple]:
+        return self._runs(*self._merge(runs), span)
+
+    def _write_files(self, runs: Iterator[tuple]) -> Iterator[tuple]:
+        files, folder = pyarrow.fs.FileSystem.from_uri(self.mounted_path or self.folder)
+        for number, in_file in groupby(runs, lambda run: run[0] // self.shards_per_file):
+            draft, index = f"{folder}/.{uuid.uuid4().hex}", []
+            with files.open_output_stream(draft) as file:
+                for _, own in groupby(in_file, lambda run: run[0]):
+                    keys, sums = self._merge(own)
+                    rows, codes = _dictionary(np.rint(sums).astype(np.int64))
+                    index.append(_append_shard(file, keys, codes, rows))
+                    yield from zip(rows[1:].tolist(), np.bincount(codes)[1:].tolist())
+                file.write(np.array(index, np.int64).tobytes())
+            files.move(draft, f"{folder}/{number}.bin")
 
     def _merge(self, runs: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
         """Fold runs in a few at a time, so that memory follows the distinct keys of the shard."""
@@ -127,63 +153,86 @@ class HashTable:
                 held, waiting = [_sum_by_key(held)], 0
         return _sum_by_key(held)
 
-    def _save(self, shard: int, arrays: _Shard) -> None:
-        files, folder = pyarrow.fs.FileSystem.from_uri(self.mounted_path or self.folder)
-        draft = f"{folder}/.{uuid.uuid4().hex}"
-        with files.open_output_stream(draft) as file:
-            for array in (np.array([len(arrays.rows), len(arrays.tails)], np.int64), *arrays):
-                file.write(array.tobytes())
-        files.move(draft, f"{folder}/{shard}.bin")
-
 
 class TableReader:
-    """Looks hashes up. A task maps a shard when it first needs it; workers share the pages."""
+    """Looks hashes up. A task maps a file when it first needs it; workers share the pages."""
 
     def __init__(self, table: HashTable):
         self._table = table
-        self._mapped: dict[int, _Shard] = {}
+        self._mapped: dict[int, _MappedFile] = {}
 
     def rows(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash; zeros for one that the table does not hold."""
-        order, shards = _by_shard(hashes, self._table.shards)
-        keys = hashes[order] & _KEY_MASK
-        found = np.concatenate([self._shard(shard).find(keys[part]) for shard, part in shards])
+        table = self._table
+        order, files = _grouped(table.shards_of(hashes) // table.shards_per_file)
+        found = np.empty((len(hashes), table.columns), np.int64)
+        for number, part in files:
+            wanted = hashes[order[part]]
+            shards = table.shards_of(wanted).astype(np.intp) - number * table.shards_per_file
+            self._file(number).find(shards, wanted & _KEY_MASK, out=found[part])
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         return found.take(back, axis=0)
 
-    def _shard(self, shard: int) -> _Shard:
-        if shard not in self._mapped:
-            if len(self._mapped) == _MAPPED_SHARDS:
-                self._mapped.popitem()
-            folder = self._table.mounted_path or SparkFiles.get(basename(self._table.folder))
-            self._mapped[shard] = self._map(f"{folder}/{shard}.bin")
-        return self._mapped[shard]
+    def _file(self, number: int) -> _MappedFile:
+        if number not in self._mapped:
+            table = self._table
+            folder = table.mounted_path or SparkFiles.get(basename(table.folder))
+            shards = min(table.shards_per_file, table.shards - number * table.shards_per_file)
+            self._mapped[number] = _MappedFile(f"{folder}/{number}.bin", shards, table.columns)
+        return self._mapped[number]
 
-    def _map(self, path: str) -> _Shard:
-        with pa.memory_map(path) as file:
-            pages = file.read_buffer()
-        row_count, entries = np.frombuffer(pages, np.int64, 2).tolist()
-        layout = (
-            (np.int64, (row_count, self._table.columns)),
-            (np.uint32, _BUCKETS + 1),
-            (np.uint32, entries),
-            (np.min_scalar_type(row_count), entries),
-        )
-        arrays, offset = [], 16
-        for kind, shape in layout:
-            arrays.append(np.ndarray(shape, kind, pages, offset))
-            offset += arrays[-1].nbytes
-        return _Shard(*arrays)
 
+class _MappedFile:
+    """A file of shards, seen both as 32-bit words and as rows."""
 
-def _by_shard(hashes: np.ndarray, count: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
-    """The order that sorts hashes by shard, and the part of it for each shard that has any."""
-    shards = (((hashes >> 32) * np.uint64(count)) >> 32).astype(np.min_scalar_type(count))
-    sizes = np.bincount(shards)
+    def __init__(self, path: str, shards: int, columns: int):
+        with pa.memory_map(path) as file:
+            self._words = np.frombuffer(file.read_buffer(), np.uint32)
+        numbers = self._words.view(np.int64)
+        self._rows = numbers[: len(numbers) // columns * columns].reshape(-1, columns)
+        self._index = numbers[-shards * _INDEX_FIELDS :].reshape(shards, -1).T.copy()
+
+    def find(self, shards: np.ndarray, keys: np.ndarray, out: np.ndarray) -> None:
+        """Binary search for all keys at once, each within its bucket of its shard's directory."""
+        word = partial(self._words.take, mode="clip")
+        directory, codes, rows, code_bits = self._index.take(shards, axis=1)
+        bucket, tails = directory + (keys >> _TAIL_BITS).view(np.int64), directory + _BUCKETS + 1
+        first, last = tails + word(bucket), tails + word(bucket + 1) - 1
+        at, wanted = first.copy(), keys.astype(np.uint32)
+        for bit in reversed(range(int((last - first).max()).bit_length())):
+            at += (word(np.minimum(at + (1 << bit), last)) <= wanted) * (1 << bit)
+        at = np.minimum(at, last)
+        is_held = (at >= first) & (word(at) == wanted)
+        place = codes + (at - tails) * code_bits
+        code = (word(place >> 5) >> (place & 31)) & ((1 << code_bits) - 1)
+        self._rows.take(rows + code * is_held, axis=0, out=out, mode="clip")
+
+
+def _append_shard(
+    file: pa.NativeFile, keys: np.ndarray, codes: np.ndarray, rows: np.ndarray
+) -> tuple[int, int, int, int]:
+    """Write a shard's directory, the tails of its keys, its codes and its rows; return its index."""
+
+    def append(array: np.ndarray, alignment: int) -> int:
+        file.write(bytes(-file.tell() % alignment))
+        start = file.tell()
+        file.write(array.tobytes())
+        return start
+
+    firsts = np.arange(_BUCKETS + 1, dtype=np.uint64) << _TAIL_BITS
+    directory = append(np.searchsorted(keys, firsts).astype(np.uint32), 4) // 4
+    append(keys.astype(np.uint32), 4)
+    first_code = 8 * append(codes, 4)
+    return directory, first_code, append(rows, rows[0].nbytes) // rows[0].nbytes, 8 * codes.itemsize
+
+
+def _grouped(groups: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The order that sorts small numbers, and the part of it for each number that occurs."""
+    sizes = np.bincount(groups)
     offsets = offsets_of(sizes).tolist()
     parts = [(n, slice(offsets[n], offsets[n + 1])) for n in np.flatnonzero(sizes).tolist()]
-    return np.argsort(shards, kind="stable"), parts
+    return np.argsort(groups.astype(np.min_scalar_type(len(sizes))), kind="stable"), parts
 
 
 def _sum_by_key(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -99,6 +99,7 @@ def fit_ngram_model(
     text_column: str = "text",
     folder: str | None = None,
     shard_text_bytes: int = 2**23,
+    fan_out: int = 256,
 ) -> NgramModel:
     """Count all whole texts into tables under ``folder``, by default in the session's scratch.
 
@@ -107,8 +108,8 @@ def fit_ngram_model(
     model that knows no token.
 
     Each table gets one shard per ``shard_text_bytes`` of text. Merging a shard takes about twenty
-    times that in memory, and every batch of texts visits all shards, so for a large corpus make
-    them as large as the workers allow.
+    times that in memory. The shards lie in at most ``fan_out`` files, each written by one task and
+    visited by every batch of texts, so more files suit a large cluster and fewer make lookups fast.
     """
     if order < 2:
         raise ValueError("the order must be 2 or more")
@@ -121,7 +122,7 @@ def fit_ngram_model(
     tables, summaries = [], []
     for length in range(order, 0, -1):
         path = home.create_subfolder(f"{length}-grams-{uuid.uuid4().hex}")
-        table = HashTable(path, shards, columns=6 if tables else 1)
+        table = HashTable(path, shards, columns=6 if tables else 1, fan_out=fan_out)
         rows = table.write(_count(texts, length, table, tables[0] if tables else None))
         tables.insert(0, table)
         summaries.insert(0, _summarise(rows))
@@ -195,24 +196,23 @@ def _runs_of(
     ends, hashes = tokens.ngrams(order)
     if not longer:
         return table.runs(hashes, np.ones((len(ends), 1)))
-    shares = _shares(tokens, tokens.rows(order + 1, longer), order)
-    return table.runs(hashes, shares.take(ends, axis=0))
+    return table.runs(hashes, _shares(tokens, tokens.rows(order + 1, longer), order, ends))
 
 
-def _shares(tokens: _Tokens, longer: np.ndarray, order: int) -> np.ndarray:
-    """What the occurrence that ends at each position adds to the columns of its n-gram's row."""
-    adjusted = longer[:, _ADJUSTED].copy()
-    occurrences = longer[:, _PLAIN].copy() if longer.shape[1] > _PLAIN else adjusted
+def _shares(tokens: _Tokens, longer: np.ndarray, order: int, ends: np.ndarray) -> np.ndarray:
+    """What the occurrence at each of the ``ends`` adds to the columns of its n-gram's row."""
+    occurrences = longer[:, _PLAIN if longer.shape[1] > _PLAIN else _ADJUSTED].copy()
     share = (occurrences > 0) / np.maximum(occurrences, 1)
-    is_token = tokens.places > 0
+    places = tokens.places[ends]
+    # After an end mark comes a start mark, at which no longer n-gram ends.
+    next_share, count = (a.take(ends + 1, mode="wrap") for a in (share, longer[:, _ADJUSTED]))
 
-    weights = np.zeros((6, len(share)))
+    weights = np.empty((6, len(ends)))
+    weights[_PLAIN] = places > 0
     # Nothing can stand before a start mark, so an n-gram that begins with it keeps its plain count.
-    weights[_ADJUSTED] = np.where(tokens.places >= order, share, is_token)
-    weights[_PLAIN] = is_token
-    weights[_TOTAL, :-1] = (share * adjusted)[1:]
-    for row, kind in zip(weights[_KINDS], (adjusted == 1, adjusted == 2, adjusted > 2)):
-        row[:-1] = (share * kind)[1:]
+    weights[_ADJUSTED] = np.where(places >= order, share[ends], weights[_PLAIN])
+    for row, factor in zip(weights[_TOTAL:], (count, count == 1, count == 2, count > 2)):
+        np.multiply(next_share, factor, out=row)
     return np.ascontiguousarray(weights.T)
 
 

@@ -61,12 +61,12 @@ def scores_of(row):
     return row.n_tokens, row.n_known, row.unigram_log10_probability, row.log10_probability
 
 
-@pytest.mark.parametrize("order", [2, 4])
-def test_odd_rows_are_scored_as_by_the_textbook(spark, order):
+@pytest.mark.parametrize("order, fan_out", [(2, 256), (3, 2), (4, 256)])
+def test_odd_rows_are_scored_as_by_the_textbook(spark, order, fan_out):
     training = [None, "", " ", "One", "one </s> É", *["of the of the"] * 40, prose(1, 30_000)]
     texts = [*training, "never seen", "é one", prose(2, 500)]
     docs = documents(spark, [(None, text) for text in training])
-    model = fit_ngram_model(docs, order, shard_text_bytes=50_000)
+    model = fit_ngram_model(docs, order, shard_text_bytes=50_000, fan_out=fan_out)
     textbook = TextbookModel(training, order)
     found = score_texts(documents(spark, [(1, text) for text in texts]), model).collect()
     assert len(found) == len(texts) and model.tables[0].shards > 3
