@@ -321,7 +321,11 @@ class Warehouse:
         return parts
 
     def _with_keys_checked(self, change: Change, staged: dict[Table, Change]) -> Change:
-        """The change with its ``top_key``. Rows added above the stored keys are checked alone."""
+        """The change with its ``top_key``.
+
+        Written rows are checked alone if their keys lie above the stored ones, or are those of the
+        rows that they replace.
+        """
         table, kept = change.table, Entry() if change.replaces_all else change.before
         if not change.folders or not (table.primary_key or table.parents):
             return change
@@ -334,10 +338,16 @@ class Warehouse:
         def key_range(rows: DataFrame) -> tuple[int, int] | None:
             return constraints.enforce_keys(table.full_name, rows, table.primary_key, parents)
 
-        if kept.top_key is not None and set(kept.folders) <= set(change.folders):
+        def reuses_only_freed_keys() -> bool:
+            (key,) = table.primary_key
+            freed = self._scan(table, sorted(set(kept.folders) - set(change.folders)))
+            reused = self.read_added(change).where(F.col(key) <= kept.top_key)
+            return reused.join(freed, key, "left_anti").isEmpty()
+
+        if kept.top_key is not None and set(kept.folders) & set(change.folders):
             added = key_range(self.read_added(change))
-            if not added or added[0] > kept.top_key:
-                return replace(change, top_key=added[1] if added else kept.top_key)
+            if not added or added[0] > kept.top_key or reuses_only_freed_keys():
+                return replace(change, top_key=max([kept.top_key, *(added or ())]))
         keys = key_range(self.read_staged(change))
         return replace(change, top_key=keys and keys[1])
 

@@ -11,7 +11,7 @@ from starmart.sources.catalog import Catalog
 from starmart.sources.ledger import Batch, ConcurrentChange
 from starmart.sources.tables import ColumnMismatch, Table, schema_of
 from starmart.sources.warehouse import Warehouse
-from tests.support import bag, frame, settings
+from tests.support import bag, frame, measured, settings
 
 SHOPS = Table("test", "shops", schema_of(shop="int", name="string"), primary_key=("shop",))
 VISITS = Table("test", "visits", schema_of(shop="int", month="int"), parents=(SHOPS,))
@@ -41,6 +41,18 @@ def test_staged_rows_show_only_once_published(spark, stocked):
     assert stocked.superseded_folders() == [earlier_folder]
 
 
+def test_a_rewritten_partition_is_checked_alone_but_cannot_take_a_key_in_use(spark, warehouse):
+    keyed = replace(MONTHLY, primary_key=("shop",))
+    warehouse.replace(keyed, spark.range(1000).selectExpr("id AS shop", "int(id < 5) AS month"))
+    with measured(spark) as records:
+        warehouse.publish(warehouse.stage_rewrite(keyed, [1], lambda rows: rows.where("shop > 0")))
+    assert records["read"] < 100 and warehouse.entry(keyed).top_key == 999
+
+    clash = warehouse.stage_rewrite(keyed, [1], lambda rows: rows.replace(4, 500, "shop"))
+    with pytest.raises(ConstraintViolation):
+        warehouse.publish(clash)
+
+
 def test_a_write_that_breaks_off_keeps_the_old_rows(spark, stocked):
     dying = spark.range(0, 9, 1, 3).selectExpr("id AS shop", "string(assert_true(id < 8)) AS name")
     with pytest.raises(PySparkException):
