@@ -212,7 +212,7 @@ class _MappedFile:
 def _append_shard(
     file: pa.NativeFile, keys: np.ndarray, codes: np.ndarray, rows: np.ndarray
 ) -> tuple[int, int, int, int]:
-    """Write a shard's directory, the tails of its keys, its codes and its rows; return its index."""
+    """Write a shard's directory, key tails, codes and rows, and return its index entry."""
 
     def append(array: np.ndarray, alignment: int) -> int:
         file.write(bytes(-file.tell() % alignment))
