@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import code_to_date
-from starmart.operators.joins import enrich, join_on, lookup_as_of
+from starmart.operators.joins import enrich, join_on, lookup_as_of, prepare_lookup
 from starmart.plans import cleaning, dimensions, facts
 from starmart.runtime.scratch import materialize
 from starmart.sources.layers import Layer, raw_layer
@@ -61,7 +61,8 @@ def sales_with_all_versions(spark: SparkSession, source: str) -> DataFrame:
     """Sales lines once for each version of their product: the first fan-out of the old rules."""
     versions = _cleaned(spark, source).products.selectExpr("prd_key AS number", "prd_id", "prd_key")
     lines = _line_keys(spark, source, "sls_prd_key")
-    return enrich(lines, versions, "sls_prd_key", "number", nulls_match=True)
+    lookup = prepare_lookup(versions, "number")
+    return enrich(lines, lookup, "sls_prd_key", "number", nulls_match=True)
 
 
 def sales_with_all_product_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -71,7 +72,8 @@ def sales_with_all_product_keys(spark: SparkSession, source: str) -> DataFrame:
     """
     keys = dimensions.dim_products(_cleaned(spark, source)).select("product_number", "product_key")
     lines = materialize(sales_with_all_versions(spark, source))
-    return enrich(lines, keys, "prd_key", "product_number", nulls_match=True)
+    lookup = prepare_lookup(keys, "product_number")
+    return enrich(lines, lookup, "prd_key", "product_number", nulls_match=True)
 
 
 def sales_with_product_key_in_force(spark: SparkSession, source: str) -> DataFrame:
