@@ -1,17 +1,23 @@
 """What a job moves and holds once its dimensions are too large to broadcast."""
 
+import random
+from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.models.recommendations import recommend
 from starmart.operators import joins
 from starmart.steps.joins import sales_with_all_product_keys
 from tests.support import (
     NO_BROADCAST,
     assert_as_defined,
+    bag,
     final_plan,
+    frame,
+    measured,
     settings,
     write_source,
 )
@@ -63,3 +69,32 @@ def test_a_lookup_with_a_hot_key_is_not_hashed(spark, monkeypatch):
             lookup = joins.prepare_lookup(spark.range(1_000).selectExpr(f"{key} AS k"), "k")
             plan = final_plan(joins.join_on(spark.range(9), lookup, "id", "k"))
             assert ("ShuffledHashJoin" in plan) == is_hashed
+
+
+def test_recommendations_are_exact_without_shuffling_hopeless_links(spark):
+    chance, ranks = random.Random(5), range(1, 121)
+    bought = {customer: chance.sample(ranks, 30) for customer in range(200)} | {-1: ranks[:115]}
+    purchases = [(customer, rank) for customer, own in bought.items() for rank in own]
+    near = {
+        rank: [(other, chance.uniform(0.7, 1) * 0.7**place) for place, other in enumerate(others)]
+        for rank in ranks
+        for others in [chance.sample(ranks, 60)]
+    }
+    expected = []
+    for customer, own in bought.items():
+        scores = defaultdict(float, {rank: (121 - rank) / len(purchases) for rank in ranks})
+        for other, affinity in (link for rank in own for link in near[rank]):
+            scores[other] = max(scores[other], affinity / len(own))
+        best = sorted(scores.keys() - set(own), key=lambda rank: (-scores[rank], rank))[:10]
+        expected += [(customer, n, str(r), scores[r], r) for n, r in enumerate(best, 1)]
+
+    listed = enumerate(((rank, *link) for rank in ranks for link in near[rank]), 1)
+    columns = "link long, rank long, neighbour long, affinity double"
+    links = frame(spark, [(number, *link) for number, link in listed], columns)
+    sellers = [(rank, str(rank), 121 - rank) for rank in ranks]
+    products = frame(spark, sellers, "rank long, product_number string, buyers long")
+    owned = frame(spark, purchases, "customer_id long, rank long")
+    with settings(spark, NO_BROADCAST), measured(spark) as records:
+        offers = bag(recommend(owned, *map(joins.prepare_lookup, (links, products)), 10))
+    assert offers == bag(expected)
+    assert records["shuffled"] < 30 * len(purchases)
