@@ -8,6 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import schemas
+from starmart.incremental.star import apply_day
+from starmart.jobs.refresh import reload_warehouse
 from starmart.models.recommendations import recommend
 from starmart.operators import joins
 from starmart.steps.joins import sales_with_all_product_keys
@@ -26,6 +29,9 @@ LINES = 100_000
 LINES_PER_ORDER = 50
 CUSTOMERS = 1_000
 
+# The keys of the products fit under this threshold, and those of the customers do not.
+LARGE_CUSTOMERS = {"spark.sql.autoBroadcastJoinThreshold": "3KB"}
+
 # By default, adaptive execution does not turn a sorting join into a hashing one.
 PLAIN_JOINS = NO_BROADCAST | {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"}
 
@@ -98,3 +104,20 @@ def test_recommendations_are_exact_without_shuffling_hopeless_links(spark):
         offers = bag(recommend(owned, *map(joins.prepare_lookup, (links, products)), 10))
     assert offers == bag(expected)
     assert records["shuffled"] < 30 * len(purchases)
+
+
+def test_a_back_dated_version_restates_the_fact_without_shuffling_it(spark, source, warehouse):
+    version = 1, "SH-TN-P1", "Tent", 3, "R", date(2022, 1, 1), None
+    products = frame(spark, [version], schemas.RAW_PRODUCTS.schema)
+    arrivals = schemas.RAW_CUSTOMERS.empty(spark), products, schemas.RAW_SALES.empty(spark)
+    with settings(spark, LARGE_CUSTOMERS):
+        with measured(spark) as load:
+            reload_warehouse(spark, source, warehouse, source_format="parquet")
+        before = warehouse.read(schemas.FACT_SALES)
+        with measured(spark) as day:
+            assert apply_day(warehouse, *arrivals, date(2025, 1, 1))
+    after = warehouse.read(schemas.FACT_SALES)
+    covered = before.where("product_key = 3 AND order_date IS NOT NULL")
+    assert after.where("product_key = 22").count() == covered.count() > 0
+    assert before.drop("product_key").exceptAll(after.drop("product_key")).isEmpty()
+    assert load["shuffled"] < 1.5 * LINES and day["shuffled"] < 0.7 * LINES
