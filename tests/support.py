@@ -109,7 +109,11 @@ def final_plan(result) -> str:
 
 @contextmanager
 def measured(spark):
-    """The records that a block's Spark jobs have ``read``, ``shuffled`` and ``written``."""
+    """The records that a block's Spark jobs have ``read``, ``shuffled`` and ``written``.
+
+    ``shuffled_bytes`` is the size of their shuffles, ``memory`` the sum of their tasks' peaks, and
+    ``widest`` the most tasks of one stage.
+    """
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -124,4 +128,7 @@ def measured(spark):
             read=stage.inputRecords(),
             shuffled=stage.shuffleWriteRecords(),
             written=stage.outputRecords(),
+            shuffled_bytes=stage.shuffleWriteBytes(),
+            memory=stage.peakExecutionMemory(),
         )
+        totals["widest"] = max(totals["widest"], stage.numTasks())

@@ -12,7 +12,7 @@ from starmart import schemas
 from starmart.incremental.star import apply_day
 from starmart.jobs.refresh import reload_warehouse
 from starmart.models.recommendations import recommend
-from starmart.operators import joins
+from starmart.operators import cleansing, joins
 from starmart.steps.joins import sales_with_all_product_keys
 from tests.support import (
     NO_BROADCAST,
@@ -121,3 +121,20 @@ def test_a_back_dated_version_restates_the_fact_without_shuffling_it(spark, sour
     assert after.where("product_key = 22").count() == covered.count() > 0
     assert before.drop("product_key").exceptAll(after.drop("product_key")).isEmpty()
     assert load["shuffled"] < 1.5 * LINES and day["shuffled"] < 0.7 * LINES
+
+
+@pytest.mark.parametrize("text_length", [64, 64_000])
+def test_the_latest_record_travels_only_once(spark, text_length):
+    # Random made-up text. Of the longer one, the shuffle's compression cannot hide a second copy.
+    chance = random.Random(3)
+    records = [
+        (number, date(2024, 1, 1), *(chance.randbytes(text_length // 2).hex() for _ in range(5)))
+        for number in range(320_000 // text_length)
+    ]
+    texts = ", ".join(f"text_{place} string" for place in range(5))
+    rows = frame(spark, records, f"id long, day date, {texts}")
+    with measured(spark) as plain:
+        expected = bag(rows.repartition("id"))
+    with measured(spark) as latest:
+        assert bag(cleansing.keep_latest(rows, ["id"], "day")) == expected
+    assert latest["shuffled_bytes"] < 1.05 * plain["shuffled_bytes"]
