@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.incremental.star import apply_day
-from starmart.jobs.refresh import reload_warehouse
+from starmart.jobs.refresh import rebuild_warehouse, reload_warehouse
 from starmart.models.recommendations import recommend
 from starmart.operators import cleansing, joins
 from starmart.steps.joins import sales_with_all_product_keys
@@ -138,3 +138,10 @@ def test_the_latest_record_travels_only_once(spark, text_length):
     with measured(spark) as latest:
         assert bag(cleansing.keep_latest(rows, ["id"], "day")) == expected
     assert latest["shuffled_bytes"] < 1.05 * plain["shuffled_bytes"]
+
+
+def test_a_rebuild_shuffles_the_lines_once(spark, source, warehouse):
+    with settings(spark, LARGE_CUSTOMERS), measured(spark) as records:
+        rebuild_warehouse(spark, source, warehouse)
+    assert records["shuffled"] < 1.5 * LINES
+    assert_as_defined(warehouse.read(schemas.UNRESOLVED_SALES), source, "unresolved_sales")
