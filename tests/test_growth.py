@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.incremental.star import apply_day
 from starmart.jobs.refresh import rebuild_warehouse, reload_warehouse
+from starmart.jobs.retention import purge_inactive_customers
 from starmart.models.recommendations import recommend
 from starmart.operators import cleansing, joins
 from starmart.steps.joins import sales_with_all_product_keys
@@ -145,3 +146,11 @@ def test_a_rebuild_shuffles_the_lines_once(spark, source, warehouse):
         rebuild_warehouse(spark, source, warehouse)
     assert records["shuffled"] < 1.5 * LINES
     assert_as_defined(warehouse.read(schemas.UNRESOLVED_SALES), source, "unresolved_sales")
+
+
+def test_a_load_and_a_purge_shuffle_the_lines_once(spark, source, warehouse):
+    with settings(spark, LARGE_CUSTOMERS), measured(spark) as records:
+        reload_warehouse(spark, source, warehouse, source_format="parquet")
+        purge_inactive_customers(spark, warehouse, date(2024, 3, 1))
+    assert records["shuffled"] < 1.5 * LINES
+    assert 0 < warehouse.read(schemas.RAW_CUSTOMERS).count() < CUSTOMERS
