@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.incremental.fact import append_sales_to_fact
 from starmart.incremental.star import apply_day
+from starmart.jobs import curation
 from starmart.jobs.refresh import rebuild_warehouse, reload_warehouse
 from starmart.jobs.retention import purge_inactive_customers
 from starmart.models.recommendations import recommend
 from starmart.operators import cleansing, joins
+from starmart.sources.layers import raw_layer
 from starmart.steps.joins import sales_with_all_product_keys
 from tests.support import (
     NO_BROADCAST,
@@ -154,3 +157,13 @@ def test_a_load_and_a_purge_shuffle_the_lines_once(spark, source, warehouse):
         purge_inactive_customers(spark, warehouse, date(2024, 3, 1))
     assert records["shuffled"] < 1.5 * LINES
     assert 0 < warehouse.read(schemas.RAW_CUSTOMERS).count() < CUSTOMERS
+
+
+def test_an_append_shuffles_its_lines_once(spark, source, warehouse):
+    raw = raw_layer(spark, source)
+    warehouse.replace(schemas.RAW_CUSTOMERS, raw.customers)
+    curation.dim_customers_corrected(spark, source, warehouse)
+    curation.dim_products(spark, source, warehouse)
+    with settings(spark, LARGE_CUSTOMERS), measured(spark) as records:
+        assert append_sales_to_fact(warehouse, raw.sales, 1)
+    assert records["shuffled"] < 1.5 * LINES
