@@ -167,3 +167,21 @@ def test_an_append_shuffles_its_lines_once(spark, source, warehouse):
     with settings(spark, LARGE_CUSTOMERS), measured(spark) as records:
         assert append_sales_to_fact(warehouse, raw.sales, 1)
     assert records["shuffled"] < 1.5 * LINES
+
+
+def test_the_fact_as_written_is_shuffled_once(spark, source):
+    with settings(spark, LARGE_CUSTOMERS), measured(spark) as records:
+        fact = curation.fact_sales(spark, source)
+    assert records["shuffled"] < 1.5 * LINES
+    assert_as_defined(fact.drop("sales_key"), source, "fact_lines")
+
+
+@pytest.mark.parametrize(
+    "job, definition",
+    [(curation.fact_sales, "fact_lines"), (curation.fact_sales_corrected, "fact_lines_corrected")],
+)
+def test_facts_of_awkward_tables_need_no_broadcast(spark, awkward_source, job, definition):
+    with settings(spark, NO_BROADCAST):
+        fact = job(spark, awkward_source)
+    assert_as_defined(fact.drop("sales_key"), awkward_source, definition)
+    assert bag(fact.select("sales_key")) == bag(zip(range(1, fact.count() + 1)))
