@@ -185,3 +185,10 @@ def test_facts_of_awkward_tables_need_no_broadcast(spark, awkward_source, job, d
         fact = job(spark, awkward_source)
     assert_as_defined(fact.drop("sales_key"), awkward_source, definition)
     assert bag(fact.select("sales_key")) == bag(zip(range(1, fact.count() + 1)))
+
+
+def test_a_reload_of_the_star_shuffles_the_lines_once(spark, source):
+    with settings(spark, LARGE_CUSTOMERS), measured(spark) as records:
+        totals = curation.load_curated_layer(spark, source)
+    assert records["shuffled"] < 1.5 * LINES
+    assert_as_defined(totals, source, "load_curated_layer")
