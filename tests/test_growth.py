@@ -192,3 +192,11 @@ def test_a_reload_of_the_star_shuffles_the_lines_once(spark, source):
         totals = curation.load_curated_layer(spark, source)
     assert records["shuffled"] < 1.5 * LINES
     assert_as_defined(totals, source, "load_curated_layer")
+
+
+def test_many_gaps_are_filled_without_shuffling_the_sound_groups(spark):
+    rows = spark.range(60_000).selectExpr("id DIV 2 AS k", "if(id % 200 = 0, NULL, id) AS v")
+    with settings(spark, NO_BROADCAST), measured(spark) as records:
+        filled = cleansing.fill_from_group(rows, "k", "v", F.isnotnull("v"))
+    assert records["shuffled"] < 3_000
+    assert bag(filled) == bag((n // 2, n + (n % 200 == 0)) for n in range(60_000))
