@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.models.classification import fit_probability, prediction_quality
 from starmart.operators.cleansing import drop_incomplete
 from starmart.operators.joins import Lookup, join_on, prepare_lookup
+from starmart.operators.tasks import subtotals
 from starmart.plans.mart import Mart
 from starmart.runtime.scratch import materialize
 from starmart.sources.warehouse import Warehouse, WarehouseOrLocation
@@ -20,17 +21,25 @@ SHRINKAGE_ORDERS = 20
 FEATURES = {
     "country": "min(country)",
     "month": "month(min(order_date))",
-    "days_allowed": "min(datediff(due_date, order_date))",
-    "size_class": "floor(log2(count(*)))",
+    "days_allowed": "min(days_allowed)",
+    "size_class": "floor(log2(sum(lines)))",
 }
 
 
-def order_outcomes(lines: DataFrame) -> DataFrame:
+def order_outcomes(lines: DataFrame, row_count: int) -> DataFrame:
     """Per order, over its fully dated lines: its date, its features, and if any was ``late``."""
     dated = drop_incomplete(lines, ["order_number", "order_date", "shipping_date", "due_date"])
-    return dated.groupBy("order_number").agg(
+    measures = [
         F.min("order_date").alias("order_date"),
         F.expr("bool_or(shipping_date > due_date) AS late"),
+        F.min("country").alias("country"),
+        F.expr("min(datediff(due_date, order_date)) AS days_allowed"),
+        F.count("*").alias("lines"),
+    ]
+    parts = subtotals(dated, row_count, ["order_number"], measures)
+    return parts.groupBy("order_number").agg(
+        F.min("order_date").alias("order_date"),
+        F.bool_or("late").alias("late"),
         *(F.expr(f"coalesce(string({sql}), '') AS {name}") for name, sql in FEATURES.items()),
     )
 
@@ -72,10 +81,9 @@ def late_shipment_model(
     Alike orders are counted up before fitting, so training does not grow with the history. The
     model's quality goes to ``audit.late_shipment_quality``.
     """
-    lines = Mart(spark, source).lines(
-        "order_number", "country", "order_date", "shipping_date", "due_date"
-    )
-    orders = materialize(order_outcomes(lines))
+    mart = Mart(spark, source)
+    lines = mart.lines("order_number", "country", "order_date", "shipping_date", "due_date")
+    orders = materialize(order_outcomes(lines, mart.most_lines()))
     earlier = orders.where(F.col("order_date") < cutoff)
     examples = materialize(earlier.groupBy("late", *FEATURES).agg(F.count("*").alias("weight")))
     risks = category_risks(examples)

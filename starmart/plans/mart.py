@@ -65,6 +65,10 @@ class Mart:
         """One row per fact row, with columns of the fact (but ``sales_key``) or its dimensions."""
         return self._read_lines(columns) if self._stored else self._derive_lines(columns)
 
+    def most_lines(self) -> int:
+        """An upper bound on the number of ``lines``, from Parquet footers."""
+        return (self._stored[schemas.FACT_SALES] if self._stored else self._raw.sales).count()
+
     def cleaned_sales(self, *columns: str) -> DataFrame:
         """Columns of all cleaned sales lines, those that the fact leaves out included."""
         if self._warehouse.entry(schemas.CLEAN_SALES).rules == Rules.CORRECTED:
@@ -92,7 +96,7 @@ class Mart:
         for dimension in schemas.FACT_SALES.parents:
             (key,) = dimension.primary_key
             if wanted := _among(dimension, columns, but=key):
-                attributes = prepare_lookup(self._stored[dimension].select(key, *wanted))
+                attributes = prepare_lookup(self._stored[dimension].select(key, *wanted), key)
                 lines = join_on(lines, attributes, key, key, "inner")
         return lines.select(*columns)
 
@@ -105,7 +109,7 @@ class Mart:
         lines, customers, products = concurrently(
             self._spark,
             lambda: self._own_columns([name for name in facts.LINE_COLUMNS if name in needed]),
-            lambda: prepare_lookup(self.customers("customer_id", *of_customer)),
+            lambda: prepare_lookup(self.customers("customer_id", *of_customer), "customer_id"),
             lambda: self._index_versions(of_version) if of_version else self._product_numbers(),
         )
         lines = join_on(lines, customers, "customer_id", "customer_id", "inner")
@@ -116,7 +120,7 @@ class Mart:
         return lines.select(*columns)
 
     def _product_numbers(self) -> Lookup:
-        return prepare_lookup(self._cleaned.products.select("prd_key").distinct())
+        return prepare_lookup(self._cleaned.products.select("prd_key").distinct(), "prd_key")
 
     def _index_versions(self, columns: Sequence[str]) -> VersionIndex:
         if "product_key" in columns:

@@ -14,14 +14,17 @@ from starmart.incremental.star import apply_day
 from starmart.jobs import curation
 from starmart.jobs.refresh import rebuild_warehouse, reload_warehouse
 from starmart.jobs.retention import purge_inactive_customers
+from starmart.models.late_shipment import late_shipment_model
 from starmart.models.recommendations import recommend
-from starmart.operators import cleansing, joins
+from starmart.operators import cleansing, joins, tasks
+from starmart.reports.orders import order_summary
 from starmart.sources.layers import raw_layer
 from starmart.steps.joins import sales_with_all_product_keys
 from tests.support import (
     NO_BROADCAST,
     assert_as_defined,
     bag,
+    defined_rows,
     final_plan,
     frame,
     measured,
@@ -65,6 +68,13 @@ def source(tmp_path_factory):
     )
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Lower the rows that a task may hold, and return the tasks that the lines then need."""
+    monkeypatch.setattr(tasks, "MOST_TASK_ROWS", LINES // 80)
+    return 80
+
+
 def test_lines_meet_all_their_product_keys_unsorted(spark, source):
     with settings(spark, PLAIN_JOINS):
         keyed = sales_with_all_product_keys(spark, source)
@@ -200,3 +210,12 @@ def test_many_gaps_are_filled_without_shuffling_the_sound_groups(spark):
         filled = cleansing.fill_from_group(rows, "k", "v", F.isnotnull("v"))
     assert records["shuffled"] < 3_000
     assert bag(filled) == bag((n // 2, n + (n % 200 == 0)) for n in range(60_000))
+
+
+def test_order_outcomes_are_gathered_in_as_many_tasks_as_they_need(spark, source, small_tasks):
+    with measured(spark) as run:
+        scored = late_shipment_model(spark, source)
+    assert run["widest"] == small_tasks
+    orders = defined_rows(source, "order_summary")
+    later = [number for number, _, day, *_ in orders if day and day.year == 2024]
+    assert bag(scored.drop("probability")) == bag((n, int(n[2:]) % 5 > 2) for n in later)
