@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import code_to_date, is_date_code
-from starmart.functions.numbers import MONEY_TOTAL
+from starmart.functions.numbers import MONEY_TOTAL, total
 from starmart.functions.text import blank_to_null
 from starmart.operators.joins import join_on, prepare_lookup
 from starmart.operators.profiling import count_keys
 from starmart.operators.quantiles import exact_quantiles
+from starmart.operators.tasks import subtotals
 from starmart.plans import dimensions
 from starmart.plans.cleaning import cleaned_layer, day_before_shipping, standardise_sales
 from starmart.runtime.session import concurrently
@@ -22,7 +23,8 @@ PRICE_BAND = 500
 def duplicate_sales_lines(spark: SparkSession, source: str) -> DataFrame:
     """Raw lines that were delivered more than once, and the revenue that the extra copies add."""
     sales = raw_layer(spark, source).sales
-    repeated = sales.groupBy(*sales.columns).agg(F.count("*").alias("copies")).where("copies > 1")
+    parts = subtotals(sales, sales.count(), sales.columns, [F.count("*").alias("rows")])
+    repeated = parts.groupBy(*sales.columns).agg(total("rows").alias("copies")).where("copies > 1")
     excess = F.expr("(copies - 1) * abs(sls_sales)").cast(MONEY_TOTAL)
     return repeated.withColumn("excess_amount", excess)
 

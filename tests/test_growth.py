@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.audits.sales import duplicate_sales_lines
 from starmart.incremental.fact import append_sales_to_fact
 from starmart.incremental.star import apply_day
 from starmart.jobs import curation
@@ -219,3 +220,9 @@ def test_order_outcomes_are_gathered_in_as_many_tasks_as_they_need(spark, source
     orders = defined_rows(source, "order_summary")
     later = [number for number, _, day, *_ in orders if day and day.year == 2024]
     assert bag(scored.drop("probability")) == bag((n, int(n[2:]) % 5 > 2) for n in later)
+
+
+def test_duplicates_are_counted_in_as_many_tasks_as_they_need(spark, source, small_tasks):
+    with measured(spark) as run:
+        assert_as_defined(duplicate_sales_lines(spark, source), source, "duplicate_sales_lines")
+    assert run["widest"] == small_tasks
