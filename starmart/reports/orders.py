@@ -12,6 +12,7 @@ from starmart.functions.numbers import MONEY_TOTAL, money_total, total
 from starmart.operators.cleansing import drop_incomplete
 from starmart.operators.intervals import daily_levels
 from starmart.operators.quantiles import first_reaching
+from starmart.operators.tasks import subtotals
 from starmart.plans.mart import Mart
 from starmart.plans.rules import FIRST_REPORT_DAY, LAST_REPORT_DAY
 from starmart.schemas import CURATED
@@ -39,7 +40,8 @@ def order_summary(
     spark: SparkSession, source: str, warehouse: WarehouseOrLocation = None
 ) -> DataFrame:
     """Replace the table of one row per order. An order with several customers has no key."""
-    lines = Mart(spark, source).lines(
+    mart = Mart(spark, source)
+    lines = mart.lines(
         "order_number",
         "customer_key",
         "product_number",
@@ -48,21 +50,31 @@ def order_summary(
         "quantity",
         "sales_amount",
     )
-    orders = (
-        lines.where("order_number IS NOT NULL")
-        .groupBy("order_number")
-        .agg(
-            F.expr(
-                "if(min(customer_key) = max(customer_key), min(customer_key), NULL) AS customer_key"
-            ),
-            F.min("order_date").alias("order_date"),
-            F.max("shipping_date").alias("last_shipping_date"),
-            F.count("*").alias("lines"),
-            F.count_distinct("product_number").alias("products"),
-            total("quantity").alias("units"),
-            money_total("sales_amount").alias("amount"),
-            F.expr("count(shipping_date) = count(*) AS fully_shipped"),
-        )
+    measures = [
+        F.min("order_date").alias("order_date"),
+        F.max("shipping_date").alias("shipping_date"),
+        F.expr("every(shipping_date IS NOT NULL) AS fully_shipped"),
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.sum("sales_amount").alias("amount"),
+    ]
+    parts = subtotals(
+        lines.where("order_number IS NOT NULL"),
+        mart.most_lines(),
+        ["order_number"],
+        measures,
+        within=["customer_key", "product_number"],
+    )
+    only_customer = F.expr("if(min(customer_key) = max(customer_key), min(customer_key), NULL)")
+    orders = parts.groupBy("order_number").agg(
+        only_customer.alias("customer_key"),
+        F.min("order_date").alias("order_date"),
+        F.max("shipping_date").alias("last_shipping_date"),
+        F.sum("lines").alias("lines"),
+        F.count_distinct("product_number").alias("products"),
+        total("units").alias("units"),
+        money_total("amount").alias("amount"),
+        F.every("fully_shipped").alias("fully_shipped"),
     )
     return Warehouse.at(spark, warehouse).replace(ORDER_SUMMARY, orders)
 

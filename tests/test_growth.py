@@ -226,3 +226,9 @@ def test_duplicates_are_counted_in_as_many_tasks_as_they_need(spark, source, sma
     with measured(spark) as run:
         assert_as_defined(duplicate_sales_lines(spark, source), source, "duplicate_sales_lines")
     assert run["widest"] == small_tasks
+
+
+def test_orders_are_summed_in_as_many_tasks_as_they_need(spark, source, small_tasks):
+    with measured(spark) as run:
+        assert_as_defined(order_summary(spark, source), source, "order_summary")
+    assert run["widest"] == small_tasks
