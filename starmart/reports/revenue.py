@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import completed_years, month_number, month_start
 from starmart.functions.numbers import MONEY_TOTAL, money_total, ratio, total
 from starmart.operators.rollups import rollup_with_distinct
+from starmart.operators.tasks import subtotals
 from starmart.plans.mart import Mart
 from starmart.plans.rules import FIRST_REPORT_DAY, LAST_REPORT_DAY
 
@@ -71,14 +72,18 @@ def revenue_bridge(
     price, to the cent, part the volume effect from the price effect. Only dated lines with an
     amount and some units count.
     """
-    lines = Mart(spark, source).lines(
-        "category", "product_number", "order_date", "quantity", "sales_amount"
+    mart = Mart(spark, source)
+    lines = mart.lines("category", "product_number", "order_date", "quantity", "sales_amount")
+    sold = lines.where("quantity > 0 AND sales_amount IS NOT NULL")
+    yearly = subtotals(
+        sold.withColumn("sold_in", F.year("order_date")),
+        mart.most_lines(),
+        ["product_number"],
+        [F.sum(name).alias(name) for name in ("quantity", "sales_amount")],
+        within=["category", "sold_in"],
     )
     paired = (
-        lines.where("quantity > 0 AND sales_amount IS NOT NULL")
-        .selectExpr(
-            "*", "stack(2, year(order_date), false, year(order_date) + 1, true) AS (year, is_prior)"
-        )
+        yearly.selectExpr("*", "stack(2, sold_in, false, sold_in + 1, true) AS (year, is_prior)")
         .where(F.col("year").between(first_year, last_year))
         .groupBy("category", F.col("year").alias("order_year"), "product_number")
         .agg(

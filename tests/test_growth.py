@@ -19,6 +19,7 @@ from starmart.models.late_shipment import late_shipment_model
 from starmart.models.recommendations import recommend
 from starmart.operators import cleansing, joins, tasks
 from starmart.reports.orders import order_summary
+from starmart.reports.revenue import revenue_bridge
 from starmart.sources.layers import raw_layer
 from starmart.steps.joins import sales_with_all_product_keys
 from tests.support import (
@@ -232,3 +233,9 @@ def test_orders_are_summed_in_as_many_tasks_as_they_need(spark, source, small_ta
     with measured(spark) as run:
         assert_as_defined(order_summary(spark, source), source, "order_summary")
     assert run["widest"] == small_tasks
+
+
+def test_the_bridge_sums_products_in_as_many_tasks_as_they_need(spark, source, small_tasks):
+    with measured(spark) as run:
+        assert_as_defined(revenue_bridge(spark, source), source, "revenue_bridge")
+    assert run["widest"] == small_tasks
