@@ -8,31 +8,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
+from starmart.operators.tasks import subtotals
 
 
 def rollup_with_distinct(
-    rows: DataFrame, levels: Sequence[str], sums: Mapping[str, Column], distinct: Mapping[str, str]
+    rows: DataFrame,
+    levels: Sequence[str],
+    sums: Mapping[str, Column],
+    distinct: Mapping[str, str],
+    row_count: int | None = None,
 ) -> DataFrame:
     """Roll up ``levels``, from the grand total at ``depth`` 0 down to the leaves.
 
     ``sums`` names values to add up, and ``distinct`` names columns whose non-null values to count.
+    An estimate of the ``row_count``, which sizes the tasks, saves counting the rows.
 
     A plain rollup copies each row once per depth and distinct count. Here each value's leaves are
     put in order, so that a leaf knows how many levels it shares with the one before. Below that
     depth the value is new to its group, and distinct counts become sums.
     """
     counted = list(distinct.values())
-    is_first_set = F.grouping(counted[0]) == 0
-    leaves = rows.groupingSets([[*levels, column] for column in counted], *levels, *counted).agg(
-        *(F.when(is_first_set, F.sum(value)).alias(name) for name, value in sums.items())
+    # Each counted column gets a copy of the row to itself, and the first copy carries the sums.
+    copy = F.col("_copy")
+    copies = rows.withColumn("_copy", F.explode(F.lit(list(range(len(counted)))))).select(
+        *levels,
+        *(F.when(copy == place, F.col(name)).alias(name) for place, name in enumerate(counted)),
+        *(F.when(copy == 0, value).alias(name) for name, value in sums.items()),
     )
+    size = len(counted) * (rows.count() if row_count is None else row_count)
+    leaves = subtotals(copies, size, counted, [F.sum(name).alias(name) for name in sums], levels)
 
     in_order = Window.partitionBy(*counted).orderBy(*levels)
     shared = F.when(F.row_number().over(in_order) == 1, -1)
-    for depth, level in enumerate(levels[:-1]):
+    for depth, level in enumerate(levels):
         shared = shared.when(~F.equal_null(level, F.lag(level).over(in_order)), depth)
     novelties = (
-        leaves.withColumn("_shared", shared.otherwise(len(levels) - 1))
+        leaves.withColumn("_shared", shared.otherwise(len(levels)))
         .groupBy(*levels, "_shared")
         .agg(
             *(F.sum(name).alias(name) for name in sums),

@@ -28,7 +28,8 @@ def revenue_by_country_category_year(spark: SparkSession, source: str) -> DataFr
 
 def revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Sales down the product hierarchy. ``depth`` 0 is the grand total, and 3 a product line."""
-    lines = Mart(spark, source).lines(
+    mart = Mart(spark, source)
+    lines = mart.lines(
         *PRODUCT_HIERARCHY, "order_number", "customer_id", "quantity", "sales_amount"
     )
     totals = rollup_with_distinct(
@@ -36,6 +37,7 @@ def revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
         PRODUCT_HIERARCHY,
         sums={"lines": F.lit(1), "units": F.col("quantity"), "revenue": F.col("sales_amount")},
         distinct={"order_count": "order_number", "customers": "customer_id"},
+        row_count=mart.most_lines(),
     )
     return totals.withColumn("revenue", F.col("revenue").cast(MONEY_TOTAL)).select(
         "depth", *PRODUCT_HIERARCHY, "lines", "order_count", "customers", "units", "revenue"

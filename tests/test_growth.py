@@ -19,7 +19,7 @@ from starmart.models.late_shipment import late_shipment_model
 from starmart.models.recommendations import recommend
 from starmart.operators import cleansing, joins, tasks
 from starmart.reports.orders import order_summary
-from starmart.reports.revenue import revenue_bridge
+from starmart.reports.revenue import revenue_bridge, revenue_rollup
 from starmart.sources.layers import raw_layer
 from starmart.steps.joins import sales_with_all_product_keys
 from tests.support import (
@@ -239,3 +239,9 @@ def test_the_bridge_sums_products_in_as_many_tasks_as_they_need(spark, source, s
     with measured(spark) as run:
         assert_as_defined(revenue_bridge(spark, source), source, "revenue_bridge")
     assert run["widest"] == small_tasks
+
+
+def test_the_rollup_counts_in_as_many_tasks_as_it_needs(spark, source, small_tasks):
+    with measured(spark) as run:
+        assert_as_defined(revenue_rollup(spark, source), source, "revenue_rollup")
+    assert run["widest"] == 2 * small_tasks
