@@ -245,3 +245,14 @@ def test_the_rollup_counts_in_as_many_tasks_as_it_needs(spark, source, small_tas
     with measured(spark) as run:
         assert_as_defined(revenue_rollup(spark, source), source, "revenue_rollup")
     assert run["widest"] == 2 * small_tasks
+
+
+def test_rows_are_routed_to_their_tables_unsorted(spark, warehouse):
+    tables = schemas.RAW_DEMOGRAPHICS, schemas.RAW_LOCATIONS
+    rows = spark.range(900).selectExpr("string(id) cid", "date(NULL) bdate", "'F' gen", "'' cntry")
+    target = F.when(F.col("cid").endswith("0"), tables[0].name).otherwise(tables[1].name)
+    with measured(spark) as run:
+        warehouse.publish(*warehouse.stage_routed(rows, target, replace=tables))
+    assert run["memory"] == 0
+    assert [warehouse.read(table).count() for table in tables] == [90, 810]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
