@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.jobs import refresh
+from starmart.jobs.retention import purge_inactive_customers
 from starmart.operators import joins, ordering
 from tests.support import (
     assert_as_defined,
@@ -86,3 +87,11 @@ def test_a_rebuild_moves_few_lines_twice(spark, source, warehouse):
         refresh.rebuild_warehouse(spark, source, warehouse)
     assert_whole_fact(warehouse.read(schemas.FACT_SALES), source, "fact_lines_corrected")
     assert records["shuffled"] < 2 * LINES
+
+
+def test_a_load_and_a_purge_move_few_lines_twice(spark, source, warehouse):
+    with settings(spark, LARGE_DIMENSIONS), measured(spark) as records:
+        refresh.reload_warehouse(spark, source, warehouse, source_format="parquet")
+        purge_inactive_customers(spark, warehouse, date(2022, 1, 1))
+    assert warehouse.read(schemas.RAW_CUSTOMERS).count() == CUSTOMERS - 9
+    assert records["shuffled"] < 2.2 * LINES
