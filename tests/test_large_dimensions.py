@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.jobs import refresh
+from starmart.incremental.fact import append_sales_to_fact
+from starmart.jobs import curation, refresh
 from starmart.jobs.retention import purge_inactive_customers
 from starmart.operators import joins, ordering
+from starmart.sources.layers import raw_layer
 from tests.support import (
     assert_as_defined,
     bag,
@@ -95,3 +97,14 @@ def test_a_load_and_a_purge_move_few_lines_twice(spark, source, warehouse):
         purge_inactive_customers(spark, warehouse, date(2022, 1, 1))
     assert warehouse.read(schemas.RAW_CUSTOMERS).count() == CUSTOMERS - 9
     assert records["shuffled"] < 2.2 * LINES
+
+
+def test_an_append_moves_few_lines_twice(spark, source, warehouse):
+    raw = raw_layer(spark, source)
+    warehouse.replace(schemas.RAW_CUSTOMERS, raw.customers)
+    curation.dim_customers_corrected(spark, source, warehouse)
+    curation.dim_products(spark, source, warehouse)
+    with settings(spark, LARGE_DIMENSIONS), measured(spark) as records:
+        assert append_sales_to_fact(warehouse, raw.sales, 1)
+    assert_whole_fact(warehouse.read(schemas.FACT_SALES), source, "fact_lines_corrected")
+    assert records["shuffled"] < 2 * LINES
