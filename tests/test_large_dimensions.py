@@ -108,3 +108,11 @@ def test_an_append_moves_few_lines_twice(spark, source, warehouse):
         assert append_sales_to_fact(warehouse, raw.sales, 1)
     assert_whole_fact(warehouse.read(schemas.FACT_SALES), source, "fact_lines_corrected")
     assert records["shuffled"] < 2 * LINES
+
+
+def test_the_fact_as_written_moves_few_lines_twice(spark, tmp_path):
+    source = write_shop(tmp_path, top_versions=2)
+    with settings(spark, LARGE_DIMENSIONS), measured(spark) as records:
+        fact = curation.fact_sales(spark, source)
+    assert_whole_fact(fact, source, "fact_lines")
+    assert records["shuffled"] < 2 * fact.count()
