@@ -11,9 +11,11 @@ from starmart import schemas
 from starmart.incremental.fact import append_sales_to_fact
 from starmart.jobs import curation, refresh
 from starmart.jobs.retention import purge_inactive_customers
+from starmart.jobs.totals import star_totals
 from starmart.operators import joins, ordering
 from starmart.sources.layers import raw_layer
 from tests.support import (
+    NO_BROADCAST,
     assert_as_defined,
     bag,
     frame,
@@ -116,3 +118,24 @@ def test_the_fact_as_written_moves_few_lines_twice(spark, tmp_path):
         fact = curation.fact_sales(spark, source)
     assert_whole_fact(fact, source, "fact_lines")
     assert records["shuffled"] < 2 * fact.count()
+
+
+def test_linked_fact_rows_are_counted_without_shuffling_them(spark):
+    def totals(customer_key, product_key):
+        keys = f"{customer_key} AS customer_key", f"{product_key} AS product_key"
+        star = [
+            spark.range(50).toDF("customer_key"),
+            spark.range(20).toDF("product_key"),
+            spark.range(LINES).selectExpr("id AS sales_key", *keys),
+        ]
+        found = star_totals(rows.to(t.schema) for rows, t in zip(star, schemas.STAR_TABLES))
+        return dict(found.select("table_name", "linked_rows").collect())
+
+    with settings(spark, NO_BROADCAST):
+        with measured(spark) as records:
+            sound = totals("id % 40", "id % 20")
+        broken = totals("nullif(id % 60, 0)", "id % 21")
+    whole = sum(0 < n % 60 < 50 and n % 21 < 20 for n in range(LINES))
+    assert sound == {"dim_customers": 40, "dim_products": 20, "fact_sales": LINES}
+    assert broken == {"dim_customers": 49, "dim_products": 20, "fact_sales": whole}
+    assert records["shuffled"] < 0.1 * LINES
