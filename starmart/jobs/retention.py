@@ -15,7 +15,7 @@ from starmart.functions.dates import code_to_date
 from starmart.functions.text import blank_to_null, trim
 from starmart.jobs.totals import null_cells
 from starmart.operators.frames import constant_frame, union_all
-from starmart.operators.joins import Lookup, join_on, prepare_lookup
+from starmart.operators.joins import Lookup, join_few, join_on, prepare_lookup
 from starmart.plans.cleaning import customer_code
 from starmart.plans.rules import Rules
 from starmart.runtime.scratch import releasing_scratch
@@ -76,22 +76,33 @@ def _inactive_ids_and_codes(warehouse: Warehouse, cutoff: date) -> tuple[Lookup,
     """The inactive ids, and the customer codes that only they have ever used."""
     records = warehouse.read(schemas.RAW_CUSTOMERS).where("cst_id IS NOT NULL")
     cleaned = warehouse.read(schemas.CLEAN_SALES).where(code_to_date("sls_order_dt") >= cutoff)
-    # Orders that were appended since the last full load are in the fact alone.
-    customers, _, fact = warehouse.read_together(*schemas.STAR_TABLES)
-    buyers = fact.where(F.col("order_date") >= cutoff).select("customer_key").distinct()
-    signs = (
-        records.select("cst_id", (F.col("cst_create_date") >= cutoff).alias("is_active"))
-        .union(cleaned.select("sls_cust_id", F.lit(True)))
-        .union(customers.join(buyers, "customer_key").select("customer_id", F.lit(True)))
-    )
-    ids = prepare_lookup(_never_active(signs, "cst_id").withColumn("is_inactive", F.lit(True)))
-    uses = join_on(records, ids, "cst_id", "cst_id").select(
+    created = records.select("cst_id", (F.col("cst_create_date") >= cutoff).alias("is_active"))
+    signs = created.union(cleaned.select("sls_cust_id", F.lit(True)))
+    quiet = prepare_lookup(_never_active(signs, "cst_id").withColumn("is_inactive", F.lit(True)))
+    ids = _without_buyers_in_fact(warehouse, quiet, cutoff)
+    uses = join_few(records, ids, "cst_id", "cst_id").select(
         customer_code(blank_to_null("cst_key")).alias("code"),
         F.isnull("is_inactive").alias("is_active"),
     )
     return ids, prepare_lookup(_never_active(uses, "code"))
 
 
+def _without_buyers_in_fact(warehouse: Warehouse, ids: Lookup, cutoff: date) -> Lookup:
+    """Orders that were appended since the last full load are in the fact alone.
+
+    It is searched for the given ids only, so the lines of all other buyers stay in place.
+    """
+    customers, _, fact = warehouse.read_together(*schemas.STAR_TABLES)
+    listed = customers.select("customer_key", "customer_id")
+    keys = prepare_lookup(join_few(listed, ids, "customer_id", "cst_id", "left_semi"))
+    recent = fact.where(F.col("order_date") >= cutoff).select("customer_key")
+    theirs = join_few(recent, keys, "customer_key", "customer_key", "inner")
+    buyers = prepare_lookup(theirs.select("customer_id").distinct())
+    if not buyers.row_count:
+        return ids
+    return prepare_lookup(join_on(ids.unhinted, buyers, "cst_id", "customer_id", "left_anti"))
+
+
 def _never_active(signs: DataFrame, key: str) -> DataFrame:
     counted = signs.groupBy(key).agg(F.count_if("is_active").alias("signs"))
     return counted.where("signs = 0").select(key)
@@ -99,12 +110,12 @@ def _never_active(signs: DataFrame, key: str) -> DataFrame:
 
 def _erasers(ids: Lookup, codes: Lookup) -> dict[Table, Callable[[DataFrame], DataFrame]]:
     def without(listed: Lookup, key: str, value: Column) -> Callable[[DataFrame], DataFrame]:
-        return lambda rows: join_on(rows, listed, value, key, "left_anti")
+        return lambda rows: join_few(rows, listed, value, key, "left_anti")
 
     def blank(customers: DataFrame) -> DataFrame:
         personal = set(customers.columns) - {"customer_key", "customer_id"}
         kept = {name: F.when(F.isnull("is_inactive"), F.col(name)) for name in personal}
-        marked = join_on(customers, ids, "customer_id", "cst_id")
+        marked = join_few(customers, ids, "customer_id", "cst_id")
         return marked.withColumns(kept).drop("is_inactive")
 
     # A raw ERP row goes by the id that cleaning makes of it.
