@@ -33,6 +33,7 @@ def append_sales_to_fact(warehouse: Warehouse, sales: DataFrame, batch_number: i
             lambda: clean_sales_corrected(materialize(schemas.RAW_SALES.conform(sales))),
             lambda: facts.KeyResolver.of(customers, products),
         )
+        keys = keys.for_lines(cleaned)
         last_key = warehouse.entry(schemas.FACT_SALES).top_key or 0
         added = facts.fact_sales(cleaned, keys, first_key=last_key + 1)
         listed = warehouse.read(schemas.RAW_CUSTOMERS)

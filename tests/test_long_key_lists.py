@@ -1,4 +1,4 @@
-"""Loading and purging when even the lists of unknown or inactive keys cannot be broadcast."""
+"""Loads, appends and purges where even the unknown or inactive keys cannot be broadcast."""
 
 from datetime import date
 from decimal import Decimal
@@ -9,7 +9,8 @@ from starmart import schemas
 from starmart.incremental.fact import append_sales_to_fact
 from starmart.jobs.refresh import reload_warehouse
 from starmart.jobs.retention import purge_inactive_customers
-from starmart.operators import joins
+from starmart.operators import constraints, joins
+from starmart.sources.layers import raw_layer
 from starmart.sources.warehouse import Warehouse
 from tests.support import (
     NO_BROADCAST,
@@ -96,3 +97,42 @@ def test_an_appended_order_saves_one_of_many_inactive_customers(spark, tmp_path)
         purge_inactive_customers(spark, warehouse, CUTOFF)
     blanked = warehouse.read(schemas.DIM_CUSTOMERS).where("first_name IS NULL")
     assert bag(blanked.select("customer_id")) == bag(zip([0, 20, 60, 80]))
+
+
+def test_an_append_shuffles_the_customers_only_once(spark, tmp_path):
+    customers = 20_000
+    source, warehouse = write_shop(tmp_path, customers), Warehouse(spark)
+    reload_warehouse(spark, source, warehouse, source_format="parquet")
+    tables = schemas.FACT_SALES, schemas.UNRESOLVED_SALES
+    batch = raw_layer(spark, source).sales.where("length(sls_ord_num) < 5")
+    with settings(spark, SHORT_LISTS_ONLY), measured(spark) as records:
+        assert append_sales_to_fact(warehouse, batch, 1)
+    assert sum(warehouse.read(table).count() for table in tables) == LINES + 100
+    assert records["shuffled"] < 1.5 * customers
+
+
+def test_keys_of_a_parent_without_gaps_are_checked_in_place(spark):
+    parents = {"k": spark.range(1, 64_001).toDF("k")}
+    rows = spark.range(0, LINES, 1, 40).selectExpr("id % 1000 * 64 + 1 AS k")
+    with measured(spark) as records:
+        constraints.enforce_keys("rows", rows, (), parents)
+    assert records["shuffled"] < 0.1 * LINES
+
+
+@pytest.mark.parametrize(
+    ("listed", "sound", "broken"),
+    [
+        ([-1, 0, 1, 2], [-1, 2, None], [-2, 3]),
+        ([1, 1, 3, None], [1, 3], [2]),
+        ([-(2**63), 2**63 - 1], [2**63 - 1], [0]),
+        ([None], [None], [0]),
+        ([], [None], [0]),
+    ],
+)
+def test_a_key_beside_or_between_those_of_its_parent_is_refused(spark, listed, sound, broken):
+    parents = {"k": frame(spark, zip(listed), "k long")}
+    constraints.enforce_keys("rows", frame(spark, zip(sound), "k long"), (), parents)
+    for key in broken:
+        rows = frame(spark, zip([*sound, key]), "k long")
+        with pytest.raises(constraints.ConstraintViolation, match="foreign key"):
+            constraints.enforce_keys("rows", rows, (), parents)
