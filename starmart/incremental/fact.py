@@ -8,7 +8,7 @@ from starmart import schemas
 from starmart.plans import facts
 from starmart.plans.cleaning import clean_sales_corrected
 from starmart.plans.rules import Rules
-from starmart.runtime.scratch import materialize, releasing_scratch
+from starmart.runtime.scratch import releasing_scratch, repeatable
 from starmart.runtime.session import concurrently
 from starmart.sources.ledger import Batch
 from starmart.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def append_sales_to_fact(warehouse: Warehouse, sales: DataFrame, batch_number: i
     with releasing_scratch(warehouse.spark):
         cleaned, keys = concurrently(
             warehouse.spark,
-            lambda: clean_sales_corrected(materialize(schemas.RAW_SALES.conform(sales))),
+            lambda: clean_sales_corrected(repeatable(schemas.RAW_SALES.conform(sales))),
             lambda: facts.KeyResolver.of(customers, products),
         )
         keys = keys.for_lines(cleaned)

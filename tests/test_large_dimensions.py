@@ -13,6 +13,7 @@ from starmart.jobs import curation, refresh
 from starmart.jobs.retention import purge_inactive_customers
 from starmart.jobs.totals import star_totals
 from starmart.operators import joins, ordering
+from starmart.runtime import scratch
 from starmart.sources.layers import raw_layer
 from tests.support import (
     NO_BROADCAST,
@@ -31,6 +32,8 @@ PRODUCTS = 300
 
 # About half of the product versions fit under this threshold, and half of the customers.
 LARGE_DIMENSIONS = {"spark.sql.autoBroadcastJoinThreshold": "1KB"}
+# All customers fit under this one, but not all product versions.
+LARGE_PRODUCTS = {"spark.sql.autoBroadcastJoinThreshold": "2KB"}
 
 
 def write_shop(folder, top_versions):
@@ -112,6 +115,42 @@ def test_an_append_moves_few_lines_twice(spark, source, warehouse):
     assert records["shuffled"] < 2 * LINES
 
 
+@pytest.mark.parametrize("limits", [LARGE_DIMENSIONS, LARGE_PRODUCTS, NO_BROADCAST])
+def test_an_append_of_stored_lines_writes_them_only_once(spark, source, warehouse, limits):
+    raw = raw_layer(spark, source)
+    warehouse.replace(schemas.RAW_CUSTOMERS, raw.customers)
+    curation.dim_customers_corrected(spark, source, warehouse)
+    curation.dim_products(spark, source, warehouse)
+    with settings(spark, limits), measured(spark) as records:
+        assert append_sales_to_fact(warehouse, raw.sales.where("sls_quantity > 0"), 1)
+    assert_whole_fact(warehouse.read(schemas.FACT_SALES), source, "fact_lines_corrected")
+    assert_as_defined(warehouse.read(schemas.UNRESOLVED_SALES), source, "unresolved_sales")
+    assert records["written"] < 1.2 * LINES
+
+
+def test_rows_that_may_differ_between_reads_are_copied(spark, source, tmp_path):
+    products = raw_layer(spark, source).products
+    (tmp_path / "ids.csv").write_text("1\n2\n")
+    unsteady = [
+        products.where(F.rand() < 0.5),
+        products.withColumn("seen", F.current_timestamp()),
+        products.select(F.udf(lambda _: random.random(), "double")("prd_id").alias("drawn")),
+        products.where(F.col("prd_id") >= products.agg(F.min("prd_id")).scalar()),
+        products.limit(PRODUCTS),
+        spark.read.csv(str(tmp_path / "ids.csv"), "id int"),
+    ]
+    for rows in unsteady:
+        assert set(scratch.repeatable(rows).inputFiles()).isdisjoint(rows.inputFiles())
+
+
+def test_only_a_small_part_of_stored_rows_is_copied(spark, source):
+    sales = raw_layer(spark, source).sales
+    most, few = sales.where("sls_cust_id != 5"), sales.where("sls_cust_id = 5")
+    assert scratch.repeatable(most) is most
+    copied = scratch.repeatable(few)
+    assert set(copied.inputFiles()).isdisjoint(sales.inputFiles()) and bag(copied) == bag(few)
+
+
 def test_the_fact_as_written_moves_few_lines_twice(spark, tmp_path):
     source = write_shop(tmp_path, top_versions=2)
     with settings(spark, LARGE_DIMENSIONS), measured(spark) as records:
